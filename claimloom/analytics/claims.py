@@ -97,7 +97,8 @@ def adjustment_ledger(staged: DataFrame) -> DataFrame:
 
 def rebilled_services(claims: DataFrame) -> DataFrame:
     """Each active claim that bills a service again, with the claim that billed it first."""
-    candidates = active(claims).dropna(subset=SAME_SERVICE)
+    services = active(claims).select("claim_id", *SAME_SERVICE, "paid_amount", "loaded_at")
+    candidates = materialize(services.dropna(subset=SAME_SERVICE), "services")
     original = F.min(F.struct("loaded_at", "claim_id"))["claim_id"]
     repeated = (
         candidates.groupBy(*SAME_SERVICE)

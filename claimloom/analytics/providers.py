@@ -44,10 +44,10 @@ def scorecard(providers: DataFrame, claims: DataFrame, requests: DataFrame) -> D
 def referral_ranking(claims: DataFrame, members: DataFrame) -> DataFrame:
     """Providers by their PageRank among referrals from members' primary doctors to others."""
     referrals = (
-        with_member(active(claims), members, "pcp_npi")
+        with_member(active(claims).groupBy("member_id", "provider_npi").count(), members, "pcp_npi")
         .where("pcp_npi <> provider_npi")
         .groupBy(F.col("pcp_npi").alias("source"), F.col("provider_npi").alias("target"))
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("count").alias("weight"))
     )
     edges = materialize(referrals, "referrals")
     ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, got, sent)")

@@ -38,11 +38,15 @@ class Feed:
         """The columns of a staged row: the fields, then where and when the row came from."""
         return [*self.field_names, *LINEAGE]
 
+    @property
+    def field_schema(self) -> str:
+        """The fields with their SQL types."""
+        return ", ".join(f"{field.name} {field.type.sql_type}" for field in self.fields)
+
     @property
     def schema(self) -> str:
         """The columns of a staged row with their SQL types."""
-        typed = ", ".join(f"{field.name} {field.type.sql_type}" for field in self.fields)
-        return f"{typed}, source_file string, loaded_at timestamp_ntz"
+        return f"{self.field_schema}, source_file string, loaded_at timestamp_ntz"
 
     @property
     def staging_name(self) -> str:

@@ -41,6 +41,11 @@ def months_apart(earlier: Column, later: Column) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """The exact seconds from one time to another. `timestampdiff` would apply daylight saving."""
+    return (later - earlier).cast("interval second").cast("decimal(20,6)")
+
+
 @dataclass(frozen=True)
 class Calendar:
     """The days that reports cover, both ends included."""

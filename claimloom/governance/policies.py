@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.masks import Mask, hide, redact, zip_area
 from claimloom.operators.frames import literal_rows
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import having_key, lookup
 from claimloom.sources.warehouse import GRANT_SCHEMA, Warehouse
 
 # The roles that see every row and every value. All other roles are restricted.
@@ -41,8 +41,8 @@ def view_as(rows: DataFrame, policy: Policy, grants: DataFrame, role: str) -> Da
     if role in PRIVILEGED_ROLES:
         return rows
     if policy.scope:
-        granted = grants.where(F.col("role_name") == role).select("line_of_business").distinct()
-        rows = lookup(rows, granted.toDF(policy.scope), [policy.scope], "left_semi")
+        granted = grants.where(F.col("role_name") == role).select("line_of_business")
+        rows = having_key(rows, granted.toDF(policy.scope), policy.scope)
     return rows.withColumns({name: mask(F.col(name)) for name, mask in policy.masks.items()})
 
 

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.feeds import FEEDS, Feed
 from claimloom.ingestion import file_tasks
 from claimloom.operators.frames import literal_rows
+from claimloom.operators.joins import lookup
 from claimloom.scratch import materialize
 from claimloom.sources import filesystem
 
@@ -55,21 +56,39 @@ class Landing:
             .count()
         )
 
-    def file_names(self, feed: Feed) -> list[str]:
-        """The names of a feed's landed files."""
+    def file_names(self, feed: Feed | None = None) -> list[str]:
+        """The names of the landed files, or of one feed's."""
         names = filesystem.list_names(self.spark, self.folder)
+        if feed is None:
+            return [name for name in names if name != file_tasks.UNFINISHED_FOLDER]
         return [name for name in names if name.partition("-")[0] == feed.name]
 
     def read_lines(self, names: Sequence[str]) -> DataFrame:
-        """The lines of some files: `file_name`, `line_text`, and the file's `modified` stamp."""
+        """Each `line_text` of some files, with `file_name`, `modified` time and `split` offset."""
         paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", f"{self.folder}/{name}") for name in names]
         # Spark reports the name as part of a URI, in which a plus sign stands for itself.
         return self.spark.read.text(paths).selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "value AS line_text",
             "unix_millis(_metadata.file_modification_time) AS modified",
+            "_metadata.file_block_start AS split",
         )
 
+    def numbered_lines(self, names: Sequence[str]) -> DataFrame:
+        """The lines of some files with their `line_no`, from 1; the inverse of `upload`.
+
+        A line's number is its place in its split plus the lines in the splits before it, so a
+        large file is numbered by as many tasks as read it.
+        """
+        lines = self.read_lines(names).withColumn("place", F.monotonically_increasing_id())
+        splits = lines.groupBy("file_name", "split").agg(
+            F.count("*").alias("lines"), F.max("place").alias("last_place")
+        )
+        last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+        shifts = splits.withColumn("shift", last_line_no - F.col("last_place"))
+        shifted = lookup(lines, shifts, ["file_name", "split"])
+        return shifted.selectExpr("file_name", "place + shift AS line_no", "line_text")
+
     def manifest(
         self, arrivals: DataFrame | None = None, expected: Sequence[Feed] = FEEDS
     ) -> DataFrame:
@@ -102,7 +121,7 @@ class Landing:
 
     def _measure(self) -> DataFrame:
         """Read every file once. The result is stored because the manifest uses it three times."""
-        names = [(name,) for name in filesystem.list_names(self.spark, self.folder)]
+        names = [(name,) for name in self.file_names()]
         listed = literal_rows(self.spark, names, "file_name string")
         spread = listed.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
         measure = partial(file_tasks.measure_files, self._uri())

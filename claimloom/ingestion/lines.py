@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.payload import PAYLOAD, with_payload
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import having_key
 
 HAS_CONTENT = r"line_text RLIKE r'[^ \t]'"
 
@@ -29,7 +29,6 @@ def repaired_files(lines: DataFrame) -> DataFrame:
 
     Malformed lines are left blank, so that the others keep their line numbers.
     """
-    broken = malformed_lines(lines).select("file_name").distinct()
-    checked = with_problem(lookup(lines, broken, ["file_name"], "left_semi"))
+    checked = with_problem(having_key(lines, malformed_lines(lines), "file_name"))
     cleaned = F.expr("CASE WHEN problem IS NULL THEN line_text ELSE '' END")
     return checked.withColumn("line_text", cleaned).drop("problem")

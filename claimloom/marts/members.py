@@ -9,7 +9,7 @@ from claimloom.feeds import PATIENTS
 from claimloom.functions.labels import or_unknown
 from claimloom.functions.periods import date_literal
 from claimloom.operators.changes import latest_per_key
-from claimloom.operators.joins import as_of_join, lookup
+from claimloom.operators.joins import as_of_join, having_key, lookup
 from claimloom.operators.timelines import versions
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import DELIVERY_ORDER
@@ -39,8 +39,7 @@ def extend_history(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> No
     """
     loads = warehouse.member_loads
     loads.append(_one_per_load(staged), batch_id)
-    named = loads.read_batches(batch_id).select("member_id").distinct()
-    their_loads = loads.read().join(named, "member_id", "left_semi")
+    their_loads = having_key(loads.read(), loads.read_batches(batch_id), "member_id")
     warehouse.dim_member.upsert(member_versions(their_loads), batch_id)
 
 

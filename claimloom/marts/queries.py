@@ -21,7 +21,7 @@ from claimloom.marts.claims import (
 )
 from claimloom.marts.dates import date_dimension
 from claimloom.marts.members import extend_history, with_member
-from claimloom.scratch import materialize
+from claimloom.operators.joins import having_key
 from claimloom.sources.tables import MonthlyTable
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import merge
@@ -130,7 +130,7 @@ def schema_sync(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -
     shared = ("claim_id", "member_id", "service_date")
     table.replace(merge(earlier, CLAIMS).select(*shared, "place_of_service", "paid_amount"))
 
-    resent = earlier.join(later.select(CLAIMS.key).distinct(), CLAIMS.key, "left_semi")
+    resent = having_key(earlier, later, CLAIMS.key)
     new_model = merge(resent.unionByName(later), CLAIMS).selectExpr(
         *shared,
         "CAST(paid_amount AS decimal(14,2)) AS paid_amount",

@@ -3,7 +3,7 @@
 Each provider is compared with all other providers of its specialty, so a dominant one is not its
 own yardstick. The difference is measured in standard errors, as in a funnel plot, so that a few
 claims cannot make a provider look extreme. Providers also differ for innocent reasons; scores are
-therefore scaled down by how widely the specialty's typical provider strays.
+therefore scaled down by the spread of the specialty's middle half, which outliers cannot widen.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +20,8 @@ from claimloom.staging.merge import merge
 FLAG_AT_SCORE = 3.0
 FLAG_FROM_CLAIMS = 10
 
-# The median distance of a standard normal value from zero.
-_NORMAL_MEDIAN_DEVIATION = 0.6745
+# The distance between the quartiles of a standard normal distribution.
+_NORMAL_QUARTILE_RANGE = 1.349
 _PEER_SUMS = ("claims", "adjusted_claims", "overpaid_claims", "bills", "log_sum", "log_squares")
 
 
@@ -119,7 +119,8 @@ def _rate_score(events: str) -> Column:
 
 def _scaled_by_specialty(compared: DataFrame, scores: list[str]) -> DataFrame:
     def spread(score: str) -> Column:
-        typical = F.percentile_approx(F.abs(score), 0.5) / _NORMAL_MEDIAN_DEVIATION
+        quartiles = F.percentile_approx(score, [0.25, 0.75])
+        typical = (quartiles[1] - quartiles[0]) / _NORMAL_QUARTILE_RANGE
         return F.greatest(typical, F.lit(1.0)).alias(f"{score}_spread")
 
     def scaled(score: str) -> Column:

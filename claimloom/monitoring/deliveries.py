@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.feeds import Feed
 from claimloom.functions.numbers import count_total, ratio
-from claimloom.functions.periods import time_literal
+from claimloom.functions.periods import seconds_between, time_literal
 from claimloom.sources.audit import SKIPPED, SUCCESS
 from claimloom.staging.load import RAW_LAYER
 from claimloom.staging.typed import classify
@@ -16,8 +16,6 @@ from claimloom.staging.typed import classify
 WARN_AFTER = timedelta(hours=12)
 ERROR_AFTER = timedelta(hours=24)
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def layer_counts(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row that splits a raw table into merged, rejected and superseded rows."""
@@ -68,13 +66,12 @@ def freshness(
 ) -> DataFrame:
     """One row with a table's newest time, its age and a grade. An empty table is an 'error'."""
     newest = rows.agg(F.max(column).alias("last_loaded_at"))
-    age = F.timestamp_diff("MICROSECOND", F.col("last_loaded_at"), time_literal(now))
+    age = seconds_between(F.col("last_loaded_at"), time_literal(now))
     status = (
-        F.when(age <= warn_after // _MICROSECOND, "pass")
-        .when(age <= error_after // _MICROSECOND, "warn")
+        F.when(age <= warn_after.total_seconds(), "pass")
+        .when(age <= error_after.total_seconds(), "warn")
         .otherwise("error")
     )
-    age_hours = ratio("age", str(timedelta(hours=1) // _MICROSECOND), 2)
-    return newest.withColumn("age", age).select(
-        "last_loaded_at", age_hours.alias("age_hours"), status.alias("status")
+    return newest.withColumn("seconds", age.cast("bigint")).select(
+        "last_loaded_at", ratio("seconds", "3600", 2).alias("age_hours"), status.alias("status")
     )

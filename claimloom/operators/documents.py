@@ -6,7 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.payload import PAYLOAD, Field, Json, typed_value, with_payload
+from claimloom.functions.payload import (
+    PAYLOAD,
+    Field,
+    Json,
+    is_null_token,
+    typed_value,
+    with_payload,
+)
 
 ELEMENT = Json("_element")
 
@@ -19,11 +26,20 @@ def field_texts(
 
 
 def read_fields(
-    rows: DataFrame, source: Json, fields: Sequence[Field], keep: Sequence[str] = ()
+    rows: DataFrame,
+    source: Json,
+    fields: Sequence[Field],
+    keep: Sequence[str] = (),
+    required: Sequence[str] = (),
 ) -> DataFrame:
-    """The typed fields of an already parsed value, then the `keep` columns."""
-    values = (typed_value(field).alias(field.name) for field in fields)
-    return field_texts(rows, source, fields, keep).select(*values, *keep)
+    """The typed fields of an already parsed value, then the `keep` columns.
+
+    Rows in which one of the `required` text fields reads as null are left out.
+    """
+    texts = field_texts(rows, source, fields, keep)
+    for name in required:
+        texts = texts.where(~is_null_token(F.col(name)))
+    return texts.select(*(typed_value(field).alias(field.name) for field in fields), *keep)
 
 
 def shred(raw: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:

@@ -27,6 +27,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*renamed.values())
 
 
+def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in `others`. Either side may repeat a key any number of times."""
+    return lookup(rows, others.select(key).distinct(), [key], "left_semi")
+
+
 def as_of_join(
     rows: DataFrame, timeline: DataFrame, keys: Sequence[str], day: str, since: Column
 ) -> DataFrame:

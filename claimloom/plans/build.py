@@ -7,31 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH, Feed
-from claimloom.functions.numbers import total_or_zero
+from claimloom.functions.numbers import count_total, total_or_zero
 from claimloom.functions.periods import Calendar
-from claimloom.marts.authorizations import authorization_mart
-from claimloom.marts.claims import MEMBER_CONTEXT, claim_fact, clustered_by_service_date
-from claimloom.marts.dates import date_dimension
 from claimloom.marts.members import extend_history
-from claimloom.marts.providers import PROVIDER_COLUMNS, PROVIDER_DETAILS, update_providers
+from claimloom.marts.providers import PROVIDER_DETAILS, update_providers
+from claimloom.marts.refresh import refresh_marts
 from claimloom.operators.frames import cached, stack
-from claimloom.operators.joins import lookup
 from claimloom.session import for_each, side_by_side
-from claimloom.sources.tables import KeyedTable, Table
+from claimloom.sources.tables import Table
 from claimloom.sources.warehouse import Warehouse
-from claimloom.staging.load import RAW_LAYER, store_batch
-from claimloom.staging.merge import read_merged
+from claimloom.staging.load import RAW_LAYER, replay_errors, store_batch
 from claimloom.staging.typed import accepted, classify
 
-# For each mart: its key, and a sum that changes if its rows or its joins go wrong.
-CONTROLS = {
-    "dim_date": ("date_day", "int(is_weekend)"),
-    "dim_provider": ("provider_npi", "int(provider_specialty IS NOT NULL)"),
-    "dim_member": ("member_id", "int(valid_to IS NOT NULL)"),
-    "fct_claims": ("claim_id", "CASE WHEN member_plan_type IS NOT NULL THEN paid_amount END"),
-    "pa_metrics_mart": ("line_of_business", "total_requests"),
-}
-
 
 def build_marts(
     warehouse: Warehouse, raw: Callable[[Feed], DataFrame], batch_id: str, calendar: Calendar
@@ -59,95 +46,33 @@ def stage_batch(warehouse: Warehouse, feed: Feed, raw: DataFrame, batch_id: str)
         side_by_side(warehouse.spark, *writes)
 
 
-def refresh_marts(warehouse: Warehouse, calendar: Calendar) -> None:
-    """Bring the date dimension, the claim fact and the authorization mart in line with staging."""
-
-    def refresh_star() -> None:
-        dates = date_dimension(warehouse.spark, calendar)
-        _refresh(warehouse, "dim_date", _calendar_id(calendar), warehouse.dim_date.replace, dates)
-        _refresh_fact(warehouse, calendar)
-
-    side_by_side(warehouse.spark, refresh_star, partial(_refresh_authorizations, warehouse))
+def replay_quarantine(warehouse: Warehouse, feed: Feed) -> None:
+    """Reload a feed's repairable rejects into staging and member history, as one logged step."""
+    history = partial(extend_history, warehouse) if feed == PATIENTS else None
+    with warehouse.audit.step(f"staging.replay_{feed.name}", warehouse.errors(feed).name) as step:
+        replayed = replay_errors(warehouse, feed, also_apply=history)
+        step.rows_loaded = replayed.agg(count_total("batch_rows")).first()[0]
+        step.rows_rejected = warehouse.errors(feed).read().count()
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Each stored mart's rows, distinct keys and control total, to reconcile a build."""
+    """Each stored mart's rows, distinct keys, and a sum that is off if its rows or joins are."""
 
-    def totals(name: str, key: str, control: str) -> DataFrame:
-        stored = getattr(warehouse, name).read()
-        return stored.agg(
-            F.lit(name).alias("table_name"),
+    def totals(mart: Table, key: str, control: str) -> DataFrame:
+        return mart.read().agg(
+            F.lit(mart.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(key).alias("distinct_keys"),
             total_or_zero(control).alias("control_total"),
         )
 
-    return stack(totals(name, *control) for name, control in CONTROLS.items())
-
-
-def state_of(*tables: Table) -> str:
-    """A batch id that changes whenever one of the tables does, for work that is derived from them."""
-    return "-".join(str(table.version()) for table in tables)
-
-
-def _refresh(
-    warehouse: Warehouse,
-    name: str,
-    batch_id: str,
-    write: Callable[[DataFrame, str], object],
-    rows: DataFrame,
-) -> None:
-    if not warehouse.audit.has_finished(f"marts.{name}", batch_id):
-        with warehouse.audit.step(f"marts.{name}", "staging_layer", batch_id) as step:
-            write(rows, batch_id)
-            step.rows_loaded = getattr(warehouse, name).read_batches(batch_id).count()
-
-
-def _refresh_authorizations(warehouse: Warehouse) -> None:
-    requests, members = warehouse.merged(PRIOR_AUTH), warehouse.merged(PATIENTS)
-    mart = authorization_mart(requests.read(), members.read(), warehouse.clock())
-    replace = warehouse.pa_metrics_mart.replace
-    _refresh(warehouse, "pa_metrics_mart", state_of(requests, members), replace, mart)
-
-
-def _refresh_fact(warehouse: Warehouse, calendar: Calendar) -> None:
-    """Build the fact, or rewrite only the rows that changes to its three sources have outdated.
-
-    The fact's batch id records the versions of the sources that it reflects.
-    """
-    fact = warehouse.fct_claims
-    sources = warehouse.merged(CLAIMS), warehouse.merged(PATIENTS), warehouse.dim_provider
-    claims, members, providers = sources
-    prefix = f"{_calendar_id(calendar)}.from."
-    batch_id = prefix + state_of(*sources)
-    last_build = next((id_ for id_ in reversed(fact.batch_ids()) if ".from." in id_), "")
-
-    if not last_build.startswith(prefix):
-        rows = claim_fact(read_merged(claims, CLAIMS), members.read(), providers.read(), calendar)
-        _refresh(warehouse, "fct_claims", batch_id, fact.replace, clustered_by_service_date(rows))
-        return
-
-    versions = map(int, last_build.removeprefix(prefix).split("-"))
-    new_claims, new_members, new_providers = map(KeyedTable.read_since, sources, versions)
-    outdated = stack(
+    paid_under_a_plan = "CASE WHEN member_plan_type IS NOT NULL THEN paid_amount END"
+    return stack(
         [
-            new_claims.select("claim_id"),
-            _contradicted(fact.read(), new_members.selectExpr("member_id", *MEMBER_CONTEXT)),
-            _contradicted(fact.read(), new_providers.select(*PROVIDER_COLUMNS)),
+            totals(warehouse.dim_date, "date_day", "int(is_weekend)"),
+            totals(warehouse.dim_provider, "provider_npi", "int(provider_specialty IS NOT NULL)"),
+            totals(warehouse.dim_member, "member_id", "int(valid_to IS NOT NULL)"),
+            totals(warehouse.fct_claims, "claim_id", paid_under_a_plan),
+            totals(warehouse.pa_metrics_mart, "line_of_business", "total_requests"),
         ]
     )
-    changed = claims.read_keys(outdated).select(*CLAIMS.columns)
-    rows = claim_fact(changed, members.read(), providers.read(), calendar)
-    _refresh(warehouse, "fct_claims", batch_id, fact.upsert, clustered_by_service_date(rows))
-
-
-def _contradicted(fact: DataFrame, context: DataFrame) -> DataFrame:
-    """The ids of claims that carry other values than `context`, whose first column is its key."""
-    key, *columns = context.columns
-    current = context.select(key, F.struct(*columns).alias("current"))
-    joined = lookup(fact, current, [key], "inner")
-    return joined.where(F.struct(*columns) != F.col("current")).select("claim_id")
-
-
-def _calendar_id(calendar: Calendar) -> str:
-    return f"{calendar.first_day}_{calendar.last_day}"

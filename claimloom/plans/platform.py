@@ -13,10 +13,17 @@ from claimloom.functions.periods import Calendar
 from claimloom.governance.policies import LINE_POLICY, governed_marts, view_as
 from claimloom.ingestion.landing import Landing
 from claimloom.ingestion.loader import ingest
-from claimloom.plans.build import refresh_marts, stage_batch, state_of
+from claimloom.marts.dashboard import authorization_panel, headlines, plan_panel
+from claimloom.marts.refresh import refresh_marts
+from claimloom.monitoring.deliveries import freshness
+from claimloom.monitoring.runs import latest_steps
+from claimloom.operators.frames import labelled
+from claimloom.plans.build import stage_batch
 from claimloom.quality.checks import run_suite
 from claimloom.session import for_each, side_by_side
+from claimloom.sources.tables import state_of
 from claimloom.sources.warehouse import Warehouse
+from claimloom.staging.load import STAGING_LAYER
 
 
 def run_platform(warehouse: Warehouse, landing: Landing, calendar: Calendar = CALENDAR) -> None:
@@ -40,10 +47,23 @@ def run_platform(warehouse: Warehouse, landing: Landing, calendar: Calendar = CA
     )
 
 
+def dashboard_panels(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
+    """The operations dashboard by panel title, from the stored marts as a role sees them."""
+    log, fact = warehouse.audit.table.read(), _claims_as(warehouse, role)
+    mart = governed_marts(warehouse, role)["pa_metrics_mart"]
+    authorizations = authorization_panel(labelled(mart, role_name=role)).drop("role_name")
+    return {
+        "Headlines": headlines(log, mart, fact),
+        "Recent steps": latest_steps(log).orderBy("row_no"),
+        "Mart freshness": freshness(mart, warehouse.clock(), "mart_refreshed_at"),
+        "Authorizations": authorizations.orderBy("row_no"),
+        "Claims by plan": plan_panel(fact).orderBy("row_no"),
+    }
+
+
 def line_summary(warehouse: Warehouse, role: str) -> DataFrame:
     """Members, claims and requests per line of business, from the marts as a role sees them."""
-    marts = governed_marts(warehouse, role)
-    fact = view_as(warehouse.fct_claims.read(), LINE_POLICY, warehouse.grants.read(), role)
+    marts, fact = governed_marts(warehouse, role), _claims_as(warehouse, role)
     by_member = marts["dim_member"].groupBy("member_id")
     rows = by_member.agg(
         F.max_by("line_of_business", "valid_from").alias("line_of_business"),
@@ -64,8 +84,12 @@ def line_summary(warehouse: Warehouse, role: str) -> DataFrame:
     )
 
 
+def _claims_as(warehouse: Warehouse, role: str) -> DataFrame:
+    return view_as(warehouse.fct_claims.read(), LINE_POLICY, warehouse.grants.read(), role)
+
+
 def _check(warehouse: Warehouse) -> None:
     batch_id = state_of(*map(warehouse.merged, FEEDS))
-    with warehouse.audit.step("quality.checks", "staging_layer", batch_id) as step:
+    with warehouse.audit.step("quality.checks", STAGING_LAYER, batch_id) as step:
         result = run_suite(warehouse, lambda feed: warehouse.merged(feed).read(), batch_id)
         step.message = f"{result.failed_checks} checks failed"

@@ -12,6 +12,7 @@ from claimloom.quality.checks import STAGING_CHECKS, failed_row_checks
 from claimloom.session import for_each
 from claimloom.sources.audit import FAILED
 from claimloom.sources.warehouse import Warehouse
+from claimloom.staging.load import STAGING_LAYER
 
 _VIOLATES = "size(failed_checks) > 0"
 
@@ -44,7 +45,7 @@ def publish(
         visible = table.replace(candidates[feed], batch_id) if is_clean else table.read()
         return Release(feed.name, *counts[feed], is_clean, visible.count())
 
-    with warehouse.audit.step("quality.publish", "staging_layer", batch_id) as step:
+    with warehouse.audit.step("quality.publish", STAGING_LAYER, batch_id) as step:
         counts = dict(zip(candidates, for_each(warehouse.spark, candidates, inspect)))
         step.rows_rejected = sum(violating for _, violating in counts.values())
         is_clean = step.rows_rejected == 0

@@ -1,6 +1,6 @@
 """Folder metadata on any file system that Spark can write to. No file content passes here."""
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,7 +21,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    if not len(paths):
+        return []
+    # The listing crosses into Python as one text, "{path,path}", not in several calls per file.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    parent = paths[0].getParent().toString().rstrip("/")
+    return sorted(f",{listing}".split(f",{parent}/")[1:])
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
@@ -31,5 +37,9 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)

@@ -11,7 +11,7 @@ Nothing is overwritten or deleted. A table expects one writer at a time.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -48,9 +48,14 @@ class Table:
         self._finished: set[Write] = set()
         self._written_schemas: dict[Write, StructType] = {}
 
+    @property
+    def name(self) -> str:
+        """The last part of the table's path."""
+        return self.path.rpartition("/")[2]
+
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
-        return [write for write in self._attempts() if self._is_finished(write)]
+        return list(filter(self._is_finished, self._attempts()))
 
     def batch_ids(self) -> list[str]:
         """The batches that the table holds, oldest first."""
@@ -58,11 +63,11 @@ class Table:
 
     def has(self, batch_id: str) -> bool:
         """Whether the batch was written."""
-        return batch_id in self.batch_ids()
+        return bool(self._writes_of({batch_id}))
 
     def version(self) -> int:
         """A number that rises with every write; 0 for a table that has none."""
-        return max((write.number for write in self.writes()), default=0)
+        return next((write.number for write in self._newest_first()), 0)
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned DataFrame."""
@@ -70,13 +75,23 @@ class Table:
 
     def read_batches(self, *batch_ids: str) -> DataFrame:
         """The rows that the given batches wrote."""
-        wanted = set(batch_ids)
-        return self._scan([write for write in self.writes() if write.batch_id in wanted])
+        return self._scan(self._writes_of(set(batch_ids)))
+
+    def _writes_of(self, batch_ids: set[str]) -> list[Write]:
+        attempts = (write for write in self._attempts() if write.batch_id in batch_ids)
+        return list(filter(self._is_finished, attempts))
 
     def _live(self) -> list[Write]:
-        writes = self.writes()
-        last_full = max((write.number for write in writes if write.is_full), default=0)
-        return [write for write in writes if write.number >= last_full]
+        """The last full write and the parts after it, oldest first."""
+        live = []
+        for write in self._newest_first():
+            live.append(write)
+            if write.is_full:
+                break
+        return live[::-1]
+
+    def _newest_first(self) -> Iterator[Write]:
+        return filter(self._is_finished, reversed(self._attempts()))
 
     def _attempts(self) -> list[Write]:
         names = filesystem.list_names(self.spark, self.path)
@@ -122,6 +137,11 @@ class Table:
         return reader.parquet(*(write.folder for write in writes))
 
 
+def state_of(*tables: Table) -> str:
+    """A batch id for work derived from some tables: their versions, joined by hyphens."""
+    return "-".join(str(table.version()) for table in tables)
+
+
 class SnapshotTable(Table):
     """A table that is replaced whole."""
 
@@ -173,8 +193,15 @@ class KeyedTable(SnapshotTable):
     upserts have piled up they are folded into a new full copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_parts: int = 16) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        schema: str | None = None,
+        max_parts: int = 16,
+    ) -> None:
+        super().__init__(spark, path, schema)
         self.key = key
         self.max_parts = max_parts
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import cache
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.feeds import RAW_SCHEMA, Feed
+from claimloom.feeds import PATIENTS, RAW_SCHEMA, Feed
 from claimloom.functions.periods import utc_now
 from claimloom.scratch import scratch_folder
 from claimloom.sources.audit import LOG_SCHEMA, AuditLog
@@ -21,6 +22,10 @@ FILE_LOAD_SCHEMA = (
     "attempted_at timestamp_ntz"
 )
 GRANT_SCHEMA = "role_name string, line_of_business string"
+VERSION_SCHEMA = (
+    f"{PATIENTS.field_schema}, scd_id string, updated_at timestamp_ntz, "
+    "valid_from timestamp_ntz, valid_to timestamp_ntz"
+)
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
@@ -45,7 +50,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.clock = clock
-        self._raw_history = raw_history
+        self._raw_history = cache(raw_history or (lambda feed: None))
         self._tables: dict[str, Table] = {}
 
         self.audit = AuditLog(self.table(AppendTable, "audit/run_log", LOG_SCHEMA), clock, role)
@@ -53,7 +58,7 @@ class Warehouse:
         self.grants = self.table(SnapshotTable, "governance/grants", GRANT_SCHEMA)
         self.member_loads = self.table(AppendTable, "staging/member_loads")
         self.dim_date = self.table(SnapshotTable, "marts/dim_date")
-        self.dim_member = self.table(KeyedTable, "marts/dim_member", "member_id")
+        self.dim_member = self.table(KeyedTable, "marts/dim_member", "member_id", VERSION_SCHEMA)
         self.dim_provider = self.table(KeyedTable, "marts/dim_provider", "provider_npi")
         self.fct_claims = self.table(KeyedTable, "marts/fct_claims", "claim_id")
         self.pa_metrics_mart = self.table(SnapshotTable, "marts/pa_metrics_mart")
@@ -79,8 +84,7 @@ class Warehouse:
 
     def raw(self, feed: Feed) -> AppendTable:
         """Every delivered line of a feed, unchanged."""
-        history = self._raw_history(feed) if self._raw_history else None
-        return self.table(AppendTable, f"raw/{feed.name}", RAW_SCHEMA, history)
+        return self.table(AppendTable, f"raw/{feed.name}", RAW_SCHEMA, self._raw_history(feed))
 
     def file_loads(self, feed: Feed) -> AppendTable:
         """What each load found in each landed file of a feed."""

@@ -16,7 +16,8 @@ from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import merge_into
 from claimloom.staging.typed import accepted, classify, has_keys, rejected, stage
 
-RAW_LAYER = "raw_layer"
+# How the audit log names the layer that a step reads.
+RAW_LAYER, STAGING_LAYER = "raw_layer", "staging_layer"
 
 # Where some senders put the keys by mistake.
 KEY_ALIASES = {"claim_id": "claimId", "member_id": "memberId", "pa_id": "paId"}
@@ -92,13 +93,17 @@ def rebuild_staging(
 
 
 def replay_errors(
-    warehouse: Warehouse, feed: Feed, aliases: Mapping[str, str] = KEY_ALIASES
+    warehouse: Warehouse,
+    feed: Feed,
+    aliases: Mapping[str, str] = KEY_ALIASES,
+    also_apply: Callable[[DataFrame, str], None] | None = None,
 ) -> DataFrame:
     """Reload the quarantined rows whose missing keys turn up under another path.
 
     `aliases` maps a field to the path to fall back on. Repaired rows keep their original file and
     load time, so staging ends as if they had never been rejected. The others stay in quarantine.
-    Returns the merged rows that the replay wrote.
+    `also_apply` gets the repaired rows and the batch id before they leave the quarantine, for
+    other tables that are fed by staged rows. Returns the merged rows that the replay wrote.
     """
     merged, errors = warehouse.merged(feed), warehouse.errors(feed)
     batch_id = f"replay-{errors.version()}"
@@ -111,6 +116,9 @@ def replay_errors(
     typed = shred(quarantined, [*feed.fields, *fallbacks.values()], quarantined.columns)
     repairs = {name: F.coalesce(name, fallback.name) for name, fallback in fallbacks.items()}
     with cached(typed.withColumns(repairs)) as rows:
-        merge_into(merged, rows.where(has_keys(feed)), feed, batch_id)
+        repaired = rows.where(has_keys(feed)).select(*feed.columns)
+        merge_into(merged, repaired, feed, batch_id)
+        if also_apply:
+            also_apply(repaired, batch_id)
         errors.replace(rows.where(~has_keys(feed)).select(*quarantined.columns), batch_id)
     return merged.read_batches(batch_id)

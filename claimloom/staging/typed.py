@@ -19,14 +19,14 @@ def has_keys(feed: Feed) -> Column:
 
 def stage(raw: DataFrame, feed: Feed, extra: Sequence[Field] = ()) -> DataFrame:
     """One typed row for each raw row that has its keys. Repeats stay, for checks to find."""
-    return shred(raw, [*feed.fields, *extra], LINEAGE).where(has_keys(feed))
+    return read_fields(with_payload(raw), PAYLOAD, [*feed.fields, *extra], LINEAGE, feed.required)
 
 
 def stage_with_codes(raw: DataFrame, feed: Feed, list_path: str) -> DataFrame:
     """Staged rows with `codes`, the distinct codes in one of their lists."""
     codes = distinct_texts(PAYLOAD.at(list_path), "code")
     parsed = with_payload(raw).withColumn("codes", codes)
-    return read_fields(parsed, PAYLOAD, feed.fields, [*LINEAGE, "codes"]).where(has_keys(feed))
+    return read_fields(parsed, PAYLOAD, feed.fields, [*LINEAGE, "codes"], feed.required)
 
 
 def classify(raw: DataFrame, feed: Feed, extra: Sequence[Field] = ()) -> DataFrame:
@@ -71,5 +71,6 @@ def unpack_bundles(raw: DataFrame, feed: Feed) -> DataFrame:
     resource = F.try_variant_get("entry", "$.resource", "variant")
     document = F.when(F.col("wrapper") == "bundle", resource).otherwise(F.col("entry"))
     documents = wrapped.withColumn(ELEMENT.column, document)
-    typed = read_fields(documents, ELEMENT, feed.fields, ["wrapper", "entry_no", *LINEAGE])
-    return typed.where(has_keys(feed)).select("wrapper", "entry_no", *feed.columns)
+    place = ["wrapper", "entry_no"]
+    staged = read_fields(documents, ELEMENT, feed.fields, [*place, *LINEAGE], feed.required)
+    return staged.select(*place, *feed.columns)

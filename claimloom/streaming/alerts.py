@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.periods import seconds_between
 from claimloom.operators.timelines import merge_intervals
 from claimloom.sources.audit import FAILED
 from claimloom.sources.tables import KeyedTable
@@ -13,6 +14,11 @@ from claimloom.sources.warehouse import Warehouse
 # A step's failure belongs to the incident before it if it comes at most this much later.
 INCIDENT_GAP = timedelta(minutes=60)
 
+INCIDENT_SCHEMA = (
+    "step_name string, first_failure timestamp_ntz, last_failure timestamp_ntz, failures bigint, "
+    "first_log_id bigint"
+)
+
 
 class FailureIncidents:
     """Groups each step's failures into incidents. A late failure may join two stored ones."""
@@ -21,20 +27,19 @@ class FailureIncidents:
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = INCIDENT_GAP) -> None:
         self.warehouse = warehouse
-        self.table = warehouse.table(KeyedTable, f"streams/{self.name}/alerts", "step_name")
-        self._gap_microseconds = gap // timedelta(microseconds=1)
+        path = f"streams/{self.name}/alerts"
+        self.table = warehouse.table(KeyedTable, path, "step_name", INCIDENT_SCHEMA)
+        self._gap_seconds = int(gap.total_seconds())
 
     def apply(self, rows: DataFrame, batch_id: str) -> None:
         """Take in audit log rows."""
-        pieces = self._bursts(rows)
-        if self.table.version():
-            pieces = pieces.unionByName(self.table.read_keys(pieces))
+        bursts = self._bursts(rows)
         incidents = merge_intervals(
-            pieces,
+            bursts.unionByName(self.table.read_keys(bursts)),
             key="step_name",
             start="first_failure",
             end="last_failure",
-            continues=lambda reach, start: _microseconds(reach, start) <= self._gap_microseconds,
+            continues=lambda reach, start: seconds_between(reach, start) <= self._gap_seconds,
             failures=F.sum("failures"),
             first_log_id=F.min("first_log_id"),
         )
@@ -49,8 +54,8 @@ class FailureIncidents:
 
         This leaves a step one row per slot to sort, however often it failed.
         """
-        since_epoch = _microseconds(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("run_ts"))
-        slot = since_epoch - F.pmod(since_epoch, F.lit(self._gap_microseconds))
+        since_epoch = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("run_ts"))
+        slot = since_epoch - F.pmod(since_epoch, F.lit(self._gap_seconds))
         return (
             log.where(F.col("status") == FAILED)
             .fillna("unknown", ["step_name"])
@@ -63,7 +68,3 @@ class FailureIncidents:
             )
             .drop("slot")
         )
-
-
-def _microseconds(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)

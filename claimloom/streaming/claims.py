@@ -7,7 +7,8 @@ from claimloom.feeds import CLAIMS
 from claimloom.functions.periods import Calendar
 from claimloom.marts.claims import FACT_COLUMNS, claim_fact
 from claimloom.operators.changes import DELETE, INSERT, latest_per_key
-from claimloom.operators.frames import cached
+from claimloom.operators.frames import cached, labelled
+from claimloom.operators.joins import having_key
 from claimloom.sources.tables import AppendTable, KeyedTable
 from claimloom.sources.warehouse import ERROR_SCHEMA, Warehouse
 from claimloom.staging.typed import accepted, classify, rejected
@@ -25,14 +26,15 @@ class ClaimVersions:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.versions = warehouse.table(AppendTable, f"streams/{self.name}/versions")
-        self.errors = warehouse.table(AppendTable, f"streams/{self.name}/errors", ERROR_SCHEMA)
+        folder = f"streams/{self.name}"
+        self.versions = warehouse.table(AppendTable, f"{folder}/versions", CLAIMS.field_schema)
+        self.errors = warehouse.table(AppendTable, f"{folder}/errors", ERROR_SCHEMA)
 
     def apply(self, rows: DataFrame, batch_id: str) -> None:
         """Take in raw claim rows."""
         with cached(classify(rows, CLAIMS)) as classified:
             self.errors.append(rejected(classified, self.warehouse.clock()), batch_id)
-            arrived = accepted(classified).select(*CLAIMS.field_names).distinct()
+            arrived = accepted(classified).select(*CLAIMS.field_names)
             self.versions.append(self._unseen(arrived), batch_id)
 
     def read(self) -> DataFrame:
@@ -40,11 +42,11 @@ class ClaimVersions:
         return self.versions.read()
 
     def _unseen(self, arrived: DataFrame) -> DataFrame:
-        """Narrowing the stored versions to the batch's claims first spares shuffling them all."""
-        if not self.versions.version():
-            return arrived
-        claim_ids = arrived.select(CLAIMS.key).distinct()
-        return arrived.subtract(self.versions.read().join(claim_ids, CLAIMS.key, "left_semi"))
+        """The distinct new versions. Grouping, unlike an anti-join, folds resends on the map side."""
+        stored = having_key(self.versions.read(), arrived, CLAIMS.key)
+        both = labelled(arrived, is_new=True).unionByName(labelled(stored, is_new=False))
+        versions = both.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new"))
+        return versions.where("is_new").drop("is_new")
 
 
 class LiveClaimFact:

@@ -1,9 +1,8 @@
 """Totals that stay current as the records behind them change, without summing them again."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimloom.feeds import CLAIMS, PRIOR_AUTH
 from claimloom.functions.numbers import MONEY_TOTAL
@@ -23,13 +22,18 @@ class RetractableTotals:
 
     One table remembers what each record contributes. When a newer version arrives, the totals gain
     its contribution and lose the one it replaces. The first measure must count the records, so
-    that a group can be dropped when its last record leaves.
+    that a group can be dropped when its last record leaves. `groups` and `measures` are lists of
+    columns with their SQL types.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, key: str, groups: Sequence[str]) -> None:
-        self.records = warehouse.table(KeyedTable, f"streams/{name}/records", key)
-        self.totals = warehouse.table(SnapshotTable, f"streams/{name}/totals")
-        self._groups = groups
+    def __init__(
+        self, warehouse: Warehouse, name: str, key: str, groups: str, measures: str
+    ) -> None:
+        folder = f"streams/{name}"
+        self.records = warehouse.table(KeyedTable, f"{folder}/records", key)
+        self.totals = warehouse.table(SnapshotTable, f"{folder}/totals", f"{groups}, {measures}")
+        self._groups = StructType.fromDDL(groups).names
+        self._measures = StructType.fromDDL(measures)
 
     def apply(self, versions: DataFrame, batch_id: str) -> None:
         """Take in rows of the key, an orderable struct `recency` and a struct `contribution`.
@@ -51,20 +55,17 @@ class RetractableTotals:
         )
 
     def _adjusted(self, changed: DataFrame) -> DataFrame:
-        fields = changed.schema["contribution"].dataType
-        measures = [field for field in fields if field.name not in self._groups]
         moves = (
             changed.selectExpr("stack(2, 1, contribution, -1, replaced) AS (sign, moved)")
             .where("moved IS NOT NULL")
             .select("sign", "moved.*")
+            .unionByName(self.totals.read().withColumn("sign", F.lit(1)))
         )
-        if self.totals.version():
-            moves = moves.unionByName(self.totals.read().withColumn("sign", F.lit(1)))
         sums = (
             F.expr(f"sum(sign * {measure.name})").cast(measure.dataType).alias(measure.name)
-            for measure in measures
+            for measure in self._measures
         )
-        return moves.groupBy(*self._groups).agg(*sums).where(F.col(measures[0].name) > 0)
+        return moves.groupBy(*self._groups).agg(*sums).where(F.col(self._measures[0].name) > 0)
 
 
 class LiveAuthorizationMetrics:
@@ -74,7 +75,13 @@ class LiveAuthorizationMetrics:
 
     def __init__(self, warehouse: Warehouse, members: DataFrame) -> None:
         self.warehouse = warehouse
-        self.sums = RetractableTotals(warehouse, self.name, PRIOR_AUTH.key, ["line_of_business"])
+        self.sums = RetractableTotals(
+            warehouse,
+            self.name,
+            PRIOR_AUTH.key,
+            groups="line_of_business string",
+            measures=", ".join(f"{name} bigint" for name in request_tallies()),
+        )
         self._members = members
 
     def apply(self, rows: DataFrame, batch_id: str) -> None:
@@ -105,8 +112,13 @@ class LivePlanTotals:
 
     def __init__(self, warehouse: Warehouse, members: DataFrame) -> None:
         self.warehouse = warehouse
-        groups = ["member_plan_type", "service_month"]
-        self.sums = RetractableTotals(warehouse, self.name, CLAIMS.key, groups)
+        self.sums = RetractableTotals(
+            warehouse,
+            self.name,
+            CLAIMS.key,
+            groups="member_plan_type string, service_month date",
+            measures=f"total_claims bigint, total_billed {MONEY_TOTAL}, total_paid {MONEY_TOTAL}",
+        )
         self._members = members
 
     def start_from(self, claims: DataFrame) -> None:
@@ -119,8 +131,8 @@ class LivePlanTotals:
             F.col("plan_type").alias("member_plan_type"),
             month_of("service_date").alias("service_month"),
             F.expr("1L AS total_claims"),
-            F.expr(f"CAST(coalesce(billed_amount, 0) AS {MONEY_TOTAL}) AS total_billed"),
-            F.expr(f"CAST(coalesce(paid_amount, 0) AS {MONEY_TOTAL}) AS total_paid"),
+            F.expr("coalesce(billed_amount, 0) AS total_billed"),
+            F.expr("coalesce(paid_amount, 0) AS total_paid"),
         )
         counts = (F.col("op") != DELETE) & F.isnotnull("plan_type")
         versions = with_member(rows, self._members, "plan_type").select(
