@@ -22,8 +22,9 @@ def turnaround(requests: DataFrame, members: DataFrame) -> DataFrame:
     sorted.
     """
     groups = ("line_of_business", "urgency")
+    timed = requests.where(f"{IS_DECIDED} AND decision_days IS NOT NULL")
     histogram = (
-        with_line_of_business(requests.where(f"{IS_DECIDED} AND decision_days IS NOT NULL"), members)
+        with_line_of_business(timed, members)
         .groupBy("line_of_business", or_unknown("urgency"), "decision_days")
         .agg(F.count("*").alias("requests"))
     )

@@ -23,9 +23,10 @@ def coverage_periods(staged: DataFrame) -> DataFrame:
 
 def claims_with_coverage(claims: DataFrame, periods: DataFrame) -> DataFrame:
     """Each claim with the coverage that its member held on the service date, if any."""
+    claim = ("claim_id", "member_id", "service_date")
     held = ("plan_id", "plan_type", "coverage_start", "coverage_end")
     matched = covering_period_join(
-        claims.select("claim_id", "member_id", "service_date"),
+        claims.select(*claim),
         periods.selectExpr("member_id", *held, "status AS coverage_status"),
         key="member_id",
         day="service_date",
@@ -33,7 +34,7 @@ def claims_with_coverage(claims: DataFrame, periods: DataFrame) -> DataFrame:
         end="coverage_end",
     )
     covered = F.isnotnull("coverage_start").alias("covered")
-    return matched.select("claim_id", "member_id", "service_date", covered, *held, "coverage_status")
+    return matched.select(*claim, covered, *held, "coverage_status")
 
 
 def enrollment_spans(periods: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from claimloom.defaults import CALENDAR
 from claimloom.feeds import FEEDS
 from claimloom.functions.periods import Calendar
 from claimloom.governance.grants import load_grants
+from claimloom.governance.views import create_views
 from claimloom.ingestion.landing import Landing
 from claimloom.ingestion.lines import malformed_lines
 from claimloom.ingestion.loader import ingest
@@ -42,7 +44,12 @@ def _list(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show or store its result."""
-    result = all_queries()[options.name](_session(), options.data_dir)
+    query = all_queries()[options.name]
+    stores_tables = "warehouse_dir" in signature(query).parameters
+    if options.warehouse and not stores_tables:
+        raise SystemExit(f"{options.name} takes no warehouse")
+    location = {"warehouse_dir": options.warehouse} if stores_tables else {}
+    result = query(_session(), options.data_dir, **location)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -56,7 +63,8 @@ def _run(options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse, raw_history=history)
     if options.grants:
         load_grants(warehouse, options.grants)
-    run_platform(warehouse, Landing(spark, options.landing), Calendar(*options.calendar))
+    landing, calendar = Landing(spark, options.landing), Calendar(*options.calendar)
+    run_platform(warehouse, landing, calendar, gated=options.gated)
 
 
 def _ingest(options: argparse.Namespace) -> int:
@@ -103,6 +111,13 @@ def _dashboard(options: argparse.Namespace) -> None:
         _show(panel, options)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the tables that a role may see."""
+    spark = _session()
+    create_views(Warehouse(spark, options.warehouse), options.role)
+    _show(spark.sql(options.statement), options)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -129,10 +144,12 @@ def _parser() -> argparse.ArgumentParser:
     query = add(_query, "data_dir", shows=True)
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="see 'list'")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    query.add_argument("--warehouse", help="where to keep the tables that the query stores")
 
     run = add(_run, "warehouse", "landing")
     run.add_argument("--history", help="a folder of raw tables from before this warehouse")
     run.add_argument("--grants", help="a CSV file of role grants that replaces the stored ones")
+    run.add_argument("--gated", action="store_true", help="let failed checks block the marts")
     run.add_argument(
         "--calendar",
         nargs=2,
@@ -152,4 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_manifest, "landing", shows=True)
     add(_replay, "warehouse").add_argument("feed", choices=_FEEDS_BY_NAME)
     add(_dashboard, "warehouse", shows=True).add_argument("role")
+    sql = add(_sql, "warehouse", shows=True)
+    sql.add_argument("role")
+    sql.add_argument("statement")
     return parser

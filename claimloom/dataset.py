@@ -2,23 +2,35 @@
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimloom.feeds import CLAIMS, PATIENTS, RAW_SCHEMA, Feed
-from claimloom.functions.periods import time_literal
+from claimloom.feeds import CLAIMS, FEEDS, PATIENTS, RAW_SCHEMA, Feed
 from claimloom.marts.members import member_versions
 from claimloom.marts.providers import PROVIDER_DETAILS, current_providers
 from claimloom.scratch import materialize
+from claimloom.sources import filesystem
 from claimloom.sources.audit import LOG_SCHEMA
 from claimloom.sources.warehouse import GRANT_SCHEMA
 from claimloom.staging.merge import merge
-from claimloom.staging.typed import accepted, classify, stage
+from claimloom.staging.typed import accepted, classify, loaded_before, stage
 
 LANDING_SCHEMA = "file_name string, line_no bigint, line_text string, landed_at timestamp_ntz"
 CHANGE_SCHEMA = f"change_id bigint, op string, changed_at timestamp_ntz, {CLAIMS.schema}"
 
+INPUT_SCHEMAS = {
+    **{f"raw_{feed.name}": RAW_SCHEMA for feed in FEEDS},
+    "raw_providers": RAW_SCHEMA,
+    "landing_lines": LANDING_SCHEMA,
+    "claim_changes": CHANGE_SCHEMA,
+    "run_log": LOG_SCHEMA,
+    "role_lob_mapping": GRANT_SCHEMA,
+}
+
+# By default Spark cuts no file into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -26,59 +38,64 @@ class Dataset:
 
     spark: SparkSession
     folder: str
-    loaded_from: datetime | None = None
-    loaded_before: datetime | None = None
+    loads_from: datetime | None = None
+    loads_before: datetime | None = None
 
     def before(self, cutoff: datetime) -> "Dataset":
         """The dataset with only the raw rows that were loaded before `cutoff`."""
-        return replace(self, loaded_before=cutoff)
+        return replace(self, loads_before=cutoff)
 
     def since(self, cutoff: datetime) -> "Dataset":
         """The dataset with only the raw rows that were loaded from `cutoff` on."""
-        return replace(self, loaded_from=cutoff)
+        return replace(self, loads_from=cutoff)
 
-    def landing_lines(self) -> DataFrame:
-        """The lines of delivered files that are not loaded yet."""
-        return self._table("landing_lines", LANDING_SCHEMA)
+    def batch_id(self) -> str:
+        """An id for these rows as one batch. It stays the same until the tables grow."""
+        size = filesystem.total_bytes(self.spark, self.folder)
+        description = f"{self.folder} {size} {self.loads_from} {self.loads_before}"
+        return f"input-{sha256(description.encode()).hexdigest()[:16]}"
 
-    def claim_changes(self) -> DataFrame:
-        """The change log of the staged claims."""
-        return self._table("claim_changes", CHANGE_SCHEMA)
+    def path(self, name: str) -> str:
+        """The file or folder that holds an input table."""
+        return f"{self.folder}/{name}.parquet"
 
-    def run_log(self) -> DataFrame:
-        """The audit log so far."""
-        return self._table("run_log", LOG_SCHEMA)
+    def table(self, name: str) -> DataFrame:
+        """An input table, whole and as it is stored."""
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
     def grants(self) -> DataFrame:
         """Which role may see which line of business."""
-        return self._table("role_lob_mapping", GRANT_SCHEMA)
+        return self.table("role_lob_mapping")
 
     def raw(self, feed: Feed) -> DataFrame:
-        """A feed's raw table, ready to be parsed."""
-        return self._spread(self._raw_table(feed.name))
+        """A feed's raw rows, ready to be parsed.
 
-    def raw_providers(self) -> DataFrame:
-        """The raw provider registry."""
-        return self._spread(self._raw_table("providers"))
-
-    def raw_as_stored(self, feed: Feed) -> DataFrame:
-        """A feed's raw table, for work that does not parse it."""
-        return self._raw_table(feed.name)
+        JSON compresses so well that one split can hold seconds of parsing, so a table that would
+        keep under half the cores busy is spread over all. A large table is never shuffled here.
+        """
+        name = f"raw_{feed.name}"
+        rows = self.table(name)
+        if self.loads_from:
+            rows = rows.where(~loaded_before(self.loads_from))
+        if self.loads_before:
+            rows = rows.where(loaded_before(self.loads_before))
+        cores = self.spark.sparkContext.defaultParallelism
+        splits = filesystem.total_bytes(self.spark, self.path(name)) / _SMALLEST_SPLIT_BYTES
+        return rows.repartition(cores, "raw_data", "loaded_at") if splits < cores / 2 else rows
 
     def staged(self, feed: Feed) -> DataFrame:
         """A feed's typed rows, repeats included."""
         return stage(self.raw(feed), feed)
 
-    def staged_around(self, feed: Feed, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-        """The typed rows loaded before `cutoff` and the others, parsed once for repeated use."""
-        rows = materialize(self.staged(feed), feed.name)
-        is_earlier = F.col("loaded_at") < time_literal(cutoff)
-        return rows.where(is_earlier), rows.where(~is_earlier)
-
     def merged(self, feed: Feed) -> DataFrame:
         """A feed's typed rows, one per business key."""
         return merge(self.staged(feed), feed)
 
+    def merged_then_and_now(self, feed: Feed, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+        """A feed merged from the loads before `cutoff` and from all loads, with a single parse."""
+        staged = materialize(self.staged(feed), feed.name)
+        return merge(staged.where(loaded_before(cutoff)), feed), merge(staged, feed)
+
     def member_history(self) -> DataFrame:
         """Every version of every member."""
         return member_versions(self.staged(PATIENTS))
@@ -88,25 +105,3 @@ class Dataset:
         classified = classify(self.raw(CLAIMS), CLAIMS, PROVIDER_DETAILS).drop("raw_data")
         rows = materialize(classified, "claims")
         return accepted(rows).select(*CLAIMS.columns), current_providers(rows)
-
-    def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
-
-    def _raw_table(self, name: str) -> DataFrame:
-        rows = self._table(f"raw_{name}", RAW_SCHEMA)
-        if self.loaded_from:
-            rows = rows.where(F.col("loaded_at") >= time_literal(self.loaded_from))
-        if self.loaded_before:
-            rows = rows.where(F.col("loaded_at") < time_literal(self.loaded_before))
-        return rows
-
-    def _spread(self, raw: DataFrame) -> DataFrame:
-        """Share the parsing among all cores if the scan has too few splits to do so itself.
-
-        JSON compresses so well that one split can hold seconds of parsing. A large table has
-        splits to spare and is never shuffled here.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if raw.rdd.getNumPartitions() * 2 > cores:
-            return raw
-        return raw.repartition(cores, "raw_data", "loaded_at")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # Texts that senders use in place of a JSON null.
 NULL_TOKENS = ("", "null", "NULL")
 
-_NULL_TOKENS_SQL = ", ".join(f"'{token}'" for token in NULL_TOKENS)
 _PATH = re.compile(r"[^.\[\]'\\]+(\.[^.\[\]'\\]+|\[\d+\])*")
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _JSON_NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
@@ -75,18 +74,19 @@ class Json:
 
     def text(self) -> Column:
         """A string as sent, or any other non-null value as JSON text."""
-        return self._as("string")
+        return F.expr(self.sql("string"))
 
     def elements(self) -> Column:
         """The elements of an array; null for any other value."""
-        return self._as("array<variant>")
+        return F.expr(self.sql("array<variant>"))
 
     def members(self) -> Column:
         """The keys and values of an object; null for any other value."""
-        return self._as("map<string,variant>")
+        return F.expr(self.sql("map<string,variant>"))
 
-    def _as(self, sql_type: str) -> Column:
-        return F.expr(f"try_variant_get({self.column}, '{self.root}', '{sql_type}')")
+    def sql(self, sql_type: str) -> str:
+        """SQL for the value as `sql_type`; null if it cannot be cast."""
+        return f"try_variant_get({self.column}, '{self.root}', '{sql_type}')"
 
 
 PAYLOAD = Json("_payload", "$[0]")
@@ -108,24 +108,25 @@ def with_payload(rows: DataFrame, text_column: str = "raw_data") -> DataFrame:
     return rows.withColumn(column, framed).withColumn(column, checked)
 
 
-def is_null_token(text: Column) -> Column:
-    """Whether a text stands for null."""
-    return text.isin(*NULL_TOKENS)
+def has_value_sql(name: str) -> str:
+    """SQL for whether a text column holds something other than null or a null token."""
+    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
+    return f"`{name}` NOT IN ({tokens})"
 
 
-def typed_value(field: Field) -> Column:
-    """The field's value, computed from the text column that bears its name."""
+def value_sql(field: Field) -> str:
+    """SQL for the field's value, computed from the text column that bears its name."""
     text = f"`{field.name}`"
-    is_sent = f"{text} NOT IN ({_NULL_TOKENS_SQL})"
+    is_sent = has_value_sql(field.name)
     kind = field.type
     if kind.spelling is None:
-        return F.expr(f"CASE WHEN {is_sent} THEN {text} END")
+        return f"CASE WHEN {is_sent} THEN {text} END"
     cast = f"CAST(try_cast({text} AS {kind.rounded_as or kind.sql_type}) AS {kind.sql_type})"
     value = f"CASE WHEN {text} RLIKE r'^({kind.spelling})\\z' THEN {cast} END"
     if field.strict:
         failure = f"raise_error('{field.path} holds a value that is not a {kind.sql_type}')"
         value = f"coalesce({value}, CASE WHEN {is_sent} THEN {failure} END)"
-    return F.expr(value)
+    return value
 
 
 def distinct_texts(items: Json, key: str) -> Column:
@@ -133,4 +134,4 @@ def distinct_texts(items: Json, key: str) -> Column:
     texts = F.transform(
         items.elements(), lambda item: F.try_variant_get(item, f"$.{key}", "string")
     )
-    return F.array_distinct(F.filter(texts, lambda text: ~is_null_token(text)))
+    return F.array_distinct(F.filter(texts, lambda text: ~text.isin(*NULL_TOKENS)))

@@ -38,29 +38,33 @@ IDENTITY_FIELDS = (
 )
 
 
-def entitlements_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def entitlements_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Export the role grants as CSV and load that into the table which the row policy reads."""
     folder = scratch_folder(spark, "grants")
     export_grants(Dataset(spark, data_dir).grants(), folder)
-    return load_grants(Warehouse.in_scratch(spark), folder)
+    return load_grants(Warehouse(spark, warehouse_dir), folder)
 
 
-def governed_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def governed_view(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store member history unmasked, and read it as each role: granted lines only, and masked."""
     data = Dataset(spark, data_dir)
-    stored = Warehouse.in_scratch(spark).dim_member.replace(data.member_history())
+    stored = Warehouse(spark, warehouse_dir).dim_member.replace(data.member_history())
     history = stored.drop("scd_id", "updated_at")
     return view_per_role(history, MEMBER_POLICY, data.grants(), BUILT_IN_ROLES)
 
 
-def row_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_access(spark: SparkSession, data_dir: str, extracts_dir: str | None = None) -> DataFrame:
     """Write each role an extract of the claims in its granted lines of business."""
     data = Dataset(spark, data_dir)
     claims = with_member(data.merged(CLAIMS), data.merged(PATIENTS), "line_of_business").select(
         "claim_id", "member_id", "line_of_business", "service_date", "paid_amount"
     )
     visible = view_per_role(claims, LINE_POLICY, data.grants(), BUILT_IN_ROLES)
-    return write_extracts(visible, scratch_folder(spark, "extracts"))
+    return write_extracts(visible, extracts_dir or scratch_folder(spark, "extracts"))
 
 
 def pa_dashboard(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -89,12 +93,16 @@ def mask_redact(
     return mask_per_role(identities, IDENTITY_MASKS, roles)
 
 
-def mask_dob(spark: SparkSession, data_dir: str, roles: Sequence[str] = COMPARED_ROLES) -> DataFrame:
+def mask_dob(
+    spark: SparkSession, data_dir: str, roles: Sequence[str] = COMPARED_ROLES
+) -> DataFrame:
     """Show each member's birth date to each role, as null if it is restricted."""
     return _masked_member_column(Dataset(spark, data_dir), "dob", roles)
 
 
-def mask_zip(spark: SparkSession, data_dir: str, roles: Sequence[str] = COMPARED_ROLES) -> DataFrame:
+def mask_zip(
+    spark: SparkSession, data_dir: str, roles: Sequence[str] = COMPARED_ROLES
+) -> DataFrame:
     """Show each member's zip code to each role, cut to its area if the role is restricted."""
     return _masked_member_column(Dataset(spark, data_dir), "zip_code", roles)
 

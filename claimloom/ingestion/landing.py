@@ -14,6 +14,7 @@ from claimloom.operators.frames import literal_rows
 from claimloom.operators.joins import lookup
 from claimloom.scratch import materialize
 from claimloom.sources import filesystem
+from claimloom.sources.warehouse import Warehouse
 
 LINES_PER_BLOCK = 1024
 
@@ -36,6 +37,11 @@ class Landing:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def inside(cls, warehouse: Warehouse) -> "Landing":
+        """A warehouse's own landing folder, for files that are uploaded rather than dropped off."""
+        return cls(warehouse.spark, warehouse.path("landing"))
+
     def upload(self, lines: DataFrame) -> int:
         """Store rows of `file_name`, `line_no` and `line_text` as files, and count the files.
 

@@ -25,23 +25,32 @@ from claimloom.sources.warehouse import Warehouse
 SECOND_WAVE_FROM = datetime(2026, 1, 19)
 
 
-def landing_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_upload(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Land the delivered files and list them with checksums, flagging feeds that are missing."""
-    lines, landing = Dataset(spark, data_dir).landing_lines(), _new_landing(spark)
-    with Warehouse.in_scratch(spark).audit.step("landing.upload", landing.folder) as step:
+    warehouse = Warehouse(spark, warehouse_dir)
+    lines, landing = Dataset(spark, data_dir).table("landing_lines"), Landing.inside(warehouse)
+    with warehouse.audit.step("landing.upload", landing.folder) as step:
         step.message = f"{landing.upload(lines)} files stored"
     return landing.manifest(arrival_times(lines))
 
 
 def raw_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run a load: list every malformed line of the delivered files, and load nothing."""
-    return malformed_lines(Dataset(spark, data_dir).landing_lines().drop("landed_at"))
+    return malformed_lines(Dataset(spark, data_dir).table("landing_lines").drop("landed_at"))
 
 
-def raw_ingest(spark: SparkSession, data_dir: str, now: datetime = INGEST_TIME) -> DataFrame:
+def raw_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = INGEST_TIME,
+) -> DataFrame:
     """Load the delivered files into one raw table per feed, refusing any with a malformed line."""
-    warehouse, landing = Warehouse.in_scratch(spark, now), _new_landing(spark)
-    landing.upload(Dataset(spark, data_dir).landing_lines())
+    warehouse = Warehouse(spark, warehouse_dir, clock=lambda: now)
+    landing = Landing.inside(warehouse)
+    landing.upload(Dataset(spark, data_dir).table("landing_lines"))
     ingest(warehouse, landing)
 
     def stored_rows(feed: Feed) -> DataFrame:
@@ -54,8 +63,8 @@ def raw_ingest(spark: SparkSession, data_dir: str, now: datetime = INGEST_TIME)
 
 def raw_ingest_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each feed all or nothing, then repair the broken files and load what is left."""
-    warehouse, landing = Warehouse.in_scratch(spark), _new_landing(spark)
-    lines = Dataset(spark, data_dir).landing_lines()
+    warehouse = Warehouse(spark)
+    lines, landing = Dataset(spark, data_dir).table("landing_lines"), Landing.inside(warehouse)
     reports = []
     for attempt, delivery in enumerate([lines, repaired_files(lines)], start=1):
         landing.upload(delivery)
@@ -70,9 +79,10 @@ def raw_ingest_once(
     spark: SparkSession, data_dir: str, second_wave_from: datetime = SECOND_WAVE_FROM
 ) -> DataFrame:
     """Load two waves of files, then run with nothing new, then force a reload of the claims."""
-    lines, landing = Dataset(spark, data_dir).landing_lines(), _new_landing(spark)
+    lines = Dataset(spark, data_dir).table("landing_lines")
     early_files = arrival_times(lines).where(F.col("landed_at") < time_literal(second_wave_from))
     root = scratch_folder(spark, "warehouse")
+    landing = Landing.inside(Warehouse(spark, root))
 
     def run(run_no: int, force: tuple[Feed, ...] = ()) -> DataFrame:
         # Each run opens the warehouse anew, as a restarted job does.
@@ -86,12 +96,10 @@ def raw_ingest_once(
     return stack([first, run(2), run(3), run(4, force=(CLAIMS,))])
 
 
-def feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export the merged records as nested, gzipped JSON lines, and list the documents written."""
-    data = Dataset(spark, data_dir)
-    exported = export_feeds(
-        Warehouse.in_scratch(spark), *(data.merged(feed) for feed in (CLAIMS, PATIENTS, PRIOR_AUTH))
-    )
+    merged = map(Dataset(spark, data_dir).merged, (CLAIMS, PATIENTS, PRIOR_AUTH))
+    exported = export_feeds(Warehouse(spark, warehouse_dir), *merged)
     listing = StructType.fromDDL(
         "record_key string, start_date date, end_date date, line_of_business string, "
         "member_liability decimal(13,2)"
@@ -109,10 +117,6 @@ def feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(map(listed, exported))
 
 
-def _new_landing(spark: SparkSession) -> Landing:
-    return Landing(spark, scratch_folder(spark, "landing"))
-
-
 def _load_report(warehouse: Warehouse, loads: list[FeedLoad]) -> DataFrame:
     """What each feed's load did, beside the size of its raw table at this moment."""
     outcomes = literal_rows(

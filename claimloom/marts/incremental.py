@@ -83,7 +83,9 @@ def column_changes(stored: StructType, wanted: StructType) -> ColumnChanges:
     )
 
 
-def upsert_and_sync(table: KeyedTable, rows: DataFrame, batch_id: str) -> ColumnChanges:
+def upsert_and_sync(
+    table: KeyedTable, rows: DataFrame, batch_id: str | None = None
+) -> ColumnChanges:
     """Upsert into a stored table that takes on the columns of `rows`, and report the changes.
 
     When columns change, the stored rows are carried over rather than derived again: they get null

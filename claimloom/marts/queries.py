@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.dataset import Dataset
 from claimloom.defaults import CALENDAR, CUTOFF, RUN_TIME
 from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH
-from claimloom.functions.numbers import count_where, total_or_zero
+from claimloom.functions.numbers import total_or_zero
 from claimloom.functions.periods import Calendar, month_of
 from claimloom.marts import dashboard, diagnoses, incremental, providers
 from claimloom.marts.authorizations import authorization_mart, line_totals
@@ -22,45 +22,58 @@ from claimloom.marts.claims import (
 from claimloom.marts.dates import date_dimension
 from claimloom.marts.members import extend_history, with_member
 from claimloom.operators.joins import having_key
-from claimloom.sources.tables import MonthlyTable
+from claimloom.scratch import materialize
+from claimloom.sources.tables import KeyedTable, MonthlyTable
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import merge
+from claimloom.staging.typed import loaded_before
 
 RESTATED_PERIOD = Calendar(date(2025, 4, 1), date(2025, 6, 30))
 
 
-def dim_member_scd2(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def dim_member_scd2(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Store member history up to `cutoff`, then extend it: one version per tracked change."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
-    extend_history(warehouse, data.before(cutoff).staged(PATIENTS), "initial")
-    extend_history(warehouse, data.since(cutoff).staged(PATIENTS), "incremental")
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    for batch in (data.before(cutoff), data.since(cutoff)):
+        extend_history(warehouse, batch.staged(PATIENTS), batch.batch_id())
     return warehouse.dim_member.read()
 
 
-def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_provider(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every name and specialty that claims give a provider, marking the current one."""
     sightings = providers.provider_sightings(Dataset(spark, data_dir).raw(CLAIMS))
-    return _store(providers.provider_variants(sightings), "dim_provider_variants")
+    table = Warehouse(spark, warehouse_dir).mart("dim_provider_variants")
+    return table.replace(providers.provider_variants(sightings))
 
 
-def dim_provider_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_provider_registry(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the providers of claims and of the registry as one table, showing who lacks which."""
     data = Dataset(spark, data_dir)
     on_claims = providers.current_providers(providers.provider_sightings(data.raw(CLAIMS)))
-    registry = providers.registry_records(data.raw_providers())
-    return _store(providers.conform_providers(on_claims, registry), "dim_provider_registry")
+    registry = providers.registry_records(data.table("raw_providers"))
+    table = Warehouse(spark, warehouse_dir).mart("dim_provider_registry")
+    return table.replace(providers.conform_providers(on_claims, registry))
 
 
-def claim_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_diagnoses(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store one row per raw claim and diagnosis, keeping claims that have none."""
     lines = diagnoses.diagnosis_lines(Dataset(spark, data_dir).raw(CLAIMS))
-    return _store(lines, "fct_claim_diagnoses")
+    return Warehouse(spark, warehouse_dir).mart("fct_claim_diagnoses").replace(lines)
 
 
-def dim_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_diagnosis(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the display name of each diagnosis code."""
     lines = diagnoses.diagnosis_lines(Dataset(spark, data_dir).raw(CLAIMS))
-    return _store(diagnoses.diagnosis_dimension(lines), "dim_diagnosis")
+    table = Warehouse(spark, warehouse_dir).mart("dim_diagnosis")
+    return table.replace(diagnoses.diagnosis_dimension(lines))
 
 
 def claims_calendar(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -80,17 +93,26 @@ def claim_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fct_claims(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def fct_claims(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    calendar: Calendar = CALENDAR,
+) -> DataFrame:
     """Store the claim fact, with member, provider and calendar context and the money measures."""
     fact = _claim_fact(Dataset(spark, data_dir), calendar)
-    return Warehouse.in_scratch(spark).fct_claims.replace(fact)
+    return Warehouse(spark, warehouse_dir).fct_claims.replace(fact)
 
 
 def fct_claims_incremental(
-    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, calendar: Calendar = CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: datetime = CUTOFF,
+    calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """Store the fact as of `cutoff`, then add only the claims served after its newest one."""
-    data, table = Dataset(spark, data_dir), Warehouse.in_scratch(spark).fct_claims
+    data, table = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir).fct_claims
     for visible in (data.before(cutoff), data):
         incremental.load_past_cursor(table, _claim_fact(visible, calendar), "service_date")
     return table.read()
@@ -98,46 +120,50 @@ def fct_claims_incremental(
 
 def fct_cursor_gaps(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """List the late and adjusted claims that a service-date cursor misses, with their money."""
-    earlier, later = Dataset(spark, data_dir).staged_around(CLAIMS, cutoff)
-    return incremental.cursor_gaps(merge(earlier, CLAIMS), merge(earlier.union(later), CLAIMS))
+    return incremental.cursor_gaps(*Dataset(spark, data_dir).merged_then_and_now(CLAIMS, cutoff))
 
 
 def fct_month_restate(
     spark: SparkSession,
     data_dir: str,
+    warehouse_dir: str | None = None,
     cutoff: datetime = CUTOFF,
     period: Calendar = RESTATED_PERIOD,
 ) -> DataFrame:
     """Store claims by service month as of `cutoff`, backfill one period, and total each month."""
-    earlier, later = Dataset(spark, data_dir).staged_around(CLAIMS, cutoff)
-    table = Warehouse.in_scratch(spark).table(
+    data = Dataset(spark, data_dir)
+    earlier, current = data.merged_then_and_now(CLAIMS, cutoff)
+    table = Warehouse(spark, warehouse_dir).table(
         MonthlyTable, "marts/claims_by_month", f"{CLAIMS.schema}, written_by string", "service_date"
     )
-    table.replace_months(merge(earlier, CLAIMS).withColumn("written_by", F.lit("initial")))
-    incremental.restate(table, merge(earlier.union(later), CLAIMS), CLAIMS.key, period, "backfill")
+    table.replace_months(earlier.withColumn("written_by", F.lit("initial")), batch_id="initial")
+    backfill = f"backfill-{period.first_day}_{period.last_day}-{data.batch_id()}"
+    incremental.restate(table, current, CLAIMS.key, period, backfill)
     by_month = table.read().groupBy(month_of("service_date").alias("service_month"))
     return by_month.agg(
         F.count("*").alias("claims"),
-        count_where("written_by = 'backfill'").alias("restated"),
+        F.count_if(F.col("written_by") == backfill).alias("restated"),
         total_or_zero("paid_amount").alias("total_paid"),
     )
 
 
-def schema_sync(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def schema_sync(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Let a stored fact follow a model that adds, drops and widens columns after `cutoff`."""
-    earlier, later = Dataset(spark, data_dir).staged_around(CLAIMS, cutoff)
-    table = Warehouse.in_scratch(spark).fct_claims
+    staged = materialize(Dataset(spark, data_dir).staged(CLAIMS), "claims")
+    earlier, later = staged.where(loaded_before(cutoff)), staged.where(~loaded_before(cutoff))
+    table = Warehouse(spark, warehouse_dir).table(KeyedTable, "marts/claim_payments", CLAIMS.key)
     shared = ("claim_id", "member_id", "service_date")
     table.replace(merge(earlier, CLAIMS).select(*shared, "place_of_service", "paid_amount"))
 
-    resent = having_key(earlier, later, CLAIMS.key)
-    new_model = merge(resent.unionByName(later), CLAIMS).selectExpr(
+    new_model = merge(having_key(staged, later, CLAIMS.key), CLAIMS).selectExpr(
         *shared,
         "CAST(paid_amount AS decimal(14,2)) AS paid_amount",
         "claim_type",
         "billed_amount - allowed_amount AS write_off_amount",
     )
-    incremental.upsert_and_sync(table, new_model, "incremental")
+    incremental.upsert_and_sync(table, new_model)
     return table.read()
 
 
@@ -147,11 +173,13 @@ def fct_claims_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims_as_of_service(data.merged(CLAIMS), data.member_history())
 
 
-def pa_metrics(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def pa_metrics(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = RUN_TIME
+) -> DataFrame:
     """Store authorization volumes, decision rates, turnaround and appeals per line of business."""
     data = Dataset(spark, data_dir)
     mart = authorization_mart(data.merged(PRIOR_AUTH), data.merged(PATIENTS), now)
-    return Warehouse.in_scratch(spark).pa_metrics_mart.replace(mart)
+    return Warehouse(spark, warehouse_dir).pa_metrics_mart.replace(mart)
 
 
 def pa_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,11 +202,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = RUN_TI
     """Compute the dashboard's headline figures on run health, authorizations and claims."""
     data = Dataset(spark, data_dir)
     mart = authorization_mart(data.merged(PRIOR_AUTH), data.merged(PATIENTS), now)
-    return dashboard.headlines(data.run_log(), mart, _claims_with_plans(data))
-
-
-def _store(rows: DataFrame, name: str) -> DataFrame:
-    return Warehouse.in_scratch(rows.sparkSession).mart(name).replace(rows)
+    return dashboard.headlines(data.table("run_log"), mart, _claims_with_plans(data))
 
 
 def _claim_fact(data: Dataset, calendar: Calendar) -> DataFrame:

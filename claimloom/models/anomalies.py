@@ -38,7 +38,8 @@ def billing_anomalies(
     """
     profiles = materialize(_profiles(staged, providers), "billing-profiles")
     specialties = profiles.groupBy("provider_specialty").agg(
-        (F.count("*") - 1).alias("peers"), *(F.sum(name).alias(f"all_{name}") for name in _PEER_SUMS)
+        (F.count("*") - 1).alias("peers"),
+        *(F.sum(name).alias(f"all_{name}") for name in _PEER_SUMS),
     )
     raw_scores = {
         "billing_score": _log_bill_score(),
@@ -48,9 +49,7 @@ def billing_anomalies(
     compared = lookup(profiles, specialties, ["provider_specialty"]).withColumns(raw_scores)
     scored = _scaled_by_specialty(compared, list(raw_scores))
 
-    reasons = (
-        F.when(F.col(name) >= flag_at, name.removesuffix("_score")) for name in raw_scores
-    )
+    reasons = (F.when(F.col(name) >= flag_at, name.removesuffix("_score")) for name in raw_scores)
     highest = F.greatest(*raw_scores)
     flagged = (highest >= flag_at) & (F.col("claims") >= flag_from_claims)
     return scored.select(

@@ -21,7 +21,8 @@ TRAINED_UNTIL = CUTOFF.date()
 def pa_denial_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINED_UNTIL) -> DataFrame:
     """Learn from the decisions before `cutoff` how likely each later request is to be denied."""
     labelled = with_denial_label(Dataset(spark, data_dir).merged(PRIOR_AUTH))
-    requests = materialize(labelled.select("pa_id", "label", "submitted_date", *FEATURES), "requests")
+    inputs = labelled.select("pa_id", "label", "submitted_date", *FEATURES)
+    requests = materialize(inputs, "requests")
     is_earlier = F.col("submitted_date") < date_literal(cutoff)
     model = DenialModel.fit(requests.where(is_earlier))
     return model.score(requests.where(~is_earlier)).select("pa_id", "label", "denial_probability")

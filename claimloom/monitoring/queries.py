@@ -12,34 +12,36 @@ from claimloom.feeds import FEEDS, Feed
 from claimloom.monitoring import deliveries, runs
 from claimloom.operators.frames import labelled, stack
 from claimloom.sources.warehouse import Warehouse
+from claimloom.staging.load import RAW_LAYER
 
 
-def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append a row for each load of each feed to a copy of the log, and return the new rows."""
-    data, audit = Dataset(spark, data_dir), Warehouse.in_scratch(spark).audit
-    audit.table.append(data.run_log(), "earlier-runs")
-    audit.record_all(_per_feed(data, deliveries.load_steps), "staged-loads")
+    data, audit = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir).audit
+    audit.table.append(data.table("run_log"), "earlier-runs")
+    with audit.on_failure("staging.audit", RAW_LAYER):
+        audit.record_all(_per_feed(data, deliveries.load_steps), "staged-loads")
     return audit.table.read_batches("staged-loads")
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten most recent steps."""
-    return runs.latest_steps(Dataset(spark, data_dir).run_log())
+    return runs.latest_steps(Dataset(spark, data_dir).table("run_log"))
 
 
 def recent_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the successes, loaded rows and rejected rows of the ten most recent steps."""
-    return runs.run_health(Dataset(spark, data_dir).run_log())
+    return runs.run_health(Dataset(spark, data_dir).table("run_log"))
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report runs, failures and row counts per step and month."""
-    return runs.monthly_history(Dataset(spark, data_dir).run_log())
+    return runs.monthly_history(Dataset(spark, data_dir).table("run_log"))
 
 
 def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the failed steps, and when each next succeeded."""
-    return runs.failures_with_recovery(Dataset(spark, data_dir).run_log())
+    return runs.failures_with_recovery(Dataset(spark, data_dir).table("run_log"))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def source_freshness(spark: SparkSession, data_dir: str, now: datetime = RUN_TIM
     """Grade how stale each feed is, to catch a delivery that has stopped."""
     data = Dataset(spark, data_dir)
     return stack(
-        labelled(deliveries.freshness(data.raw_as_stored(feed), now), feed=feed.name)
+        labelled(deliveries.freshness(data.table(f"raw_{feed.name}"), now), feed=feed.name)
         for feed in FEEDS
     )
 

@@ -6,14 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.payload import (
-    PAYLOAD,
-    Field,
-    Json,
-    is_null_token,
-    typed_value,
-    with_payload,
-)
+from claimloom.functions.payload import PAYLOAD, Field, Json, has_value_sql, value_sql, with_payload
 
 ELEMENT = Json("_element")
 
@@ -22,7 +15,8 @@ def field_texts(
     rows: DataFrame, source: Json, fields: Sequence[Field], keep: Sequence[str] = ()
 ) -> DataFrame:
     """The fields exactly as sent, before null tokens and types apply, then the `keep` columns."""
-    return rows.select(*(source.at(field.path).text().alias(field.name) for field in fields), *keep)
+    texts = (f"{source.at(field.path).sql('string')} AS `{field.name}`" for field in fields)
+    return rows.selectExpr(*texts, *keep)
 
 
 def read_fields(
@@ -38,8 +32,8 @@ def read_fields(
     """
     texts = field_texts(rows, source, fields, keep)
     for name in required:
-        texts = texts.where(~is_null_token(F.col(name)))
-    return texts.select(*(typed_value(field).alias(field.name) for field in fields), *keep)
+        texts = texts.where(has_value_sql(name))
+    return texts.selectExpr(*(f"{value_sql(field)} AS `{field.name}`" for field in fields), *keep)
 
 
 def shred(raw: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,5 @@
 """Graph algorithms over edge tables with the columns `source` and `target`."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     root at random, so the graph shrinks by a constant factor per pass even if it is one long
     chain, where passing labels from neighbour to neighbour would need a pass per link.
     """
-    levels = []
-    for seed in count():
-        stars = materialize(_collapse_slices(edges, seed), "stars")
-        labels = stars.groupBy("node").agg(F.min("root").alias("component"))
-        levels.append(labels)
-        edges = (
-            lookup(stars, labels, ["node"])
-            .where("root <> component")
-            .selectExpr("root AS source", "component AS target")
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
+    levels: list[DataFrame] = []
+    while not levels or not edges.isEmpty():
+        stars = materialize(_collapse_slices(edges, seed=len(levels)), "stars")
+        levels.append(stars.groupBy("node").agg(F.min("root").alias("component")))
+        rival_roots = lookup(stars, levels[-1], ["node"]).where("root <> component")
+        links = rival_roots.selectExpr("root AS source", "component AS target").distinct()
+        edges = materialize(links, "edges")
 
     components = levels.pop()
     for labels in reversed(levels):
@@ -74,8 +66,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = lookup(edges, outgoing, ["source"]).select(F.col("source").alias("node"), "target", share)
-    links = materialize(links, "links")
+    shares = lookup(edges, outgoing, ["source"]).select("source", "target", share)
+    links = materialize(shares.withColumnRenamed("source", "node"), "links")
 
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
     flow = nodes.selectExpr("node", "1d AS flow", "0 AS step")

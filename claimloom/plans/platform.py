@@ -10,7 +10,7 @@ from claimloom.feeds import FEEDS, Feed
 from claimloom.functions.labels import or_unknown
 from claimloom.functions.numbers import count_total, total_or_zero
 from claimloom.functions.periods import Calendar
-from claimloom.governance.policies import LINE_POLICY, governed_marts, view_as
+from claimloom.governance.views import governed_marts
 from claimloom.ingestion.landing import Landing
 from claimloom.ingestion.loader import ingest
 from claimloom.marts.dashboard import authorization_panel, headlines, plan_panel
@@ -19,19 +19,26 @@ from claimloom.monitoring.deliveries import freshness
 from claimloom.monitoring.runs import latest_steps
 from claimloom.operators.frames import labelled
 from claimloom.plans.build import stage_batch
-from claimloom.quality.checks import run_suite
+from claimloom.quality.checks import SuiteResult, run_suite
 from claimloom.session import for_each, side_by_side
 from claimloom.sources.tables import state_of
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.load import STAGING_LAYER
 
 
-def run_platform(warehouse: Warehouse, landing: Landing, calendar: Calendar = CALENDAR) -> None:
+class ChecksFailed(Exception):
+    """The marts were left as they are, because staging fails its checks."""
+
+
+def run_platform(
+    warehouse: Warehouse, landing: Landing, calendar: Calendar = CALENDAR, *, gated: bool = False
+) -> None:
     """Load new files, stage them, update the marts and run the checks, logging every step.
 
     Call it on a schedule, and call it again after a failure: each step finds what is left to do
     from the stored tables, so nothing is loaded or applied twice. Failed checks are recorded and
-    block nothing.
+    block nothing, unless the run is `gated`: then it raises `ChecksFailed` instead of refreshing
+    the claim fact and the authorization mart.
     """
 
     def load_and_stage(feed: Feed) -> None:
@@ -42,15 +49,19 @@ def run_platform(warehouse: Warehouse, landing: Landing, calendar: Calendar = CA
             stage_batch(warehouse, feed, raw.read_batches(batch_id), batch_id)
 
     for_each(warehouse.spark, FEEDS, load_and_stage)
-    side_by_side(
-        warehouse.spark, partial(refresh_marts, warehouse, calendar), partial(_check, warehouse)
-    )
+    refresh = partial(refresh_marts, warehouse, calendar)
+    if not gated:
+        side_by_side(warehouse.spark, refresh, partial(_check, warehouse))
+    elif _check(warehouse).passed:
+        refresh()
+    else:
+        raise ChecksFailed(f"See {warehouse.check_results.path} for the failed checks")
 
 
 def dashboard_panels(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
     """The operations dashboard by panel title, from the stored marts as a role sees them."""
-    log, fact = warehouse.audit.table.read(), _claims_as(warehouse, role)
-    mart = governed_marts(warehouse, role)["pa_metrics_mart"]
+    marts, log = governed_marts(warehouse, role), warehouse.audit.table.read()
+    mart, fact = marts["pa_metrics_mart"], marts["fct_claims"]
     authorizations = authorization_panel(labelled(mart, role_name=role)).drop("role_name")
     return {
         "Headlines": headlines(log, mart, fact),
@@ -63,14 +74,14 @@ def dashboard_panels(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
 
 def line_summary(warehouse: Warehouse, role: str) -> DataFrame:
     """Members, claims and requests per line of business, from the marts as a role sees them."""
-    marts, fact = governed_marts(warehouse, role), _claims_as(warehouse, role)
+    marts = governed_marts(warehouse, role)
     by_member = marts["dim_member"].groupBy("member_id")
     rows = by_member.agg(
         F.max_by("line_of_business", "valid_from").alias("line_of_business"),
         F.count("*").alias("versions"),
     )
     for more in (
-        fact.select("line_of_business", "claim_id", "paid_amount"),
+        marts["fct_claims"].select("line_of_business", "claim_id", "paid_amount"),
         marts["pa_metrics_mart"].select("line_of_business", "total_requests", "approved_count"),
     ):
         rows = rows.unionByName(more, allowMissingColumns=True)
@@ -84,12 +95,9 @@ def line_summary(warehouse: Warehouse, role: str) -> DataFrame:
     )
 
 
-def _claims_as(warehouse: Warehouse, role: str) -> DataFrame:
-    return view_as(warehouse.fct_claims.read(), LINE_POLICY, warehouse.grants.read(), role)
-
-
-def _check(warehouse: Warehouse) -> None:
+def _check(warehouse: Warehouse) -> SuiteResult:
     batch_id = state_of(*map(warehouse.merged, FEEDS))
     with warehouse.audit.step("quality.checks", STAGING_LAYER, batch_id) as step:
         result = run_suite(warehouse, lambda feed: warehouse.merged(feed).read(), batch_id)
         step.message = f"{result.failed_checks} checks failed"
+    return result

@@ -13,19 +13,29 @@ from claimloom.plans.platform import line_summary, run_platform
 from claimloom.sources.warehouse import Warehouse
 
 
-def marts_build(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def marts_build(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    calendar: Calendar = CALENDAR,
+) -> DataFrame:
     """Build and store the claims star schema and the authorization mart, with control totals."""
-    warehouse = Warehouse.in_scratch(spark)
-    build_marts(warehouse, Dataset(spark, data_dir).raw, "initial", calendar)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    build_marts(warehouse, data.raw, data.batch_id(), calendar)
     return control_totals(warehouse)
 
 
-def platform_run(spark: SparkSession, data_dir: str, now: datetime = INGEST_TIME) -> DataFrame:
+def platform_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = INGEST_TIME,
+) -> DataFrame:
     """Add the delivered files to the raw tables, update every layer, and summarize the marts."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.in_scratch(spark, now, raw_history=data.raw)
+    warehouse = Warehouse(spark, warehouse_dir, clock=lambda: now, raw_history=data.raw)
     warehouse.grants.replace(data.grants())
-    landing = Landing(spark, warehouse.path("landing"))
-    landing.upload(data.landing_lines())
+    landing = Landing.inside(warehouse)
+    landing.upload(data.table("landing_lines"))
     run_platform(warehouse, landing)
     return line_summary(warehouse, "engineer")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -137,16 +138,10 @@ def checks_of_kind(kind: type[Check]) -> list[tuple[Feed, Check]]:
 
 def verdicts(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its number of `failures` and whether it `passed`."""
-    reports = (
-        F.when(check.suspects(), F.struct(F.lit(number).alias("check"), check.evidence().alias("of")))
-        for number, check in enumerate(checks)
-    )
-    counted = (
-        rows.select(F.inline(F.array(*reports)))
-        .where(F.isnotnull("check"))
-        .groupBy("check", "of")
-        .count()
-    )
+
+    def report(number: int, check: Check) -> Column:
+        finding = F.struct(F.lit(number).alias("check"), check.evidence().alias("evidence"))
+        return F.when(check.suspects(), finding)
 
     def verdict(number: int, check: Check) -> Column:
         failures = F.sum(F.when(F.col("check") == number, check.failures(F.col("count"))))
@@ -156,9 +151,15 @@ def verdicts(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
             F.coalesce(failures, F.lit(0)).alias("failures"),
         )
 
-    all_verdicts = F.array(*(verdict(number, check) for number, check in enumerate(checks)))
-    results = counted.agg(all_verdicts.alias("verdicts")).select(F.inline("verdicts"))
-    return results.withColumn("passed", F.expr("failures = 0"))
+    return (
+        rows.select(F.inline(F.array(*starmap(report, enumerate(checks)))))
+        .where(F.isnotnull("check"))
+        .groupBy("check", "evidence")
+        .count()
+        .agg(F.array(*starmap(verdict, enumerate(checks))).alias("verdicts"))
+        .select(F.inline("verdicts"))
+        .withColumn("passed", F.expr("failures = 0"))
+    )
 
 
 def run_suite(

@@ -1,10 +1,12 @@
 """Profiles of raw payloads, to notice what lenient typing would otherwise hide."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.feeds import Feed
-from claimloom.functions.payload import PAYLOAD, Field, is_null_token, typed_value, with_payload
+from claimloom.functions.payload import PAYLOAD, Field, has_value_sql, value_sql, with_payload
 from claimloom.operators.documents import field_texts
 
 # The JSON type of a value, by the first character of its text; anything else is a number.
@@ -19,14 +21,14 @@ _TYPE_BY_FIRST_CHARACTER = {
 
 
 def null_causes(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Per field, the raw rows in which it is `absent`, a `null_token`, a `bad_value` or `filled`."""
+    """Per field, how often it is `absent`, a `null_token`, a `bad_value` or `filled`."""
 
     def counts(field: Field) -> Column:
         return F.struct(
             F.lit(field.name).alias("field_name"),
             F.count(field.name).alias("sent"),
-            F.count_if(is_null_token(F.col(field.name))).alias("null_token"),
-            F.count(typed_value(field)).alias("filled"),
+            F.expr(f"count_if(NOT {has_value_sql(field.name)}) AS null_token"),
+            F.expr(f"count({value_sql(field)}) AS filled"),
         )
 
     texts = field_texts(with_payload(raw), PAYLOAD, feed.fields)
@@ -59,9 +61,10 @@ def observed_paths(raw: DataFrame) -> DataFrame:
         )
         return F.concat(own, F.coalesce(children, F.array()))
 
+    top_level = F.map_entries(PAYLOAD.members())
     # A key with a dot in it can spell the same path as a nested key; that is still one document.
-    paths = F.array_distinct(F.flatten(F.transform(F.map_entries(PAYLOAD.members()), with_children)))
-    types = F.create_map(*(F.lit(text) for pair in _TYPE_BY_FIRST_CHARACTER.items() for text in pair))
+    paths = F.array_distinct(F.flatten(F.transform(top_level, with_children)))
+    types = F.create_map(*map(F.lit, chain(*_TYPE_BY_FIRST_CHARACTER.items())))
     json_type = F.coalesce(F.try_element_at(types, F.col("opening")), F.lit("number"))
     return (
         with_payload(raw)

@@ -11,9 +11,10 @@ from claimloom.session import for_each
 from claimloom.sources.warehouse import Warehouse
 
 
-def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run all staging checks and store a verdict for each."""
-    return checks.run_suite(Warehouse.in_scratch(spark), Dataset(spark, data_dir).staged).verdicts
+    result = checks.run_suite(Warehouse(spark, warehouse_dir), Dataset(spark, data_dir).staged)
+    return result.verdicts
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +61,17 @@ def dq_orphan_members(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_publish(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Try to release the merged feeds, set the violating rows aside, and release the rest."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     stored = for_each(spark, FEEDS, lambda feed: materialize(data.merged(feed), feed.name))
     candidates = dict(zip(FEEDS, stored))
-    first = gate.publish(warehouse, candidates, "attempt-1")
-    remaining = gate.set_violations_aside(warehouse, candidates, "attempt-1")
-    second = gate.publish(warehouse, remaining, "attempt-2")
+    batch_id = data.batch_id()
+    first = gate.publish(warehouse, candidates, batch_id)
+    remaining = gate.set_violations_aside(warehouse, candidates, batch_id)
+    second = gate.publish(warehouse, remaining, f"{batch_id}-cleaned")
     return literal_rows(
         spark,
         [(1, *release) for release in first] + [(2, *release) for release in second],

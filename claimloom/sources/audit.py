@@ -49,17 +49,22 @@ class AuditLog:
     def step(self, name: str, source: str, batch_id: str | None = None) -> Iterator[Step]:
         """Log the enclosed work, which fills in the yielded `Step`.
 
-        An error is logged as a failure and raised again. With a `batch_id` a finished step is
-        logged once, however often it is repeated.
+        With a `batch_id` a finished step is logged once, however often it is repeated.
         """
         outcome = Step(name, source)
-        try:
+        with self.on_failure(name, source):
             yield outcome
+        self.record(outcome, f"{name}.{batch_id}" if batch_id else None)
+
+    @contextmanager
+    def on_failure(self, name: str, source: str) -> Iterator[None]:
+        """Log an error in the enclosed work as a failed step, and raise it again."""
+        try:
+            yield
         except Exception as error:
             message = f"{type(error).__name__}: {error}"
             self.record(Step(name, source, status=FAILED, message=message))
             raise
-        self.record(outcome, f"{name}.{batch_id}" if batch_id else None)
 
     def has_finished(self, name: str, batch_id: str) -> bool:
         """Whether a step has run to its end for a batch."""

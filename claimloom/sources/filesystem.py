@@ -10,12 +10,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a single file rather than a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create an empty folder and any missing parents."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
     system, location = _locate(spark, folder)

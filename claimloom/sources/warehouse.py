@@ -31,7 +31,7 @@ AnyTable = TypeVar("AnyTable", bound=Table)
 
 
 class Warehouse:
-    """The tables under `root`.
+    """The tables under `root`, or without one, in a new folder in shared scratch space.
 
     `clock` gives the time that jobs stamp on rows, and `role` is who the audit log says ran them.
     `raw_history` returns a feed's raw rows from before this warehouse existed; they count as the
@@ -41,14 +41,14 @@ class Warehouse:
     def __init__(
         self,
         spark: SparkSession,
-        root: str,
+        root: str | None = None,
         *,
         clock: Callable[[], datetime] = utc_now,
         role: str = "engineer",
         raw_history: Callable[[Feed], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
         self.clock = clock
         self._raw_history = cache(raw_history or (lambda feed: None))
         self._tables: dict[str, Table] = {}
@@ -63,17 +63,6 @@ class Warehouse:
         self.fct_claims = self.table(KeyedTable, "marts/fct_claims", "claim_id")
         self.pa_metrics_mart = self.table(SnapshotTable, "marts/pa_metrics_mart")
 
-    @classmethod
-    def in_scratch(
-        cls,
-        spark: SparkSession,
-        now: datetime | None = None,
-        raw_history: Callable[[Feed], DataFrame] | None = None,
-    ) -> "Warehouse":
-        """A new warehouse in shared scratch space, with its clock stopped at `now` if given."""
-        clock = utc_now if now is None else lambda: now
-        return cls(spark, scratch_folder(spark, "warehouse"), clock=clock, raw_history=raw_history)
-
     def path(self, name: str) -> str:
         """The location of a table or folder inside the warehouse."""
         return f"{self.root}/{name}"

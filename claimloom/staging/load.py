@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.feeds import FEEDS, Feed
+from claimloom.feeds import FEEDS, LINEAGE, Feed
 from claimloom.functions.numbers import count_total
 from claimloom.operators.documents import shred
 from claimloom.operators.frames import cached
+from claimloom.operators.joins import lookup
 from claimloom.session import for_each
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import merge_into
@@ -64,10 +65,21 @@ def load_staging(
 
 def store_batch(warehouse: Warehouse, feed: Feed, classified: DataFrame, batch_id: str) -> None:
     """Send each classified row to the feed's error table or its merged table."""
-    warehouse.errors(feed).append(rejected(classified, warehouse.clock()), batch_id)
+    quarantine(warehouse, feed, classified, batch_id)
     merge_into(warehouse.merged(feed), accepted(classified), feed, batch_id)
 
 
+def quarantine(warehouse: Warehouse, feed: Feed, classified: DataFrame, batch_id: str) -> None:
+    """Append the rejects of a batch of whole files to the feed's error table.
+
+    A batch may overlap earlier ones: a file's rejects from one load are stored only once.
+    """
+    errors = warehouse.errors(feed)
+    known_files = errors.read().select(*LINEAGE).distinct()
+    new = lookup(rejected(classified, warehouse.clock()), known_files, LINEAGE, "left_anti")
+    errors.append(new, batch_id)
+
+
 def batch_counts(warehouse: Warehouse, feed: Feed, batch_id: str) -> LoadCounts:
     """A batch's counts. They are read from the tables, so they are right after a restart too."""
     merged, errors = warehouse.merged(feed), warehouse.errors(feed)

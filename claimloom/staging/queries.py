@@ -15,9 +15,15 @@ from claimloom.operators.documents import shred
 from claimloom.operators.frames import cached, labelled, literal_rows, stack
 from claimloom.session import for_each
 from claimloom.sources.warehouse import Warehouse
-from claimloom.staging.load import LoadCounts, load_staging, rebuild_staging, replay_errors
-from claimloom.staging.merge import DELIVERY_ORDER, merge, merge_into, read_merged
-from claimloom.staging.typed import classify, rejected, unpack_bundles
+from claimloom.staging.load import (
+    LoadCounts,
+    load_staging,
+    quarantine,
+    rebuild_staging,
+    replay_errors,
+)
+from claimloom.staging.merge import DELIVERY_ORDER, merge_into, read_merged
+from claimloom.staging.typed import classify, unpack_bundles
 
 CLAIM_DETAILS = (
     Field("resource_id", path="id"),
@@ -40,24 +46,27 @@ def shred_typed(
     return shred(Dataset(spark, data_dir).raw(CLAIMS), fields, ["source_file"])
 
 
-def stg_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_claims(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store claims as typed rows; an unreadable prior-authorization flag fails the run."""
-    return _store_staged(spark, data_dir, CLAIMS.with_field("requires_prior_auth", strict=True))
+    strict = CLAIMS.with_field("requires_prior_auth", strict=True)
+    return _store_staged(Dataset(spark, data_dir), warehouse_dir, strict)
 
 
-def stg_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_patients(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store member demographics and enrollment as typed rows, without names or SSNs."""
-    return _store_staged(spark, data_dir, PATIENTS)
+    return _store_staged(Dataset(spark, data_dir), warehouse_dir, PATIENTS)
 
 
-def stg_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store coverage plans and periods as typed rows."""
-    return _store_staged(spark, data_dir, COVERAGE)
+    return _store_staged(Dataset(spark, data_dir), warehouse_dir, COVERAGE)
 
 
-def stg_prior_auth(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_prior_auth(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store authorization requests and their decisions as typed rows."""
-    return _store_staged(spark, data_dir, PRIOR_AUTH)
+    return _store_staged(Dataset(spark, data_dir), warehouse_dir, PRIOR_AUTH)
 
 
 def bundle_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,22 +74,25 @@ def bundle_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack_bundles(Dataset(spark, data_dir).raw(CLAIMS), CLAIMS)
 
 
-def dead_letters(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def dead_letters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = RUN_TIME
+) -> DataFrame:
     """Quarantine every raw row that lacks a key, with its payload, its file and the reason."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir, clock=lambda: now)
 
-    def quarantine(feed: Feed) -> DataFrame:
-        errors = warehouse.errors(feed)
-        errors.append(rejected(classify(data.raw(feed), feed), now), "initial")
-        return labelled(errors.read().drop("loaded_at"), feed=feed.name)
+    def stored_rejects(feed: Feed) -> DataFrame:
+        quarantine(warehouse, feed, classify(data.raw(feed), feed), data.batch_id())
+        return labelled(warehouse.errors(feed).read().drop("loaded_at"), feed=feed.name)
 
-    return stack(for_each(spark, FEEDS, quarantine))
+    return stack(for_each(spark, FEEDS, stored_rejects))
 
 
-def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Reload the quarantined claims whose keys were sent under another name."""
-    warehouse = Warehouse.in_scratch(spark)
-    load_staging(warehouse, Dataset(spark, data_dir).raw, "initial", [CLAIMS])
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    load_staging(warehouse, data.raw, data.batch_id(), [CLAIMS])
     replayed = replay_errors(warehouse, CLAIMS)
     return replayed.selectExpr(*CLAIMS.columns, "batch_rows AS repaired_rows", "was_new")
 
@@ -91,41 +103,53 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(staged, [CLAIMS.key], DELIVERY_ORDER, rows_seen=F.count("*"))
 
 
-def merge_claims(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def merge_claims(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Upsert claims by id, so that an adjustment updates a claim instead of repeating it."""
-    return _merge_in_two_runs(spark, data_dir, CLAIMS, cutoff)
+    return _merge_in_two_runs(Dataset(spark, data_dir), warehouse_dir, CLAIMS, cutoff)
 
 
-def merge_patients(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def merge_patients(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Upsert members by id; a member who is absent from a load stays unchanged."""
-    return _merge_in_two_runs(spark, data_dir, PATIENTS, cutoff)
+    return _merge_in_two_runs(Dataset(spark, data_dir), warehouse_dir, PATIENTS, cutoff)
 
 
-def merge_coverage(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def merge_coverage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Upsert coverage by member, so that the last delivered period replaces the one before."""
-    return _merge_in_two_runs(spark, data_dir, COVERAGE, cutoff)
+    return _merge_in_two_runs(Dataset(spark, data_dir), warehouse_dir, COVERAGE, cutoff)
 
 
-def merge_prior_auth(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def merge_prior_auth(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Upsert authorization decisions, while each request stays as it was first received."""
-    return _merge_in_two_runs(spark, data_dir, PRIOR_AUTH, cutoff)
+    return _merge_in_two_runs(Dataset(spark, data_dir), warehouse_dir, PRIOR_AUTH, cutoff)
 
 
-def staging_load(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def staging_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Load all feeds into staging in an initial and an incremental run, and count what each did."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     report = [
         (run_no, *counts)
         for run_no, batch in enumerate([data.before(cutoff), data.since(cutoff)], start=1)
-        for counts in load_staging(warehouse, batch.raw, f"run-{run_no}")
+        for counts in load_staging(warehouse, batch.raw, batch.batch_id())
     ]
     counters = ", ".join(f"{name} bigint" for name in LoadCounts._fields[1:])
     return literal_rows(spark, report, f"run_no int, feed string, {counters}")
 
 
-def staging_rebuild(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def staging_rebuild(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Replace the staging tables of an earlier run with a full rebuild, and profile the result."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     rebuild_staging(warehouse, data.before(cutoff).raw)
     rebuild_staging(warehouse, data.raw)
 
@@ -146,22 +170,22 @@ def staging_rebuild(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOF
 def cdc_changes(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """List the net inserts, updates and deletes of claims since `cutoff`, change log included."""
     data = Dataset(spark, data_dir)
-    earlier, later = data.staged_around(CLAIMS, cutoff)
-    loaded = merge(earlier.union(later), CLAIMS)
-    current = apply_changes(loaded, data.claim_changes(), CLAIMS.key, "change_id")
-    return net_changes(merge(earlier, CLAIMS), current, CLAIMS.key, CLAIMS.field_names[1:])
+    earlier, loaded = data.merged_then_and_now(CLAIMS, cutoff)
+    current = apply_changes(loaded, data.table("claim_changes"), CLAIMS.key, "change_id")
+    return net_changes(earlier, current, CLAIMS.key, CLAIMS.field_names[1:])
 
 
-def _store_staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return Warehouse.in_scratch(spark).staged(feed).replace(Dataset(spark, data_dir).staged(feed))
+def _store_staged(data: Dataset, warehouse_dir: str | None, feed: Feed) -> DataFrame:
+    return Warehouse(data.spark, warehouse_dir).staged(feed).replace(data.staged(feed))
 
 
 def _merge_in_two_runs(
-    spark: SparkSession, data_dir: str, feed: Feed, cutoff: datetime
+    data: Dataset, warehouse_dir: str | None, feed: Feed, cutoff: datetime
 ) -> DataFrame:
     """Store the loads before `cutoff`, then upsert the later ones into the stored table."""
-    data, table = Dataset(spark, data_dir), Warehouse.in_scratch(spark).merged(feed)
-    merge_into(table, data.before(cutoff).staged(feed), feed, "initial")
-    with cached(data.since(cutoff).staged(feed)) as later:
-        merge_into(table, later, feed, "incremental")
+    table = Warehouse(data.spark, warehouse_dir).merged(feed)
+    earlier, later = data.before(cutoff), data.since(cutoff)
+    merge_into(table, earlier.staged(feed), feed, earlier.batch_id())
+    with cached(later.staged(feed)) as rows:
+        merge_into(table, rows, feed, later.batch_id())
     return read_merged(table, feed)

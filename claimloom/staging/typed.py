@@ -17,6 +17,11 @@ def has_keys(feed: Feed) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in feed.required))
 
 
+def loaded_before(cutoff: datetime) -> Column:
+    """Whether a raw or staged row was loaded before a time."""
+    return F.col("loaded_at") < time_literal(cutoff)
+
+
 def stage(raw: DataFrame, feed: Feed, extra: Sequence[Field] = ()) -> DataFrame:
     """One typed row for each raw row that has its keys. Repeats stay, for checks to find."""
     return read_fields(with_payload(raw), PAYLOAD, [*feed.fields, *extra], LINEAGE, feed.required)

@@ -42,7 +42,7 @@ class ClaimVersions:
         return self.versions.read()
 
     def _unseen(self, arrived: DataFrame) -> DataFrame:
-        """The distinct new versions. Grouping, unlike an anti-join, folds resends on the map side."""
+        """The distinct new versions. Grouping folds resends before the shuffle."""
         stored = having_key(self.versions.read(), arrived, CLAIMS.key)
         both = labelled(arrived, is_new=True).unionByName(labelled(stored, is_new=False))
         versions = both.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new"))
@@ -82,4 +82,5 @@ class LiveClaimFact:
         return self.table.read().where(F.col("op") != DELETE).select(*FACT_COLUMNS)
 
     def _write(self, changes: DataFrame, batch_id: str) -> None:
-        self.table.upsert(claim_fact(changes, *self._dimensions, keep=["change_id", "op"]), batch_id)
+        rows = claim_fact(changes, *self._dimensions, keep=["change_id", "op"])
+        self.table.upsert(rows, batch_id)

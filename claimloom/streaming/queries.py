@@ -1,75 +1,84 @@
-"""Streaming queries: each runs a job over a table that is replayed as a stream."""
+"""Streaming queries: each feeds an input table to a job as a stream, in several batches.
+
+Called again with the same `warehouse_dir`, a query resumes from where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.dataset import Dataset
 from claimloom.defaults import CALENDAR
-from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH
+from claimloom.feeds import CLAIMS, PATIENTS
 from claimloom.marts.members import TRACKED
-from claimloom.scratch import materialize, scratch_folder
+from claimloom.scratch import materialize
 from claimloom.session import side_by_side
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import merge
 from claimloom.streaming.alerts import FailureIncidents
 from claimloom.streaming.claims import ClaimVersions, LiveClaimFact
 from claimloom.streaming.members import LiveMemberHistory
-from claimloom.streaming.runner import StreamJob, replay, start_stream
+from claimloom.streaming.runner import catch_up
 from claimloom.streaming.totals import LiveAuthorizationMetrics, LivePlanTotals
 
 BATCHES = 3
 
 
-def cdc_stream_to_fact(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def cdc_stream_to_fact(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the claim fact current from a stream of inserts, updates and deletes."""
     data = Dataset(spark, data_dir)
     members, (claims, providers) = side_by_side(
         spark, lambda: _stored_members(data), data.claims_and_providers
     )
     stored_providers = materialize(providers, "providers")
-    job = LiveClaimFact(Warehouse.in_scratch(spark), members, stored_providers, CALENDAR)
+    job = LiveClaimFact(Warehouse(spark, warehouse_dir), members, stored_providers, CALENDAR)
     job.start_from(merge(claims, CLAIMS))
-    return _run(job, data.claim_changes(), batches)
+    return catch_up(job, data, "claim_changes", batches)
 
 
-def stream_staging(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_staging(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Type claims as they arrive, dropping resends and quarantining rows without keys."""
-    job = ClaimVersions(Warehouse.in_scratch(spark))
-    return _run(job, Dataset(spark, data_dir).raw_as_stored(CLAIMS), batches)
+    job = ClaimVersions(Warehouse(spark, warehouse_dir))
+    return catch_up(job, Dataset(spark, data_dir), "raw_claims", batches)
 
 
-def stream_member_history(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_member_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Maintain member history from a stream of enrollment rows that come in any order."""
-    job = LiveMemberHistory(Warehouse.in_scratch(spark))
-    history = _run(job, Dataset(spark, data_dir).raw_as_stored(PATIENTS), batches)
+    job = LiveMemberHistory(Warehouse(spark, warehouse_dir))
+    history = catch_up(job, Dataset(spark, data_dir), "raw_patients", batches)
     return history.select("member_id", *TRACKED, "valid_from", "valid_to")
 
 
-def stream_pa_metrics(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_pa_metrics(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep authorization counts per line of business live as requests are decided and appealed."""
     data = Dataset(spark, data_dir)
-    job = LiveAuthorizationMetrics(Warehouse.in_scratch(spark), _stored_members(data))
-    return _run(job, data.raw_as_stored(PRIOR_AUTH), batches)
+    job = LiveAuthorizationMetrics(Warehouse(spark, warehouse_dir), _stored_members(data))
+    return catch_up(job, data, "raw_prior_auth", batches)
 
 
-def stream_plan_totals(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_plan_totals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep claim totals per plan and month current, taking back updated and deleted claims."""
     data = Dataset(spark, data_dir)
-    job = LivePlanTotals(Warehouse.in_scratch(spark), _stored_members(data))
+    job = LivePlanTotals(Warehouse(spark, warehouse_dir), _stored_members(data))
     job.start_from(data.merged(CLAIMS))
-    return _run(job, data.claim_changes(), batches)
+    return catch_up(job, data, "claim_changes", batches)
 
 
-def stream_failure_alerts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_failure_alerts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Turn the audit log's stream of failed steps into one alert per incident."""
-    job = FailureIncidents(Warehouse.in_scratch(spark))
-    return _run(job, Dataset(spark, data_dir).run_log(), batches)
+    job = FailureIncidents(Warehouse(spark, warehouse_dir))
+    return catch_up(job, Dataset(spark, data_dir), "run_log", batches)
 
 
 def _stored_members(data: Dataset) -> DataFrame:
     return materialize(data.merged(PATIENTS), "members")
-
-
-def _run(job: StreamJob, rows: DataFrame, batches: int) -> DataFrame:
-    stream = replay(rows, scratch_folder(rows.sparkSession, "replay"), batches)
-    start_stream(job, stream).awaitTermination()
-    return job.read()

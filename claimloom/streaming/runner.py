@@ -9,9 +9,11 @@ from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.dataset import Dataset
+from claimloom.sources import filesystem
+from claimloom.sources.tables import SnapshotTable
 from claimloom.sources.warehouse import Warehouse
 
 
@@ -34,19 +36,25 @@ def start_stream(job: StreamJob, stream: DataFrame, every: str | None = None) ->
     With `every`, such as '5 minutes', the query keeps running. Without, it ends once it has
     worked through the rows that are there now.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, number: job.apply(rows, f"batch-{number}"))
+    writer = stream.writeStream.foreachBatch(lambda rows, no: job.apply(rows, f"batch-{no}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=job.warehouse.path(f"streams/{job.name}/checkpoint"))
 
 
-def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
-    """A stream that delivers all of a table's rows in about so many batches, for a backfill.
+def catch_up(job: StreamJob, data: Dataset, table: str, batches: int) -> DataFrame:
+    """Stream an input table through a job in about so many batches, and return the job's result.
 
-    The rows are copied to a new folder, where a hash spreads them evenly and without a shuffle.
+    A folder is streamed where it lies, and a later call picks up its new files. A batch consists
+    of whole files, so a table that is one single file is first copied into several, once.
     """
-    share = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-    rows.withColumn("share", share).write.partitionBy("share").parquet(folder)
-    spark, nested = rows.sparkSession, {"recursiveFileLookup": True}
-    files = len(spark.read.schema(rows.schema).parquet(folder, **nested).inputFiles())
-    reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", max(ceil(files / batches), 1)).parquet(folder, **nested)
+    spark, rows, path = data.spark, data.table(table), data.path(table)
+    if filesystem.is_file(spark, path):
+        inbox = job.warehouse.table(SnapshotTable, f"streams/{job.name}/inbox")
+        megabytes = ceil(filesystem.total_bytes(spark, path) / 1e6)
+        tasks_per_batch = min(megabytes, spark.sparkContext.defaultParallelism)
+        rows = inbox.replace(rows.repartition(batches * tasks_per_batch), table)
+        path = inbox.writes()[-1].folder
+    files_per_batch = max(ceil(len(rows.inputFiles()) / batches), 1)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    start_stream(job, reader.parquet(path)).awaitTermination()
+    return job.read()

@@ -115,7 +115,8 @@ class AwkwardTables:
             return self.part(state="QA", postalCode=self.one_of(["01234", "01299", 1234, "7"]))
 
         def name() -> object:
-            return self.part(family=self.one_of(NAMES), given=self.parts(lambda: self.one_of(NAMES)))
+            given = self.parts(lambda: self.one_of(NAMES))
+            return self.part(family=self.one_of(NAMES), given=given)
 
         return self.document(
             member_id=self.one_of(MEMBERS),
@@ -204,7 +205,7 @@ class AwkwardTables:
     def claim_changes(self) -> list[tuple]:
         def change(change_id: int) -> tuple:
             pick = self.random.choice
-            amounts = (pick([None, Decimal("0"), Decimal("8.00"), Decimal("-0.01")]) for _ in "1234")
+            amounts = self.random.choices([None, *map(Decimal, ("0", "8.00", "-0.01"))], k=4)
             return (
                 *(change_id, pick(["insert", "update", "delete", "DELETE"]), pick(LOAD_TIMES)),
                 *(f"C{self.random.randrange(180, 220)}", pick(MEMBERS)),
@@ -219,9 +220,10 @@ class AwkwardTables:
     def run_log(self) -> list[tuple]:
         def step(log_id: int) -> tuple:
             pick = self.random.choice
-            offset = timedelta(minutes=30 * self.random.randrange(150), microseconds=pick([0, 0, 1]))
+            start = datetime(2024, 9, 6, 12, microsecond=pick([0, 0, 1]))
+            run_ts = start + timedelta(minutes=30 * self.random.randrange(150))
             return (
-                *(log_id, datetime(2024, 9, 6, 12) + offset, pick(["a", "a", "b", "unknown", None])),
+                *(log_id, run_ts, pick(["a", "a", "b", "unknown", None])),
                 *(pick(["feed", None]), pick([None, 0, 7, 793]), pick([None, 0, 1])),
                 pick(["FAILED", "FAILED", "FAILED", "SUCCESS", "SKIPPED", "failed", None]),
                 *(pick([None, "two\nlines"]), None, None),
@@ -239,9 +241,10 @@ class AwkwardTables:
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     tables = AwkwardTables(seed)
     repeated_key = [(REPEATED_KEY, LOAD_TIMES[0], "a.json")]
+    bundles = tables.raw(tables.wrapped_claims, 20)
     return write_tables(
         folder,
-        raw_claims=tables.raw(tables.claim, 500) + tables.raw(tables.wrapped_claims, 20) + repeated_key,
+        raw_claims=tables.raw(tables.claim, 500) + bundles + repeated_key,
         raw_patients=tables.raw(tables.patient, 200) + repeated_key,
         raw_coverage=tables.raw(tables.coverage, 300),
         raw_prior_auth=tables.raw(tables.request, 500),

@@ -11,28 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.dataset import CHANGE_SCHEMA, LANDING_SCHEMA
+from claimloom.dataset import INPUT_SCHEMAS
 from claimloom.feeds import RAW_SCHEMA
 from claimloom.ingestion.landing import Landing
 from claimloom.operators.frames import literal_rows
-from claimloom.sources.audit import LOG_SCHEMA
-from claimloom.sources.warehouse import GRANT_SCHEMA
 
 NOW = datetime(2026, 1, 16, 9)
 JAN, FEB, MAR, APR = (datetime(2025, month, 1, 2) for month in (1, 2, 3, 4))
 
-SCHEMAS = {
-    "raw_claims": RAW_SCHEMA,
-    "raw_patients": RAW_SCHEMA,
-    "raw_coverage": RAW_SCHEMA,
-    "raw_prior_auth": RAW_SCHEMA,
-    "raw_providers": RAW_SCHEMA,
-    "landing_lines": LANDING_SCHEMA,
-    "claim_changes": CHANGE_SCHEMA,
-    "run_log": LOG_SCHEMA,
-    "role_lob_mapping": GRANT_SCHEMA,
-}
-
 
 def claim(claim_id="C1", member_id="M1", *, billed=100, allowed=80, paid=60, **more) -> dict:
     return {
@@ -52,7 +38,11 @@ def patient(member_id="M1", *, plan="Gold Open", line="Gold", zip_code="01234",
         "birthDate": "1980-02-29",
         "gender": "other",
         "address": [{"state": "QA", "postalCode": zip_code}],
-        "enrollment": {"plan_type": plan, "enrollment_date": "2023-06-01", "line_of_business": line},
+        "enrollment": {
+            "plan_type": plan,
+            "enrollment_date": "2023-06-01",
+            "line_of_business": line,
+        },
         **more,
     }
 
@@ -81,12 +71,13 @@ def land(landing: Landing, name: str, *lines: object) -> None:
     """Put a file into the landing folder, as a sender would."""
     texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
     content = "".join(f"{text}\n" for text in texts).encode()
-    Path(landing.folder, name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    stored = gzip.compress(content) if name.endswith(".gz") else content
+    Path(landing.folder, name).write_bytes(stored)
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a folder of input tables; those not given are empty."""
-    for name, ddl in SCHEMAS.items():
+    for name, ddl in INPUT_SCHEMAS.items():
         with duckdb.connect() as connection:
             connection.execute(f"CREATE TABLE shape ({ddl.replace('timestamp_ntz', 'timestamp')})")
             schema = connection.sql("FROM shape").to_arrow_table().schema

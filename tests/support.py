@@ -9,8 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from claimloom.dataset import INPUT_SCHEMAS
 from claimloom.sql import equivalent_sql
-from tests.builders import SCHEMAS
 
 
 class Interrupted(Exception):
@@ -20,7 +20,7 @@ class Interrupted(Exception):
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in INPUT_SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
 

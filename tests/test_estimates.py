@@ -23,7 +23,8 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, tables):
     exact = sorted(sql_rows(tables, "sorted_paid_amounts"))
-    for row, (*group, amounts) in zip(values(approx_paid_quantiles(spark, tables)), exact, strict=True):
+    estimated = values(approx_paid_quantiles(spark, tables))
+    for row, (*group, amounts) in zip(estimated, exact, strict=True):
         count = len(amounts)
         assert (*row[:4], row[-1]) == (*group, count, amounts[0], amounts[-1])
         assert list(row[3:]) == sorted(row[3:])

@@ -26,12 +26,14 @@ def rounded_half_away(value: Fraction, places: int) -> Decimal:
 @example([(Decimal("7249999999.99"), Decimal(10**9)), (Decimal("9999999999.99"), Decimal("0.01"))])
 def test_quotients_are_rounded_once_from_the_exact_value(spark, pairs):
     rows = literal_rows(spark, pairs, "a decimal(12,2), b decimal(12,2)")
-    for a, b, quotient, share in rows.select("*", ratio("a", "b", 1), percent("a", "b", 2)).collect():
+    results = rows.select("*", ratio("a", "b", 1), percent("a", "b", 2))
+    for a, b, quotient, share in results.collect():
         if b == 0:
             assert (quotient, share) == (None, None)
         else:
             exact = Fraction(a) / Fraction(b)
-            assert (quotient, share) == (rounded_half_away(exact, 1), rounded_half_away(100 * exact, 2))
+            assert quotient == rounded_half_away(exact, 1)
+            assert share == rounded_half_away(100 * exact, 2)
 
 
 def test_shifting_months_stays_within_the_target_month():

@@ -63,7 +63,9 @@ def test_a_filter_cannot_probe_behind_a_mask(members, grants):
 def test_all_roles_at_once_see_what_each_sees_alone(members, grants):
     together = view_per_role(members, MEMBER_POLICY, grants, ["engineer", "guest"])
     alone = [
-        (role, *row) for role in ROLES for row in values(view_as(members, MEMBER_POLICY, grants, role))
+        (role, *row)
+        for role in ROLES
+        for row in values(view_as(members, MEMBER_POLICY, grants, role))
     ]
     assert_same_rows(together.collect(), alone)
 

@@ -41,8 +41,9 @@ def test_components_span_slices_through_chains_and_hubs(spark):
     hub = [("hub", f"s{number}") for number in range(100)]
     sparse = [(f"r{draw(150)}", f"r{draw(150)}") for _ in range(80)]
     edges = [*chain, *hub, *hub[:5], *sparse, ("loop", "loop"), ("é", "É ")]
+    graph = literal_rows(spark, edges, "source string, target string")
     with settings(spark, TINY_SLICES):
-        labels = values(connected_components(literal_rows(spark, edges, "source string, target string")))
+        labels = values(connected_components(graph))
 
     assert len(labels) == len(dict(labels))
     found = {frozenset(node for node, label in labels if label == each) for _, each in labels}

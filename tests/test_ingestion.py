@@ -133,7 +133,7 @@ def test_an_export_is_nested_keeps_nulls_and_replaces_the_last_one(spark, wareho
     exported = export(' "M2" é ')
     assert values(exported, "member_id") == [' "M2" é ']
     newest = max(Path(warehouse.path("exports/coverage")).iterdir())
-    lines = [line for file in newest.glob("*.gz") for line in gzip.decompress(file.read_bytes()).splitlines()]
-    assert list(map(json.loads, lines)) == [
+    content = b"".join(gzip.decompress(file.read_bytes()) for file in newest.glob("*.gz"))
+    assert list(map(json.loads, content.splitlines())) == [
         {"member_id": ' "M2" é ', "period": {"start": "2025-01-01", "end": None}}
     ]

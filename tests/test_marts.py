@@ -72,12 +72,14 @@ def test_history_places_a_late_load_and_survives_a_restart(spark, warehouse):
 
 
 def test_a_claim_takes_the_version_in_force_at_the_start_of_its_day(spark):
-    loads = [(JAN, "A"), (datetime(2025, 2, 1), "B"), (datetime(2025, 3, 1, 0, 0, 1), "C")]
-    history = member_versions(staged(spark, PATIENTS, *(load(at, patient(plan=p)) for at, p in loads)))
+    plans = {JAN: "A", datetime(2025, 2, 1): "B", datetime(2025, 3, 1, 0, 0, 1): "C"}
+    loads = (load(at, patient(plan=plan)) for at, plan in plans.items())
+    history = member_versions(staged(spark, PATIENTS, *loads))
     days = [None, "2025-01-01", "2025-01-31", "2025-02-01", "2025-03-01", "2025-03-02"]
     claims = merged(spark, CLAIMS, *(claim(f"C{day}", service_date=day) for day in days))
     matched = claims_as_of_service(claims, history)
-    assert [row[1:] for row in values(matched, "service_date", "match_kind", "member_plan_type")] == [
+    by_day = values(matched, "service_date", "match_kind", "member_plan_type")
+    assert [row[1:] for row in by_day] == [
         ("none", None),
         ("backdated", "A"),
         ("in_force", "A"),
@@ -130,7 +132,8 @@ def test_a_restatement_follows_rows_into_and_out_of_the_period(spark, tmp_path):
     table.replace_months(literal_rows(spark, stored, DATED).withColumn("written_by", F.lit("old")))
     untouched = table.months()["2025-01"]
 
-    current = [("stays", january, 2), ("enters", april, 2), ("leaves", None, 2), ("new", january, 2)]
+    days = {"stays": january, "enters": april, "leaves": None, "new": january}
+    current = [(key, day, 2) for key, day in days.items()]
     period = Calendar(date(2025, 4, 1), date(2025, 6, 30))
     for batch_id in ("first", "first", "second"):
         restate(table, literal_rows(spark, current, DATED), "key", period, batch_id)

@@ -67,7 +67,7 @@ def test_denial_risk_ignores_the_outcomes_that_it_predicts(spark, tmp_path):
 
     past = [asked(f"X{number}", "X", "appealed", "2025-06-30") for number in range(30)]
     past += [asked(f"Y{number}", "Y", "approved", "2025-06-30") for number in range(30)]
-    new = [("1", "X", "approved"), ("2", "X", "denied"), ("3", "Z", "pending"), ("4", "Y", "denied")]
+    new = zip("1234", "XXZY", ["approved", "denied", "pending", "denied"])
     rows = [*past, *(asked(*each, "2025-07-01") for each in new), asked("5", "X", "denied", None)]
     scored = values(pa_denial_model(spark, write_tables(tmp_path, raw_prior_auth=load(JAN, *rows))))
 
@@ -96,8 +96,8 @@ def test_cost_forecast_is_the_same_without_later_and_undated_claims(spark, sampl
 
 
 def test_cost_windows_are_the_half_years_around_the_cutoff(spark, tmp_path):
-    days = ["2024-12-31", "2025-01-01", "2025-06-30", "2025-07-01", "2025-12-31", "2026-01-01", None]
-    claims = [claim(f"C{n}", paid=10**n, service_date=day) for n, day in enumerate(days)]
+    days = ["2024-12-31", "2025-01-01", "2025-06-30", "2025-07-01", "2025-12-31", "2026-01-01"]
+    claims = [claim(f"C{n}", paid=10**n, service_date=day) for n, day in enumerate([*days, None])]
     members = patient(), patient("M2"), patient("M3", enrollment={"enrollment_date": "2025-07-01"})
     tables = write_tables(
         tmp_path,

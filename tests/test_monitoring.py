@@ -21,7 +21,7 @@ def test_each_load_is_logged_after_the_stored_rows(spark, any_tables):
     fixed = appended.drop("log_id", "message", "warehouse")
     assert_same_rows(fixed.collect(), sql_rows(any_tables, "staged_load_counts"))
 
-    stored_ids = values(Dataset(spark, any_tables).run_log(), "log_id")
+    stored_ids = values(Dataset(spark, any_tables).table("run_log"), "log_id")
     ids = stored_ids + [log_id for _, log_id in values(appended, "run_ts", "log_id")]
     assert ids == sorted(set(ids))
 

@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from claimloom.dataset import Dataset
 from claimloom.feeds import CLAIMS, FEEDS, PRIOR_AUTH
 from claimloom.functions.payload import BOOLEAN, DATE, INTEGER, MONEY, TEXT, TIMESTAMP, Field
-from claimloom.dataset import Dataset
 from claimloom.operators.documents import flatten, nest, shred
 from claimloom.operators.frames import literal_rows
 from claimloom.staging.typed import classify, stage, unpack_bundles
@@ -89,7 +89,7 @@ def test_a_bad_path_is_refused_when_declared(path):
 
 def test_a_strict_field_fails_on_staged_rows_only(spark):
     strict = CLAIMS.with_field("requires_prior_auth", strict=True)
-    harmless = load(JAN, claim(requires_prior_auth="NULL"), claim(None, requires_prior_auth="maybe"))
+    harmless = load(JAN, claim(requires_prior_auth="NULL"), claim(None, requires_prior_auth="?"))
     assert values(stage(raw(spark, harmless), strict), "requires_prior_auth") == [None]
 
     unreadable = raw(spark, load(JAN, claim(requires_prior_auth="maybe")))
@@ -111,7 +111,8 @@ def test_a_rejection_names_exactly_the_missing_keys(spark):
 def test_flatten_keeps_parents_without_elements(spark):
     lists = {"A": [{"code": "x"}, None, {"code": "x"}], "B": [], "C": None, "D": {"code": "x"}}
     rows = raw(spark, load(JAN, *({"id": key, "items": items} for key, items in lists.items())))
-    assert values(flatten(rows, "items", [Field("code")], [Field("id")]), "id", "position", "code") == [
+    flat = flatten(rows, "items", [Field("code")], [Field("id")])
+    assert values(flat, "id", "position", "code") == [
         ("A", 0, "x"),
         ("A", 1, None),
         ("A", 2, "x"),

@@ -2,12 +2,15 @@
 
 from pathlib import Path
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from claimloom.catalog import all_queries
 from claimloom.cli import main
 from claimloom.feeds import CLAIMS, FEEDS
-from claimloom.governance.policies import governed_marts
+from claimloom.governance.views import governed_marts
 from claimloom.operators.frames import literal_rows
-from claimloom.plans.platform import line_summary, run_platform
+from claimloom.plans.platform import ChecksFailed, line_summary, run_platform
 from claimloom.plans.queries import platform_run
 from claimloom.sources.warehouse import GRANT_SCHEMA, Warehouse
 from claimloom.sql import equivalent_sql
@@ -26,8 +29,8 @@ STOPS = (
 
 def land_first_delivery(landing):
     elsewhere = {"npi": "P2", "name": "South Clinic"}
-    claims = claim("C1"), claim("C2", "M2"), claim("C3", "M3", provider=elsewhere), claim("C4", "M4")
-    land(landing, "claims-1.json.gz", *claims, claim(None))
+    claims = claim("C1"), claim("C2", "M2"), claim("C3", "M3", provider=elsewhere)
+    land(landing, "claims-1.json.gz", *claims, claim("C4", "M4"), claim(None))
     land(landing, "patients-1.json", patient("M1"), patient("M2"), patient("M3"))
     land(landing, "prior_auth-1.json", request(status="approved"))
 
@@ -93,6 +96,17 @@ def test_a_later_run_rewrites_only_the_fact_rows_that_it_outdates(spark, warehou
     assert marts["pa_metrics_mart"].isEmpty()
 
 
+def test_a_gated_run_builds_no_fact_until_the_checks_pass(spark, warehouse, landing):
+    land(landing, "claims-1.json", claim(paid=101))
+    with pytest.raises(ChecksFailed):
+        run_platform(Warehouse(spark, warehouse.root, clock=lambda: JAN), landing, gated=True)
+    assert warehouse.fct_claims.version() == 0
+
+    land(landing, "claims-2.json", claim(paid=99))
+    run_platform(Warehouse(spark, warehouse.root, clock=lambda: FEB), landing, gated=True)
+    assert values(warehouse.fct_claims.read(), "paid_amount") == [99]
+
+
 def test_the_command_line_takes_a_delivery_to_the_dashboard(warehouse, landing, tmp_path, capsys):
     land_first_delivery(landing)
     assert main(["validate", landing.folder]) == 0
@@ -109,6 +123,13 @@ def test_the_command_line_takes_a_delivery_to_the_dashboard(warehouse, landing,
         assert main(["dashboard", warehouse.root, role]) == 0
         assert ("Gold Open" in capsys.readouterr().out) == is_shown
 
+    main(["sql", warehouse.root, "engineer", "SELECT zip_code FROM stg_patients"])
+    assert "01234" in capsys.readouterr().out
+    main(["sql", warehouse.root, "analyst", "SELECT zip_code FROM dim_member"])
+    assert "012**" in capsys.readouterr().out
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        main(["sql", warehouse.root, "analyst", "SELECT zip_code FROM stg_patients"])
+
 
 def test_the_command_line_lists_and_runs_queries(spark, awkward_tables, tmp_path, capsys):
     main(["list"])

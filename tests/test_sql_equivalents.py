@@ -10,11 +10,15 @@ QUERIES = all_queries()
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def spark_type(duckdb_type: object) -> str:
+    name = str(duckdb_type).lower()
+    return SPARK_TYPE_NAMES.get(name, name)
+
+
 @pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
 def test_query_matches_its_sql(spark, any_tables, name):
     result = QUERIES[name](spark, any_tables)
     with connect(any_tables) as connection:
         expected = connection.execute(equivalent_sql(name))
-        types = [(column, str(kind).lower()) for column, kind, *_ in expected.description]
-        assert result.dtypes == [(column, SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in types]
+        assert result.dtypes == [(each[0], spark_type(each[1])) for each in expected.description]
         assert_same_rows(result.collect(), expected.fetchall())

@@ -120,8 +120,8 @@ def test_a_replay_ends_as_if_the_rows_had_never_been_rejected(spark, warehouse):
 
 
 def test_replayed_members_reach_their_history(spark, warehouse):
-    misnamed = patient(None, memberId="M1", plan="B")
-    rows = raw(spark, load(JAN, patient(plan="A")), load(FEB, misnamed), load(MAR, patient(plan="A")))
+    usual, misnamed = patient(plan="A"), patient(None, memberId="M1", plan="B")
+    rows = raw(spark, load(JAN, usual), load(FEB, misnamed), load(MAR, usual))
     stage_batch(warehouse, PATIENTS, rows, "first")
     replay_quarantine(warehouse, PATIENTS)
     history = warehouse.dim_member.read()

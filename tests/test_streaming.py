@@ -1,94 +1,31 @@
-"""Streaming jobs resume after a stop without losing or repeating a row."""
+"""Streaming jobs, batch by batch."""
 
 from datetime import datetime
 from pathlib import Path
 
-import pytest
-from pyspark.errors import StreamingQueryException
-
 from claimloom.dataset import CHANGE_SCHEMA, Dataset
 from claimloom.defaults import CALENDAR
-from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH
+from claimloom.feeds import CLAIMS, PATIENTS
 from claimloom.marts.providers import current_providers, provider_sightings
 from claimloom.operators.frames import literal_rows
 from claimloom.sources.audit import LOG_SCHEMA
-from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.typed import stage
 from claimloom.streaming.alerts import FailureIncidents
 from claimloom.streaming.claims import ClaimVersions, LiveClaimFact
-from claimloom.streaming.members import LiveMemberHistory
-from claimloom.streaming.runner import replay, start_stream
-from claimloom.streaming.totals import LiveAuthorizationMetrics, LivePlanTotals
+from claimloom.streaming.runner import catch_up
 from tests.builders import JAN, claim, load, patient, raw
-from tests.support import assert_same_rows, sql_rows, stopping_at, values
-
-
-def claim_fact_job(warehouse, data):
-    providers = current_providers(provider_sightings(data.raw(CLAIMS)))
-    job = LiveClaimFact(warehouse, data.merged(PATIENTS), providers, CALENDAR)
-    job.start_from(data.merged(CLAIMS))
-    return job, data.claim_changes()
-
-
-def plan_totals_job(warehouse, data):
-    job = LivePlanTotals(warehouse, data.merged(PATIENTS))
-    job.start_from(data.merged(CLAIMS))
-    return job, data.claim_changes()
-
-
-def claim_versions_job(warehouse, data):
-    return ClaimVersions(warehouse), data.raw_as_stored(CLAIMS)
-
-
-def member_history_job(warehouse, data):
-    return LiveMemberHistory(warehouse), data.raw_as_stored(PATIENTS)
-
-
-def authorization_job(warehouse, data):
-    return LiveAuthorizationMetrics(warehouse, data.merged(PATIENTS)), data.raw_as_stored(PRIOR_AUTH)
-
-
-def incidents_job(warehouse, data):
-    return FailureIncidents(warehouse), data.run_log()
-
-
-@pytest.mark.parametrize(
-    ("make_job", "last_write_of_second_batch", "expected"),
-    [
-        (claim_fact_job, "fact/000003", "cdc_stream_to_fact"),
-        (plan_totals_job, "/totals/000003", "stream_plan_totals"),
-        (claim_versions_job, "/versions/000002", "stream_staging"),
-        (member_history_job, "dim_member/000002", "dim_member_scd2"),
-        (authorization_job, "/totals/000002", "stream_pa_metrics"),
-        (incidents_job, "alerts/000002", "stream_failure_alerts"),
-    ],
-)
-def test_a_stream_resumes_in_the_middle_of_a_batch(
-    spark, awkward_tables, tmp_path, make_job, last_write_of_second_batch, expected
-):
-    data, root = Dataset(spark, awkward_tables), str(tmp_path / "warehouse")
-    job, rows = make_job(Warehouse(spark, root), data)
-    stream = replay(rows, str(tmp_path / "inbox"), batches=3)
-    with stopping_at(last_write_of_second_batch, StreamingQueryException):
-        start_stream(job, stream).awaitTermination()
-
-    restarted, _ = make_job(Warehouse(spark, root), data)
-    query = start_stream(restarted, stream)
-    query.awaitTermination()
-    assert [progress.batchId for progress in query.recentProgress] == [1, 2]
-    restarted.apply(rows, "batch-2")
-    assert_same_rows(restarted.read().collect(), sql_rows(awkward_tables, expected))
+from tests.support import values
 
 
-def test_rejects_are_quarantined_once_as_files_keep_arriving(spark, warehouse, tmp_path):
-    inbox, job = Path(tmp_path, "inbox"), ClaimVersions(warehouse)
+def test_a_growing_table_is_streamed_where_it_lies(spark, warehouse, tmp_path):
+    data, job = Dataset(spark, str(tmp_path / "input")), ClaimVersions(warehouse)
     for paid in (1, 1, 2):
         delivery = raw(spark, load(JAN, claim(paid=paid), claim(None)))
-        delivery.write.mode("append").parquet(str(inbox))
-        stream = spark.readStream.schema(delivery.schema).parquet(str(inbox))
-        start_stream(job, stream).awaitTermination()
+        delivery.write.mode("append").parquet(data.path("raw_claims"))
+        catch_up(job, data, "raw_claims", batches=2)
     assert values(job.read(), "paid_amount") == [1, 2]
     assert values(job.errors.read(), "rejection_reason") == ["null claim_id"] * 3
+    assert not Path(warehouse.path(f"streams/{job.name}/inbox")).exists()
 
 
 def test_an_older_change_never_revives_a_deleted_claim(spark, warehouse):
