@@ -1,28 +1,26 @@
--- Labels spread from subscriber to subscriber through shared members until none can be lowered.
+-- The least member id spreads between members and subscribers until no label can be lowered.
 -- uses: stg_coverage
 WITH RECURSIVE links AS (
-    SELECT DISTINCT member_id, subscriber_id FROM stg_coverage
-), neighbours AS (
-    SELECT DISTINCT a.subscriber_id, b.subscriber_id AS neighbour
-    FROM links AS a JOIN links AS b ON a.member_id = b.member_id AND a.subscriber_id <> b.subscriber_id
-), least_members AS (
-    SELECT subscriber_id, min(member_id) AS label FROM links WHERE subscriber_id IS NOT NULL GROUP BY ALL
-), reached AS (
-    SELECT * FROM least_members
-    UNION
-    SELECT neighbour, reached.label
-    FROM reached
-    JOIN neighbours USING (subscriber_id)
-    JOIN least_members AS own ON own.subscriber_id = neighbour AND reached.label < own.label
-), members AS (
-    SELECT member_id, coalesce(min(label), member_id) AS household_id
-    FROM links LEFT JOIN reached USING (subscriber_id)
-    GROUP BY member_id
+    SELECT DISTINCT member_id, subscriber_id, 'm' || member_id AS member, 's' || subscriber_id AS subscriber
+    FROM stg_coverage
+), arcs AS (
+    SELECT unnest([member, subscriber]) AS source, unnest([subscriber, member]) AS target
+    FROM links
+    WHERE subscriber IS NOT NULL
+), labels (node, label) USING KEY (node) AS (
+    SELECT DISTINCT member, member_id FROM links
+    UNION ALL
+    SELECT target, min(lowered.label)
+    FROM labels AS lowered
+    JOIN arcs ON source = lowered.node
+    LEFT JOIN recurring.labels AS known ON known.node = target
+    WHERE known.label IS NULL OR lowered.label < known.label
+    GROUP BY target
 )
-SELECT member_id, household_id, household_size, subscribers
-FROM members
-JOIN (
-    SELECT household_id, count(DISTINCT member_id) AS household_size, count(DISTINCT subscriber_id) AS subscribers
-    FROM members JOIN links USING (member_id)
-    GROUP BY household_id
-) USING (household_id)
+SELECT
+    unnest(list(DISTINCT member_id)) AS member_id,
+    label AS household_id,
+    count(DISTINCT member_id) AS household_size,
+    count(DISTINCT subscriber_id) AS subscribers
+FROM links JOIN labels ON node = member
+GROUP BY label

@@ -12,13 +12,7 @@ from claimloom.functions.numbers import total_or_zero
 from claimloom.functions.periods import Calendar, month_of
 from claimloom.marts import dashboard, diagnoses, incremental, providers
 from claimloom.marts.authorizations import authorization_mart, line_totals
-from claimloom.marts.claims import (
-    MEMBER_CONTEXT,
-    claim_fact,
-    claims_as_of_service,
-    clustered_by_service_date,
-    with_financials,
-)
+from claimloom.marts.claims import MEMBER_CONTEXT, claim_fact, claims_as_of_service, with_financials
 from claimloom.marts.dates import date_dimension
 from claimloom.marts.members import extend_history, with_member
 from claimloom.operators.joins import having_key
@@ -207,8 +201,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = RUN_TI
 
 def _claim_fact(data: Dataset, calendar: Calendar) -> DataFrame:
     claims, current_providers = data.claims_and_providers()
-    fact = claim_fact(merge(claims, CLAIMS), data.merged(PATIENTS), current_providers, calendar)
-    return clustered_by_service_date(fact)
+    return claim_fact(merge(claims, CLAIMS), data.merged(PATIENTS), current_providers, calendar)
 
 
 def _claims_with_plans(data: Dataset) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH
 from claimloom.functions.periods import Calendar
 from claimloom.marts.authorizations import authorization_mart
-from claimloom.marts.claims import MEMBER_CONTEXT, claim_fact, clustered_by_service_date
+from claimloom.marts.claims import MEMBER_CONTEXT, claim_fact
 from claimloom.marts.dates import date_dimension
 from claimloom.marts.providers import PROVIDER_COLUMNS
 from claimloom.operators.frames import stack
@@ -53,7 +53,7 @@ def _refresh_fact(warehouse: Warehouse, calendar: Calendar) -> None:
         due, write = claims.read_keys(_outdated(fact.read(), sources, last_state)), fact.upsert
     else:
         due, write = claims.read(), fact.replace
-    rows = clustered_by_service_date(claim_fact(due, members.read(), providers.read(), calendar))
+    rows = claim_fact(due, members.read(), providers.read(), calendar)
     _store(warehouse, fact, rows, _calendar_id(calendar) + _BUILT_FROM + state_of(*sources), write)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimloom.functions.periods import month_of
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of DataFrames that have the same columns."""
@@ -28,6 +30,15 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def clustered_by_date(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for writing, so that a read of some dates skips most files by their statistics.
+
+    Rebalancing splits a large month over many tasks and packs small months together.
+    """
+    by_month = rows.withColumn("_month", month_of(column)).hint("rebalance", "_month")
+    return by_month.drop("_month").sortWithinPartitions(column)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need. Lineage stays, so a lost block is computed again."""

@@ -9,14 +9,13 @@ from claimloom.feeds import Feed
 from claimloom.functions.payload import PAYLOAD, Field, has_value_sql, value_sql, with_payload
 from claimloom.operators.documents import field_texts
 
-# The JSON type of a value, by the first character of its text; anything else is a number.
-_TYPE_BY_FIRST_CHARACTER = {
-    "{": "object",
-    "[": "array",
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
+# JSON's names for the types that Spark finds in a variant; any other type is a number.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
 }
 
 
@@ -45,34 +44,50 @@ def null_causes(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def observed_paths(raw: DataFrame) -> DataFrame:
-    """Every path, two objects deep, with each JSON type that it has had, how often and when."""
+    """Every path, two objects deep, with each JSON type that it has had, how often and when.
 
-    def members(value: Column) -> Column:
-        return F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    A feed has few shapes of document. Rows are therefore counted by shape, and only one example of
+    each shape is taken apart.
+    """
+    shape = F.expr(f"schema_of_variant({PAYLOAD.sql('variant')}) AS shape")
+    shapes = (
+        with_payload(raw)
+        .groupBy(shape)
+        .agg(
+            F.any_value("raw_data").alias("example"),
+            F.count("*").alias("documents"),
+            F.min("loaded_at").alias("first_seen"),
+            F.max("loaded_at").alias("last_seen"),
+        )
+    )
+    return (
+        with_payload(shapes, "example")
+        .select("*", F.inline(_typed_paths(PAYLOAD.members())))
+        .groupBy("path", "json_type")
+        .agg(
+            F.sum("documents").alias("documents"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
+def _typed_paths(members: Column) -> Column:
+    """The distinct `path` and `json_type` of an object's members and of their own members."""
+    json_types = F.create_map(*map(F.lit, chain(*_JSON_TYPES.items())))
 
     def described(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), F.substring(F.to_json(value), 1, 1).alias("opening"))
+        spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+        json_type = F.coalesce(F.try_element_at(json_types, spark_type), F.lit("number"))
+        return F.struct(path.alias("path"), json_type.alias("json_type"))
 
     def with_children(parent: Column) -> Column:
-        own = F.array(described(parent["key"], parent["value"]))
         children = F.transform(
-            members(parent["value"]),
+            F.map_entries(F.try_variant_get(parent["value"], "$", "map<string,variant>")),
             lambda child: described(F.concat_ws(".", parent["key"], child["key"]), child["value"]),
         )
-        return F.concat(own, F.coalesce(children, F.array()))
+        own = described(parent["key"], parent["value"])
+        return F.array_append(F.coalesce(children, F.array()), own)
 
-    top_level = F.map_entries(PAYLOAD.members())
     # A key with a dot in it can spell the same path as a nested key; that is still one document.
-    paths = F.array_distinct(F.flatten(F.transform(top_level, with_children)))
-    types = F.create_map(*map(F.lit, chain(*_TYPE_BY_FIRST_CHARACTER.items())))
-    json_type = F.coalesce(F.try_element_at(types, F.col("opening")), F.lit("number"))
-    return (
-        with_payload(raw)
-        .select("loaded_at", F.inline(paths))
-        .groupBy("path", json_type.alias("json_type"))
-        .agg(
-            F.count("*").alias("documents"),
-            F.min("loaded_at").alias("first_seen"),
-            F.max("loaded_at").alias("last_seen"),
-        )
-    )
+    return F.array_distinct(F.flatten(F.transform(F.map_entries(members), with_children)))

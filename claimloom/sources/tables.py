@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.operators.changes import upsert
-from claimloom.operators.frames import literal_rows, stack
+from claimloom.operators.frames import clustered_by_date, literal_rows
+from claimloom.operators.joins import having_key
 from claimloom.sources import filesystem
 
 _FULL, _PART = "full", "part"
@@ -189,26 +190,31 @@ class KeyedTable(SnapshotTable):
     """A table that is changed key by key.
 
     An upsert writes only the changed rows, and a read lays them over the last full copy. That
-    costs one anti-join, which Spark broadcasts while the changes are small. Once `max_parts`
-    upserts have piled up they are folded into a new full copy.
+    costs one anti-join, which Spark broadcasts while the changes are small. The table is rewritten
+    only once the changes have grown to a good share of it, or have become very many. With
+    `clustered_by`, full copies are arranged so that filters on that date column skip most files.
     """
 
+    REWRITE_AT_SHARE = 0.25
+    REWRITE_AT_PARTS = 1024
+    MEASURE_EVERY = 16
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         key: str,
         schema: str | None = None,
-        max_parts: int = 16,
+        clustered_by: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
         self.key = key
-        self.max_parts = max_parts
+        self.clustered_by = clustered_by
 
     def upsert(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Replace all stored rows of each key in `rows`, and add the keys that are new."""
         live = self._live()
-        if len(live) > self.max_parts:
+        if self._is_due_for_rewrite(live):
             self.replace(self.read())
         self._commit(rows, batch_id, is_full=not live)
 
@@ -218,8 +224,8 @@ class KeyedTable(SnapshotTable):
         return upsert(full_copy, self._newest(parts), self.key) if parts else full_copy
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `keys`."""
-        return self.read().join(keys.select(self.key).distinct(), self.key, "left_semi")
+        """The stored rows whose key occurs in `keys`. Only these are shuffled, if they are few."""
+        return self._newest(self._live(), keys)
 
     def read_since(self, version: int) -> DataFrame:
         """The current rows of every key that was written after `version`."""
@@ -228,13 +234,32 @@ class KeyedTable(SnapshotTable):
             return self.read().limit(0)
         return self.read() if writes[0].is_full else self._newest(writes)
 
-    def _newest(self, parts: list[Write]) -> DataFrame:
-        if len(parts) == 1:
-            return self._scan(parts)
-        rows = stack(self._scan([part]).withColumn("_write", F.lit(part.number)) for part in parts)
+    def _newest(self, writes: list[Write], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's rows from the last of the writes that has it, optionally for some keys."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else having_key(rows, keys, self.key)
+
+        if len(writes) < 2:
+            return wanted(self._scan(writes))
+        folder_name = F.substring_index("_metadata.file_path", "/", -2)
+        number = F.substring_index(folder_name, ".", 1).cast("bigint")
+        rows = wanted(self._scan(writes).withColumn("_write", number))
         age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_write")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_write", "_age")
 
+    def _is_due_for_rewrite(self, live: list[Write]) -> bool:
+        parts = len(live) - 1
+        if parts < 1 or parts % self.MEASURE_EVERY:
+            return False
+        full_size, *sizes = (filesystem.total_bytes(self.spark, write.folder) for write in live)
+        return parts >= self.REWRITE_AT_PARTS or sum(sizes) >= full_size * self.REWRITE_AT_SHARE
+
+    def _commit(self, rows: DataFrame, batch_id: str | None, is_full: bool) -> None:
+        if is_full and self.clustered_by:
+            rows = clustered_by_date(rows, self.clustered_by)
+        super()._commit(rows, batch_id, is_full)
+
 
 class MonthlyTable(Table):
     """A table with a folder for each month of `date_column`, rewritten month by month.

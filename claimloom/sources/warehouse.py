@@ -60,16 +60,18 @@ class Warehouse:
         self.dim_date = self.table(SnapshotTable, "marts/dim_date")
         self.dim_member = self.table(KeyedTable, "marts/dim_member", "member_id", VERSION_SCHEMA)
         self.dim_provider = self.table(KeyedTable, "marts/dim_provider", "provider_npi")
-        self.fct_claims = self.table(KeyedTable, "marts/fct_claims", "claim_id")
+        self.fct_claims = self.table(
+            KeyedTable, "marts/fct_claims", "claim_id", clustered_by="service_date"
+        )
         self.pa_metrics_mart = self.table(SnapshotTable, "marts/pa_metrics_mart")
 
     def path(self, name: str) -> str:
         """The location of a table or folder inside the warehouse."""
         return f"{self.root}/{name}"
 
-    def table(self, kind: type[AnyTable], name: str, *options: object) -> AnyTable:
-        """The table called `name`; `options` are what `kind` takes after the path."""
-        return self._tables.setdefault(name, kind(self.spark, self.path(name), *options))
+    def table(self, kind: type[AnyTable], name: str, *args: object, **kwargs: object) -> AnyTable:
+        """The table called `name`. Further arguments are what `kind` takes after the path."""
+        return self._tables.setdefault(name, kind(self.spark, self.path(name), *args, **kwargs))
 
     def raw(self, feed: Feed) -> AppendTable:
         """Every delivered line of a feed, unchanged."""

@@ -63,24 +63,33 @@ class LiveClaimFact:
         self, warehouse: Warehouse, members: DataFrame, providers: DataFrame, calendar: Calendar
     ) -> None:
         self.warehouse = warehouse
-        self.table = warehouse.table(KeyedTable, f"streams/{self.name}/fact", CLAIMS.key)
-        self._dimensions = (members, providers, calendar)
+        self.table = warehouse.table(
+            KeyedTable, f"streams/{self.name}/fact", CLAIMS.key, clustered_by="service_date"
+        )
+        self._members, self._providers, self._calendar = members, providers, calendar
 
     def start_from(self, claims: DataFrame) -> None:
         """Store the fact for the merged claims, unless that was done before."""
-        self._write(as_initial_changes(claims), "initial")
+        self._write(as_initial_changes(claims), self._members, self._providers, "initial")
 
     def apply(self, rows: DataFrame, batch_id: str) -> None:
         """Take in changes: whole claims with a `change_id` and an `op`."""
         changes = latest_per_key(rows, [CLAIMS.key], ["change_id"])
         applied = self.table.read_keys(rows).selectExpr(CLAIMS.key, "change_id AS applied_id")
-        compared = changes.join(applied.where("applied_id IS NOT NULL"), CLAIMS.key, "left")
-        self._write(compared.where("applied_id IS NULL OR change_id > applied_id"), batch_id)
+        is_newer = "applied_id IS NULL OR change_id > applied_id"
+        self._write(
+            changes.join(applied, CLAIMS.key, "left").where(is_newer),
+            having_key(self._members, rows, "member_id"),
+            having_key(self._providers, rows, "provider_npi"),
+            batch_id,
+        )
 
     def read(self) -> DataFrame:
         """The current fact, one row per surviving claim."""
         return self.table.read().where(F.col("op") != DELETE).select(*FACT_COLUMNS)
 
-    def _write(self, changes: DataFrame, batch_id: str) -> None:
-        rows = claim_fact(changes, *self._dimensions, keep=["change_id", "op"])
+    def _write(
+        self, changes: DataFrame, members: DataFrame, providers: DataFrame, batch_id: str
+    ) -> None:
+        rows = claim_fact(changes, members, providers, self._calendar, keep=["change_id", "op"])
         self.table.upsert(rows, batch_id)

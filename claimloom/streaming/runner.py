@@ -3,6 +3,9 @@
 The jobs keep their state in stored tables and use no watermark, because a claim can be adjusted
 years later and no row may be dropped as late. After a failure Spark repeats the unfinished batch
 under the same number, and each table ignores a batch that it already holds.
+
+Before a batch is joined to a large table, that table is narrowed to the batch's keys. A small batch
+thus costs a scan of a few columns, and never a shuffle of the whole table.
 """
 
 from math import ceil

@@ -10,6 +10,8 @@ from claimloom.functions.periods import month_of
 from claimloom.marts.authorizations import STATUSES, request_tallies, with_rates
 from claimloom.marts.members import with_line_of_business, with_member
 from claimloom.operators.changes import DELETE, latest_per_key
+from claimloom.operators.frames import cached
+from claimloom.operators.joins import having_key
 from claimloom.sources.tables import KeyedTable, SnapshotTable
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import DELIVERY_ORDER
@@ -87,12 +89,14 @@ class LiveAuthorizationMetrics:
     def apply(self, rows: DataFrame, batch_id: str) -> None:
         """Take in raw request rows."""
         tallies = (tally.alias(name) for name, tally in request_tallies().items())
-        versions = with_line_of_business(stage(rows, PRIOR_AUTH), self._members).select(
-            PRIOR_AUTH.key,
-            F.struct(*DELIVERY_ORDER, *PRIOR_AUTH.field_names[1:]).alias("recency"),
-            F.struct("line_of_business", *tallies).alias("contribution"),
-        )
-        self.sums.apply(versions, batch_id)
+        with cached(stage(rows, PRIOR_AUTH)) as requests:
+            members = having_key(self._members, requests, "member_id")
+            versions = with_line_of_business(requests, members).select(
+                PRIOR_AUTH.key,
+                F.struct(*DELIVERY_ORDER, *PRIOR_AUTH.field_names[1:]).alias("recency"),
+                F.struct("line_of_business", *tallies).alias("contribution"),
+            )
+            self.sums.apply(versions, batch_id)
 
     def read(self) -> DataFrame:
         """The current counts, approval rate and mean turnaround."""
@@ -123,10 +127,19 @@ class LivePlanTotals:
 
     def start_from(self, claims: DataFrame) -> None:
         """Store the totals of the merged claims, unless that was done before."""
-        self.apply(as_initial_changes(claims), "initial")
+        self.sums.apply(self._versions(as_initial_changes(claims), self._members), "initial")
 
     def apply(self, rows: DataFrame, batch_id: str) -> None:
         """Take in changes: whole claims with a `change_id` and an `op`."""
+        members = having_key(self._members, rows, "member_id")
+        self.sums.apply(self._versions(rows, members), batch_id)
+
+    def read(self) -> DataFrame:
+        """The current totals."""
+        return self.sums.totals.read()
+
+    @staticmethod
+    def _versions(changes: DataFrame, members: DataFrame) -> DataFrame:
         contribution = F.struct(
             F.col("plan_type").alias("member_plan_type"),
             month_of("service_date").alias("service_month"),
@@ -135,13 +148,8 @@ class LivePlanTotals:
             F.expr("coalesce(paid_amount, 0) AS total_paid"),
         )
         counts = (F.col("op") != DELETE) & F.isnotnull("plan_type")
-        versions = with_member(rows, self._members, "plan_type").select(
+        return with_member(changes, members, "plan_type").select(
             CLAIMS.key,
             F.struct("change_id").alias("recency"),
             F.when(counts, contribution).alias("contribution"),
         )
-        self.sums.apply(versions, batch_id)
-
-    def read(self) -> DataFrame:
-        """The current totals."""
-        return self.sums.totals.read()

@@ -4,6 +4,7 @@ from claimloom.feeds import CLAIMS, COVERAGE, PATIENTS, PRIOR_AUTH
 from claimloom.operators.frames import literal_rows
 from claimloom.quality.checks import AcceptedValues, NotNull, Unique, run_suite, verdicts
 from claimloom.quality.gate import Release, publish, set_violations_aside
+from claimloom.quality.profiles import observed_paths
 from claimloom.staging.typed import stage
 from tests.builders import JAN, claim, coverage, load, patient, raw, request
 from tests.support import values
@@ -54,3 +55,15 @@ def test_one_violation_keeps_every_released_table_as_it_was(spark, warehouse):
     ]
     log = warehouse.audit.table.read()
     assert values(log, "log_id", "status") == [(1, "SUCCESS"), (2, "FAILED"), (3, "SUCCESS")]
+
+
+def test_drift_tells_apart_keys_that_look_like_structure(spark):
+    documents = {"a": "x", "b": None}, {"a: STRING, b": None}, {"c.d": 1, "c": {"d": 0.5}}, [{}]
+    paths = observed_paths(raw(spark, load(JAN, *documents)))
+    assert values(paths, "path", "json_type", "documents") == [
+        ("a", "string", 1),
+        ("a: STRING, b", "null", 1),
+        ("b", "null", 1),
+        ("c", "object", 1),
+        ("c.d", "number", 1),
+    ]

@@ -14,6 +14,7 @@ from claimloom.monitoring.queries import source_freshness
 from claimloom.operators.frames import literal_rows
 from claimloom.operators.joins import lookup
 from claimloom.operators.ranking import running_totals, with_rank
+from claimloom.sources.tables import KeyedTable
 from tests.support import assert_same_rows, final_plan, settings, values
 
 # Thresholds at which a small table behaves like one far too large to broadcast.
@@ -61,6 +62,15 @@ def test_merging_shrinks_keys_before_its_shuffle_and_skips_other_loads(spark, sa
     assert "GreaterThanOrEqual(loaded_at" in plan
 
 
+def test_reading_a_few_keys_narrows_the_table_before_any_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    for size in (1000, 500):
+        table.upsert(spark.range(size))
+    plan = final_plan(table.read_keys(spark.range(3)))
+    _, below_the_join = plan.split("LeftSemi")
+    assert "Exchange" not in below_the_join.partition("FileScan")[0]
+
+
 def test_freshness_reads_no_payload(spark, sample_tables):
     assert "raw_data" not in final_plan(source_freshness(spark, sample_tables))
 

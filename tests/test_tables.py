@@ -57,7 +57,8 @@ def test_a_batch_id_cannot_leave_the_table_folder(spark, tmp_path):
 
 
 def test_upserts_write_only_their_rows_and_are_folded_in_time(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key", max_parts=2)
+    table = KeyedTable(spark, str(tmp_path), "key")
+    table.MEASURE_EVERY = 2
     batches = [[("a", 1), ("b", 1), ("b", 2)], [("b", 3), ("c", 3)], [("c", 4), ("c", 5)]]
     for number, rows in enumerate(batches):
         table.upsert(literal_rows(spark, rows, PAIRS), f"batch-{number}")
@@ -72,6 +73,15 @@ def test_upserts_write_only_their_rows_and_are_folded_in_time(spark, tmp_path):
     assert values(table.read()) == [("a", 6), ("b", 3), ("c", 4), ("c", 5)]
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.MEASURE_EVERY = 1
+    for size in (100_000, 3, 2, 1):
+        table.upsert(spark.range(size, numPartitions=1).withColumn("size", F.lit(size)))
+    assert [write.is_full for write in table.writes()] == [True, False, False, False]
+    assert values(table.read().where("id < 4"), "size") == [1, 2, 3, 100_000]
+
+
 def test_months_are_replaced_and_cleared_without_touching_the_others(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path), DATED, "day")
     first = [("a", date(2025, 1, 5)), ("b", date(2025, 2, 5)), ("c", None)]
