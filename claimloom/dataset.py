@@ -28,8 +28,9 @@ INPUT_SCHEMAS = {
     "role_lob_mapping": GRANT_SCHEMA,
 }
 
-# By default Spark cuts no file into splits smaller than this.
+# The smallest split that Spark cuts by default, and the least compressed JSON worth a task.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALLEST_TASK_BYTES = 200 << 10
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,8 @@ class Dataset:
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's raw rows, ready to be parsed.
 
-        JSON compresses so well that one split can hold seconds of parsing, so a table that would
-        keep under half the cores busy is spread over all. A large table is never shuffled here.
+        JSON compresses so well that one split can hold seconds of parsing, so a table with far
+        fewer splits than there are cores is spread out. A large table is never shuffled here.
         """
         name = f"raw_{feed.name}"
         rows = self.table(name)
@@ -79,9 +80,10 @@ class Dataset:
             rows = rows.where(~loaded_before(self.loads_from))
         if self.loads_before:
             rows = rows.where(loaded_before(self.loads_before))
-        cores = self.spark.sparkContext.defaultParallelism
-        splits = filesystem.total_bytes(self.spark, self.path(name)) / _SMALLEST_SPLIT_BYTES
-        return rows.repartition(cores, "raw_data", "loaded_at") if splits < cores / 2 else rows
+        size = filesystem.total_bytes(self.spark, self.path(name))
+        splits = max(size / _SMALLEST_SPLIT_BYTES, 1)
+        tasks = min(size // _SMALLEST_TASK_BYTES, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, "_metadata.row_index") if tasks >= 2 * splits else rows
 
     def staged(self, feed: Feed) -> DataFrame:
         """A feed's typed rows, repeats included."""

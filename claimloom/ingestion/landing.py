@@ -36,6 +36,7 @@ class Landing:
 
     spark: SparkSession
     folder: str
+    large_gzip_bytes: int = 32 << 20
 
     @classmethod
     def inside(cls, warehouse: Warehouse) -> "Landing":
@@ -64,21 +65,25 @@ class Landing:
 
     def file_names(self, feed: Feed | None = None) -> list[str]:
         """The names of the landed files, or of one feed's."""
+        if not filesystem.exists(self.spark, self.folder):
+            raise FileNotFoundError(f"The landing folder {self.folder} does not exist")
         names = filesystem.list_names(self.spark, self.folder)
         if feed is None:
             return [name for name in names if name != file_tasks.UNFINISHED_FOLDER]
         return [name for name in names if name.partition("-")[0] == feed.name]
 
     def read_lines(self, names: Sequence[str]) -> DataFrame:
-        """Each `line_text` of some files, with `file_name`, `modified` time and `split` offset."""
+        """Each `line_text` of some files, with its `file_name` and where in the file it stood.
+
+        Only one task can unzip a file. The lines of a large gzipped file are therefore dealt out
+        at once, so that this task is spared parsing and writing them.
+        """
         paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", f"{self.folder}/{name}") for name in names]
-        # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-        return self.spark.read.text(paths).selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "value AS line_text",
-            "unix_millis(_metadata.file_modification_time) AS modified",
-            "_metadata.file_block_start AS split",
-        )
+        text = self.spark.read.text(paths)
+        is_gzipped = F.col("_metadata.file_name").endswith(file_tasks.GZIP_SUFFIX)
+        is_bottleneck = is_gzipped & (F.col("_metadata.file_size") > self.large_gzip_bytes)
+        dealt_out = _with_origin(text.where(is_bottleneck)).repartition("place")
+        return _with_origin(text.where(~is_bottleneck)).unionByName(dealt_out)
 
     def numbered_lines(self, names: Sequence[str]) -> DataFrame:
         """The lines of some files with their `line_no`, from 1; the inverse of `upload`.
@@ -86,7 +91,7 @@ class Landing:
         A line's number is its place in its split plus the lines in the splits before it, so a
         large file is numbered by as many tasks as read it.
         """
-        lines = self.read_lines(names).withColumn("place", F.monotonically_increasing_id())
+        lines = self.read_lines(names)
         splits = lines.groupBy("file_name", "split").agg(
             F.count("*").alias("lines"), F.max("place").alias("last_place")
         )
@@ -135,3 +140,15 @@ class Landing:
 
     def _uri(self) -> str:
         return filesystem.qualified_uri(self.spark, self.folder)
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    """Scanned lines with their file, its `modified` time, their `split` and a rising `place`."""
+    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
+    return text.selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "value AS line_text",
+        "unix_millis(_metadata.file_modification_time) AS modified",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+    )

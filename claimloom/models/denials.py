@@ -13,6 +13,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.periods import month_of
 from claimloom.models.credibility import Credibility
 from claimloom.operators.joins import lookup
 from claimloom.scratch import materialize
@@ -59,14 +60,33 @@ class DenialModel:
 
 
 def _fit_effect(scored: DataFrame, feature: str) -> DataFrame:
-    per_value = scored.groupBy(feature).agg(
-        F.count("*").alias("requests"),
-        F.avg("denial_probability").alias("expected_rate"),
-        F.expr("sum(label - denial_probability) AS excess_denials"),
+    """Each value's effect on what `scored` leaves unexplained.
+
+    Requests come in clusters, such as one episode that is submitted several times. Chance is
+    therefore measured by how much a value's rate moves from month to month, and is never taken to
+    be less than that of independent coin tosses.
+    """
+    per_value = (
+        scored.groupBy(feature, month_of("submitted_date"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.sum("denial_probability").alias("expected"),
+            F.expr("sum(label - denial_probability) AS excess"),
+        )
+        .groupBy(feature)
+        .agg(
+            F.count("*").alias("months"),
+            F.sum("requests").alias("requests"),
+            F.sum("excess").alias("excess_denials"),
+            F.expr("sum(expected) / sum(requests) AS expected_rate"),
+            F.expr("sum(pow(excess, 2) / requests) - pow(sum(excess), 2) / sum(requests) AS swing"),
+        )
     )
     values = materialize(per_value, feature)
+    monthly_noise = "try_divide(sum(swing), sum(months - 1))"
     coin_noise = "sum(requests * expected_rate * (1 - expected_rate)) / sum(requests)"
-    credibility = Credibility.fit(values, "excess_denials", "requests", coin_noise)
+    noise = f"greatest({monthly_noise}, {coin_noise})"
+    credibility = Credibility.fit(values, "excess_denials", "requests", noise)
     expected = F.col("expected_rate")
     believed = expected + credibility.estimate("excess_denials", "requests", prior=F.lit(0.0))
     return values.select(feature, (_log_odds(believed) - _log_odds(expected)).alias("effect"))

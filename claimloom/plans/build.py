@@ -16,7 +16,8 @@ from claimloom.operators.frames import cached, stack
 from claimloom.session import for_each, side_by_side
 from claimloom.sources.tables import Table
 from claimloom.sources.warehouse import Warehouse
-from claimloom.staging.load import RAW_LAYER, replay_errors, store_batch
+from claimloom.staging.load import RAW_LAYER, quarantine, replay_errors
+from claimloom.staging.merge import merge_into
 from claimloom.staging.typed import accepted, classify
 
 
@@ -38,7 +39,10 @@ def stage_batch(warehouse: Warehouse, feed: Feed, raw: DataFrame, batch_id: str)
     with warehouse.audit.step(name, RAW_LAYER, batch_id) as step, cached(classified) as rows:
         delivered, step.rows_rejected = rows.agg(F.count("*"), F.count("rejection_reason")).first()
         step.rows_loaded = delivered - step.rows_rejected
-        writes = [partial(store_batch, warehouse, feed, rows, batch_id)]
+        writes = [
+            partial(quarantine, warehouse, feed, rows, batch_id),
+            partial(merge_into, warehouse.merged(feed), accepted(rows), feed, batch_id),
+        ]
         if feed == CLAIMS:
             writes.append(partial(update_providers, warehouse.dim_provider, rows, batch_id))
         if feed == PATIENTS:

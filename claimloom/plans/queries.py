@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.dataset import Dataset
-from claimloom.defaults import CALENDAR, INGEST_TIME
+from claimloom.defaults import CALENDAR, CUTOFF, INGEST_TIME
 from claimloom.functions.periods import Calendar
 from claimloom.ingestion.landing import Landing
 from claimloom.plans.build import build_marts, control_totals
@@ -25,6 +25,20 @@ def marts_build(
     return control_totals(warehouse)
 
 
+def fct_claims_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: datetime = CUTOFF,
+    calendar: Calendar = CALENDAR,
+) -> DataFrame:
+    """Build the fact as of `cutoff`, then rewrite only the rows that later loads have outdated."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    for batch in (data.before(cutoff), data.since(cutoff)):
+        build_marts(warehouse, batch.raw, batch.batch_id(), calendar)
+    return warehouse.fct_claims.read()
+
+
 def platform_run(
     spark: SparkSession,
     data_dir: str,

@@ -1,9 +1,10 @@
 """Declared data-quality checks, their verdicts, and the rows behind a failed verdict."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import starmap
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from claimloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """A rule for one column. Only `NotNull` objects to a null.
 
     All checks of a table share one scan and one shuffle: each row reports the values it is
@@ -25,11 +26,11 @@ class Check:
     """
 
     column: str
-    name = "check"
+    name: ClassVar[str]
 
+    @abstractmethod
     def suspects(self) -> Column:
         """Whether a row takes part in a failure, as far as the row alone can tell."""
-        raise NotImplementedError
 
     def evidence(self) -> Column:
         """The value under which a suspected row is counted."""

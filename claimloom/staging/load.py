@@ -50,7 +50,8 @@ def load_staging(
 
     def load(feed: Feed) -> LoadCounts:
         with cached(classify(raw(feed), feed)) as rows:
-            store_batch(warehouse, feed, rows, batch_id)
+            quarantine(warehouse, feed, rows, batch_id)
+            merge_into(warehouse.merged(feed), accepted(rows), feed, batch_id)
         return batch_counts(warehouse, feed, batch_id)
 
     with warehouse.audit.step("staging.load", RAW_LAYER, batch_id) as step:
@@ -63,12 +64,6 @@ def load_staging(
     return [*counts, overall]
 
 
-def store_batch(warehouse: Warehouse, feed: Feed, classified: DataFrame, batch_id: str) -> None:
-    """Send each classified row to the feed's error table or its merged table."""
-    quarantine(warehouse, feed, classified, batch_id)
-    merge_into(warehouse.merged(feed), accepted(classified), feed, batch_id)
-
-
 def quarantine(warehouse: Warehouse, feed: Feed, classified: DataFrame, batch_id: str) -> None:
     """Append the rejects of a batch of whole files to the feed's error table.
 

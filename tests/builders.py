@@ -4,6 +4,7 @@ import gzip
 import json
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from math import ceil
 from pathlib import Path
 
 import duckdb
@@ -76,11 +77,19 @@ def land(landing: Landing, name: str, *lines: object) -> None:
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Write a folder of input tables; those not given are empty."""
+    """Write a folder of input tables; those not given are empty.
+
+    A table of many rows is split into files, so that its rows meet only after a shuffle.
+    """
     for name, ddl in INPUT_SCHEMAS.items():
         with duckdb.connect() as connection:
             connection.execute(f"CREATE TABLE shape ({ddl.replace('timestamp_ntz', 'timestamp')})")
             schema = connection.sql("FROM shape").to_arrow_table().schema
         records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        table, path = pa.Table.from_pylist(records, schema), folder / f"{name}.parquet"
+        if len(table) < 100:
+            pq.write_table(table, path)
+        else:
+            per_file = ceil(len(table) / 3)
+            pq.write_to_dataset(table, path, max_rows_per_file=per_file, row_group_size=per_file)
     return str(folder)

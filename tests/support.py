@@ -18,10 +18,10 @@ class Interrupted(Exception):
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each input table."""
+    """An in-process DuckDB that holds the input tables."""
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        connection.read_parquet(f"{data_dir}/{name}.parquet").to_table(name)
     return connection
 
 

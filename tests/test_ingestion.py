@@ -4,11 +4,13 @@ import gzip
 import hashlib
 import json
 import os
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from claimloom.feeds import CLAIMS, COVERAGE, PATIENTS
 from claimloom.ingestion.export import export_feed
@@ -55,6 +57,17 @@ def test_a_file_of_many_blocks_is_stored_and_read_in_order(spark, landing, name)
         assert values(landing.numbered_lines([name])) == lines
 
 
+def test_a_large_gzipped_file_is_spread_over_tasks_and_still_numbered(spark, landing):
+    land(landing, "claims-large.json.gz", *range(1, 2001))
+    land(landing, "claims-small.json.gz", 1, 2)
+    eager = replace(landing, large_gzip_bytes=1000)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = eager.read_lines(eager.file_names()).select("file_name", F.spark_partition_id())
+        assert values(tasks.distinct().groupBy("file_name").count(), "count") == [1, 8]
+    numbered = values(eager.numbered_lines(eager.file_names()), "line_no", "line_text")
+    assert numbered == sorted((no, str(no)) for no in (1, 2, *range(1, 2001)))
+
+
 def test_a_file_name_cannot_leave_the_landing_folder(spark, landing):
     with pytest.raises(PySparkException, match="not a plain file name"):
         landing.upload(literal_rows(spark, [("../claims-1.json", 1, "{}")], LINES))

@@ -39,10 +39,8 @@ def test_the_platform_matches_sql_over_stored_and_landed_rows(spark, any_tables)
     with connect(any_tables) as connection:
         connection.execute(f"CREATE TABLE landed AS {equivalent_sql('loadable_lines')}")
         for name in (feed.name for feed in FEEDS):
-            connection.execute(
-                f"""CREATE OR REPLACE VIEW raw_{name} AS FROM '{any_tables}/raw_{name}.parquet'
-                    UNION ALL BY NAME SELECT * EXCLUDE (feed) FROM landed WHERE feed = '{name}'"""
-            )
+            new_rows = f"SELECT * EXCLUDE (feed) FROM landed WHERE feed = '{name}'"
+            connection.execute(f"INSERT INTO raw_{name} BY NAME {new_rows}")
         expected = connection.execute(equivalent_sql("line_summary")).fetchall()
     assert_same_rows(platform_run(spark, any_tables).collect(), expected)
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL does, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimloom.catalog import all_queries
@@ -15,10 +17,27 @@ def spark_type(duckdb_type: object) -> str:
     return SPARK_TYPE_NAMES.get(name, name)
 
 
+def from_spark_and_sql(spark, tables, name):
+    """The columns and rows of a query, and those of its SQL."""
+    result = QUERIES[name](spark, tables)
+    with connect(tables) as connection:
+        stated = connection.execute(equivalent_sql(name))
+        columns = [(column[0], spark_type(column[1])) for column in stated.description]
+        return (result.dtypes, result.collect()), (columns, stated.fetchall())
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, any_tables):
+    """The selected queries, run several at a time because small jobs mostly wait."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(from_spark_and_sql, spark, any_tables, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
-def test_query_matches_its_sql(spark, any_tables, name):
-    result = QUERIES[name](spark, any_tables)
-    with connect(any_tables) as connection:
-        expected = connection.execute(equivalent_sql(name))
-        assert result.dtypes == [(each[0], spark_type(each[1])) for each in expected.description]
-        assert_same_rows(result.collect(), expected.fetchall())
+def test_query_matches_its_sql(results, name):
+    (columns, rows), (expected_columns, expected_rows) = results[name].result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
