@@ -16,14 +16,20 @@ from claimloom.staging.typed import stage_with_codes
 def claims_by_period(
     spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Total claims by month, quarter, year and weekday of service."""
+    """Sum claims, members and amounts at four grains: month, quarter, year and weekday.
+
+    Each claim counts once per grain, under 'none' if it was not served within the calendar.
+    """
     return claims.totals_by_period(Dataset(spark, data_dir).merged(CLAIMS), calendar)
 
 
 def claims_period_to_date(
     spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Give daily paid amounts per line of business, with month-, quarter- and year-to-date sums."""
+    """Follow each line of business's payments through the month, quarter and year, day by day.
+
+    One row per line and calendar day, including days without claims.
+    """
     data = Dataset(spark, data_dir)
     return claims.paid_to_date(data.merged(CLAIMS), data.merged(PATIENTS), calendar)
 
@@ -31,22 +37,34 @@ def claims_period_to_date(
 def claim_lag_triangle(
     spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Measure how late claims arrive, so that incomplete recent months are not read as a trend."""
+    """Show how each service month's payments built up as its claims came in.
+
+    Actuaries use the pattern of complete months to judge how much of a recent one is still out.
+    """
     return claims.lag_triangle(Dataset(spark, data_dir).merged(CLAIMS), calendar)
 
 
 def claim_adjustment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the successive deliveries of each claim into a ledger of payment and status changes."""
+    """Book each claim's first delivery and every later change of its payment or status.
+
+    A claim's deltas add up to what it is paid today.
+    """
     return claims.adjustment_ledger(Dataset(spark, data_dir).staged(CLAIMS))
 
 
 def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find services billed again under another claim id, which merging by id cannot catch."""
+    """Find active claims that repeat another's member, provider, day and billed amount.
+
+    They have ids of their own, so merging keeps them all. One row per repeat, naming the original.
+    """
     return claims.rebilled_services(Dataset(spark, data_dir).merged(CLAIMS))
 
 
 def diagnosis_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the diagnoses that occur together on claims, and how far beyond chance."""
+    """Count the claims on which each two diagnoses meet.
+
+    A lift above one means that they meet more often than their frequencies would explain.
+    """
     raw = Dataset(spark, data_dir).raw(CLAIMS)
     return claims.code_cooccurrence(stage_with_codes(raw, CLAIMS, "diagnosis"))
 
@@ -54,23 +72,35 @@ def diagnosis_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_members(
     spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Estimate how many distinct members and providers have claims, per line and period."""
+    """Estimate the distinct members and providers behind each line of business's claims.
+
+    One row per line and month, year or 'all'. Estimates are typically within one percent.
+    """
     data = Dataset(spark, data_dir)
     return claims.estimated_reach(data.merged(CLAIMS), data.merged(PATIENTS), calendar)
 
 
 def approx_paid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of paid amounts per claim type and place of service."""
+    """Estimate what a typical and an expensive claim is paid, by claim type and place of service.
+
+    Counts, minima and maxima are exact.
+    """
     return claims.estimated_paid_quantiles(Dataset(spark, data_dir).merged(CLAIMS))
 
 
 def members_as_of(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Count members per line of business during each quarter and at its end."""
+    """Count each quarter's members per line of business, from member history.
+
+    A member who switches counts in both lines during the quarter, and in one at its end.
+    """
     return members.quarterly_membership(Dataset(spark, data_dir).member_history(), calendar)
 
 
 def plan_attribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how spend moves between plans if the plan at time of service replaces today's."""
+    """Cross-tabulate claims by the member's plan on the service date and the member's plan today.
+
+    Rows in which the two differ are the spend that the claim fact books under the wrong plan.
+    """
     data = Dataset(spark, data_dir)
     return members.plan_shifts(data.merged(CLAIMS), data.member_history())
 
@@ -78,48 +108,70 @@ def plan_attribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_cost_members(
     spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Find each year's costliest one percent of members and their share of spend."""
+    """Rank the top one percent of each year's members by what was paid for them.
+
+    The cumulative share shows how concentrated the spend is, for care management to act on.
+    """
     return members.costliest_members(Dataset(spark, data_dir).merged(CLAIMS), calendar)
 
 
 def coverage_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the coverage that each claim's member held on the service date, or that none did."""
+    """Check each claim against all coverage periods that its member ever had.
+
+    One row per claim. `covered` is false where a claim was served outside every period.
+    """
     data = Dataset(spark, data_dir)
     return coverage.claims_with_coverage(data.merged(CLAIMS), _coverage_periods(data))
 
 
 def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each member's renewals into continuous enrollment spans, and show the gaps."""
+    """Chain each member's overlapping or adjoining active periods into unbroken spans.
+
+    `gap_days` is the lapse before a span, which continuous-enrollment rules ask about.
+    """
     return coverage.enrollment_spans(_coverage_periods(Dataset(spark, data_dir)))
 
 
 def member_month_costs(
     spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Compute the paid cost per member per month of each line of business."""
+    """Divide each month's payments by its enrolled members, per line of business.
+
+    This per-member-per-month cost makes lines of different sizes comparable.
+    """
     data = Dataset(spark, data_dir)
     return coverage.cost_per_member_month(data.merged(CLAIMS), _coverage_periods(data), calendar)
 
 
 def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group members into households through the subscriber ids that they have ever shared."""
+    """Find the households: members who are tied together by chains of common subscriber ids.
+
+    One row per member, naming the household after its least member id.
+    """
     return coverage.households(Dataset(spark, data_dir).staged(COVERAGE))
 
 
 def pa_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report median and tail authorization turnaround by line of business and urgency."""
+    """Give exact quantiles of the days to a decision, by line of business and urgency.
+
+    Deadlines bind every request, so the tail matters more than the mean.
+    """
     data = Dataset(spark, data_dir)
     return authorizations.turnaround(data.merged(PRIOR_AUTH), data.merged(PATIENTS))
 
 
 def pa_backlog(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Track how many authorization requests wait for a decision at the end of each day."""
+    """Count the new, decided and still open requests of each line of business, day by day."""
     data = Dataset(spark, data_dir)
     return authorizations.daily_backlog(data.merged(PRIOR_AUTH), data.merged(PATIENTS), calendar)
 
 
 def claim_authorization_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match claims that need authorization to approvals, exposing those paid without one."""
+    """Look for the approval behind each claim that needs one.
+
+    It must be for the same member and one of the claim's procedures, and at most 90 days old. One
+    row per claim, with `authorized` false where there is none.
+    """
     data = Dataset(spark, data_dir)
     staged = materialize(stage_with_codes(data.raw(CLAIMS), CLAIMS, "procedure"), "claims")
     procedures = staged.select("claim_id", F.explode("codes").alias("procedure_code"))
@@ -128,14 +180,20 @@ def claim_authorization_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each provider on claims, payments and denials, ranked within its specialty."""
+    """Put each provider's claims, payments and denied requests side by side.
+
+    The rank is by payments among providers of the same specialty.
+    """
     data = Dataset(spark, data_dir)
     staged, current = data.claims_and_providers()
     return providers.scorecard(current, merge(staged, CLAIMS), data.merged(PRIOR_AUTH))
 
 
 def provider_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank providers by their weight in the flow of care from members' primary doctors."""
+    """Score providers by PageRank over the claims that lead from primary doctors to others.
+
+    A high score marks a provider whom the network could least afford to lose.
+    """
     data = Dataset(spark, data_dir)
     return providers.referral_ranking(data.merged(CLAIMS), data.merged(PATIENTS))
 

@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _list(options: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
-        print(f"{name:<28}{query.__doc__}")
+        print(f"{name:<28}{query.__doc__.splitlines()[0]}")
 
 
 def _query(options: argparse.Namespace) -> None:

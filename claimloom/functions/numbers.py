@@ -46,7 +46,6 @@ def percent(part: str, whole: str, places: int) -> Column:
     return ratio(f"CAST({part} AS decimal(26,2)) * 100", whole, places)
 
 
-def mean(value: str, places: int, where: str = "true") -> Column:
-    """The mean of the non-null values in the rows that meet `where`; null without values."""
-    chosen = f"CASE WHEN {where} THEN {value} END"
-    return ratio(f"sum({chosen})", f"count({chosen})", places)
+def mean(value: str, places: int) -> Column:
+    """The mean of the non-null values; null without values."""
+    return ratio(f"sum({value})", f"count({value})", places)

@@ -41,7 +41,10 @@ IDENTITY_FIELDS = (
 def entitlements_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Export the role grants as CSV and load that into the table which the row policy reads."""
+    """Export the role grants to CSV, and make that file the stored grants.
+
+    Returns the stored rows. Grants are compared exactly, so every character survives the trip.
+    """
     folder = scratch_folder(spark, "grants")
     export_grants(Dataset(spark, data_dir).grants(), folder)
     return load_grants(Warehouse(spark, warehouse_dir), folder)
@@ -50,7 +53,10 @@ def entitlements_load(
 def governed_view(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store member history unmasked, and read it as each role: granted lines only, and masked."""
+    """Store member history once, unmasked, and read it through the member policy for every role.
+
+    One row per role and version that the role may see.
+    """
     data = Dataset(spark, data_dir)
     stored = Warehouse(spark, warehouse_dir).dim_member.replace(data.member_history())
     history = stored.drop("scd_id", "updated_at")
@@ -58,7 +64,10 @@ def governed_view(
 
 
 def row_access(spark: SparkSession, data_dir: str, extracts_dir: str | None = None) -> DataFrame:
-    """Write each role an extract of the claims in its granted lines of business."""
+    """Write a folder of claims for each role, holding only the lines of business granted to it.
+
+    Returns all extracts together, one row per role and claim.
+    """
     data = Dataset(spark, data_dir)
     claims = with_member(data.merged(CLAIMS), data.merged(PATIENTS), "line_of_business").select(
         "claim_id", "member_id", "line_of_business", "service_date", "paid_amount"
@@ -68,7 +77,10 @@ def row_access(spark: SparkSession, data_dir: str, extracts_dir: str | None = No
 
 
 def pa_dashboard(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """Serve each role the dashboard's authorization table for its lines, ranked by volume."""
+    """Show every role its own rows of the dashboard's authorization table, busiest line first.
+
+    Ranks are given after the row policy, so they reveal nothing about hidden lines.
+    """
     data = Dataset(spark, data_dir)
     mart = authorization_mart(data.merged(PRIOR_AUTH), data.merged(PATIENTS), now)
     return authorization_panel(view_per_role(mart, LINE_POLICY, data.grants(), BUILT_IN_ROLES))
@@ -77,7 +89,10 @@ def pa_dashboard(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -
 def governed_claims_by_area(
     spark: SparkSession, data_dir: str, roles: Sequence[str] = ("engineer", "community_analyst")
 ) -> DataFrame:
-    """Report claims by zip code through the member policy, so that groups form on masked values."""
+    """Count current members and their claims by zip code, as each of `roles` sees them.
+
+    A restricted role gets three-character areas, because masks apply before the grouping.
+    """
     data = Dataset(spark, data_dir)
     grants = data.grants().where(F.col("role_name").isin(*roles))
     members = view_per_role(open_versions(data.member_history()), MEMBER_POLICY, grants, roles)
@@ -87,7 +102,10 @@ def governed_claims_by_area(
 def mask_redact(
     spark: SparkSession, data_dir: str, roles: Sequence[str] = COMPARED_ROLES
 ) -> DataFrame:
-    """Show member names and social security numbers to each role, redacted if it is restricted."""
+    """Show the names and social security numbers in the member feed to each of `roles`.
+
+    A restricted role learns only whether a value was sent.
+    """
     patients = stage(Dataset(spark, data_dir).raw(PATIENTS), PATIENTS, IDENTITY_FIELDS)
     identities = patients.select("member_id", "loaded_at", *IDENTITY_MASKS)
     return mask_per_role(identities, IDENTITY_MASKS, roles)
@@ -96,14 +114,14 @@ def mask_redact(
 def mask_dob(
     spark: SparkSession, data_dir: str, roles: Sequence[str] = COMPARED_ROLES
 ) -> DataFrame:
-    """Show each member's birth date to each role, as null if it is restricted."""
+    """Show each member's birth date to each of `roles`; a restricted role gets null."""
     return _masked_member_column(Dataset(spark, data_dir), "dob", roles)
 
 
 def mask_zip(
     spark: SparkSession, data_dir: str, roles: Sequence[str] = COMPARED_ROLES
 ) -> DataFrame:
-    """Show each member's zip code to each role, cut to its area if the role is restricted."""
+    """Show each member's zip code to each of `roles`; a restricted role gets only its area."""
     return _masked_member_column(Dataset(spark, data_dir), "zip_code", roles)
 
 

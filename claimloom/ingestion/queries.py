@@ -28,7 +28,11 @@ SECOND_WAVE_FROM = datetime(2026, 1, 19)
 def landing_upload(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Land the delivered files and list them with checksums, flagging feeds that are missing."""
+    """Store the delivered lines as files, and take stock of the landing folder.
+
+    One row per file with its size and MD5, to compare with what the sender says it sent, and one
+    for each feed that sent nothing on a day when others did.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     lines, landing = Dataset(spark, data_dir).table("landing_lines"), Landing.inside(warehouse)
     with warehouse.audit.step("landing.upload", landing.folder) as step:
@@ -37,7 +41,10 @@ def landing_upload(
 
 
 def raw_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry-run a load: list every malformed line of the delivered files, and load nothing."""
+    """Find the delivered lines that are not valid JSON, before anything is loaded.
+
+    One row per such line, so that a sender can fix a file in one go.
+    """
     return malformed_lines(Dataset(spark, data_dir).table("landing_lines").drop("landed_at"))
 
 
@@ -47,7 +54,11 @@ def raw_ingest(
     warehouse_dir: str | None = None,
     now: datetime = INGEST_TIME,
 ) -> DataFrame:
-    """Load the delivered files into one raw table per feed, refusing any with a malformed line."""
+    """Land the delivered files and append their lines to the raw table of their feed.
+
+    A file with a malformed line is left out whole and named in the audit log. Returns the stored
+    rows, each with the key found in its payload.
+    """
     warehouse = Warehouse(spark, warehouse_dir, clock=lambda: now)
     landing = Landing.inside(warehouse)
     landing.upload(Dataset(spark, data_dir).table("landing_lines"))
@@ -62,7 +73,11 @@ def raw_ingest(
 
 
 def raw_ingest_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each feed all or nothing, then repair the broken files and load what is left."""
+    """Load each feed as a unit, then blank the malformed lines and load what was held back.
+
+    A partly loaded feed looks like success and skews every total, so one bad line keeps the whole
+    feed out. One row per attempt and feed.
+    """
     warehouse = Warehouse(spark)
     lines, landing = Dataset(spark, data_dir).table("landing_lines"), Landing.inside(warehouse)
     reports = []
@@ -78,7 +93,11 @@ def raw_ingest_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_ingest_once(
     spark: SparkSession, data_dir: str, second_wave_from: datetime = SECOND_WAVE_FROM
 ) -> DataFrame:
-    """Load two waves of files, then run with nothing new, then force a reload of the claims."""
+    """Show that loads remember their files, over four runs of a restarted loader.
+
+    The runs see the early files, then all files, then nothing new; the last reloads the claims on
+    purpose. One row per run and feed.
+    """
     lines = Dataset(spark, data_dir).table("landing_lines")
     early_files = arrival_times(lines).where(F.col("landed_at") < time_literal(second_wave_from))
     root = scratch_folder(spark, "warehouse")
@@ -97,7 +116,10 @@ def raw_ingest_once(
 
 
 def feed_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Export the merged records as nested, gzipped JSON lines, and list the documents written."""
+    """Write the merged records back out in the nested form of the feeds, for a partner to load.
+
+    One row per document, read back from the gzipped files.
+    """
     merged = map(Dataset(spark, data_dir).merged, (CLAIMS, PATIENTS, PRIOR_AUTH))
     exported = export_feeds(Warehouse(spark, warehouse_dir), *merged)
     listing = StructType.fromDDL(

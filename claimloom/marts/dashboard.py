@@ -49,16 +49,27 @@ def authorization_kpis(totals: DataFrame) -> DataFrame:
     return authorization_headlines(totals, weighted.alias("weighted_decision_days"))
 
 
-def plan_panel(fact: DataFrame) -> DataFrame:
-    """Claim volume, amounts and mean payment rate per member plan, ranked by volume."""
+def claim_sums(claims: DataFrame, by: str = "member_plan_type") -> DataFrame:
+    """The sums behind the claim figures. They can be added up further, say from member to plan."""
+    return claims.groupBy(by).agg(
+        F.count("*").alias("claims"),
+        F.sum("billed_amount").alias("billed"),
+        F.sum("paid_amount").alias("paid"),
+        F.sum("payment_rate_pct").alias("rate_sum"),
+        F.count("payment_rate_pct").alias("rate_count"),
+    )
+
+
+def plan_panel(sums: DataFrame) -> DataFrame:
+    """Volume, amounts and mean payment rate per member plan from `claim_sums`, ranked by volume."""
     plans = (
-        fact.where("member_plan_type IS NOT NULL")
+        sums.where("member_plan_type IS NOT NULL")
         .groupBy("member_plan_type")
         .agg(
-            F.count("*").alias("total_claims"),
-            total("billed_amount").alias("total_billed"),
-            total("paid_amount").alias("total_paid"),
-            mean("payment_rate_pct", 1).alias("avg_payment_rate_pct"),
+            F.sum("claims").alias("total_claims"),
+            total("billed").alias("total_billed"),
+            total("paid").alias("total_paid"),
+            ratio("sum(rate_sum)", "sum(rate_count)", 1).alias("avg_payment_rate_pct"),
         )
     )
     # The window has no partitions, but it sees only one row per plan.
@@ -66,16 +77,16 @@ def plan_panel(fact: DataFrame) -> DataFrame:
     return plans.select(F.row_number().over(by_volume).alias("row_no"), "*")
 
 
-def claim_headlines(fact: DataFrame) -> DataFrame:
+def claim_headlines(sums: DataFrame) -> DataFrame:
     """The grand totals of the plan panel, which leaves out claims without a plan."""
-    return fact.where("member_plan_type IS NOT NULL").agg(
-        F.count("*").alias("total_claims"),
-        total_or_zero("billed_amount").alias("total_billed"),
-        total_or_zero("paid_amount").alias("total_paid"),
+    return sums.where("member_plan_type IS NOT NULL").agg(
+        count_total("claims").alias("total_claims"),
+        total_or_zero("billed").alias("total_billed"),
+        total_or_zero("paid").alias("total_paid"),
     )
 
 
-def headlines(log: DataFrame, mart: DataFrame, fact: DataFrame) -> DataFrame:
+def headlines(log: DataFrame, mart: DataFrame, sums: DataFrame) -> DataFrame:
     """One row with the figures on run health, authorizations and claims."""
     names = {
         "total_requests": "pa_requests",
@@ -83,6 +94,6 @@ def headlines(log: DataFrame, mart: DataFrame, fact: DataFrame) -> DataFrame:
         "total_denied": "pa_denied",
     }
     rows = run_health(log)
-    for panel in (authorization_headlines(mart).withColumnsRenamed(names), claim_headlines(fact)):
+    for panel in (authorization_headlines(mart).withColumnsRenamed(names), claim_headlines(sums)):
         rows = rows.unionByName(panel, allowMissingColumns=True)
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))

@@ -14,7 +14,7 @@ from claimloom.marts import dashboard, diagnoses, incremental, providers
 from claimloom.marts.authorizations import authorization_mart, line_totals
 from claimloom.marts.claims import MEMBER_CONTEXT, claim_fact, claims_as_of_service, with_financials
 from claimloom.marts.dates import date_dimension
-from claimloom.marts.members import extend_history, with_member
+from claimloom.marts.members import extend_history
 from claimloom.operators.joins import having_key
 from claimloom.scratch import materialize
 from claimloom.sources.tables import KeyedTable, MonthlyTable
@@ -28,7 +28,11 @@ RESTATED_PERIOD = Calendar(date(2025, 4, 1), date(2025, 6, 30))
 def dim_member_scd2(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Store member history up to `cutoff`, then extend it: one version per tracked change."""
+    """Store each member's versions up to `cutoff`, then extend them with the later loads.
+
+    Claims are judged by the plan that a member had at the time, so changes of plan, place, doctor
+    or line of business add a version instead of overwriting one.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     for batch in (data.before(cutoff), data.since(cutoff)):
         extend_history(warehouse, batch.staged(PATIENTS), batch.batch_id())
@@ -36,7 +40,10 @@ def dim_member_scd2(
 
 
 def dim_provider(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store every name and specialty that claims give a provider, marking the current one."""
+    """Store each name and specialty under which a provider has appeared on a claim.
+
+    `is_current` marks one row per NPI. Join on that one, or claims will multiply.
+    """
     sightings = providers.provider_sightings(Dataset(spark, data_dir).raw(CLAIMS))
     table = Warehouse(spark, warehouse_dir).mart("dim_provider_variants")
     return table.replace(providers.provider_variants(sightings))
@@ -45,7 +52,10 @@ def dim_provider(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def dim_provider_registry(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the providers of claims and of the registry as one table, showing who lacks which."""
+    """Store one row per NPI that claims or the provider registry know, preferring the registry.
+
+    Two flags expose providers who bill without being registered, and the reverse.
+    """
     data = Dataset(spark, data_dir)
     on_claims = providers.current_providers(providers.provider_sightings(data.raw(CLAIMS)))
     registry = providers.registry_records(data.table("raw_providers"))
@@ -56,7 +66,10 @@ def dim_provider_registry(
 def claim_diagnoses(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store one row per raw claim and diagnosis, keeping claims that have none."""
+    """Store all diagnoses of every raw claim, one per row, in the order sent.
+
+    A claim that lists none keeps a single row of nulls.
+    """
     lines = diagnoses.diagnosis_lines(Dataset(spark, data_dir).raw(CLAIMS))
     return Warehouse(spark, warehouse_dir).mart("fct_claim_diagnoses").replace(lines)
 
@@ -64,14 +77,20 @@ def claim_diagnoses(
 def dim_diagnosis(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the display name of each diagnosis code."""
+    """Store a readable name for each diagnosis code that claims mention.
+
+    `display_variants` above one shows that senders disagree on the name.
+    """
     lines = diagnoses.diagnosis_lines(Dataset(spark, data_dir).raw(CLAIMS))
     table = Warehouse(spark, warehouse_dir).mart("dim_diagnosis")
     return table.replace(diagnoses.diagnosis_dimension(lines))
 
 
 def claims_calendar(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Show the date dimension with the number of claims served on each day."""
+    """Show the date dimension, with the number of claims served on each of its days.
+
+    Days without claims are included, which makes a gap in the feed easy to see.
+    """
     claims = Dataset(spark, data_dir).merged(CLAIMS).where(calendar.contains("service_date"))
     daily = claims.groupBy(F.col("service_date").alias("date_day")).agg(
         F.count("*").alias("claims")
@@ -80,7 +99,10 @@ def claims_calendar(spark: SparkSession, data_dir: str, calendar: Calendar = CAL
 
 
 def claim_financials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each claim's contractual adjustment, write-off and payment rate."""
+    """Show where each claim's billed amount went.
+
+    One row per merged claim with its write-off, contractual adjustment and payment rate.
+    """
     claims = Dataset(spark, data_dir).merged(CLAIMS)
     return with_financials(
         claims.select("claim_id", "billed_amount", "allowed_amount", "paid_amount")
@@ -93,7 +115,10 @@ def fct_claims(
     warehouse_dir: str | None = None,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """Store the claim fact, with member, provider and calendar context and the money measures."""
+    """Store the claim fact from scratch: one row per merged claim, of any status.
+
+    Each carries today's member and provider, a key into the calendar and the money measures.
+    """
     fact = _claim_fact(Dataset(spark, data_dir), calendar)
     return Warehouse(spark, warehouse_dir).fct_claims.replace(fact)
 
@@ -105,7 +130,10 @@ def fct_claims_incremental(
     cutoff: datetime = CUTOFF,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """Store the fact as of `cutoff`, then add only the claims served after its newest one."""
+    """Store the fact as of `cutoff`, then top it up by a cursor on the service date.
+
+    The cursor is cheap but blind to late claims and adjustments; `fct_cursor_gaps` lists them.
+    """
     data, table = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir).fct_claims
     for visible in (data.before(cutoff), data):
         incremental.load_past_cursor(table, _claim_fact(visible, calendar), "service_date")
@@ -113,7 +141,11 @@ def fct_claims_incremental(
 
 
 def fct_cursor_gaps(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """List the late and adjusted claims that a service-date cursor misses, with their money."""
+    """Audit a fact that has been topped up by service date since `cutoff`.
+
+    One row per claim that the cursor skipped although it was new or changed, with the paid amount
+    by which the fact is off.
+    """
     return incremental.cursor_gaps(*Dataset(spark, data_dir).merged_then_and_now(CLAIMS, cutoff))
 
 
@@ -124,7 +156,10 @@ def fct_month_restate(
     cutoff: datetime = CUTOFF,
     period: Calendar = RESTATED_PERIOD,
 ) -> DataFrame:
-    """Store claims by service month as of `cutoff`, backfill one period, and total each month."""
+    """Store the claims by month as of `cutoff`, then bring one `period` up to date.
+
+    Returns each month's claims and payments, and how many of its rows the backfill wrote.
+    """
     data = Dataset(spark, data_dir)
     earlier, current = data.merged_then_and_now(CLAIMS, cutoff)
     table = Warehouse(spark, warehouse_dir).table(
@@ -144,7 +179,11 @@ def fct_month_restate(
 def schema_sync(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Let a stored fact follow a model that adds, drops and widens columns after `cutoff`."""
+    """Store a payments table as of `cutoff`, then load later claims under a changed model.
+
+    The new model drops the place of service, widens the paid amount and adds two columns. Old rows
+    are carried over, with nulls in those two.
+    """
     staged = materialize(Dataset(spark, data_dir).staged(CLAIMS), "claims")
     earlier, later = staged.where(loaded_before(cutoff)), staged.where(~loaded_before(cutoff))
     table = Warehouse(spark, warehouse_dir).table(KeyedTable, "marts/claim_payments", CLAIMS.key)
@@ -162,7 +201,10 @@ def schema_sync(
 
 
 def fct_claims_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each claim its member's plan as it stood on the service date."""
+    """Give each claim the plan, line of business and state that its member had on the day.
+
+    `match_kind` says whether that version was in force, is merely the earliest known, or is absent.
+    """
     data = Dataset(spark, data_dir)
     return claims_as_of_service(data.merged(CLAIMS), data.member_history())
 
@@ -170,33 +212,48 @@ def fct_claims_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def pa_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Store authorization volumes, decision rates, turnaround and appeals per line of business."""
+    """Store the prior-authorization mart, the figures that a payer must report on its decisions.
+
+    One row per line of business, with volumes, decision rates, turnaround and appeals.
+    """
     data = Dataset(spark, data_dir)
     mart = authorization_mart(data.merged(PRIOR_AUTH), data.merged(PATIENTS), now)
     return Warehouse(spark, warehouse_dir).pa_metrics_mart.replace(mart)
 
 
 def pa_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give overall authorization counts, with the mean of the lines' means and the true mean."""
+    """Sum the authorization mart up to one row.
+
+    Turnaround comes twice: as the dashboard's plain mean over lines, and weighted by requests.
+    """
     data = Dataset(spark, data_dir)
     return dashboard.authorization_kpis(line_totals(data.merged(PRIOR_AUTH), data.merged(PATIENTS)))
 
 
 def claims_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize claim volume, amounts and payment rate per member plan."""
-    return dashboard.plan_panel(_claims_with_plans(Dataset(spark, data_dir)))
+    """Rank the members' current plans by their number of claims, with amounts and payment rate.
+
+    The rate is the mean over claims, not total paid over total billed.
+    """
+    return dashboard.plan_panel(_claim_sums(Dataset(spark, data_dir)))
 
 
 def claims_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number, billed amount and paid amount of all claims whose member has a plan."""
-    return dashboard.claim_headlines(_claims_with_plans(Dataset(spark, data_dir)))
+    """Total the claims whose member has a plan, in one row.
+
+    These are the grand totals under `claims_by_plan`.
+    """
+    return dashboard.claim_headlines(_claim_sums(Dataset(spark, data_dir)))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """Compute the dashboard's headline figures on run health, authorizations and claims."""
+    """Produce the top of the operations dashboard as one row.
+
+    It covers the ten latest steps, all authorization requests and all claims under a plan.
+    """
     data = Dataset(spark, data_dir)
     mart = authorization_mart(data.merged(PRIOR_AUTH), data.merged(PATIENTS), now)
-    return dashboard.headlines(data.table("run_log"), mart, _claims_with_plans(data))
+    return dashboard.headlines(data.table("run_log"), mart, _claim_sums(data))
 
 
 def _claim_fact(data: Dataset, calendar: Calendar) -> DataFrame:
@@ -204,6 +261,8 @@ def _claim_fact(data: Dataset, calendar: Calendar) -> DataFrame:
     return claim_fact(merge(claims, CLAIMS), data.merged(PATIENTS), current_providers, calendar)
 
 
-def _claims_with_plans(data: Dataset) -> DataFrame:
-    """The part of the fact that the dashboard reads, which needs no providers."""
-    return with_financials(with_member(data.merged(CLAIMS), data.merged(PATIENTS), *MEMBER_CONTEXT))
+def _claim_sums(data: Dataset) -> DataFrame:
+    """Claims are summed per member before they meet the plans, so no member weighs on the join."""
+    per_member = dashboard.claim_sums(with_financials(data.merged(CLAIMS)), by="member_id")
+    members = data.merged(PATIENTS).selectExpr("member_id", *MEMBER_CONTEXT)
+    return per_member.join(members, "member_id")

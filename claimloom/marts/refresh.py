@@ -42,12 +42,12 @@ def refresh_marts(warehouse: Warehouse, calendar: Calendar) -> None:
 
 
 def _refresh_fact(warehouse: Warehouse, calendar: Calendar) -> None:
-    """Rewrite the outdated fact rows; all of them on the first run, or for a new calendar."""
+    """Rewrite the outdated fact rows; all of them unless a refresh for this calendar came last."""
     fact = warehouse.fct_claims
     sources = warehouse.merged(CLAIMS), warehouse.merged(PATIENTS), warehouse.dim_provider
     claims, members, providers = sources
-    last_build = next((batch for batch in reversed(fact.batch_ids()) if _BUILT_FROM in batch), "")
-    last_calendar, _, last_state = last_build.partition(_BUILT_FROM)
+    last_batch = next(reversed(fact.batch_ids()), "")
+    last_calendar, _, last_state = last_batch.partition(_BUILT_FROM)
 
     if last_calendar == _calendar_id(calendar):
         due, write = claims.read_keys(_outdated(fact.read(), sources, last_state)), fact.upsert

@@ -19,7 +19,10 @@ TRAINED_UNTIL = CUTOFF.date()
 
 
 def pa_denial_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINED_UNTIL) -> DataFrame:
-    """Learn from the decisions before `cutoff` how likely each later request is to be denied."""
+    """Learn denial odds from the requests before `cutoff`, and score those from then on.
+
+    Only what is known at submission is used. The real outcome comes along, for evaluation.
+    """
     labelled = with_denial_label(Dataset(spark, data_dir).merged(PRIOR_AUTH))
     inputs = labelled.select("pa_id", "label", "submitted_date", *FEATURES)
     requests = materialize(inputs, "requests")
@@ -31,7 +34,10 @@ def pa_denial_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINED_U
 def member_cost_model(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINED_UNTIL
 ) -> DataFrame:
-    """Forecast each member's paid cost for the half year from `cutoff`, from earlier claims."""
+    """Predict what each member will cost in the half year from `cutoff`.
+
+    One row per member enrolled by then, with the amounts really paid before and after.
+    """
     data = Dataset(spark, data_dir)
     inputs = (
         data.merged(PATIENTS).select("member_id", "enrollment_date"),
@@ -42,5 +48,8 @@ def member_cost_model(
 
 
 def provider_billing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag providers whose bills, adjustments or overpayments stand out from their specialty's."""
+    """Score every provider's bills, adjustments and overpayments against its specialty.
+
+    One row per provider. `flagged` marks those worth an audit, and `reasons` says why.
+    """
     return billing_anomalies(*Dataset(spark, data_dir).claims_and_providers())

@@ -16,7 +16,11 @@ from claimloom.staging.load import RAW_LAYER
 
 
 def audit_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append a row for each load of each feed to a copy of the log, and return the new rows."""
+    """Add an entry for every load of every feed to a stored copy of the audit log.
+
+    Each entry has that load's own staged and rejected rows, not a table total. Returns the new
+    entries.
+    """
     data, audit = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir).audit
     audit.table.append(data.table("run_log"), "earlier-runs")
     with audit.on_failure("staging.audit", RAW_LAYER):
@@ -25,32 +29,38 @@ def audit_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ten most recent steps."""
+    """Show the ten latest entries of the audit log, newest first."""
     return runs.latest_steps(Dataset(spark, data_dir).table("run_log"))
 
 
 def recent_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the successes, loaded rows and rejected rows of the ten most recent steps."""
+    """Total the successes, loaded rows and rejected rows of the ten latest log entries."""
     return runs.run_health(Dataset(spark, data_dir).table("run_log"))
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report runs, failures and row counts per step and month."""
+    """Summarize the audit log by step and month, to spot steps that are getting worse."""
     return runs.monthly_history(Dataset(spark, data_dir).table("run_log"))
 
 
 def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the failed steps, and when each next succeeded."""
+    """List each failure in the audit log with the time at which its step next succeeded.
+
+    A null there means that the step is still broken.
+    """
     return runs.failures_with_recovery(Dataset(spark, data_dir).table("run_log"))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each feed's raw rows with its merged, rejected and superseded rows."""
+    """Prove that staging lost nothing: each raw row is merged, superseded or rejected.
+
+    One row per feed.
+    """
     return _per_feed(Dataset(spark, data_dir), deliveries.layer_counts)
 
 
 def staging_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the rows that all feeds together bring to staging and to quarantine."""
+    """Total the rows that all feeds together bring to staging and to quarantine, in one row."""
     return layer_row_counts(spark, data_dir).agg(
         F.sum("raw_rows").alias("rows_read"),
         F.sum("staging_rows").alias("rows_loaded"),
@@ -59,12 +69,15 @@ def staging_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files that fed each raw table, to trace bad rows back to a delivery."""
+    """Count the rows and rejects that each delivered file brought, to know whom to ask."""
     return _per_feed(Dataset(spark, data_dir), deliveries.source_files)
 
 
 def source_freshness(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """Grade how stale each feed is, to catch a delivery that has stopped."""
+    """Give each feed's hours since its last load, graded 'pass', 'warn' or 'error'.
+
+    A feed that stops raises no failure anywhere else.
+    """
     data = Dataset(spark, data_dir)
     return stack(
         labelled(deliveries.freshness(data.table(f"raw_{feed.name}"), now), feed=feed.name)

@@ -13,7 +13,7 @@ from claimloom.functions.periods import Calendar
 from claimloom.governance.views import governed_marts
 from claimloom.ingestion.landing import Landing
 from claimloom.ingestion.loader import ingest
-from claimloom.marts.dashboard import authorization_panel, headlines, plan_panel
+from claimloom.marts.dashboard import authorization_panel, claim_sums, headlines, plan_panel
 from claimloom.marts.refresh import refresh_marts
 from claimloom.monitoring.deliveries import freshness
 from claimloom.monitoring.runs import latest_steps
@@ -61,14 +61,14 @@ def run_platform(
 def dashboard_panels(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
     """The operations dashboard by panel title, from the stored marts as a role sees them."""
     marts, log = governed_marts(warehouse, role), warehouse.audit.table.read()
-    mart, fact = marts["pa_metrics_mart"], marts["fct_claims"]
+    mart, sums = marts["pa_metrics_mart"], claim_sums(marts["fct_claims"])
     authorizations = authorization_panel(labelled(mart, role_name=role)).drop("role_name")
     return {
-        "Headlines": headlines(log, mart, fact),
+        "Headlines": headlines(log, mart, sums),
         "Recent steps": latest_steps(log).orderBy("row_no"),
         "Mart freshness": freshness(mart, warehouse.clock(), "mart_refreshed_at"),
         "Authorizations": authorizations.orderBy("row_no"),
-        "Claims by plan": plan_panel(fact).orderBy("row_no"),
+        "Claims by plan": plan_panel(sums).orderBy("row_no"),
     }
 
 

@@ -19,7 +19,11 @@ def marts_build(
     warehouse_dir: str | None = None,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """Build and store the claims star schema and the authorization mart, with control totals."""
+    """Stage the raw feeds and store the five mart tables, dimensions first.
+
+    Returns a row per table with figures to reconcile the build against: rows, distinct keys and a
+    control sum.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     build_marts(warehouse, data.raw, data.batch_id(), calendar)
     return control_totals(warehouse)
@@ -32,7 +36,11 @@ def fct_claims_refresh(
     cutoff: datetime = CUTOFF,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """Build the fact as of `cutoff`, then rewrite only the rows that later loads have outdated."""
+    """Build the marts as of `cutoff`, then rewrite only the fact rows that later loads outdate.
+
+    Unlike a date cursor this catches late claims, adjustments, plan changes and renamed providers,
+    so the returned fact equals a full rebuild.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     for batch in (data.before(cutoff), data.since(cutoff)):
         build_marts(warehouse, batch.raw, batch.batch_id(), calendar)
@@ -45,7 +53,10 @@ def platform_run(
     warehouse_dir: str | None = None,
     now: datetime = INGEST_TIME,
 ) -> DataFrame:
-    """Add the delivered files to the raw tables, update every layer, and summarize the marts."""
+    """Take the delivered files through every layer, on top of the existing raw tables.
+
+    Returns members, claims and requests per line of business, read from the finished marts.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir, clock=lambda: now, raw_history=data.raw)
     warehouse.grants.replace(data.grants())

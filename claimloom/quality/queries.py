@@ -12,13 +12,19 @@ from claimloom.sources.warehouse import Warehouse
 
 
 def dq_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run all staging checks and store a verdict for each."""
+    """Run every declared check on the unmerged staged rows, and store the outcome.
+
+    One row per check, with its number of failures.
+    """
     result = checks.run_suite(Warehouse(spark, warehouse_dir), Dataset(spark, data_dir).staged)
     return result.verdicts
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged rows that break a not-null check, with the file that each came from."""
+    """Trace the failures of the not-null checks to their records and files.
+
+    One row per staged row and null column.
+    """
     data = Dataset(spark, data_dir)
 
     def nulls(feed: Feed) -> DataFrame:
@@ -31,7 +37,10 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the business keys that occur in more than one staged row."""
+    """Trace the failures of the uniqueness checks.
+
+    One row per repeated key. Its number of files tells a resend from a fault within one file.
+    """
     data = Dataset(spark, data_dir)
     return stack(
         labelled(checks.repeated_values(data.staged(feed), check), table_name=feed.staging_name)
@@ -40,7 +49,10 @@ def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the coded values in staging that are outside their allowed lists."""
+    """Trace the failures of the checks on coded columns.
+
+    One row per unexpected code, with how often it occurs.
+    """
     data = Dataset(spark, data_dir)
     return stack(
         labelled(checks.unexpected_values(data.staged(feed), check), table_name=feed.staging_name)
@@ -49,12 +61,18 @@ def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_overpaid_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged claim rows that were paid above the billed amount."""
+    """Trace the failures of the rule that no claim is paid more than was billed.
+
+    One row per offending delivery, even if a later one corrected it.
+    """
     return checks.overpaid_claims(Dataset(spark, data_dir).staged(CLAIMS))
 
 
 def dq_orphan_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the member ids that claims, coverage or requests use but the member feed never sent."""
+    """Find the member ids that lead nowhere, because the member feed never sent them.
+
+    One row per id, with the claims, payments, requests and coverage that hang on it.
+    """
     data = Dataset(spark, data_dir)
     return checks.orphan_members(
         data.staged(PATIENTS), data.merged(CLAIMS), data.staged(COVERAGE), data.merged(PRIOR_AUTH)
@@ -64,7 +82,10 @@ def dq_orphan_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_publish(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Try to release the merged feeds, set the violating rows aside, and release the rest."""
+    """Offer the merged feeds to the release gate, set the violating rows aside, and offer the rest.
+
+    One row per attempt and feed, with what readers can see afterwards.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     stored = for_each(spark, FEEDS, lambda feed: materialize(data.merged(feed), feed.name))
     candidates = dict(zip(FEEDS, stored))
@@ -81,7 +102,10 @@ def gated_publish(
 
 
 def null_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show why staged fields are null: never sent, sent as a null token, or lost in the cast."""
+    """Account for every raw row in every field: absent, a null token, unreadable or filled.
+
+    Lenient typing turns the first three into the same null; this tells them apart again.
+    """
     data = Dataset(spark, data_dir)
     return stack(
         labelled(profiles.null_causes(data.raw(feed), feed), feed=feed.name) for feed in FEEDS
@@ -89,7 +113,10 @@ def null_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which paths and JSON types each feed really sends, and since when."""
+    """Inventory the paths and JSON types in each feed's payloads, with their first and last load.
+
+    A path that appears, vanishes or changes its type means that a sender changed something.
+    """
     data = Dataset(spark, data_dir)
     return stack(
         labelled(profiles.observed_paths(data.raw(feed)), feed=feed.name) for feed in FEEDS

@@ -42,42 +42,64 @@ CLAIM_DETAILS = (
 def shred_typed(
     spark: SparkSession, data_dir: str, fields: Sequence[Field] = CLAIM_DETAILS
 ) -> DataFrame:
-    """Read any declared paths from the raw claims as typed columns; bad values become null."""
+    """Read any `fields` from the raw claims, for questions that staging has no column for.
+
+    One row per raw row, rejects included. What is missing or unreadable is null.
+    """
     return shred(Dataset(spark, data_dir).raw(CLAIMS), fields, ["source_file"])
 
 
 def stg_claims(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store claims as typed rows; an unreadable prior-authorization flag fails the run."""
+    """Store a typed row for every raw claim that has a claim id and a member id.
+
+    Bad dates and amounts become null. An unreadable prior-authorization flag fails the run instead,
+    because a null there would let the claim skip the authorization check.
+    """
     strict = CLAIMS.with_field("requires_prior_auth", strict=True)
     return _store_staged(Dataset(spark, data_dir), warehouse_dir, strict)
 
 
 def stg_patients(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store member demographics and enrollment as typed rows, without names or SSNs."""
+    """Store a typed row for every raw member document that has a member id.
+
+    Names and social security numbers stay behind in the raw layer.
+    """
     return _store_staged(Dataset(spark, data_dir), warehouse_dir, PATIENTS)
 
 
 def stg_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store coverage plans and periods as typed rows."""
+    """Store a typed row for every raw coverage document that has a member id.
+
+    Periods are kept as sent, even if they overlap or end before they start.
+    """
     return _store_staged(Dataset(spark, data_dir), warehouse_dir, COVERAGE)
 
 
 def stg_prior_auth(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store authorization requests and their decisions as typed rows."""
+    """Store a typed row for every raw authorization request that has its two ids.
+
+    The days to a decision are the sender's own figure, not derived from the dates.
+    """
     return _store_staged(Dataset(spark, data_dir), warehouse_dir, PRIOR_AUTH)
 
 
 def bundle_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the claims that arrived inside a bundle or an outer array."""
+    """Recover the claims that staging rejects because they came wrapped in a bundle or an array.
+
+    One typed row per wrapped claim that has its keys, with its place in the wrapper.
+    """
     return unpack_bundles(Dataset(spark, data_dir).raw(CLAIMS), CLAIMS)
 
 
 def dead_letters(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Quarantine every raw row that lacks a key, with its payload, its file and the reason."""
+    """Store every raw row that staging cannot identify, so that none is lost silently.
+
+    One row per reject of any feed, with the untouched payload and the keys that it lacks.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir, clock=lambda: now)
 
     def stored_rejects(feed: Feed) -> DataFrame:
@@ -90,7 +112,10 @@ def dead_letters(
 def dead_letter_replay(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Reload the quarantined claims whose keys were sent under another name."""
+    """Stage the claims, then rescue the rejects whose keys were sent under another name.
+
+    One row per claim that gained a delivery, as it now stands in staging.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     load_staging(warehouse, data.raw, data.batch_id(), [CLAIMS])
     replayed = replay_errors(warehouse, CLAIMS)
@@ -98,7 +123,10 @@ def dead_letter_replay(
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each claim's latest delivery, and count how often the claim was sent."""
+    """Pick the last delivery of each claim, with that delivery's own file and load time.
+
+    `rows_seen` says how often the claim was sent.
+    """
     staged = Dataset(spark, data_dir).staged(CLAIMS)
     return latest_per_key(staged, [CLAIMS.key], DELIVERY_ORDER, rows_seen=F.count("*"))
 
@@ -106,35 +134,50 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_claims(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Upsert claims by id, so that an adjustment updates a claim instead of repeating it."""
+    """Store one row per claim from the loads before `cutoff`, and upsert the later loads.
+
+    An adjustment overwrites the claim; only the time at which it first arrived is kept.
+    """
     return _merge_in_two_runs(Dataset(spark, data_dir), warehouse_dir, CLAIMS, cutoff)
 
 
 def merge_patients(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Upsert members by id; a member who is absent from a load stays unchanged."""
+    """Store one row per member from the loads before `cutoff`, and upsert the later loads.
+
+    Loads hold only some members, so a member who is absent from one stays unchanged.
+    """
     return _merge_in_two_runs(Dataset(spark, data_dir), warehouse_dir, PATIENTS, cutoff)
 
 
 def merge_coverage(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Upsert coverage by member, so that the last delivered period replaces the one before."""
+    """Store one coverage row per member from the loads before `cutoff`, and upsert the rest.
+
+    The period delivered last wins, whatever its dates.
+    """
     return _merge_in_two_runs(Dataset(spark, data_dir), warehouse_dir, COVERAGE, cutoff)
 
 
 def merge_prior_auth(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Upsert authorization decisions, while each request stays as it was first received."""
+    """Store one row per request from the loads before `cutoff`, and upsert the later loads.
+
+    Later deliveries bring the decision and the appeal. They cannot change what was asked for.
+    """
     return _merge_in_two_runs(Dataset(spark, data_dir), warehouse_dir, PRIOR_AUTH, cutoff)
 
 
 def staging_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Load all feeds into staging in an initial and an incremental run, and count what each did."""
+    """Run the staging job on the loads before `cutoff`, and again on the rest.
+
+    Returns what each run read, inserted, updated and rejected, per feed and in all.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     report = [
         (run_no, *counts)
@@ -148,7 +191,11 @@ def staging_load(
 def staging_rebuild(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Replace the staging tables of an earlier run with a full rebuild, and profile the result."""
+    """Store staging as of `cutoff`, then swap in tables derived afresh from all raw rows.
+
+    This is the way to apply a corrected field declaration to old data. Nothing is merged. Returns a
+    profile of each new table.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     rebuild_staging(warehouse, data.before(cutoff).raw)
     rebuild_staging(warehouse, data.raw)
@@ -168,7 +215,10 @@ def staging_rebuild(
 
 
 def cdc_changes(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """List the net inserts, updates and deletes of claims since `cutoff`, change log included."""
+    """Work out what a copy of the claims taken at `cutoff` must do to catch up.
+
+    One insert, update or delete per claim that differs once later loads and the change log apply.
+    """
     data = Dataset(spark, data_dir)
     earlier, loaded = data.merged_then_and_now(CLAIMS, cutoff)
     current = apply_changes(loaded, data.table("claim_changes"), CLAIMS.key, "change_id")

@@ -25,7 +25,10 @@ BATCHES = 3
 def cdc_stream_to_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep the claim fact current from a stream of inserts, updates and deletes."""
+    """Store the claim fact, then follow the change log, writing only the claims that change.
+
+    Changes may come late, twice or out of order. Returns the fact after the last of them.
+    """
     data = Dataset(spark, data_dir)
     members, (claims, providers) = side_by_side(
         spark, lambda: _stored_members(data), data.claims_and_providers
@@ -39,7 +42,10 @@ def cdc_stream_to_fact(
 def stream_staging(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Type claims as they arrive, dropping resends and quarantining rows without keys."""
+    """Stream the raw claims into a table that holds each distinct version of a claim once.
+
+    Rows without keys go to an error table.
+    """
     job = ClaimVersions(Warehouse(spark, warehouse_dir))
     return catch_up(job, Dataset(spark, data_dir), "raw_claims", batches)
 
@@ -47,7 +53,10 @@ def stream_staging(
 def stream_member_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Maintain member history from a stream of enrollment rows that come in any order."""
+    """Stream the raw member rows into member history, whatever order they come in.
+
+    Returns the same versions that a batch build would give.
+    """
     job = LiveMemberHistory(Warehouse(spark, warehouse_dir))
     history = catch_up(job, Dataset(spark, data_dir), "raw_patients", batches)
     return history.select("member_id", *TRACKED, "valid_from", "valid_to")
@@ -56,7 +65,10 @@ def stream_member_history(
 def stream_pa_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep authorization counts per line of business live as requests are decided and appealed."""
+    """Stream the raw requests into running counts per line of business.
+
+    A request counts once, under its latest status: a newer row takes back what the older added.
+    """
     data = Dataset(spark, data_dir)
     job = LiveAuthorizationMetrics(Warehouse(spark, warehouse_dir), _stored_members(data))
     return catch_up(job, data, "raw_prior_auth", batches)
@@ -65,7 +77,10 @@ def stream_pa_metrics(
 def stream_plan_totals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep claim totals per plan and month current, taking back updated and deleted claims."""
+    """Store claim totals by plan and service month, then adjust them from the change log.
+
+    An update moves a claim's amounts and a delete removes them; nothing is summed again.
+    """
     data = Dataset(spark, data_dir)
     job = LivePlanTotals(Warehouse(spark, warehouse_dir), _stored_members(data))
     job.start_from(data.merged(CLAIMS))
@@ -75,7 +90,10 @@ def stream_plan_totals(
 def stream_failure_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Turn the audit log's stream of failed steps into one alert per incident."""
+    """Stream the audit log into incidents, so that a burst of failures raises a single alert.
+
+    A step's failures are one incident as long as they are at most an hour apart.
+    """
     job = FailureIncidents(Warehouse(spark, warehouse_dir))
     return catch_up(job, Dataset(spark, data_dir), "run_log", batches)
 
