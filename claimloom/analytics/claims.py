@@ -23,6 +23,9 @@ SKETCH_SIZE_LOG2 = 14
 QUANTILE_ACCURACY = 2000
 PAID_QUANTILES = {"p50_paid": 0.5, "p90_paid": 0.9, "p99_paid": 0.99}
 
+# A larger set of codes is cut up by several tasks.
+CODES_PER_TASK = 64
+
 # What two claims must share to be the same service.
 SAME_SERVICE = ("member_id", "provider_npi", "service_date", "billed_amount")
 
@@ -161,12 +164,7 @@ def code_cooccurrence(coded_claims: DataFrame) -> DataFrame:
         .groupBy("codes")
         .agg(F.count("*").alias("claims"))
     )
-    cuts = (
-        code_sets.select("*", F.posexplode("codes").alias("place", "code_a"))
-        .groupBy("code_a", F.expr("slice(codes, place + 2, size(codes)) AS followers"))
-        .agg(F.sum("claims").alias("claims"))
-    )
-    cuts = materialize(cuts, "code-sets")
+    cuts = materialize(_cuts(code_sets), "code-sets")
     per_code = cuts.groupBy("code_a").agg(F.sum("claims"))
     coded_claim_count = cuts.where("size(followers) = 0").agg(F.sum("claims")).scalar()
     pairs = (
@@ -177,3 +175,16 @@ def code_cooccurrence(coded_claims: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = lookup(pairs, per_code.toDF(f"code_{side}", f"claims_{side}"), [f"code_{side}"])
     return pairs.withColumn("lift", F.expr("pair_claims / claims_a / claims_b") * coded_claim_count)
+
+
+def _cuts(code_sets: DataFrame) -> DataFrame:
+    """The claims of each `code_a` and its `followers`, the codes after it in a sorted set."""
+    starts = F.expr(f"explode(sequence(1, size(codes), {CODES_PER_TASK}))")
+    own_codes = F.posexplode(F.slice("codes", "start", CODES_PER_TASK)).alias("offset", "code_a")
+    return (
+        code_sets.withColumn("start", starts)
+        .repartition("codes", "start")
+        .select("*", own_codes)
+        .groupBy("code_a", F.expr("slice(codes, start + offset + 1, size(codes)) AS followers"))
+        .agg(F.sum("claims").alias("claims"))
+    )

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import io
 import sys
 from collections.abc import Iterator
 from itertools import groupby
@@ -9,7 +10,7 @@ from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSystem, FileType
 from pyspark import cloudpickle
 
 UNFINISHED_FOLDER = "_uploading"
@@ -56,19 +57,13 @@ def write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def measure_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield each named file's stored size and time, and the size and MD5 of its plain content."""
-    system, folder = _open_folder(folder_uri)
-    for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-        stored = system.get_file_info(f"{folder}/{name}")
-        if not stored.is_file:
-            continue
+    for stored, file in _opened(folder_uri, batches):
         digest, size = hashlib.md5(usedforsecurity=False), 0
-        codec = "gzip" if name.endswith(GZIP_SUFFIX) else None
-        with system.open_input_stream(stored.path, compression=codec) as file:
-            while content := file.read(_READ_BYTES):
-                digest.update(content)
-                size += len(content)
+        while content := file.read(_READ_BYTES):
+            digest.update(content)
+            size += len(content)
         measures = {
-            "file_name": name,
+            "file_name": stored.base_name,
             "size_bytes": size,
             "content_md5": digest.hexdigest(),
             "stored_bytes": stored.size,
@@ -77,6 +72,35 @@ def measure_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.RecordBatch.from_pylist([measures])
 
 
+def read_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield the lines of each named file, each file being a single split."""
+    for stored, file in _opened(folder_uri, batches):
+        text, place = io.TextIOWrapper(file, encoding="utf-8", errors="replace"), 0
+        while lines := text.readlines(_READ_BYTES):
+            columns = {
+                "file_name": pa.repeat(stored.base_name, len(lines)),
+                "line_text": [line.removesuffix("\n") for line in lines],
+                "modified": pa.repeat(stored.mtime_ns // 10**6, len(lines)),
+                "split": pa.repeat(0, len(lines)),
+                "place": range(place, place + len(lines)),
+            }
+            yield pa.record_batch(columns)
+            place += len(lines)
+
+
+def _opened(
+    folder_uri: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[FileInfo, pa.NativeFile]]:
+    """Each named file with an open stream of its plain content. Subfolders are passed over."""
+    system, folder = _open_folder(folder_uri)
+    for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+        stored = system.get_file_info(f"{folder}/{name}")
+        if stored.type != FileType.Directory:
+            codec = "gzip" if name.endswith(GZIP_SUFFIX) else None
+            with system.open_input_stream(stored.path, compression=codec) as file:
+                yield stored, file
+
+
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     for name, content in zip(batch["file_name"], batch["content"]):
         yield name.as_py(), content.as_py()

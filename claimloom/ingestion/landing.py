@@ -1,12 +1,13 @@
 """The landing folder, where delivered files wait to be loaded."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimloom.feeds import FEEDS, Feed
 from claimloom.ingestion import file_tasks
@@ -19,6 +20,8 @@ from claimloom.sources.warehouse import Warehouse
 LINES_PER_BLOCK = 1024
 
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+# Names that Spark's file sources would skip, fail to parse, or take for another compression.
+_MISLEADING_NAME = re.compile(r"^[._]|:|\.(?!gz$)(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?)$")
 _MEASURES_SCHEMA = (
     "file_name string, size_bytes bigint, content_md5 string, stored_bytes bigint, "
     "modified_at timestamp_ntz"
@@ -73,17 +76,11 @@ class Landing:
         return [name for name in names if name.partition("-")[0] == feed.name]
 
     def read_lines(self, names: Sequence[str]) -> DataFrame:
-        """Each `line_text` of some files, with its `file_name` and where in the file it stood.
-
-        Only one task can unzip a file. The lines of a large gzipped file are therefore dealt out
-        at once, so that this task is spared parsing and writing them.
-        """
-        paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", f"{self.folder}/{name}") for name in names]
-        text = self.spark.read.text(paths)
-        is_gzipped = F.col("_metadata.file_name").endswith(file_tasks.GZIP_SUFFIX)
-        is_bottleneck = is_gzipped & (F.col("_metadata.file_size") > self.large_gzip_bytes)
-        dealt_out = _with_origin(text.where(is_bottleneck)).repartition("place")
-        return _with_origin(text.where(~is_bottleneck)).unionByName(dealt_out)
+        """Each `line_text` of some files, with its `file_name` and where in the file it stood."""
+        lines = self._scan([name for name in names if not _MISLEADING_NAME.search(name)])
+        if others := list(filter(_MISLEADING_NAME.search, names)):
+            lines = lines.unionByName(self._per_file(others, file_tasks.read_files, lines.schema))
+        return lines
 
     def numbered_lines(self, names: Sequence[str]) -> DataFrame:
         """The lines of some files with their `line_no`, from 1; the inverse of `upload`.
@@ -107,7 +104,8 @@ class Landing:
 
         A file landed at its `landed_at` in `arrivals`, or else when it was last written.
         """
-        files = self._measure()
+        measures = self._per_file(self.file_names(), file_tasks.measure_files, _MEASURES_SCHEMA)
+        files = materialize(measures, "manifest")
         landed_at = F.col("modified_at")
         if arrivals is not None:
             files = files.join(arrivals, "file_name", "left")
@@ -130,13 +128,26 @@ class Landing:
         )
         return listing.unionByName(missing, allowMissingColumns=True)
 
-    def _measure(self) -> DataFrame:
-        """Read every file once. The result is stored because the manifest uses it three times."""
-        names = [(name,) for name in self.file_names()]
-        listed = literal_rows(self.spark, names, "file_name string")
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        """Read files with Spark's text source.
+
+        Only one task can unzip a file. The lines of a large gzipped file are therefore dealt out
+        at once, so that this task is spared parsing and writing them.
+        """
+        paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", f"{self.folder}/{name}") for name in names]
+        text = self.spark.read.text(paths)
+        is_gzipped = F.col("_metadata.file_name").endswith(file_tasks.GZIP_SUFFIX)
+        is_bottleneck = is_gzipped & (F.col("_metadata.file_size") > self.large_gzip_bytes)
+        dealt_out = _with_origin(text.where(is_bottleneck)).repartition("place")
+        return _with_origin(text.where(~is_bottleneck)).unionByName(dealt_out)
+
+    def _per_file(
+        self, names: Sequence[str], task: Callable, schema: StructType | str
+    ) -> DataFrame:
+        """The rows that one of `file_tasks` yields, with the files shared among all cores."""
+        listed = literal_rows(self.spark, [(name,) for name in names], "file_name string")
         spread = listed.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-        measure = partial(file_tasks.measure_files, self._uri())
-        return materialize(spread.mapInArrow(measure, _MEASURES_SCHEMA), "manifest")
+        return spread.mapInArrow(partial(task, self._uri()), schema)
 
     def _uri(self) -> str:
         return filesystem.qualified_uri(self.spark, self.folder)

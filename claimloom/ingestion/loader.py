@@ -73,6 +73,7 @@ def ingest(
 
 
 def _not_yet_loaded(warehouse: Warehouse, feed: Feed, names: list[str]) -> list[str]:
+    """The names that no finished load has taken. The record of past loads stays in Spark."""
     finished_loads = [write.batch_id for write in warehouse.raw(feed).writes()]
     if not finished_loads:
         return names
@@ -116,6 +117,8 @@ def _inspect(landing: Landing, names: list[str]) -> list[_Findings]:
     by_file = with_problem(landing.read_lines(names)).groupBy("file_name")
     counts = by_file.agg(count_where(HAS_CONTENT), F.count("problem"), F.max("modified"))
     found = {row.file_name: _Findings(*row) for row in counts.collect()}
+    if strays := found.keys() - set(names):
+        raise IsADirectoryError(f"{min(strays)} lies in a subfolder of {landing.folder}")
     return [found.get(name, _Findings(name)) for name in names]
 
 

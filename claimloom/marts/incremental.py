@@ -61,6 +61,7 @@ def restate(
     with cached(restated):
         losing = stored.join(restated, key, "left_semi").select(table.month())
         affected = losing.union(restated.select(table.month())).distinct()
+        # One name per month comes back, however many rows are restated.
         months = {row.month for row in affected.collect()}
         table.replace_months(upsert(table.read_months(months), restated, key), months, batch_id)
 

@@ -84,6 +84,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             flow, recent = stored[-1].where(F.col("step") == step), []
     flows = stack(stored + recent)
 
+    # One number per iteration comes back.
     totals = dict(flows.groupBy("step").agg(F.sum("flow")).collect())
     weights = F.array(*map(F.lit, _flow_weights(totals, iterations)))
     return flows.groupBy("node").agg(F.sum(F.col("flow") * weights[F.col("step")]).alias("score"))

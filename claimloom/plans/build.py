@@ -12,12 +12,11 @@ from claimloom.functions.periods import Calendar
 from claimloom.marts.members import extend_history
 from claimloom.marts.providers import PROVIDER_DETAILS, update_providers
 from claimloom.marts.refresh import refresh_marts
-from claimloom.operators.frames import cached, stack
-from claimloom.session import for_each, side_by_side
+from claimloom.operators.frames import stack
+from claimloom.session import for_each
 from claimloom.sources.tables import Table
 from claimloom.sources.warehouse import Warehouse
-from claimloom.staging.load import RAW_LAYER, quarantine, replay_errors
-from claimloom.staging.merge import merge_into
+from claimloom.staging.load import RAW_LAYER, replay_errors, store_batch
 from claimloom.staging.typed import accepted, classify
 
 
@@ -32,22 +31,19 @@ def build_marts(
 
 def stage_batch(warehouse: Warehouse, feed: Feed, raw: DataFrame, batch_id: str) -> None:
     """Parse a raw batch once, for staging, the quarantine and the dimension that its feed fills."""
-    name = f"staging.{feed.name}"
-    if warehouse.audit.has_finished(name, batch_id):
-        return
-    classified = classify(raw, feed, PROVIDER_DETAILS if feed == CLAIMS else ())
-    with warehouse.audit.step(name, RAW_LAYER, batch_id) as step, cached(classified) as rows:
-        delivered, step.rows_rejected = rows.agg(F.count("*"), F.count("rejection_reason")).first()
-        step.rows_loaded = delivered - step.rows_rejected
-        writes = [
-            partial(quarantine, warehouse, feed, rows, batch_id),
-            partial(merge_into, warehouse.merged(feed), accepted(rows), feed, batch_id),
-        ]
+
+    def update_dimension(classified: DataFrame, batch_id: str) -> None:
         if feed == CLAIMS:
-            writes.append(partial(update_providers, warehouse.dim_provider, rows, batch_id))
-        if feed == PATIENTS:
-            writes.append(partial(extend_history, warehouse, accepted(rows), batch_id))
-        side_by_side(warehouse.spark, *writes)
+            update_providers(warehouse.dim_provider, classified, batch_id)
+        elif feed == PATIENTS:
+            extend_history(warehouse, accepted(classified), batch_id)
+
+    name = f"staging.{feed.name}"
+    if not warehouse.audit.has_finished(name, batch_id):
+        with warehouse.audit.step(name, RAW_LAYER, batch_id) as step:
+            rows = classify(raw, feed, PROVIDER_DETAILS if feed == CLAIMS else ())
+            counts = store_batch(warehouse, feed, rows, batch_id, update_dimension)
+            step.rows_loaded, step.rows_rejected = counts
 
 
 def replay_quarantine(warehouse: Warehouse, feed: Feed) -> None:

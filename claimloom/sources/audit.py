@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 from datetime import datetime
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ class AuditLog:
         self._role = role
         self._application = table.spark.sparkContext.appName
         self._lock = Lock()
-        self._last_id_by_version = {0: 0}
+        self._last_id = 0
+        self._counted_batches: set[str] = set()
 
     @contextmanager
     def step(self, name: str, source: str, batch_id: str | None = None) -> Iterator[Step]:
@@ -72,25 +74,28 @@ class AuditLog:
 
     def record(self, step: Step, batch_id: str | None = None) -> None:
         """Append one row."""
+        batch_id = batch_id or uuid4().hex
         with self._lock:
-            log_id = self._last_id() + 1
-            row = (log_id, self._clock(), *astuple(step), self._role, self._application)
-            self.table.append(literal_rows(self.table.spark, [row], LOG_SCHEMA), batch_id)
-            self._last_id_by_version = {self.table.version(): log_id}
+            self._last_id = self._greatest_id() + 1
+            self._counted_batches.add(batch_id)
+            row = (self._last_id, self._clock(), *astuple(step), self._role, self._application)
+        self.table.append(literal_rows(self.table.spark, [row], LOG_SCHEMA), batch_id)
 
     def record_all(self, steps: DataFrame, batch_id: str | None = None) -> None:
         """Append many rows, given `run_ts` and the columns of a `Step`. Ids follow `run_ts`."""
         with self._lock:
             entries = steps.orderBy("run_ts", "step_name").select(
                 "*",
-                (F.monotonically_increasing_id() + self._last_id() + 1).alias("log_id"),
+                (F.monotonically_increasing_id() + self._greatest_id() + 1).alias("log_id"),
                 F.lit(self._role).alias("run_by"),
                 F.lit(self._application).alias("warehouse"),
             )
             self.table.append(conform(entries, StructType.fromDDL(LOG_SCHEMA)), batch_id)
 
-    def _last_id(self) -> int:
-        known = self._last_id_by_version.get(self.table.version())
-        if known is not None:
-            return known
-        return self.table.read().agg(F.max("log_id")).first()[0] or 0
+    def _greatest_id(self) -> int:
+        """The greatest id in use. Each stored batch is read for it at most once."""
+        if uncounted := set(self.table.batch_ids()) - self._counted_batches:
+            (greatest,) = self.table.read_batches(*uncounted).agg(F.max("log_id")).first()
+            self._last_id = max(self._last_id, greatest or 0)
+            self._counted_batches |= uncounted
+        return self._last_id

@@ -7,7 +7,7 @@ has put its `_SUCCESS` marker there. That is all the jobs need for safe restarts
 * a job may read a table while it writes the next state of it;
 * a write that names a batch id which the table already holds does nothing.
 
-Nothing is overwritten or deleted. A table expects one writer at a time.
+Nothing is overwritten or deleted. Only appends may run side by side.
 """
 
 import re

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,14 @@ from claimloom.functions.numbers import count_total
 from claimloom.operators.documents import shred
 from claimloom.operators.frames import cached
 from claimloom.operators.joins import lookup
-from claimloom.session import for_each
+from claimloom.session import for_each, side_by_side
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import merge_into
 from claimloom.staging.typed import accepted, classify, has_keys, rejected, stage
 
+# Takes rows and their batch id into some table.
+BatchWriter = Callable[[DataFrame, str], None]
+
 # How the audit log names the layer that a step reads.
 RAW_LAYER, STAGING_LAYER = "raw_layer", "staging_layer"
 
@@ -49,9 +53,7 @@ def load_staging(
     """
 
     def load(feed: Feed) -> LoadCounts:
-        with cached(classify(raw(feed), feed)) as rows:
-            quarantine(warehouse, feed, rows, batch_id)
-            merge_into(warehouse.merged(feed), accepted(rows), feed, batch_id)
+        store_batch(warehouse, feed, classify(raw(feed), feed), batch_id)
         return batch_counts(warehouse, feed, batch_id)
 
     with warehouse.audit.step("staging.load", RAW_LAYER, batch_id) as step:
@@ -64,6 +66,30 @@ def load_staging(
     return [*counts, overall]
 
 
+def store_batch(
+    warehouse: Warehouse,
+    feed: Feed,
+    classified: DataFrame,
+    batch_id: str,
+    also_apply: BatchWriter | None = None,
+) -> tuple[int, int]:
+    """Merge a batch's staged rows and quarantine the others, parsing it once; count both kinds.
+
+    `also_apply` gets all classified rows, for another table that the same batch feeds.
+    """
+    with cached(classified) as rows:
+        # Counting fills the cache, so that the writes do not each race to do so.
+        delivered, rejects = rows.agg(F.count("*"), F.count("rejection_reason")).first()
+        writes = [
+            partial(quarantine, warehouse, feed, rows, batch_id),
+            partial(merge_into, warehouse.merged(feed), accepted(rows), feed, batch_id),
+        ]
+        if also_apply:
+            writes.append(partial(also_apply, rows, batch_id))
+        side_by_side(warehouse.spark, *writes)
+    return delivered - rejects, rejects
+
+
 def quarantine(warehouse: Warehouse, feed: Feed, classified: DataFrame, batch_id: str) -> None:
     """Append the rejects of a batch of whole files to the feed's error table.
 
@@ -103,7 +129,7 @@ def replay_errors(
     warehouse: Warehouse,
     feed: Feed,
     aliases: Mapping[str, str] = KEY_ALIASES,
-    also_apply: Callable[[DataFrame, str], None] | None = None,
+    also_apply: BatchWriter | None = None,
 ) -> DataFrame:
     """Reload the quarantined rows whose missing keys turn up under another path.
 

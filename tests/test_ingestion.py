@@ -40,7 +40,9 @@ def test_a_dry_run_reports_every_malformed_line(spark, any_tables):
     assert all(values(report, "problem"))
 
 
-@pytest.mark.parametrize("name", ["claims-1.json", "claims-1 (2).json.gz"])
+@pytest.mark.parametrize(
+    "name", ["claims-1.json", "claims-1 (2).json.gz", "claims-10:00.gz", "_notes", "claims-1.GZ"]
+)
 def test_a_file_of_many_blocks_is_stored_and_read_in_order(spark, landing, name):
     lines = [(name, no, f"é {no}" * (no % 3)) for no in range(1, 3 * LINES_PER_BLOCK)]
     content = "".join(f"{text}\n" for _, _, text in lines).encode()
@@ -121,6 +123,14 @@ def test_a_load_that_stops_before_its_rows_are_stored_marks_no_file(warehouse, l
     assert warehouse.raw(CLAIMS).read().count() == 1
 
 
+def test_a_folder_named_like_a_file_does_not_slip_past_the_inspection(warehouse, landing):
+    Path(landing.folder, "claims-1").mkdir()
+    land(landing, "claims-1/part-0.json", "TRAILER")
+    with pytest.raises(IsADirectoryError):
+        ingest(warehouse, landing, [CLAIMS])
+    assert warehouse.raw(CLAIMS).read().isEmpty()
+
+
 def test_a_file_that_changes_after_its_inspection_is_not_loaded(warehouse, landing):
     def replace_file_and_tell_time():
         land(landing, "claims-1.json", "TRAILER")
