@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.analytics import authorizations, claims, coverage, members, providers
 from claimloom.dataset import Dataset
 from claimloom.defaults import CALENDAR
-from claimloom.feeds import CLAIMS, COVERAGE, PATIENTS, PRIOR_AUTH
+from claimloom.feeds import CLAIM_PAYMENTS, CLAIM_SERVICES, CLAIMS, COVERAGE, PATIENTS, PRIOR_AUTH
 from claimloom.functions.periods import Calendar
 from claimloom.scratch import materialize
 from claimloom.staging.merge import merge
@@ -20,7 +20,7 @@ def claims_by_period(
 
     Each claim counts once per grain, under 'none' if it was not served within the calendar.
     """
-    return claims.totals_by_period(Dataset(spark, data_dir).merged(CLAIMS), calendar)
+    return claims.totals_by_period(Dataset(spark, data_dir).merged(CLAIM_PAYMENTS), calendar)
 
 
 def claims_period_to_date(
@@ -31,7 +31,7 @@ def claims_period_to_date(
     One row per line and calendar day, including days without claims.
     """
     data = Dataset(spark, data_dir)
-    return claims.paid_to_date(data.merged(CLAIMS), data.merged(PATIENTS), calendar)
+    return claims.paid_to_date(data.merged(CLAIM_PAYMENTS), data.merged(PATIENTS), calendar)
 
 
 def claim_lag_triangle(
@@ -41,7 +41,7 @@ def claim_lag_triangle(
 
     Actuaries use the pattern of complete months to judge how much of a recent one is still out.
     """
-    return claims.lag_triangle(Dataset(spark, data_dir).merged(CLAIMS), calendar)
+    return claims.lag_triangle(Dataset(spark, data_dir).merged(CLAIM_PAYMENTS), calendar)
 
 
 def claim_adjustment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They have ids of their own, so merging keeps them all. One row per repeat, naming the original.
     """
-    return claims.rebilled_services(Dataset(spark, data_dir).merged(CLAIMS))
+    return claims.rebilled_services(Dataset(spark, data_dir).merged(CLAIM_PAYMENTS))
 
 
 def diagnosis_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def approx_active_members(
     One row per line and month, year or 'all'. Estimates are typically within one percent.
     """
     data = Dataset(spark, data_dir)
-    return claims.estimated_reach(data.merged(CLAIMS), data.merged(PATIENTS), calendar)
+    return claims.estimated_reach(data.merged(CLAIM_SERVICES), data.merged(PATIENTS), calendar)
 
 
 def approx_paid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def approx_paid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counts, minima and maxima are exact.
     """
-    return claims.estimated_paid_quantiles(Dataset(spark, data_dir).merged(CLAIMS))
+    return claims.estimated_paid_quantiles(Dataset(spark, data_dir).merged(CLAIM_PAYMENTS))
 
 
 def members_as_of(spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -102,7 +102,7 @@ def plan_attribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows in which the two differ are the spend that the claim fact books under the wrong plan.
     """
     data = Dataset(spark, data_dir)
-    return members.plan_shifts(data.merged(CLAIMS), data.member_history())
+    return members.plan_shifts(data.merged(CLAIM_PAYMENTS), data.member_history())
 
 
 def high_cost_members(
@@ -112,7 +112,7 @@ def high_cost_members(
 
     The cumulative share shows how concentrated the spend is, for care management to act on.
     """
-    return members.costliest_members(Dataset(spark, data_dir).merged(CLAIMS), calendar)
+    return members.costliest_members(Dataset(spark, data_dir).merged(CLAIM_PAYMENTS), calendar)
 
 
 def coverage_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def coverage_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per claim. `covered` is false where a claim was served outside every period.
     """
     data = Dataset(spark, data_dir)
-    return coverage.claims_with_coverage(data.merged(CLAIMS), _coverage_periods(data))
+    return coverage.claims_with_coverage(data.merged(CLAIM_SERVICES), _coverage_periods(data))
 
 
 def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,8 @@ def member_month_costs(
     This per-member-per-month cost makes lines of different sizes comparable.
     """
     data = Dataset(spark, data_dir)
-    return coverage.cost_per_member_month(data.merged(CLAIMS), _coverage_periods(data), calendar)
+    periods = _coverage_periods(data)
+    return coverage.cost_per_member_month(data.merged(CLAIM_PAYMENTS), periods, calendar)
 
 
 def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +196,7 @@ def provider_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     A high score marks a provider whom the network could least afford to lose.
     """
     data = Dataset(spark, data_dir)
-    return providers.referral_ranking(data.merged(CLAIMS), data.merged(PATIENTS))
+    return providers.referral_ranking(data.merged(CLAIM_SERVICES), data.merged(PATIENTS))
 
 
 def _coverage_periods(data: Dataset) -> DataFrame:

@@ -6,12 +6,13 @@ from datetime import date
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.catalog import all_queries
 from claimloom.dataset import Dataset
 from claimloom.defaults import CALENDAR
 from claimloom.feeds import FEEDS
-from claimloom.functions.periods import Calendar
+from claimloom.functions.periods import Calendar, time_literal
 from claimloom.governance.grants import load_grants
 from claimloom.governance.views import create_views
 from claimloom.ingestion.landing import Landing
@@ -64,7 +65,10 @@ def _run(options: argparse.Namespace) -> None:
     if options.grants:
         load_grants(warehouse, options.grants)
     landing, calendar = Landing(spark, options.landing), Calendar(*options.calendar)
+    started = warehouse.clock()
     run_platform(warehouse, landing, calendar, gated=options.gated)
+    steps = warehouse.audit.table.read().where(F.col("run_ts") >= time_literal(started))
+    _show(steps.orderBy("log_id").drop("source", "run_by", "warehouse"), options)
 
 
 def _ingest(options: argparse.Namespace) -> int:
@@ -146,10 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     query.add_argument("--warehouse", help="where to keep the tables that the query stores")
 
-    run = add(_run, "warehouse", "landing")
+    run = add(_run, "warehouse", "landing", shows=True)
     run.add_argument("--history", help="a folder of raw tables from before this warehouse")
     run.add_argument("--grants", help="a CSV file of role grants that replaces the stored ones")
-    run.add_argument("--gated", action="store_true", help="let failed checks block the marts")
+    run.add_argument("--gated", action="store_true", help="stop if a staging check fails")
     run.add_argument(
         "--calendar",
         nargs=2,

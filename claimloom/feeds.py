@@ -53,6 +53,15 @@ class Feed:
         """The name of the feed's staging table."""
         return f"stg_{self.name}"
 
+    def up_to(self, name: str) -> "Feed":
+        """The feed without the fields after `name`, for jobs that need not parse or shuffle them.
+
+        Merging gives the same values in the remaining fields, because a later field breaks only
+        ties between rows that agree on all earlier ones. Catalyst cannot know that by itself.
+        """
+        last = max(map(self.field_names.index, (name, *self.required)))
+        return replace(self, fields=self.fields[: last + 1])
+
     def with_field(self, name: str, **changes: object) -> "Feed":
         """A copy of the feed in which one field is declared differently."""
         if name not in self.field_names:
@@ -141,3 +150,7 @@ PRIOR_AUTH = Feed(
 )
 
 FEEDS = (CLAIMS, PATIENTS, COVERAGE, PRIOR_AUTH)
+
+# As much of a claim as most reports need: what was done and by whom, or that and what it cost.
+CLAIM_SERVICES = CLAIMS.up_to("provider_npi")
+CLAIM_PAYMENTS = CLAIMS.up_to("paid_amount")

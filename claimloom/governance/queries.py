@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimloom.analytics.members import claims_by_area
 from claimloom.dataset import Dataset
 from claimloom.defaults import RUN_TIME
-from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH
+from claimloom.feeds import CLAIM_PAYMENTS, PATIENTS, PRIOR_AUTH
 from claimloom.functions.payload import Field
 from claimloom.governance.grants import export_grants, load_grants
 from claimloom.governance.policies import (
@@ -69,10 +69,9 @@ def row_access(spark: SparkSession, data_dir: str, extracts_dir: str | None = No
     Returns all extracts together, one row per role and claim.
     """
     data = Dataset(spark, data_dir)
-    claims = with_member(data.merged(CLAIMS), data.merged(PATIENTS), "line_of_business").select(
-        "claim_id", "member_id", "line_of_business", "service_date", "paid_amount"
-    )
-    visible = view_per_role(claims, LINE_POLICY, data.grants(), BUILT_IN_ROLES)
+    claims = with_member(data.merged(CLAIM_PAYMENTS), data.merged(PATIENTS), "line_of_business")
+    shared = ("claim_id", "member_id", "line_of_business", "service_date", "paid_amount")
+    visible = view_per_role(claims.select(*shared), LINE_POLICY, data.grants(), BUILT_IN_ROLES)
     return write_extracts(visible, extracts_dir or scratch_folder(spark, "extracts"))
 
 
@@ -96,7 +95,7 @@ def governed_claims_by_area(
     data = Dataset(spark, data_dir)
     grants = data.grants().where(F.col("role_name").isin(*roles))
     members = view_per_role(open_versions(data.member_history()), MEMBER_POLICY, grants, roles)
-    return claims_by_area(members, data.merged(CLAIMS), "role_name")
+    return claims_by_area(members, data.merged(CLAIM_PAYMENTS), "role_name")
 
 
 def mask_redact(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import count_total, mean, ratio, total, total_or_zero
 from claimloom.monitoring.runs import run_health
+from claimloom.operators.frames import stack
 
 # The columns of the authorization mart that the dashboard shows.
 AUTHORIZATION_PANEL = (
@@ -93,7 +94,6 @@ def headlines(log: DataFrame, mart: DataFrame, sums: DataFrame) -> DataFrame:
         "total_approved": "pa_approved",
         "total_denied": "pa_denied",
     }
-    rows = run_health(log)
-    for panel in (authorization_headlines(mart).withColumnsRenamed(names), claim_headlines(sums)):
-        rows = rows.unionByName(panel, allowMissingColumns=True)
+    authorizations = authorization_headlines(mart).withColumnsRenamed(names)
+    rows = stack([run_health(log), authorizations, claim_headlines(sums)], ragged=True)
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.dataset import Dataset
 from claimloom.defaults import CALENDAR, CUTOFF, RUN_TIME
-from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH
+from claimloom.feeds import CLAIM_PAYMENTS, CLAIM_SERVICES, CLAIMS, PATIENTS, PRIOR_AUTH
 from claimloom.functions.numbers import total_or_zero
 from claimloom.functions.periods import Calendar, month_of
 from claimloom.marts import dashboard, diagnoses, incremental, providers
@@ -91,10 +91,8 @@ def claims_calendar(spark: SparkSession, data_dir: str, calendar: Calendar = CAL
 
     Days without claims are included, which makes a gap in the feed easy to see.
     """
-    claims = Dataset(spark, data_dir).merged(CLAIMS).where(calendar.contains("service_date"))
-    daily = claims.groupBy(F.col("service_date").alias("date_day")).agg(
-        F.count("*").alias("claims")
-    )
+    claims = Dataset(spark, data_dir).merged(CLAIM_SERVICES)
+    daily = claims.groupBy("service_date").count().toDF("date_day", "claims")
     return date_dimension(spark, calendar).join(daily, "date_day", "left").fillna(0, ["claims"])
 
 
@@ -103,7 +101,7 @@ def claim_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per merged claim with its write-off, contractual adjustment and payment rate.
     """
-    claims = Dataset(spark, data_dir).merged(CLAIMS)
+    claims = Dataset(spark, data_dir).merged(CLAIM_PAYMENTS)
     return with_financials(
         claims.select("claim_id", "billed_amount", "allowed_amount", "paid_amount")
     )
@@ -206,7 +204,7 @@ def fct_claims_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     `match_kind` says whether that version was in force, is merely the earliest known, or is absent.
     """
     data = Dataset(spark, data_dir)
-    return claims_as_of_service(data.merged(CLAIMS), data.member_history())
+    return claims_as_of_service(data.merged(CLAIM_PAYMENTS), data.member_history())
 
 
 def pa_metrics(
@@ -263,6 +261,6 @@ def _claim_fact(data: Dataset, calendar: Calendar) -> DataFrame:
 
 def _claim_sums(data: Dataset) -> DataFrame:
     """Claims are summed per member before they meet the plans, so no member weighs on the join."""
-    per_member = dashboard.claim_sums(with_financials(data.merged(CLAIMS)), by="member_id")
+    per_member = dashboard.claim_sums(with_financials(data.merged(CLAIM_PAYMENTS)), by="member_id")
     members = data.merged(PATIENTS).selectExpr("member_id", *MEMBER_CONTEXT)
     return per_member.join(members, "member_id")

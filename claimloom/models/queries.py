@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.dataset import Dataset
 from claimloom.defaults import CUTOFF
-from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH
+from claimloom.feeds import CLAIM_PAYMENTS, PATIENTS, PRIOR_AUTH
 from claimloom.functions.periods import date_literal
 from claimloom.models.anomalies import billing_anomalies
 from claimloom.models.costs import forecast_costs
@@ -41,7 +41,7 @@ def member_cost_model(
     data = Dataset(spark, data_dir)
     inputs = (
         data.merged(PATIENTS).select("member_id", "enrollment_date"),
-        data.merged(CLAIMS).select("member_id", "status", "service_date", "paid_amount"),
+        data.merged(CLAIM_PAYMENTS).select("member_id", "status", "service_date", "paid_amount"),
     )
     members, claims = for_each(spark, inputs, lambda rows: materialize(rows, "cost-inputs"))
     return forecast_costs(members, claims, cutoff)

@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from claimloom.functions.periods import month_of
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of DataFrames that have the same columns."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+def stack(frames: Iterable[DataFrame], ragged: bool = False) -> DataFrame:
+    """All rows of some DataFrames. If `ragged`, their columns may differ and gaps are null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, ragged), frames)
 
 
 def labelled(rows: DataFrame, **labels: str | int) -> DataFrame:

@@ -17,7 +17,7 @@ from claimloom.marts.dashboard import authorization_panel, claim_sums, headlines
 from claimloom.marts.refresh import refresh_marts
 from claimloom.monitoring.deliveries import freshness
 from claimloom.monitoring.runs import latest_steps
-from claimloom.operators.frames import labelled
+from claimloom.operators.frames import labelled, stack
 from claimloom.plans.build import stage_batch
 from claimloom.quality.checks import SuiteResult, run_suite
 from claimloom.session import for_each, side_by_side
@@ -76,16 +76,16 @@ def line_summary(warehouse: Warehouse, role: str) -> DataFrame:
     """Members, claims and requests per line of business, from the marts as a role sees them."""
     marts = governed_marts(warehouse, role)
     by_member = marts["dim_member"].groupBy("member_id")
-    rows = by_member.agg(
-        F.max_by("line_of_business", "valid_from").alias("line_of_business"),
-        F.count("*").alias("versions"),
-    )
-    for more in (
+    parts = [
+        by_member.agg(
+            F.max_by("line_of_business", "valid_from").alias("line_of_business"),
+            F.count("*").alias("versions"),
+        ),
         marts["fct_claims"].select("line_of_business", "claim_id", "paid_amount"),
         marts["pa_metrics_mart"].select("line_of_business", "total_requests", "approved_count"),
-    ):
-        rows = rows.unionByName(more, allowMissingColumns=True)
-    return rows.groupBy(or_unknown("line_of_business")).agg(
+    ]
+    by_line = stack(parts, ragged=True).groupBy(or_unknown("line_of_business"))
+    return by_line.agg(
         F.count("member_id").alias("members"),
         count_total("versions").alias("member_versions"),
         F.count("claim_id").alias("claims"),

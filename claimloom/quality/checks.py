@@ -224,10 +224,13 @@ def orphan_members(
     One aggregate over all four tables replaces three anti-joins, and shrinks a placeholder id that
     stands on many claims before the shuffle.
     """
-    uses = labelled(claims.select("member_id", "paid_amount"), seen_in="claims")
-    for name, rows in (("members", members), ("coverage", coverage), ("requests", requests)):
-        more = labelled(rows.select("member_id"), seen_in=name)
-        uses = uses.unionByName(more, allowMissingColumns=True)
+    tables = {
+        "members": members.select("member_id"),
+        "claims": claims.select("member_id", "paid_amount"),
+        "coverage": coverage.select("member_id"),
+        "requests": requests.select("member_id"),
+    }
+    uses = stack((labelled(rows, seen_in=name) for name, rows in tables.items()), ragged=True)
     per_member = uses.groupBy("member_id").agg(
         F.expr("bool_or(seen_in = 'members') AS is_known"),
         F.expr("count_if(seen_in = 'claims') AS claims"),

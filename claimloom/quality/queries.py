@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.dataset import Dataset
-from claimloom.feeds import CLAIMS, COVERAGE, FEEDS, PATIENTS, PRIOR_AUTH, Feed
+from claimloom.feeds import CLAIM_PAYMENTS, COVERAGE, FEEDS, PATIENTS, PRIOR_AUTH, Feed
 from claimloom.operators.frames import labelled, literal_rows, stack
 from claimloom.quality import checks, gate, profiles
 from claimloom.scratch import materialize
@@ -65,7 +65,7 @@ def dq_overpaid_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per offending delivery, even if a later one corrected it.
     """
-    return checks.overpaid_claims(Dataset(spark, data_dir).staged(CLAIMS))
+    return checks.overpaid_claims(Dataset(spark, data_dir).staged(CLAIM_PAYMENTS))
 
 
 def dq_orphan_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,10 @@ def dq_orphan_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     return checks.orphan_members(
-        data.staged(PATIENTS), data.merged(CLAIMS), data.staged(COVERAGE), data.merged(PRIOR_AUTH)
+        members=data.staged(PATIENTS),
+        claims=data.merged(CLAIM_PAYMENTS),
+        coverage=data.staged(COVERAGE),
+        requests=data.merged(PRIOR_AUTH.up_to("member_id")),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.feeds import FEEDS, LINEAGE, Feed
 from claimloom.functions.numbers import count_total
 from claimloom.operators.documents import shred
-from claimloom.operators.frames import cached
+from claimloom.operators.frames import cached, stack
 from claimloom.operators.joins import lookup
 from claimloom.session import for_each, side_by_side
 from claimloom.sources.warehouse import Warehouse
@@ -104,16 +104,16 @@ def quarantine(warehouse: Warehouse, feed: Feed, classified: DataFrame, batch_id
 def batch_counts(warehouse: Warehouse, feed: Feed, batch_id: str) -> LoadCounts:
     """A batch's counts. They are read from the tables, so they are right after a restart too."""
     merged, errors = warehouse.merged(feed), warehouse.errors(feed)
-    tallies = merged.read_batches(batch_id).selectExpr(
-        "batch_rows AS rows_read", "int(was_new) AS inserted", "int(NOT was_new) AS updated"
-    )
-    for more in (
+    tallies = [
+        merged.read_batches(batch_id).selectExpr(
+            "batch_rows AS rows_read", "int(was_new) AS inserted", "int(NOT was_new) AS updated"
+        ),
         errors.read_batches(batch_id).selectExpr("1 AS rows_read", "1 AS rejected"),
         merged.read().selectExpr("1 AS staged_total"),
         errors.read().selectExpr("1 AS errors_total"),
-    ):
-        tallies = tallies.unionByName(more, allowMissingColumns=True)
-    return LoadCounts(feed.name, *tallies.agg(*map(count_total, LoadCounts._fields[1:])).first())
+    ]
+    sums = stack(tallies, ragged=True).agg(*map(count_total, LoadCounts._fields[1:]))
+    return LoadCounts(feed.name, *sums.first())
 
 
 def rebuild_staging(

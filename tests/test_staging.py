@@ -42,6 +42,12 @@ def test_batches_in_any_order_merge_like_loads_in_order(spark, awkward_tables, w
     assert_same_rows(read_merged(table, feed).collect(), expected)
 
 
+@pytest.mark.parametrize(("feed", "last"), [(CLAIMS, "status"), (PRIOR_AUTH, "procedure_code")])
+def test_leaving_out_later_fields_does_not_change_a_merge(spark, awkward_tables, feed, last):
+    data, narrow = Dataset(spark, awkward_tables), feed.up_to(last)
+    assert values(data.merged(narrow)) == values(data.merged(feed), *narrow.columns)
+
+
 def test_an_adjustment_overwrites_with_nulls_but_keeps_the_first_load_time(spark):
     rows = raw(spark, load(JAN, claim(paid=60)), load(FEB, claim(paid=None), file="b.json"))
     merged = merge(stage(rows, CLAIMS), CLAIMS)
