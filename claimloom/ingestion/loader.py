@@ -98,7 +98,7 @@ def _load_files(
         return file.file_name, status, file.row_count, file.malformed_lines, now
 
     records = literal_rows(warehouse.spark, map(record, files), FILE_LOAD_SCHEMA)
-    warehouse.file_loads(feed).append(records.coalesce(1), batch_id)
+    warehouse.file_loads(feed).append(records.hint("rebalance"), batch_id)
     if accepted:
         rows = _payloads(landing, accepted).withColumn("loaded_at", time_literal(now))
         warehouse.raw(feed).append(rows, batch_id)

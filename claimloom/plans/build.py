@@ -29,6 +29,14 @@ def build_marts(
     refresh_marts(warehouse, calendar)
 
 
+def stage_new_batches(warehouse: Warehouse, feed: Feed) -> None:
+    """Stage, oldest first, the batches of a feed's raw table that are not staged yet."""
+    raw = warehouse.raw(feed)
+    # A feed that has delivered nothing yet still needs its empty tables.
+    for batch_id in warehouse.audit.unfinished(_staging_step(feed), raw.batch_ids() or ["empty"]):
+        stage_batch(warehouse, feed, raw.read_batches(batch_id), batch_id)
+
+
 def stage_batch(warehouse: Warehouse, feed: Feed, raw: DataFrame, batch_id: str) -> None:
     """Parse a raw batch once, for staging, the quarantine and the dimension that its feed fills."""
 
@@ -38,7 +46,7 @@ def stage_batch(warehouse: Warehouse, feed: Feed, raw: DataFrame, batch_id: str)
         elif feed == PATIENTS:
             extend_history(warehouse, accepted(classified), batch_id)
 
-    name = f"staging.{feed.name}"
+    name = _staging_step(feed)
     if not warehouse.audit.has_finished(name, batch_id):
         with warehouse.audit.step(name, RAW_LAYER, batch_id) as step:
             rows = classify(raw, feed, PROVIDER_DETAILS if feed == CLAIMS else ())
@@ -76,3 +84,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             totals(warehouse.pa_metrics_mart, "line_of_business", "total_requests"),
         ]
     )
+
+
+def _staging_step(feed: Feed) -> str:
+    return f"staging.{feed.name}"

@@ -18,7 +18,7 @@ from claimloom.marts.refresh import refresh_marts
 from claimloom.monitoring.deliveries import freshness
 from claimloom.monitoring.runs import latest_steps
 from claimloom.operators.frames import labelled, stack
-from claimloom.plans.build import stage_batch
+from claimloom.plans.build import stage_new_batches
 from claimloom.quality.checks import SuiteResult, run_suite
 from claimloom.session import for_each, side_by_side
 from claimloom.sources.tables import state_of
@@ -43,10 +43,7 @@ def run_platform(
 
     def load_and_stage(feed: Feed) -> None:
         ingest(warehouse, landing, [feed])
-        raw = warehouse.raw(feed)
-        # A feed that has delivered nothing yet still needs its empty tables.
-        for batch_id in raw.batch_ids() or ["empty"]:
-            stage_batch(warehouse, feed, raw.read_batches(batch_id), batch_id)
+        stage_new_batches(warehouse, feed)
 
     for_each(warehouse.spark, FEEDS, load_and_stage)
     refresh = partial(refresh_marts, warehouse, calendar)

@@ -1,6 +1,6 @@
 """The audit log: one row for each step that ran, whether it worked or not."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 from datetime import datetime
@@ -72,6 +72,11 @@ class AuditLog:
         """Whether a step has run to its end for a batch."""
         return self.table.has(f"{name}.{batch_id}")
 
+    def unfinished(self, name: str, batch_ids: Iterable[str]) -> list[str]:
+        """Those of many batches for which a step has not run to its end."""
+        finished = set(self.table.batch_ids())
+        return [batch_id for batch_id in batch_ids if f"{name}.{batch_id}" not in finished]
+
     def record(self, step: Step, batch_id: str | None = None) -> None:
         """Append one row."""
         batch_id = batch_id or uuid4().hex
