@@ -41,9 +41,13 @@ def clustered_by_date(rows: DataFrame, column: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several writes need. Lineage stays, so a lost block is computed again."""
+    """Keep rows that are needed several times. Lineage stays, so a lost block is computed again.
+
+    The cache is filled at once, because readers that start together would each compute the rows.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

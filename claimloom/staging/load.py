@@ -78,7 +78,6 @@ def store_batch(
     `also_apply` gets all classified rows, for another table that the same batch feeds.
     """
     with cached(classified) as rows:
-        # Counting fills the cache, so that the writes do not each race to do so.
         delivered, rejects = rows.agg(F.count("*"), F.count("rejection_reason")).first()
         writes = [
             partial(quarantine, warehouse, feed, rows, batch_id),
