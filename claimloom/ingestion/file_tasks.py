@@ -42,7 +42,7 @@ def write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
     A file gets its name only when it is complete, so a lost or repeated task leaves no half file.
     """
-    system, folder = _open_folder(folder_uri)
+    system, folder = open_folder(folder_uri)
     blocks = (block for batch in batches for block in _blocks(batch))
     for name, own_blocks in groupby(blocks, key=itemgetter(0)):
         if "/" in name or name in ("", ".", "..", UNFINISHED_FOLDER):
@@ -92,7 +92,7 @@ def _opened(
     folder_uri: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[FileInfo, pa.NativeFile]]:
     """Each named file with an open stream of its plain content. Subfolders are passed over."""
-    system, folder = _open_folder(folder_uri)
+    system, folder = open_folder(folder_uri)
     for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
         stored = system.get_file_info(f"{folder}/{name}")
         if stored.type != FileType.Directory:
@@ -106,6 +106,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
         yield name.as_py(), content.as_py()
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a folder's URI."""
     scheme, _, rest = uri.partition(":")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

@@ -20,11 +20,11 @@ def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lots[codes] = np.concatenate([batch["source_lot"], batch["target_lot"]])
         by_lot = np.argsort(lots, kind="stable")
         sources, targets = np.split(np.argsort(by_lot)[codes], 2)
-        roots = _least_connected(len(nodes), sources, targets)
+        roots = least_connected(len(nodes), sources, targets)
         yield pa.record_batch({"node": nodes.take(by_lot), "root": nodes.take(by_lot[roots])})
 
 
-def _least_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def least_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For the nodes 0 to size - 1, the least node that each is connected to."""
     roots = np.arange(size)
     while not np.array_equal(roots[sources], roots[targets]):
