@@ -7,10 +7,12 @@ takes the longest token at each place and backs off when that token does not fit
 Token ids travel as one binary value per text, of little-endian unsigned 32-bit integers.
 """
 
+import codecs
 import json
 import math
 import os
 import re
+import struct
 from collections.abc import Callable, Hashable
 from pathlib import Path
 
@@ -32,12 +34,18 @@ from claimloom.llm.batches import (
 )
 from claimloom.llm.corpus import ids_and_texts
 
+WordEncoder = Callable[[str], list[int]]
+
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
+_ENCODED = "doc_id long, ids binary"
+_DECODED = f"{_ENCODED}, text string"
 _MEMO_ENTRIES = 500_000
 _LONGEST_MEMOIZED_CHUNK = 64
 _DECODE_BYTES = 1 << 20
+# One word of ASCII and Latin-1 letters in UTF-8, which needs no further splitting.
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -45,11 +53,12 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
-def shared_codec(spark: SparkSession, path: str | None = None) -> Callable[[], "Codec"]:
-    """A function by which tasks get the codec of a tokenizer file that only the caller can read."""
-    definition = Path(vocabulary_path(path)).read_text(encoding="utf-8")
-    _require_plain_byte_level(json.loads(definition))
-    return once_per_worker(spark, definition, Codec)
+def shared_encoder(
+    spark: SparkSession, path: str | None, word_encoder: Callable[[str], WordEncoder]
+) -> Callable[[], "TextEncoder"]:
+    """A function that gives tasks the encoder of a tokenizer file, which they need not read."""
+    definition = _definition(path)
+    return once_per_worker(spark, definition, lambda text: TextEncoder(text, word_encoder(text)))
 
 
 def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -58,13 +67,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     A null or empty text has no ids, and the spelling of a special token becomes that token. Every
     row gives one row, whether its id is null or repeated; other columns are ignored.
     """
-    codec = shared_codec(docs.sparkSession, vocabulary)
-
-    def task(batches: Batches) -> Batches:
-        for batch in sliced(batches, "text"):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": codec().encode(batch["text"])})
-
-    return ids_and_texts(docs).mapInArrow(task, "doc_id long, ids binary")
+    return ids_and_texts(docs).mapInArrow(_encoding(docs.sparkSession, vocabulary), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -73,15 +76,42 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     Null ids spell the empty text, an id outside the vocabulary spells nothing, and bytes that are
     not UTF-8 become U+FFFD. Other columns are ignored.
     """
-    definition = Path(vocabulary_path(vocabulary)).read_text(encoding="utf-8")
-    table = once_per_worker(encoded.sparkSession, definition, OffsetTable)
+    rows = encoded.selectExpr("CAST(doc_id AS long)", "coalesce(ids, X'') AS ids")
+    return rows.mapInArrow(_decoding(encoded.sparkSession, vocabulary), _DECODED)
+
+
+def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """`decode` after `encode` in one Python worker per task, to prove that no text is altered."""
+    spark = docs.sparkSession
+    to_ids, to_text = _encoding(spark, vocabulary), _decoding(spark, vocabulary)
+    return ids_and_texts(docs).mapInArrow(lambda batches: to_text(to_ids(batches)), _DECODED)
+
+
+def _encoding(spark: SparkSession, vocabulary: str | None) -> Callable[[Batches], Batches]:
+    encoder = shared_encoder(spark, vocabulary, BacktrackingEncoder)
+
+    def task(batches: Batches) -> Batches:
+        for batch in sliced(batches, "text"):
+            ids = encoder().encode(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+
+    return task
+
+
+def _decoding(spark: SparkSession, vocabulary: str | None) -> Callable[[Batches], Batches]:
+    table = once_per_worker(spark, _definition(vocabulary), OffsetTable)
 
     def task(batches: Batches) -> Batches:
         for batch in sliced(batches, "ids", _DECODE_BYTES):
             yield batch.append_column("text", table().decode(batch["ids"]))
 
-    rows = encoded.selectExpr("CAST(doc_id AS long)", "coalesce(ids, X'') AS ids")
-    return rows.mapInArrow(task, "doc_id long, ids binary, text string")
+    return task
+
+
+def _definition(path: str | None) -> str:
+    definition = Path(vocabulary_path(path)).read_text(encoding="utf-8")
+    _require_plain_byte_level(json.loads(definition))
+    return definition
 
 
 class OffsetTable:
@@ -115,11 +145,13 @@ class OffsetTable:
 class BacktrackingEncoder:
     """Encodes one word, spelled in the vocabulary's byte alphabet, as the merges would."""
 
-    def __init__(self, vocab: dict[str, int], merges: list[list[str] | str]) -> None:
+    def __init__(self, definition: str) -> None:
+        model = json.loads(definition)["model"]
+        vocab = model["vocab"]
         self._merge_rank: dict[tuple[int, int], int] = {}
         self._made_by: dict[int, tuple[int, int, int]] = {}
         usable = {letters: token for letters, token in vocab.items() if len(letters) == 1}
-        for rank, merge in enumerate(merges):
+        for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             pair = vocab[left], vocab[right]
             # A merge whose halves can never lie side by side makes no token in any text.
@@ -138,7 +170,7 @@ class BacktrackingEncoder:
             self._automaton.add_word(letters, token)
         self._automaton.make_automaton()
 
-    def encode(self, word: str) -> list[int]:
+    def __call__(self, word: str) -> list[int]:
         """The word's tokens. No place is entered twice, so the time is linear in its length."""
         length, compatible, size = self._length, self._compatible, len(word)
         longest: list[int | None] = [None] * (size + 1)
@@ -179,13 +211,14 @@ class BacktrackingEncoder:
         return False
 
 
-class Codec:
+class TextEncoder:
     """Encodes a batch of texts, doing the work for each distinct word only once."""
 
-    def __init__(self, definition: str) -> None:
-        parsed = json.loads(definition)
-        self._encoder = BacktrackingEncoder(parsed["model"]["vocab"], parsed["model"]["merges"])
-        self._special = {added["content"]: added["id"] for added in parsed["added_tokens"]}
+    def __init__(self, definition: str, encode_word: WordEncoder) -> None:
+        added_tokens = json.loads(definition)["added_tokens"]
+        self._encode_word = encode_word
+        self._letters = "".join(sorted(_byte_alphabet(), key=_byte_alphabet().get))
+        self._special = {added["content"]: added["id"] for added in added_tokens}
         spellings = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._around_special = re.compile(f"({'|'.join(spellings) or '(?!)'})").split
         self._words = ByteLevel(add_prefix_space=False).pre_tokenize_str
@@ -203,14 +236,17 @@ class Codec:
         return binary_array(ids, id_bounds[np.searchsorted(chunk_bounds, text_bounds)])
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        tokens = []
-        for part in self._around_special(chunk.decode(errors="replace")):
-            if part in self._special:
-                tokens.append(self._special[part])
-            else:
-                for word, _ in self._words(part):
-                    tokens += self._encoder.encode(word)
-        return np.array(tokens, ID_TYPE).tobytes()
+        if _LATIN_WORD.fullmatch(chunk):
+            tokens = self._encode_word(codecs.charmap_decode(chunk, "strict", self._letters)[0])
+        else:
+            parts = self._around_special(chunk.decode(errors="replace"))
+            tokens = [token for part in parts for token in self._encode_part(part)]
+        return struct.pack(f"<{len(tokens)}I", *tokens)
+
+    def _encode_part(self, part: str) -> list[int]:
+        if part in self._special:
+            return [self._special[part]]
+        return [token for word, _ in self._words(part) for token in self._encode_word(word)]
 
 
 class _Memo(dict):
@@ -268,7 +304,8 @@ def _require_plain_byte_level(parsed: dict) -> None:
     if not (
         (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
-        and not (parsed["normalizer"] or splitter["add_prefix_space"] or any(map(model.get, extras)))
+        and not (parsed["normalizer"] or splitter["add_prefix_space"])
+        and not any(map(model.get, extras))
         and plain_special_tokens
     ):
-        raise ValueError("Only plain byte-level BPE tokenizers, without a normalizer, are supported")
+        raise ValueError("Only plain byte-level BPE tokenizers without a normalizer are supported")

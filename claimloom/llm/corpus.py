@@ -35,3 +35,10 @@ def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
     Beyond `limit` rows the join shuffles both sides, and gives the same result.
     """
     return F.broadcast(keys) if keys.count() <= limit else keys
+
+
+def without_texts(docs: DataFrame, digests: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose text has none of the stored, distinct digests."""
+    key = unused_name(docs, "digest")
+    unwanted = broadcast_if_few(digests.select(F.col("digest").alias(key)))
+    return docs.withColumn(key, text_digest()).join(unwanted, key, "left_anti").drop(key)
