@@ -31,7 +31,6 @@ STOP_WORDS = (
     *("el", "que", "y", "en", "los", "se", "del", "las"),
 )
 
-_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _PRIOR_DOCUMENTS = 50
 _PRIOR_SHARE_GOOD = 0.9
 _PRIOR_ON_GOOD = {BAD: 0.01, ABSTAIN: 0.39, GOOD: 0.60}
@@ -58,7 +57,7 @@ RULES = (
     Rule("capitals", bad="n_capitals > 0.5 * word_chars"),
     Rule("exclamations", bad="n_exclamations > 0.25 * n_words"),
     Rule("clutter", bad="n_marks > 0.6 * n_words", good="n_marks < 0.35 * n_words"),
-    Rule("letters", bad="n_letters < 0.75 * word_chars", good="n_letters > 0.92 * word_chars"),
+    Rule("legible", bad="n_legible < 0.75 * word_chars", good="n_legible > 0.92 * word_chars"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 12 * n_words"),
     Rule(
         "stop_words",
@@ -66,6 +65,7 @@ RULES = (
         good="n_stop_words > 0.05 * n_words",
     ),
     Rule("variety", bad="n_distinct_words < least(0.5 * n_words, 3 * sqrt(n_words))"),
+    Rule("stutter", bad="n_doubled_words > 0.25 * n_words"),
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", bad="n_repeat_words > 0.3 * n_words"),
 )
@@ -126,12 +126,15 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float =
 
 
 def measure(docs: DataFrame, key: Column) -> DataFrame:
-    """Each row's `key` and counts over its whole `text`, without a shuffle. Null reads as empty."""
+    """Each row's `key` and counts over its whole `text`, without a shuffle.
+
+    A word is whatever lies between ASCII white space, and null reads as the empty text.
+    """
     text = text_or_empty()
-    words = F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0)
+    words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
     # Everything but the common lower-case letters and blanks, so that later counts read little.
-    rare = F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
+    rare = F.regexp_replace(text, r"[a-z\s]+", "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
     def counts(parts: Column) -> Column:
         words, rare, lines = parts["words"], parts["rare"], parts["lines"]
@@ -140,6 +143,9 @@ def measure(docs: DataFrame, key: Column) -> DataFrame:
         def among(characters: str) -> Column:
             return F.length(F.regexp_replace(rare, f"[^{characters}]+", ""))
 
+        def is_doubled(word: Column, at: Column) -> Column:
+            return word == F.get(hashes, at - 1)
+
         named = {
             "n_words": F.size(words),
             "word_chars": word_chars,
@@ -149,7 +155,8 @@ def measure(docs: DataFrame, key: Column) -> DataFrame:
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(hashes)),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(*STOP_WORDS))),
-            "n_letters": word_chars - F.length(F.regexp_replace(rare, r"[\p{L}\p{M}]+", "")),
+            "n_doubled_words": F.size(F.filter(hashes, is_doubled)),
+            "n_legible": word_chars - F.length(F.regexp_replace(rare, r"[\p{L}\p{M}\p{N}]+", "")),
             "n_capitals": among(r"\p{Lu}"),
             "n_marks": among(r"\p{P}\p{S}"),
             "n_exclamations": among("!"),
@@ -251,10 +258,22 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
         return F.when(all_differ, 0).otherwise(_let(F.sort_array(twins), union_size))
 
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, REPEAT_WINDOW)))
+    windows = _window_hashes(hashes, REPEAT_WINDOW)
     return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, covered)).otherwise(0)
 
 
+def _window_hashes(hashes: Column, width: int) -> Column:
+    """A hash of the `width` words from each place on, made of the hashes of its two halves."""
+    if width == 1:
+        return hashes
+
+    def joined(halves: Column) -> Column:
+        return F.transform(halves, lambda half, at: F.xxhash64(half, F.get(halves, at + step)))
+
+    step = width // 2
+    return _let(_window_hashes(hashes, width - step), joined)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, however often a lambda in the body reads it."""
     return F.transform(F.array(value), body)[0]
