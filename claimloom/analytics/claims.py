@@ -24,7 +24,7 @@ QUANTILE_ACCURACY = 2000
 PAID_QUANTILES = {"p50_paid": 0.5, "p90_paid": 0.9, "p99_paid": 0.99}
 
 # A larger set of codes is cut up by several tasks.
-CODES_PER_TASK = 64
+CODES_PER_TASK = 256
 
 # What two claims must share to be the same service.
 SAME_SERVICE = ("member_id", "provider_npi", "service_date", "billed_amount")
@@ -153,9 +153,8 @@ def estimated_paid_quantiles(claims: DataFrame) -> DataFrame:
 def code_cooccurrence(coded_claims: DataFrame) -> DataFrame:
     """How many claims each two codes share, and their lift, from rows of `claim_id` and `codes`.
 
-    Claims are never joined to themselves. They are counted by their set of codes, and each set is
-    cut into a code and the sorted codes after it. Equal cuts are added up across the cluster
-    before they turn into counts, so the work follows the distinct combinations, not the claims.
+    Claims are never joined to themselves. They are counted by their set of codes, and each set's
+    pairs go straight into a partial aggregate, so no pair is shuffled once per claim.
     """
     code_sets = (
         coded_claims.select("claim_id", F.explode("codes").alias("code"))
@@ -164,27 +163,22 @@ def code_cooccurrence(coded_claims: DataFrame) -> DataFrame:
         .groupBy("codes")
         .agg(F.count("*").alias("claims"))
     )
-    cuts = materialize(_cuts(code_sets), "code-sets")
-    per_code = cuts.groupBy("code_a").agg(F.sum("claims"))
-    coded_claim_count = cuts.where("size(followers) = 0").agg(F.sum("claims")).scalar()
-    pairs = (
-        cuts.select("code_a", F.explode("followers").alias("code_b"), "claims")
-        .groupBy("code_a", "code_b")
-        .agg(F.sum("claims").alias("pair_claims"))
-    )
+    sets = materialize(code_sets, "code-sets")
+    per_code = sets.withColumn("code", F.explode("codes")).groupBy("code").agg(F.sum("claims"))
+    coded_claim_count = sets.agg(F.sum("claims")).scalar()
+    pairs = _code_pairs(sets).groupBy("code_a", "code_b").agg(F.sum("claims").alias("pair_claims"))
     for side in "ab":
         pairs = lookup(pairs, per_code.toDF(f"code_{side}", f"claims_{side}"), [f"code_{side}"])
     return pairs.withColumn("lift", F.expr("pair_claims / claims_a / claims_b") * coded_claim_count)
 
 
-def _cuts(code_sets: DataFrame) -> DataFrame:
-    """The claims of each `code_a` and its `followers`, the codes after it in a sorted set."""
+def _code_pairs(code_sets: DataFrame) -> DataFrame:
+    """Each two codes of each sorted set. A very long set is shared among several tasks."""
     starts = F.expr(f"explode(sequence(1, size(codes), {CODES_PER_TASK}))")
     own_codes = F.posexplode(F.slice("codes", "start", CODES_PER_TASK)).alias("offset", "code_a")
     return (
         code_sets.withColumn("start", starts)
         .repartition("codes", "start")
         .select("*", own_codes)
-        .groupBy("code_a", F.expr("slice(codes, start + offset + 1, size(codes)) AS followers"))
-        .agg(F.sum("claims").alias("claims"))
+        .withColumn("code_b", F.expr("explode(slice(codes, start + offset + 1, size(codes)))"))
     )

@@ -25,9 +25,10 @@ def claims_with_coverage(claims: DataFrame, periods: DataFrame) -> DataFrame:
     """Each claim with the coverage that its member held on the service date, if any."""
     claim = ("claim_id", "member_id", "service_date")
     held = ("plan_id", "plan_type", "coverage_start", "coverage_end")
+    needed = periods.selectExpr("member_id", *held, "status AS coverage_status")
     matched = covering_period_join(
         claims.select(*claim),
-        periods.selectExpr("member_id", *held, "status AS coverage_status"),
+        materialize(needed, "periods"),
         key="member_id",
         day="service_date",
         start="coverage_start",

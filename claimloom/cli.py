@@ -18,10 +18,15 @@ from claimloom.governance.views import create_views
 from claimloom.ingestion.landing import Landing
 from claimloom.ingestion.lines import malformed_lines
 from claimloom.ingestion.loader import ingest
-from claimloom.plans.build import replay_quarantine
-from claimloom.plans.platform import dashboard_panels, run_platform
+from claimloom.marts.model import Model
+from claimloom.plans.build import compact_tables
+from claimloom.plans.platform import run_platform
+from claimloom.plans.reports import dashboard_panels
+from claimloom.plans.withdrawal import withdraw_claims
+from claimloom.quality.gate import ChecksFailed, Gate
 from claimloom.session import build_session
 from claimloom.sources.warehouse import Warehouse
+from claimloom.staging.load import replay_errors
 
 _FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 _FOLDERS = {
@@ -57,18 +62,28 @@ def _query(options: argparse.Namespace) -> None:
         _show(result, options)
 
 
-def _run(options: argparse.Namespace) -> None:
-    """Load new files and bring staging, the marts and the check results up to date."""
-    spark = _session()
-    history = Dataset(spark, options.history).raw if options.history else None
-    warehouse = Warehouse(spark, options.warehouse, raw_history=history)
+def _run(options: argparse.Namespace) -> int:
+    """Load new files and bring staging and the marts up to date. Exits with 1 if blocked."""
+    warehouse = _warehouse(options)
     if options.grants:
         load_grants(warehouse, options.grants)
-    landing, calendar = Landing(spark, options.landing), Calendar(*options.calendar)
     started = warehouse.clock()
-    run_platform(warehouse, landing, calendar, gated=options.gated)
+    try:
+        report = run_platform(
+            warehouse,
+            Landing(warehouse.spark, options.landing),
+            Model(calendar=Calendar(*options.calendar)),
+            gate=options.gate,
+            backfill=[_FEEDS_BY_NAME[name] for name in options.backfill],
+        )
+    except ChecksFailed as blocked:
+        print(f"{blocked}; see {warehouse.check_results.path}")
+        return 1
     steps = warehouse.audit.table.read().where(F.col("run_ts") >= time_literal(started))
     _show(steps.orderBy("log_id").drop("source", "run_by", "warehouse"), options)
+    for name in report.stale_feeds:
+        print(f"The {name} feed is stale")
+    return 0
 
 
 def _ingest(options: argparse.Namespace) -> int:
@@ -104,12 +119,22 @@ def _manifest(options: argparse.Namespace) -> None:
 
 def _replay(options: argparse.Namespace) -> None:
     """Reload quarantined rows whose keys came under another name; the next run passes them on."""
-    replay_quarantine(Warehouse(_session(), options.warehouse), _FEEDS_BY_NAME[options.feed])
+    replay_errors(_warehouse(options), _FEEDS_BY_NAME[options.feed])
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take a delivered claims file out of staging, the quarantine and the marts, for good."""
+    withdraw_claims(_warehouse(options), options.file)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the upserted tables as full copies, which makes them quicker to read."""
+    compact_tables(_warehouse(options))
 
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Show the operations dashboard as a role sees it."""
-    panels = dashboard_panels(Warehouse(_session(), options.warehouse), options.role)
+    panels = dashboard_panels(_warehouse(options), options.role)
     for title, panel in panels.items():
         print(title)
         _show(panel, options)
@@ -117,9 +142,14 @@ def _dashboard(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     """Run a Spark SQL statement over the tables that a role may see."""
-    spark = _session()
-    create_views(Warehouse(spark, options.warehouse), options.role)
-    _show(spark.sql(options.statement), options)
+    create_views(_warehouse(options), options.role)
+    _show(_session().sql(options.statement), options)
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    folder = getattr(options, "history", None)
+    history = Dataset(_session(), folder).raw_input if folder else None
+    return Warehouse(_session(), options.warehouse, raw_history=history)
 
 
 def _session() -> SparkSession:
@@ -151,9 +181,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--warehouse", help="where to keep the tables that the query stores")
 
     run = add(_run, "warehouse", "landing", shows=True)
-    run.add_argument("--history", help="a folder of raw tables from before this warehouse")
     run.add_argument("--grants", help="a CSV file of role grants that replaces the stored ones")
-    run.add_argument("--gated", action="store_true", help="stop if a staging check fails")
+    run.add_argument(
+        "--gate", type=Gate, choices=Gate, default=Gate.RECORD, help="what a failed check does"
+    )
+    run.add_argument(
+        "--backfill", nargs="+", default=(), choices=_FEEDS_BY_NAME, help="fill in new fields"
+    )
     run.add_argument(
         "--calendar",
         nargs=2,
@@ -172,8 +206,13 @@ def _parser() -> argparse.ArgumentParser:
     add(_validate, "landing", shows=True)
     add(_manifest, "landing", shows=True)
     add(_replay, "warehouse").add_argument("feed", choices=_FEEDS_BY_NAME)
-    add(_dashboard, "warehouse", shows=True).add_argument("role")
+    add(_withdraw, "warehouse").add_argument("file", help="the name under which it was delivered")
+    add(_compact, "warehouse")
+    dashboard = add(_dashboard, "warehouse", shows=True)
+    dashboard.add_argument("role")
     sql = add(_sql, "warehouse", shows=True)
     sql.add_argument("role")
     sql.add_argument("statement")
+    for reader in (run, dashboard, sql):
+        reader.add_argument("--history", help="a folder of raw tables outside the warehouse")
     return parser

@@ -2,25 +2,25 @@
 
 from dataclasses import dataclass, replace
 from datetime import datetime
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.feeds import CLAIMS, FEEDS, PATIENTS, RAW_SCHEMA, Feed
+from claimloom.functions.periods import loaded_before
 from claimloom.marts.members import member_versions
 from claimloom.marts.providers import PROVIDER_DETAILS, current_providers
 from claimloom.scratch import materialize
-from claimloom.sources import filesystem
 from claimloom.sources.audit import LOG_SCHEMA
-from claimloom.sources.warehouse import GRANT_SCHEMA
+from claimloom.sources.intake import InputTable, input_state
+from claimloom.sources.warehouse import GRANT_SCHEMA, Warehouse
 from claimloom.staging.merge import merge
-from claimloom.staging.typed import accepted, classify, loaded_before, stage
+from claimloom.staging.typed import accepted, classify, stage
 
 LANDING_SCHEMA = "file_name string, line_no bigint, line_text string, landed_at timestamp_ntz"
 CHANGE_SCHEMA = f"change_id bigint, op string, changed_at timestamp_ntz, {CLAIMS.schema}"
 
 INPUT_SCHEMAS = {
-    **{f"raw_{feed.name}": RAW_SCHEMA for feed in FEEDS},
+    **{feed.raw_name: RAW_SCHEMA for feed in FEEDS},
     "raw_providers": RAW_SCHEMA,
     "landing_lines": LANDING_SCHEMA,
     "claim_changes": CHANGE_SCHEMA,
@@ -28,62 +28,51 @@ INPUT_SCHEMAS = {
     "role_lob_mapping": GRANT_SCHEMA,
 }
 
-# The smallest split that Spark cuts by default, and the least compressed JSON worth a task.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_SMALLEST_TASK_BYTES = 200 << 10
-
 
 @dataclass(frozen=True)
 class Dataset:
-    """The Parquet tables `<folder>/<name>.parquet`, optionally cut to a range of load times."""
+    """The Parquet tables `<folder>/<name>.parquet`, optionally without the later raw rows."""
 
     spark: SparkSession
     folder: str
-    loads_from: datetime | None = None
-    loads_before: datetime | None = None
+    loads_before: datetime = datetime.max
 
     def before(self, cutoff: datetime) -> "Dataset":
         """The dataset with only the raw rows that were loaded before `cutoff`."""
         return replace(self, loads_before=cutoff)
 
-    def since(self, cutoff: datetime) -> "Dataset":
-        """The dataset with only the raw rows that were loaded from `cutoff` on."""
-        return replace(self, loads_from=cutoff)
+    def two_runs(self, warehouse_dir: str | None, cutoff: datetime) -> tuple[Warehouse, Warehouse]:
+        """One warehouse, for a run that sees the loads before `cutoff` and one that sees all."""
+        first = Warehouse(self.spark, warehouse_dir, raw_history=self.before(cutoff).raw_input)
+        return first, first.with_history(self.raw_input)
 
-    def batch_id(self) -> str:
-        """An id for these rows as one batch. It stays the same until the tables grow."""
-        size = filesystem.total_bytes(self.spark, self.folder)
-        description = f"{self.folder} {size} {self.loads_from} {self.loads_before}"
-        return f"input-{sha256(description.encode()).hexdigest()[:16]}"
+    def state(self, *names: str) -> str:
+        """A batch id that stays the same until the files of one of these tables change."""
+        return input_state(*map(self.input, names))
 
     def path(self, name: str) -> str:
         """The file or folder that holds an input table."""
         return f"{self.folder}/{name}.parquet"
 
+    def input(self, name: str) -> InputTable:
+        """An input table, whole."""
+        return InputTable(self.spark, self.path(name), INPUT_SCHEMAS[name])
+
+    def raw_input(self, feed: Feed) -> InputTable:
+        """A feed's raw table, as far as it is visible."""
+        return replace(self.input(feed.raw_name), loads_before=self.loads_before)
+
     def table(self, name: str) -> DataFrame:
-        """An input table, whole and as it is stored."""
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        """The rows of an input table, whole and as they are stored."""
+        return self.input(name).read()
 
     def grants(self) -> DataFrame:
         """Which role may see which line of business."""
         return self.table("role_lob_mapping")
 
     def raw(self, feed: Feed) -> DataFrame:
-        """A feed's raw rows, ready to be parsed.
-
-        JSON compresses so well that one split can hold seconds of parsing, so a table with far
-        fewer splits than there are cores is spread out. A large table is never shuffled here.
-        """
-        name = f"raw_{feed.name}"
-        rows = self.table(name)
-        if self.loads_from:
-            rows = rows.where(~loaded_before(self.loads_from))
-        if self.loads_before:
-            rows = rows.where(loaded_before(self.loads_before))
-        size = filesystem.total_bytes(self.spark, self.path(name))
-        splits = max(size / _SMALLEST_SPLIT_BYTES, 1)
-        tasks = min(size // _SMALLEST_TASK_BYTES, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, "_metadata.row_index") if tasks >= 2 * splits else rows
+        """A feed's visible raw rows."""
+        return self.raw_input(feed).read()
 
     def staged(self, feed: Feed) -> DataFrame:
         """A feed's typed rows, repeats included."""

@@ -48,6 +48,11 @@ class Feed:
         """The columns of a staged row with their SQL types."""
         return f"{self.field_schema}, source_file string, loaded_at timestamp_ntz"
 
+    @property
+    def raw_name(self) -> str:
+        """The name of the feed's raw table."""
+        return f"raw_{self.name}"
+
     @property
     def staging_name(self) -> str:
         """The name of the feed's staging table."""
@@ -62,6 +67,10 @@ class Feed:
         last = max(map(self.field_names.index, (name, *self.required)))
         return replace(self, fields=self.fields[: last + 1])
 
+    def plus(self, *fields: Field) -> "Feed":
+        """A copy of the feed with further fields."""
+        return replace(self, fields=(*self.fields, *fields))
+
     def with_field(self, name: str, **changes: object) -> "Feed":
         """A copy of the feed in which one field is declared differently."""
         if name not in self.field_names:

@@ -7,13 +7,13 @@ sees everything, so storage permissions must keep restricted roles away from the
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.masks import Mask, hide, redact, zip_area
 from claimloom.operators.frames import literal_rows
 from claimloom.operators.joins import having_key, lookup
-from claimloom.sources.warehouse import GRANT_SCHEMA
+from claimloom.sources import filesystem
 
 # The roles that see every row and every value. All other roles are restricted.
 PRIVILEGED_ROLES = ("engineer", "admin")
@@ -46,27 +46,33 @@ def view_as(rows: DataFrame, policy: Policy, grants: DataFrame, role: str) -> Da
     return rows.withColumns({name: mask(F.col(name)) for name, mask in policy.masks.items()})
 
 
+def known_roles(grants: DataFrame, more_roles: Sequence[str] = ()) -> DataFrame:
+    """Each `role_name` in `grants` or in `more_roles`, once."""
+    more = literal_rows(grants.sparkSession, zip(more_roles), "role_name string")
+    return grants.select("role_name").union(more).dropna().distinct()
+
+
 def view_per_role(
     rows: DataFrame, policy: Policy, grants: DataFrame, more_roles: Sequence[str] = ()
 ) -> DataFrame:
     """`view_as` for every role in `grants` and in `more_roles` at once, told apart by `role_name`.
 
-    The table is read once. Each row offers itself under two audiences, everything and its own
-    scope, and an equi-join finds the roles in each, so rows never meet roles that cannot see them.
+    The table is read once. A row finds the restricted roles that hold its scope by an equi-join,
+    and the roles that see everything are added to those, so they need no join key of their own.
     """
-    everything = F.lit("*")
     is_unscoped = F.col("role_name").isin(*PRIVILEGED_ROLES) | F.lit(policy.scope is None)
-    granted = F.when(is_unscoped, everything).otherwise(F.expr("'=' || line_of_business"))
-    without_grants = literal_rows(rows.sparkSession, [(r, None) for r in more_roles], GRANT_SCHEMA)
-    audiences = (
-        grants.unionByName(without_grants)
-        .select("role_name", granted.alias("_audience"))
-        .dropna()
-        .distinct()
-    )
-    offered = [everything, F.expr(f"'=' || {policy.scope}")] if policy.scope else [everything]
-    offers = rows.withColumn("_audience", F.explode(F.array(*offered)))
-    visible = lookup(offers, audiences, ["_audience"], "inner").select("role_name", *rows.columns)
+    unscoped = known_roles(grants, more_roles).where(is_unscoped)
+    scoped, roles = rows, unscoped.agg(F.collect_list("role_name")).scalar()
+    if policy.scope:
+        holders = (
+            grants.where(~is_unscoped)
+            .groupBy(F.col("line_of_business").alias(policy.scope))
+            .agg(F.collect_set("role_name").alias("_holders"))
+        )
+        scoped = lookup(rows, holders, [policy.scope])
+        roles = F.concat(roles, F.coalesce("_holders", F.array()))
+    with_roles = scoped.withColumn("_roles", roles)
+    visible = with_roles.select(F.explode("_roles").alias("role_name"), *rows.columns)
     return _mask_restricted(visible, policy.masks)
 
 
@@ -76,17 +82,26 @@ def mask_per_role(rows: DataFrame, masks: Mapping[str, Mask], roles: Sequence[st
     return _mask_restricted(rows.select(role_name, "*"), masks)
 
 
-def write_extracts(rows_per_role: DataFrame, folder: str) -> DataFrame:
-    """Write each role's rows to a subfolder of a new folder, and return what was written.
+def write_extracts(rows_per_role: DataFrame, roles: DataFrame, folder: str) -> DataFrame:
+    """Give each of the `roles` a subfolder of `folder/current` with its rows, and return them all.
 
-    A subfolder is named after the role and a hash of its name, because role names can differ in
-    ways that folder names cannot, such as by case alone.
+    A role without rows gets an empty subfolder. Earlier extracts are kept in `folder/superseded`.
     """
+    spark, current = rows_per_role.sparkSession, f"{folder}/current"
+
+    def write(path: str) -> None:
+        rows_per_role.select("*", _extract_name()).write.partitionBy("extract").parquet(path)
+        for (name,) in roles.select(_extract_name()).collect():
+            filesystem.make_folder(spark, f"{path}/extract={name}")
+
+    filesystem.publish_folder(spark, current, f"{folder}/superseded", write)
+    return spark.read.schema(rows_per_role.schema).parquet(current).select(*rows_per_role.columns)
+
+
+def _extract_name() -> Column:
+    """The role and a hash of it, since role names can differ where folder names cannot."""
     readable = "left(regexp_replace(role_name, '[^A-Za-z0-9_]+', '_'), 64)"
-    extract = F.expr(f"{readable} || '-' || left(sha2(role_name, 256), 16)")
-    rows_per_role.withColumn("extract", extract).write.partitionBy("extract").parquet(folder)
-    reader = rows_per_role.sparkSession.read.schema(rows_per_role.schema)
-    return reader.parquet(folder).select(*rows_per_role.columns)
+    return F.expr(f"{readable} || '-' || left(sha2(role_name, 256), 16) AS extract")
 
 
 def _mask_restricted(rows: DataFrame, masks: Mapping[str, Mask]) -> DataFrame:

@@ -16,6 +16,7 @@ from claimloom.governance.policies import (
     IDENTITY_MASKS,
     LINE_POLICY,
     MEMBER_POLICY,
+    known_roles,
     mask_per_role,
     view_per_role,
     write_extracts,
@@ -72,7 +73,8 @@ def row_access(spark: SparkSession, data_dir: str, extracts_dir: str | None = No
     claims = with_member(data.merged(CLAIM_PAYMENTS), data.merged(PATIENTS), "line_of_business")
     shared = ("claim_id", "member_id", "line_of_business", "service_date", "paid_amount")
     visible = view_per_role(claims.select(*shared), LINE_POLICY, data.grants(), BUILT_IN_ROLES)
-    return write_extracts(visible, extracts_dir or scratch_folder(spark, "extracts"))
+    roles = known_roles(data.grants(), BUILT_IN_ROLES)
+    return write_extracts(visible, roles, extracts_dir or scratch_folder(spark, "extracts"))
 
 
 def pa_dashboard(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from claimloom.feeds import FEEDS
 from claimloom.governance.policies import LINE_POLICY, MEMBER_POLICY, PRIVILEGED_ROLES, view_as
 from claimloom.marts.providers import PROVIDER_COLUMNS
+from claimloom.operators.joins import lookup
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import read_merged
 
@@ -12,11 +13,17 @@ from claimloom.staging.merge import read_merged
 def governed_marts(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
     """The marts by name, as a role sees them under the grants that are stored now."""
     grants = warehouse.grants.read()
+    claims = view_as(warehouse.fct_claims.read(), LINE_POLICY, grants, role)
+    codes = warehouse.fct_claim_diagnoses.read()
+    if role not in PRIVILEGED_ROLES:
+        codes = lookup(codes, claims, ["claim_id"], "left_semi")
     return {
         "dim_date": warehouse.dim_date.read(),
         "dim_provider": warehouse.dim_provider.read().select(*PROVIDER_COLUMNS),
         "dim_member": view_as(warehouse.dim_member.read(), MEMBER_POLICY, grants, role),
-        "fct_claims": view_as(warehouse.fct_claims.read(), LINE_POLICY, grants, role),
+        "dim_diagnosis": warehouse.dim_diagnosis.read(),
+        "fct_claims": claims,
+        "fct_claim_diagnoses": codes,
         "pa_metrics_mart": view_as(warehouse.pa_metrics_mart.read(), LINE_POLICY, grants, role),
     }
 
@@ -39,10 +46,11 @@ def _lower_layers(warehouse: Warehouse) -> dict[str, DataFrame]:
     tables = {
         "run_log": warehouse.audit.table.read(),
         "check_results": warehouse.check_results.read(),
+        "feed_freshness": warehouse.feed_freshness.read(),
         "role_lob_mapping": warehouse.grants.read(),
     }
     for feed in FEEDS:
-        tables[f"raw_{feed.name}"] = warehouse.raw(feed).read()
+        tables[feed.raw_name] = warehouse.raw_rows(feed)
         tables[feed.staging_name] = read_merged(warehouse.merged(feed), feed)
         tables[f"{feed.name}_errors"] = warehouse.errors(feed).read()
     return tables

@@ -1,42 +1,35 @@
 """Delivering flat tables in the nested shape of the feeds, as gzipped JSON lines."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.feeds import CLAIMS, COVERAGE, PATIENTS, PRIOR_AUTH, Feed
-from claimloom.functions.payload import decimal_type
-from claimloom.operators.documents import nest, shred
+from claimloom.operators.documents import nest
 from claimloom.operators.frames import cached
 from claimloom.session import for_each
-from claimloom.sources.tables import SnapshotTable, Write
+from claimloom.sources import filesystem
 from claimloom.sources.warehouse import Warehouse
 
 # How long the coverage that comes with an enrollment lasts.
 COVERAGE_DAYS = 365
 
-# A difference of two amounts needs one more digit than an amount.
-_EXPORTED_CLAIMS = CLAIMS.with_field("member_liability", type=decimal_type(13, 2))
-
-
-class ExportFolder(SnapshotTable):
-    """Gzipped JSON lines that are replaced whole. They read back as unparsed `raw_data`."""
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        as_json = super()._writer(rows).format("json")
-        return as_json.options(compression="gzip", ignoreNullFields=False)
-
-    def _scan(self, writes: list[Write]) -> DataFrame:
-        return self.spark.read.text([write.folder for write in writes]).toDF("raw_data")
+_FIRST_WORD = r"\P{IsWhite_Space}+"
 
 
 def export_feed(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
-    """Replace a feed's export with a document per row, and return the documents read back.
+    """Let `exports/<feed>` hold a document per row and nothing else, and read the documents back.
 
-    The documents hold those of the feed's fields that `rows` has, with nulls spelled out.
+    The documents hold those of the feed's fields that `rows` has, with nulls spelled out. Earlier
+    exports are kept apart, in `superseded_exports`.
     """
+    spark, folder = warehouse.spark, warehouse.path(f"exports/{feed.name}")
     fields = [field for field in feed.fields if field.name in rows.columns]
-    folder = warehouse.table(ExportFolder, f"exports/{feed.name}")
-    return shred(folder.replace(nest(rows, fields)), fields)
+    documents = nest(rows, fields)
+    writer = documents.write.format("json").options(compression="gzip", ignoreNullFields=False)
+    archive = warehouse.path(f"superseded_exports/{feed.name}")
+    filesystem.publish_folder(spark, folder, archive, writer.save)
+    stored = spark.read.schema(documents.schema).json(folder, mode="FAILFAST")
+    return stored.selectExpr(*(f"{field.path} AS {field.name}" for field in fields))
 
 
 def export_feeds(
@@ -47,10 +40,10 @@ def export_feeds(
     The line of business is the plan's first word, coverage follows from enrollment, and the member
     owes what was allowed but not paid.
     """
-    with_lines = members.withColumn("line_of_business", F.substring_index("plan_type", " ", 1))
-    with cached(with_lines) as patients:
+    line = F.regexp_substr("plan_type", F.lit(_FIRST_WORD))
+    with cached(members.withColumn("line_of_business", line)) as patients:
         tables = {
-            _EXPORTED_CLAIMS: claims.withColumn(
+            CLAIMS: claims.withColumn(
                 "member_liability", F.col("allowed_amount") - F.col("paid_amount")
             ),
             PATIENTS: patients,

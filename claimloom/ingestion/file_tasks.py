@@ -1,5 +1,6 @@
 """The byte-level steps that Spark tasks run on landed files. Each holds one block at a time."""
 
+import codecs
 import gzip
 import hashlib
 import io
@@ -72,6 +73,13 @@ def measure_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.RecordBatch.from_pylist([measures])
 
 
+def marked_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield the names of those files whose content starts with a byte-order mark."""
+    for stored, file in _opened(folder_uri, batches):
+        if stored.size and file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8:
+            yield pa.RecordBatch.from_pylist([{"file_name": stored.base_name}])
+
+
 def read_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield the lines of each named file, each file being a single split."""
     for stored, file in _opened(folder_uri, batches):

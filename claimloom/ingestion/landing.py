@@ -1,8 +1,9 @@
 """The landing folder, where delivered files wait to be loaded."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.feeds import FEEDS, Feed
+from claimloom.functions.periods import time_literal
 from claimloom.ingestion import file_tasks
 from claimloom.operators.frames import literal_rows
 from claimloom.operators.joins import lookup
@@ -19,7 +21,6 @@ from claimloom.sources.warehouse import Warehouse
 
 LINES_PER_BLOCK = 1024
 
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 # Names that Spark's file sources would skip, fail to parse, or take for another compression.
 _MISLEADING_NAME = re.compile(r"^[._]|:|\.(?!gz$)(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?)$")
 _MEASURES_SCHEMA = (
@@ -33,6 +34,13 @@ def arrival_times(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
 
 
+def landed_between(lines: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The lines of the files that landed from `start` on and before `end`."""
+    landed_at = F.col("landed_at")
+    is_due = (landed_at >= time_literal(start)) & (landed_at < time_literal(end))
+    return lookup(lines, arrival_times(lines).where(is_due), ["file_name"], "left_semi")
+
+
 @dataclass(frozen=True)
 class Landing:
     """A shared folder of JSON-lines files. A file's feed is its name up to the first hyphen."""
@@ -75,10 +83,18 @@ class Landing:
             return [name for name in names if name != file_tasks.UNFINISHED_FOLDER]
         return [name for name in names if name.partition("-")[0] == feed.name]
 
-    def read_lines(self, names: Sequence[str]) -> DataFrame:
-        """Each `line_text` of some files, with its `file_name` and where in the file it stood."""
-        lines = self._scan([name for name in names if not _MISLEADING_NAME.search(name)])
-        if others := list(filter(_MISLEADING_NAME.search, names)):
+    def read_lines(self, names: Sequence[str], may_be_marked: bool = True) -> DataFrame:
+        """Each `line_text` of some files, with its `file_name` and where in the file it stood.
+
+        Spark's text source would drop a leading byte-order mark, which makes a line malformed, so
+        files that have one are read like those with misleading names.
+        """
+        others = set(filter(_MISLEADING_NAME.search, names))
+        if may_be_marked:
+            marked = self._per_file(names, file_tasks.marked_files, "file_name string")
+            others.update(row.file_name for row in marked.collect())
+        lines = self._scan([name for name in names if name not in others])
+        if others:
             lines = lines.unionByName(self._per_file(others, file_tasks.read_files, lines.schema))
         return lines
 
@@ -134,7 +150,7 @@ class Landing:
         Only one task can unzip a file. The lines of a large gzipped file are therefore dealt out
         at once, so that this task is spared parsing and writing them.
         """
-        paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", f"{self.folder}/{name}") for name in names]
+        paths = [filesystem.without_wildcards(f"{self.folder}/{name}") for name in names]
         text = self.spark.read.text(paths)
         is_gzipped = F.col("_metadata.file_name").endswith(file_tasks.GZIP_SUFFIX)
         is_bottleneck = is_gzipped & (F.col("_metadata.file_size") > self.large_gzip_bytes)
@@ -142,12 +158,11 @@ class Landing:
         return _with_origin(text.where(~is_bottleneck)).unionByName(dealt_out)
 
     def _per_file(
-        self, names: Sequence[str], task: Callable, schema: StructType | str
+        self, names: Collection[str], task: Callable, schema: StructType | str
     ) -> DataFrame:
         """The rows that one of `file_tasks` yields, with the files shared among all cores."""
         listed = literal_rows(self.spark, [(name,) for name in names], "file_name string")
-        spread = listed.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-        return spread.mapInArrow(partial(task, self._uri()), schema)
+        return listed.mapInArrow(partial(task, self._uri()), schema)
 
     def _uri(self) -> str:
         return filesystem.qualified_uri(self.spark, self.folder)

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.feeds import FEEDS, Feed
-from claimloom.functions.numbers import count_where
+from claimloom.functions.numbers import count_total, count_where
 from claimloom.functions.periods import time_literal
 from claimloom.ingestion.landing import Landing
 from claimloom.ingestion.lines import HAS_CONTENT, with_problem
 from claimloom.operators.frames import literal_rows
+from claimloom.scratch import materialize
 from claimloom.session import for_each
 from claimloom.sources.audit import FAILED, SKIPPED, SUCCESS
-from claimloom.sources.warehouse import FILE_LOAD_SCHEMA, Warehouse
+from claimloom.sources.warehouse import Warehouse
 
 LOADED, REFUSED, HELD_BACK = "loaded", "refused", "held back"
 
@@ -36,13 +37,6 @@ class FeedLoad(NamedTuple):
     refused_files: tuple[str, ...] = ()
 
 
-class _Findings(NamedTuple):
-    file_name: str
-    row_count: int = 0
-    malformed_lines: int = 0
-    modified: int = 0
-
-
 def ingest(
     warehouse: Warehouse,
     landing: Landing,
@@ -69,7 +63,8 @@ def ingest(
                 step.message = f"Malformed lines in: {', '.join(outcome.refused_files)}"
         return outcome
 
-    return for_each(warehouse.spark, feeds, load)
+    with warehouse.audit.together():
+        return for_each(warehouse.spark, feeds, load)
 
 
 def _not_yet_loaded(warehouse: Warehouse, feed: Feed, names: list[str]) -> list[str]:
@@ -88,44 +83,47 @@ def _load_files(
 ) -> FeedLoad:
     if not names:
         return FeedLoad(feed.name, SKIPPED)
-    files = _inspect(landing, names)
-    broken = [file for file in files if file.malformed_lines]
-    accepted = [] if atomic and broken else [file for file in files if not file.malformed_lines]
-    batch_id, now = f"load-{uuid4().hex}", warehouse.clock()
-
-    def record(file: _Findings) -> tuple:
-        status = REFUSED if file.malformed_lines else LOADED if accepted else HELD_BACK
-        return file.file_name, status, file.row_count, file.malformed_lines, now
-
-    records = literal_rows(warehouse.spark, map(record, files), FILE_LOAD_SCHEMA)
-    warehouse.file_loads(feed).append(records.hint("rebalance"), batch_id)
-    if accepted:
-        rows = _payloads(landing, accepted).withColumn("loaded_at", time_literal(now))
-        warehouse.raw(feed).append(rows, batch_id)
-    return FeedLoad(
-        feed.name,
-        status=SUCCESS if accepted else FAILED,
-        files_loaded=sum(file.row_count > 0 for file in accepted),
-        rows_loaded=sum(file.row_count for file in accepted),
-        rows_refused=sum(file.row_count for file in broken),
-        refused_files=tuple(file.file_name for file in broken),
-    )
-
-
-def _inspect(landing: Landing, names: list[str]) -> list[_Findings]:
-    """Count each file's rows and malformed lines. One row per file comes back."""
+    findings = materialize(_inspect(landing, names), "findings")
+    totals = findings.agg(
+        count_where("malformed_lines = 0 AND row_count > 0").alias("files_loaded"),
+        count_total("IF(malformed_lines = 0, row_count, 0)").alias("rows_loaded"),
+        count_total("IF(malformed_lines > 0, row_count, 0)").alias("rows_refused"),
+        F.expr("collect_set(IF(malformed_lines > 0, file_name, NULL)) AS refused"),
+        F.expr("min(IF(is_listed, NULL, file_name)) AS stray"),
+        F.max("modified").alias("modified"),
+    ).first()
+    if totals.stray:
+        raise IsADirectoryError(f"{totals.stray} lies in a subfolder of {landing.folder}")
+    accepted = [] if atomic and totals.refused else sorted(set(names) - set(totals.refused))
+    batch_id, now = f"load-{uuid4().hex}", time_literal(warehouse.clock())
+
+    sound = LOADED if accepted else HELD_BACK
+    status = F.when(F.col("malformed_lines") > 0, REFUSED).otherwise(sound)
+    records = findings.withColumns({"status": status, "attempted_at": now})
+    warehouse.file_loads(feed).append(records.drop("is_listed", "modified"), batch_id)
+    refusals = totals.rows_refused, tuple(sorted(totals.refused))
+    if not accepted:
+        return FeedLoad(feed.name, FAILED, 0, 0, *refusals)
+    rows = _payloads(landing, accepted, totals.modified).withColumn("loaded_at", now)
+    warehouse.raw(feed).append(rows, batch_id)
+    return FeedLoad(feed.name, SUCCESS, totals.files_loaded, totals.rows_loaded, *refusals)
+
+
+def _inspect(landing: Landing, names: list[str]) -> DataFrame:
+    """Each file's rows, malformed lines and time of change, and whether it `is_listed` in names."""
     by_file = with_problem(landing.read_lines(names)).groupBy("file_name")
-    counts = by_file.agg(count_where(HAS_CONTENT), F.count("problem"), F.max("modified"))
-    found = {row.file_name: _Findings(*row) for row in counts.collect()}
-    if strays := found.keys() - set(names):
-        raise IsADirectoryError(f"{min(strays)} lies in a subfolder of {landing.folder}")
-    return [found.get(name, _Findings(name)) for name in names]
+    found = by_file.agg(
+        count_where(HAS_CONTENT).alias("row_count"),
+        F.count("problem").alias("malformed_lines"),
+        F.max("modified").alias("modified"),
+    )
+    listed = literal_rows(landing.spark, zip(names), "file_name string")
+    return listed.withColumn("is_listed", F.lit(True)).join(found, "file_name", "full").fillna(0)
 
 
-def _payloads(landing: Landing, files: list[_Findings]) -> DataFrame:
-    """The non-blank lines of inspected files; fails if one was replaced since the inspection."""
-    inspected_up_to = max(file.modified for file in files)
-    lines = landing.read_lines([file.file_name for file in files]).where(HAS_CONTENT)
+def _payloads(landing: Landing, names: list[str], inspected_up_to: int) -> DataFrame:
+    """The non-blank lines of accepted files; fails if one was replaced since the inspection."""
+    lines = landing.read_lines(names, may_be_marked=False).where(HAS_CONTENT)
     return lines.selectExpr(
         f"""CASE WHEN modified <= {inspected_up_to} THEN line_text
                  ELSE raise_error(file_name || ' changed during the load') END AS raw_data""",

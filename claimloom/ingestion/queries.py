@@ -10,15 +10,13 @@ from claimloom.dataset import Dataset
 from claimloom.defaults import INGEST_TIME
 from claimloom.feeds import CLAIMS, FEEDS, LINEAGE, PATIENTS, PRIOR_AUTH, Feed
 from claimloom.functions.payload import Field
-from claimloom.functions.periods import time_literal
 from claimloom.ingestion.export import export_feeds
-from claimloom.ingestion.landing import Landing, arrival_times
+from claimloom.ingestion.landing import Landing, arrival_times, landed_between
 from claimloom.ingestion.lines import malformed_lines, repaired_files
 from claimloom.ingestion.loader import FeedLoad, ingest
 from claimloom.operators.changes import conform
 from claimloom.operators.documents import shred
 from claimloom.operators.frames import labelled, literal_rows, stack
-from claimloom.operators.joins import lookup
 from claimloom.scratch import scratch_folder
 from claimloom.sources.warehouse import Warehouse
 
@@ -99,7 +97,6 @@ def raw_ingest_once(
     purpose. One row per run and feed.
     """
     lines = Dataset(spark, data_dir).table("landing_lines")
-    early_files = arrival_times(lines).where(F.col("landed_at") < time_literal(second_wave_from))
     root = scratch_folder(spark, "warehouse")
     landing = Landing.inside(Warehouse(spark, root))
 
@@ -109,9 +106,9 @@ def raw_ingest_once(
         loads = ingest(warehouse, landing, force=force)
         return labelled(_load_report(warehouse, loads).drop("status"), run_no=run_no)
 
-    landing.upload(lookup(lines, early_files, ["file_name"], "left_semi"))
+    landing.upload(landed_between(lines, datetime.min, second_wave_from))
     first = run(1)
-    landing.upload(lookup(lines, early_files, ["file_name"], "left_anti"))
+    landing.upload(landed_between(lines, second_wave_from, datetime.max))
     return stack([first, run(2), run(3), run(4, force=(CLAIMS,))])
 
 

@@ -65,17 +65,17 @@ def claim_fact(
     members: DataFrame,
     providers: DataFrame,
     calendar: Calendar,
-    keep: Sequence[str] = (),
+    columns: Sequence[str] = FACT_COLUMNS,
 ) -> DataFrame:
     """One fact row per claim, with today's member and provider; no match gives nulls.
 
     `members` and `providers` have one row per key. `date_key` needs no join, because the date
-    dimension is a plain range of days.
+    dimension is a plain range of days. `columns` may be SQL expressions.
     """
     with_members = with_member(claims, members, *MEMBER_CONTEXT)
     in_context = lookup(with_members, providers.select(*PROVIDER_COLUMNS), ["provider_npi"])
     date_key = F.when(calendar.contains("service_date"), F.col("service_date"))
-    return with_financials(in_context).withColumn("date_key", date_key).select(*FACT_COLUMNS, *keep)
+    return with_financials(in_context).withColumn("date_key", date_key).selectExpr(*columns)
 
 
 def claims_as_of_service(claims: DataFrame, history: DataFrame) -> DataFrame:

@@ -1,11 +1,18 @@
 """All diagnoses of a claim, where the claim fact has room only for the first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.feeds import LINEAGE
-from claimloom.functions.payload import Field
+from claimloom.functions.labels import or_unknown
+from claimloom.functions.numbers import count_where, total_or_zero
+from claimloom.functions.payload import NULL_TOKENS, PAYLOAD, Field
+from claimloom.marts.summaries import Summary
 from claimloom.operators.documents import flatten
+from claimloom.operators.joins import lookup
+from claimloom.staging.typed import accepted
+
+DIAGNOSES_TYPE = "array<struct<code: string, display: string>>"
 
 _DIAGNOSIS = (Field("diagnosis_code", path="code"), Field("diagnosis_display", path="display"))
 
@@ -30,3 +37,54 @@ def diagnosis_dimension(lines: DataFrame) -> DataFrame:
             F.sum("count").alias("mentions"),
         )
     )
+
+
+def listed_diagnoses() -> Column:
+    """The code and display name of each diagnosis of a parsed claim, as sent."""
+    return F.expr(PAYLOAD.at("diagnosis").sql(DIAGNOSES_TYPE))
+
+
+def diagnosis_spend(fact: DataFrame, claim_codes: DataFrame, names: DataFrame) -> DataFrame:
+    """Claims, members and payments per line of business and code, in all and where primary."""
+    is_primary = "primary_dx_code = diagnosis_code"
+    totals = (
+        lookup(claim_codes, fact, ["claim_id"], "inner")
+        .groupBy(or_unknown("line_of_business"), "diagnosis_code")
+        .agg(
+            F.count("*").alias("claims"),
+            F.count_distinct("member_id").alias("members"),
+            total_or_zero("paid_amount").alias("total_paid"),
+            count_where(is_primary).alias("primary_claims"),
+            total_or_zero(f"CASE WHEN {is_primary} THEN paid_amount END").alias("primary_paid"),
+        )
+    )
+    line, code, *figures = totals.columns
+    return lookup(totals, names, [code]).select(line, code, "diagnosis_display", *figures)
+
+
+def _mentions(claims: DataFrame) -> DataFrame:
+    """A row per typed claim and diagnosis, or one of nulls for a claim without any."""
+    texts = {field.name: F.col(field.path) for field in _DIAGNOSIS}
+    return claims.select("claim_id", F.inline_outer("diagnoses")).select(
+        "claim_id",
+        *(F.when(~text.isin(*NULL_TOKENS), text).alias(name) for name, text in texts.items()),
+    )
+
+
+def _least_names(mentions: DataFrame) -> DataFrame:
+    by_code = mentions.where("diagnosis_code IS NOT NULL").groupBy("diagnosis_code")
+    return by_code.agg(F.min("diagnosis_display").alias("diagnosis_display"))
+
+
+def _distinct_codes(mentions: DataFrame) -> DataFrame:
+    by_claim = mentions.groupBy("claim_id").agg(F.collect_set("diagnosis_code").alias("codes"))
+    return by_claim.select("claim_id", F.explode_outer("codes").alias("diagnosis_code"))
+
+
+# Each code with its least display name. A claim without keys still names its codes.
+DIAGNOSIS_NAMES = Summary(lambda claims: _mentions(claims).drop("claim_id"), _least_names)
+
+# Each claim with each distinct code of any of its deliveries, or with one null code.
+CLAIM_CODES = Summary(
+    lambda claims: _mentions(accepted(claims)).drop("diagnosis_display"), _distinct_codes
+)

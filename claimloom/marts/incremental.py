@@ -1,27 +1,33 @@
 """Changing a stored fact without rebuilding it: cursors, restatements and new columns."""
 
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimloom.feeds import CLAIMS
 from claimloom.functions.periods import Calendar, date_literal
-from claimloom.operators.changes import compare, conform, upsert
+from claimloom.operators.changes import ColumnChanges, column_changes, compare, conform, upsert
 from claimloom.operators.frames import cached
 from claimloom.sources.tables import KeyedTable, MonthlyTable
 
 
-def load_past_cursor(table: KeyedTable, rows: DataFrame, cursor: str) -> None:
+def load_past_cursor(
+    table: KeyedTable,
+    rows: DataFrame,
+    cursor: str,
+    batch_id: str | None = None,
+    afresh: bool = False,
+) -> None:
     """Upsert the rows whose `cursor` date is after the newest stored one; all if there is none.
 
     This is the cheapest incremental load, and it misses late and adjusted rows: see `cursor_gaps`.
-    The cursor is fetched first, so that the filter is a constant and can prune the source's files.
+    The cursor is fetched first, so that the filter is a constant that reaches a stored source.
     """
-    newest: date | None = table.read().agg(F.max(cursor)).first()[0] if table.version() else None
-    table.upsert(rows if newest is None else rows.where(F.col(cursor) > date_literal(newest)))
+    has_rows = table.version() and not afresh
+    if has_rows and (newest := table.read().agg(F.max(cursor)).first()[0]):
+        rows = rows.where(F.col(cursor) > date_literal(newest))
+    table.upsert(rows, batch_id, afresh)
 
 
 def cursor_gaps(stored: DataFrame, current: DataFrame) -> DataFrame:
@@ -66,24 +72,6 @@ def restate(
         table.replace_months(upsert(table.read_months(months), restated, key), months, batch_id)
 
 
-class ColumnChanges(NamedTuple):
-    """How a model's columns differ from the stored ones."""
-
-    added: list[str]
-    dropped: list[str]
-    retyped: list[str]
-
-
-def column_changes(stored: StructType, wanted: StructType) -> ColumnChanges:
-    """Compare two schemas by column name and type."""
-    old, new = ({f.name: f.dataType.simpleString() for f in schema} for schema in (stored, wanted))
-    return ColumnChanges(
-        added=[name for name in new if name not in old],
-        dropped=[name for name in old if name not in new],
-        retyped=[name for name in new if old.get(name, new[name]) != new[name]],
-    )
-
-
 def upsert_and_sync(
     table: KeyedTable, rows: DataFrame, batch_id: str | None = None
 ) -> ColumnChanges:

@@ -9,7 +9,7 @@ from claimloom.feeds import PATIENTS
 from claimloom.functions.labels import or_unknown
 from claimloom.functions.periods import date_literal
 from claimloom.operators.changes import latest_per_key
-from claimloom.operators.joins import as_of_join, having_key, lookup
+from claimloom.operators.joins import as_of_join, in_key_range, lookup
 from claimloom.operators.timelines import versions
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import DELIVERY_ORDER
@@ -30,7 +30,9 @@ def member_versions(staged: DataFrame) -> DataFrame:
     )
 
 
-def extend_history(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None:
+def extend_history(
+    warehouse: Warehouse, staged: DataFrame, batch_id: str, afresh: bool = False
+) -> None:
     """Bring the stored history up to date with a batch, rewriting only the members it names.
 
     Versions alone cannot place a late load: if A was sent in January and March, a late B for
@@ -38,9 +40,9 @@ def extend_history(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> No
     member's versions are derived from those.
     """
     loads = warehouse.member_loads
-    loads.append(_one_per_load(staged), batch_id)
-    their_loads = having_key(loads.read(), loads.read_batches(batch_id), "member_id")
-    warehouse.dim_member.upsert(member_versions(their_loads), batch_id)
+    loads.append(_one_per_load(staged), batch_id, afresh)
+    their_loads = in_key_range(loads.read(), loads.read_batches(batch_id), "member_id")
+    warehouse.dim_member.upsert(member_versions(their_loads), batch_id, afresh)
 
 
 def open_versions(history: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.payload import PAYLOAD, Field, with_payload
+from claimloom.marts.summaries import Summary
 from claimloom.operators.changes import latest_per_key
 from claimloom.operators.documents import ELEMENT, read_fields, shred
 from claimloom.operators.joins import lookup
-from claimloom.sources.tables import KeyedTable
 
 # Read from a claim alongside its staged fields, which hold only the provider's NPI.
 PROVIDER_DETAILS = (
@@ -36,12 +36,9 @@ def current_providers(sightings: DataFrame) -> DataFrame:
     return latest_per_key(named, ["provider_npi"], ["loaded_at"])
 
 
-def update_providers(table: KeyedTable, sightings: DataFrame, batch_id: str) -> None:
-    """Upsert the providers that a batch of claims names into the stored current providers."""
-    candidates = sightings.select(*PROVIDER_COLUMNS, "loaded_at")
-    if table.version():
-        candidates = candidates.unionByName(table.read_keys(candidates))
-    table.upsert(current_providers(candidates), batch_id)
+CURRENT_PROVIDERS = Summary(
+    entries=lambda claims: claims.select(*PROVIDER_COLUMNS, "loaded_at"), combine=current_providers
+)
 
 
 def provider_variants(sightings: DataFrame) -> DataFrame:

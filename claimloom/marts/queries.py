@@ -9,18 +9,22 @@ from claimloom.dataset import Dataset
 from claimloom.defaults import CALENDAR, CUTOFF, RUN_TIME
 from claimloom.feeds import CLAIM_PAYMENTS, CLAIM_SERVICES, CLAIMS, PATIENTS, PRIOR_AUTH
 from claimloom.functions.numbers import total_or_zero
-from claimloom.functions.periods import Calendar, month_of
+from claimloom.functions.periods import Calendar, loaded_before, month_of
 from claimloom.marts import dashboard, diagnoses, incremental, providers
 from claimloom.marts.authorizations import authorization_mart, line_totals
 from claimloom.marts.claims import MEMBER_CONTEXT, claim_fact, claims_as_of_service, with_financials
 from claimloom.marts.dates import date_dimension
 from claimloom.marts.members import extend_history
+from claimloom.marts.model import Model
+from claimloom.marts.refresh import fact_rows
 from claimloom.operators.joins import having_key
 from claimloom.scratch import materialize
+from claimloom.session import for_each
 from claimloom.sources.tables import KeyedTable, MonthlyTable
 from claimloom.sources.warehouse import Warehouse
-from claimloom.staging.merge import merge
-from claimloom.staging.typed import loaded_before
+from claimloom.staging.deliveries import Deliveries
+from claimloom.staging.merge import merge, merge_into
+from claimloom.staging.typed import accepted, stage
 
 RESTATED_PERIOD = Calendar(date(2025, 4, 1), date(2025, 6, 30))
 
@@ -33,9 +37,9 @@ def dim_member_scd2(
     Claims are judged by the plan that a member had at the time, so changes of plan, place, doctor
     or line of business add a version instead of overwriting one.
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    for batch in (data.before(cutoff), data.since(cutoff)):
-        extend_history(warehouse, batch.staged(PATIENTS), batch.batch_id())
+    for warehouse in Dataset(spark, data_dir).two_runs(warehouse_dir, cutoff):
+        if batch := warehouse.history(PATIENTS).batch_after(warehouse.dim_member.has):
+            extend_history(warehouse, stage(batch.rows, PATIENTS), batch.id, batch.afresh)
     return warehouse.dim_member.read()
 
 
@@ -71,7 +75,7 @@ def claim_diagnoses(
     A claim that lists none keeps a single row of nulls.
     """
     lines = diagnoses.diagnosis_lines(Dataset(spark, data_dir).raw(CLAIMS))
-    return Warehouse(spark, warehouse_dir).mart("fct_claim_diagnoses").replace(lines)
+    return Warehouse(spark, warehouse_dir).mart("fct_diagnosis_lines").replace(lines)
 
 
 def dim_diagnosis(
@@ -82,7 +86,7 @@ def dim_diagnosis(
     `display_variants` above one shows that senders disagree on the name.
     """
     lines = diagnoses.diagnosis_lines(Dataset(spark, data_dir).raw(CLAIMS))
-    table = Warehouse(spark, warehouse_dir).mart("dim_diagnosis")
+    table = Warehouse(spark, warehouse_dir).mart("dim_diagnosis_variants")
     return table.replace(diagnoses.diagnosis_dimension(lines))
 
 
@@ -117,7 +121,9 @@ def fct_claims(
 
     Each carries today's member and provider, a key into the calendar and the money measures.
     """
-    fact = _claim_fact(Dataset(spark, data_dir), calendar)
+    data = Dataset(spark, data_dir)
+    claims, current_providers = data.claims_and_providers()
+    fact = claim_fact(merge(claims, CLAIMS), data.merged(PATIENTS), current_providers, calendar)
     return Warehouse(spark, warehouse_dir).fct_claims.replace(fact)
 
 
@@ -130,12 +136,19 @@ def fct_claims_incremental(
 ) -> DataFrame:
     """Store the fact as of `cutoff`, then top it up by a cursor on the service date.
 
-    The cursor is cheap but blind to late claims and adjustments; `fct_cursor_gaps` lists them.
+    Each run parses only its own loads into stored staging, which the cursor then filters. That is
+    cheap but blind to late claims and adjustments; `fct_cursor_gaps` lists them.
     """
-    data, table = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir).fct_claims
-    for visible in (data.before(cutoff), data):
-        incremental.load_past_cursor(table, _claim_fact(visible, calendar), "service_date")
-    return table.read()
+    for warehouse in Dataset(spark, data_dir).two_runs(warehouse_dir, cutoff):
+        sources = [Deliveries(warehouse, feed) for feed in (CLAIMS, PATIENTS)]
+        for_each(spark, sources, _merge_new_rows)
+        if batch := sources[0].batch_after(warehouse.dim_provider.has):
+            providers.CURRENT_PROVIDERS.fold_into(warehouse.dim_provider, *batch)
+        fact = warehouse.fct_claims
+        if batch := sources[0].batch_after(fact.has):
+            rows = fact_rows(warehouse, Model(calendar=calendar))
+            incremental.load_past_cursor(fact, rows, "service_date", batch.id, batch.afresh)
+    return fact.read()
 
 
 def fct_cursor_gaps(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -163,8 +176,9 @@ def fct_month_restate(
     table = Warehouse(spark, warehouse_dir).table(
         MonthlyTable, "marts/claims_by_month", f"{CLAIMS.schema}, written_by string", "service_date"
     )
-    table.replace_months(earlier.withColumn("written_by", F.lit("initial")), batch_id="initial")
-    backfill = f"backfill-{period.first_day}_{period.last_day}-{data.batch_id()}"
+    state = data.state(CLAIMS.raw_name)
+    table.replace_months(earlier.withColumn("written_by", F.lit(state)), table.months(), state)
+    backfill = f"backfill-{period.first_day}_{period.last_day}-{state}"
     incremental.restate(table, current, CLAIMS.key, period, backfill)
     by_month = table.read().groupBy(month_of("service_date").alias("service_month"))
     return by_month.agg(
@@ -254,9 +268,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = RUN_TI
     return dashboard.headlines(data.table("run_log"), mart, _claim_sums(data))
 
 
-def _claim_fact(data: Dataset, calendar: Calendar) -> DataFrame:
-    claims, current_providers = data.claims_and_providers()
-    return claim_fact(merge(claims, CLAIMS), data.merged(PATIENTS), current_providers, calendar)
+def _merge_new_rows(deliveries: Deliveries) -> None:
+    deliveries.take_in()
+    merged = deliveries.warehouse.merged(deliveries.feed)
+    if batch := deliveries.batch_after(merged.has):
+        merge_into(merged, accepted(batch.rows), deliveries.feed, batch.id, batch.afresh)
 
 
 def _claim_sums(data: Dataset) -> DataFrame:

@@ -1,92 +1,163 @@
-"""Bringing the stored marts in line with the stored staging tables and dimensions.
+"""Bringing the stored marts in line with the deliveries that they have not applied yet."""
 
-A mart's batch id records the versions of the tables that it was derived from. A refresh therefore
-does nothing if they are unchanged, and the claim fact can tell what has changed since.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH
-from claimloom.functions.periods import Calendar
 from claimloom.marts.authorizations import authorization_mart
-from claimloom.marts.claims import MEMBER_CONTEXT, claim_fact
+from claimloom.marts.claims import MEMBER_CONTEXT
 from claimloom.marts.dates import date_dimension
-from claimloom.marts.providers import PROVIDER_COLUMNS
+from claimloom.marts.diagnoses import CLAIM_CODES, DIAGNOSIS_NAMES
+from claimloom.marts.members import extend_history
+from claimloom.marts.model import Model
+from claimloom.marts.providers import CURRENT_PROVIDERS, PROVIDER_COLUMNS
+from claimloom.marts.summaries import Summary
 from claimloom.operators.frames import stack
 from claimloom.operators.joins import lookup
+from claimloom.scratch import materialize
 from claimloom.session import side_by_side
-from claimloom.sources.tables import KeyedTable, SnapshotTable, state_of
+from claimloom.sources.audit import STAGING_LAYER
+from claimloom.sources.tables import KeyedTable, Table, fingerprint
 from claimloom.sources.warehouse import Warehouse
-from claimloom.staging.load import STAGING_LAYER
-
-_BUILT_FROM = ".from."
-
+from claimloom.staging.deliveries import Deliveries
+from claimloom.staging.typed import accepted
+
+
+def refresh_marts(warehouse: Warehouse, model: Model, rebuild_fact: bool = False) -> None:
+    """Refresh the claims star, and beside it the authorization mart."""
+    side_by_side(
+        warehouse.spark,
+        partial(refresh_star, warehouse, model, rebuild_fact),
+        partial(_refresh_authorizations, warehouse, model),
+    )
+
+
+def refresh_star(warehouse: Warehouse, model: Model, rebuild_fact: bool = False) -> None:
+    """Refresh the dimensions and the claims' diagnoses, and then the claim fact."""
+    claims, patients = Deliveries(warehouse, model.claims), Deliveries(warehouse, model.patients)
+
+    def update_history(rows: DataFrame, batch_id: str, afresh: bool) -> None:
+        extend_history(warehouse, accepted(rows), batch_id, afresh)
+
+    side_by_side(
+        warehouse.spark,
+        partial(_refresh_dates, warehouse, model),
+        partial(_follow, patients, warehouse.dim_member, update_history),
+        *(
+            partial(_follow, claims, table, partial(summary.fold_into, table))
+            for table, summary in claim_summaries(warehouse)
+        ),
+    )
+    _refresh_fact(claims, patients, model, rebuild_fact)
+
+
+def claim_summaries(warehouse: Warehouse) -> list[tuple[KeyedTable, Summary]]:
+    """The tables of the star that sum up the claim deliveries, each with how it does."""
+    return [
+        (warehouse.dim_provider, CURRENT_PROVIDERS),
+        (warehouse.dim_diagnosis, DIAGNOSIS_NAMES),
+        (warehouse.fct_claim_diagnoses, CLAIM_CODES),
+    ]
+
+
+def fact_rows(warehouse: Warehouse, model: Model, claim_ids: DataFrame | None = None) -> DataFrame:
+    """The fact rows of all or some merged claims, as staging and the providers now stand."""
+    merged, members = warehouse.merged(model.claims), warehouse.merged(model.patients)
+    claims = merged.read() if claim_ids is None else merged.read_keys(claim_ids)
+    return model.fact(claims, members.read(), warehouse.dim_provider.read())
+
+
+def outdated_claims(
+    warehouse: Warehouse, model: Model, claims: DataFrame | None, patients: DataFrame | None = None
+) -> DataFrame:
+    """The ids of some delivered claims, and of those whose provider or member the rows changed."""
+    fact = warehouse.fct_claims.read()
+    found = [fact.select("claim_id").limit(0)]
+    if claims is not None:
+        providers = warehouse.dim_provider.read_keys(claims).select(*PROVIDER_COLUMNS)
+        found += accepted(claims).select("claim_id"), _contradicted(fact, providers)
+    if patients is not None:
+        members = warehouse.merged(model.patients).read_keys(patients)
+        found.append(_contradicted(fact, members.selectExpr("member_id", *MEMBER_CONTEXT)))
+    return materialize(stack(found), "outdated")
 
-def refresh_marts(warehouse: Warehouse, calendar: Calendar) -> None:
-    """Refresh the date dimension, then the claim fact, and beside them the authorization mart."""
 
-    def refresh_star() -> None:
-        dates = date_dimension(warehouse.spark, calendar)
-        _store(warehouse, warehouse.dim_date, dates, _calendar_id(calendar))
-        _refresh_fact(warehouse, calendar)
-
-    def refresh_authorizations() -> None:
-        requests, members = warehouse.merged(PRIOR_AUTH), warehouse.merged(PATIENTS)
-        mart = authorization_mart(requests.read(), members.read(), warehouse.clock())
-        _store(warehouse, warehouse.pa_metrics_mart, mart, state_of(requests, members))
-
-    side_by_side(warehouse.spark, refresh_star, refresh_authorizations)
+def _contradicted(fact: DataFrame, context: DataFrame) -> DataFrame:
+    """The ids of claims that carry other values than `context`, whose first column is its key."""
+    carried = [name for name in context.columns if name in fact.columns]
+    current = context.select(carried[0], F.struct(*carried).alias("current"))
+    joined = lookup(fact, current, carried[:1], "inner")
+    return joined.where(F.struct(*carried) != F.col("current")).select("claim_id")
+
+
+def _refresh_fact(claims: Deliveries, patients: Deliveries, model: Model, rebuild: bool) -> None:
+    """Rewrite the fact rows that unapplied deliveries outdate; all if a source starts afresh."""
+    warehouse, fact = claims.warehouse, claims.warehouse.fct_claims
+    sources = {each.feed.name: each.table for each in (claims, patients)}
+    sources["dates"] = warehouse.dim_date
+    batch_ids = [f"{name}.{table.newest_batch_id()}" for name, table in sources.items()]
+    if rebuild:
+        batch_ids.append(f"rebuilt.{fingerprint(*batch_ids, *model.fact_columns)}")
+
+    def has_applied(source: str, batch_id: str) -> bool:
+        return warehouse.audit.has_finished(_step_of(fact), f"{source}.{batch_id}")
+
+    def write(batch_id: str) -> None:
+        batches = [
+            each.batch_after(partial(has_applied, each.feed.name)) for each in (claims, patients)
+        ]
+        has_same_dates = has_applied("dates", warehouse.dim_date.newest_batch_id())
+        if rebuild or not has_same_dates or any(batch and batch.afresh for batch in batches):
+            fact.replace(fact_rows(warehouse, model), batch_id)
+        else:
+            due = outdated_claims(warehouse, model, *(batch and batch.rows for batch in batches))
+            fact.upsert(fact_rows(warehouse, model, due), batch_id)
+
+    if fact.version():
+        with warehouse.audit.on_failure(_step_of(fact), STAGING_LAYER):
+            fact.follow_columns(fact_rows(warehouse, model).schema)
+    _logged(warehouse, fact, write, fingerprint(*batch_ids), *batch_ids)
+
+
+def _refresh_dates(warehouse: Warehouse, model: Model) -> None:
+    table, days = warehouse.dim_date, (model.calendar.first_day, model.calendar.last_day)
+    if table.version() and table.read().agg(F.min("date_day"), F.max("date_day")).first() == days:
+        batch_id = table.newest_batch_id()
+    else:
+        batch_id = fingerprint(table.newest_batch_id(), *days)
+    dates = date_dimension(warehouse.spark, model.calendar)
+    _logged(warehouse, table, partial(table.replace, dates), batch_id)
 
 
-def _refresh_fact(warehouse: Warehouse, calendar: Calendar) -> None:
-    """Rewrite the outdated fact rows; all of them unless a refresh for this calendar came last."""
-    fact = warehouse.fct_claims
-    sources = warehouse.merged(CLAIMS), warehouse.merged(PATIENTS), warehouse.dim_provider
-    claims, members, providers = sources
-    last_batch = next(reversed(fact.batch_ids()), "")
-    last_calendar, _, last_state = last_batch.partition(_BUILT_FROM)
+def _refresh_authorizations(warehouse: Warehouse, model: Model) -> None:
+    requests, members = warehouse.merged(model.prior_auth), warehouse.merged(model.patients)
+    rows = authorization_mart(requests.read(), members.read(), warehouse.clock())
+    batch_id = fingerprint(requests.newest_batch_id(), members.newest_batch_id())
+    mart = warehouse.pa_metrics_mart
+    _logged(warehouse, mart, partial(mart.replace, rows), batch_id)
 
-    if last_calendar == _calendar_id(calendar):
-        due, write = claims.read_keys(_outdated(fact.read(), sources, last_state)), fact.upsert
-    else:
-        due, write = claims.read(), fact.replace
-    rows = claim_fact(due, members.read(), providers.read(), calendar)
-    _store(warehouse, fact, rows, _calendar_id(calendar) + _BUILT_FROM + state_of(*sources), write)
 
+def _follow(
+    deliveries: Deliveries, mart: Table, apply: Callable[[DataFrame, str, bool], None]
+) -> None:
+    def write(_: str) -> None:
+        if batch := deliveries.batch_after(mart.has):
+            apply(*batch)
 
-def _outdated(fact: DataFrame, sources: Sequence[KeyedTable], last_state: str) -> DataFrame:
-    """The ids of claims delivered since `last_state`, or whose member or provider has changed."""
-    versions = map(int, last_state.split("-"))
-    claims, members, providers = map(KeyedTable.read_since, sources, versions)
-    contexts = members.selectExpr("member_id", *MEMBER_CONTEXT), providers.select(*PROVIDER_COLUMNS)
-    return stack([claims.select("claim_id"), *(_contradicted(fact, each) for each in contexts)])
+    _logged(deliveries.warehouse, mart, write, deliveries.table.newest_batch_id())
 
 
-def _contradicted(fact: DataFrame, context: DataFrame) -> DataFrame:
-    """The ids of claims that carry other values than `context`, whose first column is its key."""
-    key, *columns = context.columns
-    current = context.select(key, F.struct(*columns).alias("current"))
-    joined = lookup(fact, current, [key], "inner")
-    return joined.where(F.struct(*columns) != F.col("current")).select("claim_id")
-
-
-def _store(
-    warehouse: Warehouse,
-    mart: SnapshotTable,
-    rows: DataFrame,
-    batch_id: str,
-    write: Callable[[DataFrame, str], object] | None = None,
+def _logged(
+    warehouse: Warehouse, mart: Table, write: Callable[[str], object], batch_id: str, *covered: str
 ) -> None:
-    """Replace a mart, or `write` to it some other way, as one logged step."""
-    name = f"marts.{mart.name}"
-    if not warehouse.audit.has_finished(name, batch_id):
-        with warehouse.audit.step(name, STAGING_LAYER, batch_id) as step:
-            (write or mart.replace)(rows, batch_id)
+    """Write a batch to a mart as a logged step, which also finishes the `covered` batches."""
+    if not warehouse.audit.has_finished(_step_of(mart), batch_id, *covered):
+        with warehouse.audit.step(_step_of(mart), STAGING_LAYER, batch_id, *covered) as step:
+            write(batch_id)
             step.rows_loaded = mart.read_batches(batch_id).count()
 
 
-def _calendar_id(calendar: Calendar) -> str:
-    return f"{calendar.first_day}_{calendar.last_day}"
+def _step_of(mart: Table) -> str:
+    return f"marts.{mart.name}"

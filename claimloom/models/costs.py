@@ -26,13 +26,11 @@ HORIZON_MONTHS = 6
 HISTORY_MONTHS = 18
 
 _ESTIMATES = ("long_run_cost", "recent_cost")
-# With fewer members than this a regression would mostly fit noise.
-_MIN_TRAINING_MEMBERS = 100
 
 
 @dataclass(frozen=True)
 class CostModel:
-    """How the two cost estimates combine into a forecast. The defaults weigh them equally."""
+    """How the two cost estimates combine into a forecast. Without data they weigh equally."""
 
     intercept: float = 0.0
     weights: tuple[float, ...] = (0.5, 0.5)
@@ -40,7 +38,7 @@ class CostModel:
     @classmethod
     def fit(cls, past: DataFrame) -> "CostModel":
         """Learn from the `member_experience` of a half year whose outcome is known."""
-        if past.count() < _MIN_TRAINING_MEMBERS:
+        if past.isEmpty():
             return cls()
         features = VectorAssembler(inputCols=list(_ESTIMATES), outputCol="features").transform(past)
         # The estimates are nearly collinear, and a slight ridge keeps the solution unique.

@@ -1,20 +1,22 @@
 """Accounting for what was delivered: by layer, by file, by load and by age."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.feeds import Feed
+from claimloom.feeds import FEEDS, Feed
 from claimloom.functions.numbers import count_total, ratio
 from claimloom.functions.periods import seconds_between, time_literal
-from claimloom.sources.audit import SKIPPED, SUCCESS
-from claimloom.staging.load import RAW_LAYER
+from claimloom.operators.frames import labelled, stack
+from claimloom.sources.audit import RAW_LAYER, SKIPPED, SUCCESS
 from claimloom.staging.typed import classify
 
 # How old a feed's last load may be before it draws a warning, and an error.
 WARN_AFTER = timedelta(hours=12)
 ERROR_AFTER = timedelta(hours=24)
+FRESH = "pass"
 
 
 def layer_counts(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -68,10 +70,15 @@ def freshness(
     newest = rows.agg(F.max(column).alias("last_loaded_at"))
     age = seconds_between(F.col("last_loaded_at"), time_literal(now))
     status = (
-        F.when(age <= warn_after.total_seconds(), "pass")
+        F.when(age <= warn_after.total_seconds(), FRESH)
         .when(age <= error_after.total_seconds(), "warn")
         .otherwise("error")
     )
     return newest.withColumn("seconds", age.cast("bigint")).select(
         "last_loaded_at", ratio("seconds", "3600", 2).alias("age_hours"), status.alias("status")
     )
+
+
+def feed_freshness(raw: Callable[[Feed], DataFrame], now: datetime) -> DataFrame:
+    """The `freshness` of each feed's raw rows."""
+    return stack(labelled(freshness(raw(feed), now), feed=feed.name) for feed in FEEDS)

@@ -10,22 +10,21 @@ from claimloom.dataset import Dataset
 from claimloom.defaults import RUN_TIME
 from claimloom.feeds import FEEDS, Feed
 from claimloom.monitoring import deliveries, runs
+from claimloom.monitoring.load_log import log_loads
 from claimloom.operators.frames import labelled, stack
 from claimloom.sources.warehouse import Warehouse
-from claimloom.staging.load import RAW_LAYER
 
 
 def audit_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add an entry for every load of every feed to a stored copy of the audit log.
 
-    Each entry has that load's own staged and rejected rows, not a table total. Returns the new
+    Each entry has that load's own staged and rejected rows, not a table total. Returns these
     entries.
     """
-    data, audit = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir).audit
-    audit.table.append(data.table("run_log"), "earlier-runs")
-    with audit.on_failure("staging.audit", RAW_LAYER):
-        audit.record_all(_per_feed(data, deliveries.load_steps), "staged-loads")
-    return audit.table.read_batches("staged-loads")
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir, raw_history=data.raw_input)
+    warehouse.audit.adopt(data.table("run_log"), data.state("run_log"))
+    return log_loads(warehouse)
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +77,7 @@ def source_freshness(spark: SparkSession, data_dir: str, now: datetime = RUN_TIM
 
     A feed that stops raises no failure anywhere else.
     """
-    data = Dataset(spark, data_dir)
-    return stack(
-        labelled(deliveries.freshness(data.table(f"raw_{feed.name}"), now), feed=feed.name)
-        for feed in FEEDS
-    )
+    return deliveries.feed_freshness(Dataset(spark, data_dir).raw, now)
 
 
 def _per_feed(data: Dataset, report: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keyed tables over time: latest rows, upserts, differences and change logs."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +32,44 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(source)
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Rows in the shape of `schema`: new columns are null, others are cast or dropped."""
-    present = set(rows.columns)
-    values = (F.col(field.name) if field.name in present else F.lit(None) for field in schema)
-    return rows.select(
-        *(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema))
+class ColumnChanges(NamedTuple):
+    """How a model's columns differ from the stored ones."""
+
+    added: list[str]
+    dropped: list[str]
+    retyped: list[str]
+
+
+def column_changes(stored: StructType, wanted: StructType) -> ColumnChanges:
+    """Compare two schemas by column name and type."""
+    old, new = ({f.name: f.dataType.simpleString() for f in schema} for schema in (stored, wanted))
+    return ColumnChanges(
+        added=[name for name in new if name not in old],
+        dropped=[name for name in old if name not in new],
+        retyped=[name for name in new if old.get(name, new[name]) != new[name]],
     )
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows in the shape of `schema`: new columns and fields are null, others cast or dropped."""
+    return rows.select(*_conformed(rows, rows.schema, schema))
+
+
+def _conformed(parent: DataFrame | Column, present: StructType, wanted: StructType) -> list[Column]:
+    values = []
+    for field in wanted:
+        if field.name not in present.names:
+            value = F.lit(None).cast(field.dataType)
+        elif isinstance(field.dataType, StructType):
+            own = parent[field.name]
+            inner = _conformed(own, present[field.name].dataType, field.dataType)
+            value = F.when(own.isNotNull(), F.struct(*inner))
+        else:
+            value = parent[field.name].cast(field.dataType)
+        values.append(value.alias(field.name))
+    return values
+
+
 def compare(before: DataFrame, after: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """The keys whose `fields` differ between two states: `op`, and structs `before` and `after`.
 

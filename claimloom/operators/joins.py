@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# All days of the years 1 to 9999 fit into this many bits.
+_DATE_BITS = 22
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of `table`, which has few rows per key, to `rows`, which may be skewed.
@@ -32,6 +35,12 @@ def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), [key], "left_semi")
 
 
+def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """`having_key` with the batch's key range pushed into the scan. The batch is read twice."""
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    return having_key(stored.where(F.col(key).between(least, greatest)), batch, key)
+
+
 def as_of_join(
     rows: DataFrame, timeline: DataFrame, keys: Sequence[str], day: str, since: Column
 ) -> DataFrame:
@@ -61,15 +70,43 @@ def covering_period_join(
 ) -> DataFrame:
     """Add to each row the latest-starting period of its key that covers its `day`, or nulls.
 
-    Periods include both ends and may overlap, but a key has one per start date. They are matched
-    to the key's distinct days rather than to its rows, so the work for a hot key depends on the
-    calendar and not on how many rows it has.
+    Periods include both ends and may overlap, but a key has one per start date. The answer changes
+    only where a period starts, or where one ends inside an earlier one, so it is worked out for
+    those days and joined as of them. Rows never meet every period. `periods` is read several times.
     """
     values = [name for name in periods.columns if name not in (key, start)]
-    covering = (
-        lookup(rows.select(key, day).distinct(), periods, [key], "inner")
-        .where(f"{day} BETWEEN {start} AND {end}")
-        .groupBy(key, day)
-        .agg(F.max(F.struct(start, *values)).alias("_period"))
+    usable = periods.where(F.col(end) >= F.col(start)).select(
+        key, start, end, F.struct(start, *values).alias("_period")
+    )
+    starts = usable.select(key, "_period", F.col(start).alias("_since"))
+    timeline = starts.unionByName(_resumptions(usable, key, start, end))
+    matched = as_of_join(rows, timeline, [key], day, F.col("_since"))
+    covering = F.when(F.col(day) <= F.col(f"_period.{end}"), F.col("_period"))
+    return matched.withColumn("_period", covering).select(*rows.columns, "_period.*")
+
+
+def _resumptions(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The period in force `_since` the day after one has ended inside an earlier one.
+
+    A period is cut into aligned blocks of 1, 2, 4 and more days, at most two of each size, and each
+    block keeps only its latest period. A day then looks at its own block of each size.
+    """
+    reach = F.max(end).over(Window.partitionBy(key).orderBy(start))
+    days = (
+        periods.withColumn("_reach", reach)
+        .where(f"_reach > {end}")
+        .select(key, F.date_add(end, 1).alias("_since"))
+    )
+    size = F.explode(F.lit([2**power for power in range(_DATE_BITS)])).alias("_size")
+    first, last = f"ceil(unix_date({start}) / _size)", f"floor((unix_date({end}) + 1) / _size) - 1"
+    blocks = (
+        having_key(periods, days, key)
+        .select("*", size)
+        .where(f"{first} <= {last}")
+        .withColumn("_block", F.expr(f"explode(array({first}, {last}))"))
+        .groupBy(key, "_size", "_block")
+        .agg(F.max("_period").alias("_period"))
     )
-    return lookup(rows, covering, [key, day]).select(*rows.columns, "_period.*")
+    asked = days.select("*", size).withColumn("_block", F.expr("floor(unix_date(_since) / _size)"))
+    found = lookup(asked, blocks, [key, "_size", "_block"], "inner")
+    return found.groupBy(key, "_since").agg(F.max("_period").alias("_period"))

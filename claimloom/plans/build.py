@@ -1,70 +1,71 @@
-"""From raw batches to stored marts. Every step can be repeated without changing its result."""
+"""From raw rows to stored marts. Every step can be repeated without changing its result."""
 
-from collections.abc import Callable
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH, Feed
-from claimloom.functions.numbers import count_total, total_or_zero
-from claimloom.functions.periods import Calendar
-from claimloom.marts.members import extend_history
-from claimloom.marts.providers import PROVIDER_DETAILS, update_providers
-from claimloom.marts.refresh import refresh_marts
+from claimloom.feeds import Feed
+from claimloom.functions.numbers import count_where, total_or_zero
+from claimloom.marts.model import Model
+from claimloom.marts.refresh import refresh_marts, refresh_star
 from claimloom.operators.frames import stack
 from claimloom.session import for_each
+from claimloom.sources.audit import RAW_LAYER
 from claimloom.sources.tables import Table
 from claimloom.sources.warehouse import Warehouse
-from claimloom.staging.load import RAW_LAYER, replay_errors, store_batch
-from claimloom.staging.typed import accepted, classify
+from claimloom.staging.deliveries import Deliveries
+from claimloom.staging.load import backfill, stage_deliveries
+from claimloom.staging.typed import IS_STAGED
 
 
-def build_marts(
-    warehouse: Warehouse, raw: Callable[[Feed], DataFrame], batch_id: str, calendar: Calendar
-) -> None:
-    """Stage a batch of the three feeds that the marts draw on, then bring the marts up to date."""
-    feeds = (CLAIMS, PATIENTS, PRIOR_AUTH)
-    for_each(warehouse.spark, feeds, lambda feed: stage_batch(warehouse, feed, raw(feed), batch_id))
-    refresh_marts(warehouse, calendar)
+def build_marts(warehouse: Warehouse, model: Model = Model()) -> None:
+    """Stage what is new in the three feeds that the marts draw on, then refresh the marts."""
+    with warehouse.audit.together():
+        _parse_and_stage(warehouse, (model.claims, model.patients, model.prior_auth))
+        refresh_marts(warehouse, model)
 
 
-def stage_new_batches(warehouse: Warehouse, feed: Feed) -> None:
-    """Stage, oldest first, the batches of a feed's raw table that are not staged yet."""
-    raw = warehouse.raw(feed)
-    # A feed that has delivered nothing yet still needs its empty tables.
-    for batch_id in warehouse.audit.unfinished(_staging_step(feed), raw.batch_ids() or ["empty"]):
-        stage_batch(warehouse, feed, raw.read_batches(batch_id), batch_id)
+def build_star(warehouse: Warehouse, model: Model = Model()) -> None:
+    """Stage the new claims and members, then refresh the claims star."""
+    with warehouse.audit.together():
+        _parse_and_stage(warehouse, (model.claims, model.patients))
+        refresh_star(warehouse, model)
 
 
-def stage_batch(warehouse: Warehouse, feed: Feed, raw: DataFrame, batch_id: str) -> None:
-    """Parse a raw batch once, for staging, the quarantine and the dimension that its feed fills."""
+def parse_feed(warehouse: Warehouse, feed: Feed, backfilled: Collection[Feed] = ()) -> None:
+    """Type a feed's new raw rows, and all of them again if it is to be backfilled."""
+    deliveries = Deliveries(warehouse, feed)
+    with warehouse.audit.on_failure(_staging_step(feed), RAW_LAYER):
+        deliveries.take_in()
+        if feed in backfilled:
+            backfill(deliveries)
 
-    def update_dimension(classified: DataFrame, batch_id: str) -> None:
-        if feed == CLAIMS:
-            update_providers(warehouse.dim_provider, classified, batch_id)
-        elif feed == PATIENTS:
-            extend_history(warehouse, accepted(classified), batch_id)
 
-    name = _staging_step(feed)
-    if not warehouse.audit.has_finished(name, batch_id):
-        with warehouse.audit.step(name, RAW_LAYER, batch_id) as step:
-            rows = classify(raw, feed, PROVIDER_DETAILS if feed == CLAIMS else ())
-            counts = store_batch(warehouse, feed, rows, batch_id, update_dimension)
-            step.rows_loaded, step.rows_rejected = counts
+def stage_feed(warehouse: Warehouse, feed: Feed) -> None:
+    """Merge and quarantine a feed's newly typed rows, and log their counts if there were any."""
+    deliveries, audit, name = Deliveries(warehouse, feed), warehouse.audit, _staging_step(feed)
+    with audit.step(name, RAW_LAYER, deliveries.table.newest_batch_id()) as step:
+        stage_deliveries(deliveries)
+        if unlogged := deliveries.batch_after(partial(audit.has_finished, name)):
+            counts = unlogged.rows.agg(count_where(IS_STAGED), F.count("rejection_reason"))
+            step.rows_loaded, step.rows_rejected = counts.first()
 
 
-def replay_quarantine(warehouse: Warehouse, feed: Feed) -> None:
-    """Reload a feed's repairable rejects into staging and member history, as one logged step."""
-    history = partial(extend_history, warehouse) if feed == PATIENTS else None
-    with warehouse.audit.step(f"staging.replay_{feed.name}", warehouse.errors(feed).name) as step:
-        replayed = replay_errors(warehouse, feed, also_apply=history)
-        step.rows_loaded = replayed.agg(count_total("batch_rows")).first()[0]
-        step.rows_rejected = warehouse.errors(feed).read().count()
+def compact_tables(warehouse: Warehouse, model: Model = Model()) -> None:
+    """Rewrite each upserted table as one full copy, so that reading it needs no join."""
+    tables = [
+        *map(warehouse.merged, model.feeds),
+        *(warehouse.dim_member, warehouse.dim_provider, warehouse.dim_diagnosis),
+        *(warehouse.fct_claims, warehouse.fct_claim_diagnoses),
+    ]
+    with warehouse.audit.step("maintenance.compact", warehouse.root):
+        for_each(warehouse.spark, tables, lambda table: table.compact())
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Each stored mart's rows, distinct keys, and a sum that is off if its rows or joins are."""
+    """Each main mart's rows, distinct keys, and a sum that is off if its rows or joins are."""
 
     def totals(mart: Table, key: str, control: str) -> DataFrame:
         return mart.read().agg(
@@ -86,5 +87,13 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _parse_and_stage(warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
+    def job(feed: Feed) -> None:
+        parse_feed(warehouse, feed)
+        stage_feed(warehouse, feed)
+
+    for_each(warehouse.spark, feeds, job)
+
+
 def _staging_step(feed: Feed) -> str:
     return f"staging.{feed.name}"

@@ -1,100 +1,84 @@
 """The whole platform behind one entry point, from landed files to governed marts."""
 
+from collections.abc import Collection
+from datetime import datetime
 from functools import partial
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from claimloom.defaults import CALENDAR
-from claimloom.feeds import FEEDS, Feed
-from claimloom.functions.labels import or_unknown
-from claimloom.functions.numbers import count_total, total_or_zero
-from claimloom.functions.periods import Calendar
-from claimloom.governance.views import governed_marts
+from claimloom.feeds import Feed
+from claimloom.functions.periods import time_literal
 from claimloom.ingestion.landing import Landing
-from claimloom.ingestion.loader import ingest
-from claimloom.marts.dashboard import authorization_panel, claim_sums, headlines, plan_panel
+from claimloom.ingestion.loader import FeedLoad, ingest
+from claimloom.marts.model import Model
 from claimloom.marts.refresh import refresh_marts
-from claimloom.monitoring.deliveries import freshness
-from claimloom.monitoring.runs import latest_steps
-from claimloom.operators.frames import labelled, stack
-from claimloom.plans.build import stage_new_batches
-from claimloom.quality.checks import SuiteResult, run_suite
+from claimloom.monitoring.deliveries import FRESH, feed_freshness
+from claimloom.plans.build import parse_feed, stage_feed
+from claimloom.quality.checks import run_suite
+from claimloom.quality.gate import Gate, screen_deliveries
 from claimloom.session import for_each, side_by_side
-from claimloom.sources.tables import state_of
+from claimloom.sources.audit import RAW_LAYER, STAGING_LAYER
+from claimloom.sources.tables import fingerprint
 from claimloom.sources.warehouse import Warehouse
-from claimloom.staging.load import STAGING_LAYER
 
 
-class ChecksFailed(Exception):
-    """The marts were left as they are, because staging fails its checks."""
+class RunReport(NamedTuple):
+    """What a run tells its caller. `freshness` is the stored grade of every feed."""
+
+    loads: list[FeedLoad]
+    freshness: DataFrame
+    stale_feeds: list[str]
+    rows_set_aside: int
 
 
 def run_platform(
-    warehouse: Warehouse, landing: Landing, calendar: Calendar = CALENDAR, *, gated: bool = False
-) -> None:
-    """Load new files, stage them, update the marts and run the checks, logging every step.
+    warehouse: Warehouse,
+    landing: Landing | None = None,
+    model: Model = Model(),
+    *,
+    gate: Gate = Gate.RECORD,
+    backfill: Collection[Feed] = (),
+    fresh_at: datetime | None = None,
+) -> RunReport:
+    """Load new files, stage what is new, run the checks and update the marts, logging every step.
 
     Call it on a schedule, and call it again after a failure: each step finds what is left to do
-    from the stored tables, so nothing is loaded or applied twice. Failed checks are recorded and
-    block nothing, unless the run is `gated`: then it raises `ChecksFailed` instead of refreshing
-    the claim fact and the authorization mart.
-    """
-
-    def load_and_stage(feed: Feed) -> None:
-        ingest(warehouse, landing, [feed])
-        stage_new_batches(warehouse, feed)
-
-    for_each(warehouse.spark, FEEDS, load_and_stage)
-    refresh = partial(refresh_marts, warehouse, calendar)
-    if not gated:
-        side_by_side(warehouse.spark, refresh, partial(_check, warehouse))
-    elif _check(warehouse).passed:
-        refresh()
-    else:
-        raise ChecksFailed(f"See {warehouse.check_results.path} for the failed checks")
-
+    from the stored tables, so nothing is loaded or applied twice.
 
-def dashboard_panels(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
-    """The operations dashboard by panel title, from the stored marts as a role sees them."""
-    marts, log = governed_marts(warehouse, role), warehouse.audit.table.read()
-    mart, sums = marts["pa_metrics_mart"], claim_sums(marts["fct_claims"])
-    authorizations = authorization_panel(labelled(mart, role_name=role)).drop("role_name")
-    return {
-        "Headlines": headlines(log, mart, sums),
-        "Recent steps": latest_steps(log).orderBy("row_no"),
-        "Mart freshness": freshness(mart, warehouse.clock(), "mart_refreshed_at"),
-        "Authorizations": authorizations.orderBy("row_no"),
-        "Claims by plan": plan_panel(sums).orderBy("row_no"),
-    }
-
-
-def line_summary(warehouse: Warehouse, role: str) -> DataFrame:
-    """Members, claims and requests per line of business, from the marts as a role sees them."""
-    marts = governed_marts(warehouse, role)
-    by_member = marts["dim_member"].groupBy("member_id")
-    parts = [
-        by_member.agg(
-            F.max_by("line_of_business", "valid_from").alias("line_of_business"),
-            F.count("*").alias("versions"),
-        ),
-        marts["fct_claims"].select("line_of_business", "claim_id", "paid_amount"),
-        marts["pa_metrics_mart"].select("line_of_business", "total_requests", "approved_count"),
-    ]
-    by_line = stack(parts, ragged=True).groupBy(or_unknown("line_of_business"))
-    return by_line.agg(
-        F.count("member_id").alias("members"),
-        count_total("versions").alias("member_versions"),
-        F.count("claim_id").alias("claims"),
-        total_or_zero("paid_amount").alias("total_paid"),
-        count_total("total_requests").alias("requests"),
-        count_total("approved_count").alias("approved"),
-    )
-
-
-def _check(warehouse: Warehouse) -> SuiteResult:
-    batch_id = state_of(*map(warehouse.merged, FEEDS))
+    `gate` says what a failed check does; `Gate.BLOCK` raises `ChecksFailed` before staging or any
+    mart changes. The stored tables follow a changed `model`, with nulls in new columns until their
+    feed is named in `backfill`. Feeds are graded by their age at `fresh_at`, by default now.
+    """
+    spark = warehouse.spark
+    loads = ingest(warehouse, landing, model.feeds) if landing else []
+    with warehouse.audit.together():
+        (grades, stale_feeds), *_ = side_by_side(
+            spark,
+            partial(_grade_feeds, warehouse, fresh_at or warehouse.clock()),
+            *(partial(parse_feed, warehouse, feed, backfill) for feed in model.feeds),
+        )
+        set_aside = 0 if gate is Gate.RECORD else screen_deliveries(warehouse, model.feeds, gate)
+        for_each(spark, model.feeds, partial(stage_feed, warehouse))
+        checks = [partial(_record_checks, warehouse, model)] if gate is Gate.RECORD else []
+        side_by_side(spark, partial(refresh_marts, warehouse, model, bool(backfill)), *checks)
+    return RunReport(loads, grades, stale_feeds, set_aside)
+
+
+def _grade_feeds(warehouse: Warehouse, at: datetime) -> tuple[DataFrame, list[str]]:
+    table, batch_id = warehouse.feed_freshness, uuid4().hex
+    with warehouse.audit.step("monitoring.freshness", RAW_LAYER) as step:
+        times = {"run_ts": time_literal(warehouse.clock()), "graded_at": time_literal(at)}
+        table.append(feed_freshness(warehouse.raw_rows, at).withColumns(times), batch_id)
+        grades = table.read_batches(batch_id).drop(*times)
+        stale_feeds = sorted(row.feed for row in grades.collect() if row.status != FRESH)
+        step.message = f"Stale feeds: {', '.join(stale_feeds) or 'none'}"
+    return grades, stale_feeds
+
+
+def _record_checks(warehouse: Warehouse, model: Model) -> None:
+    batch_id = fingerprint(*(warehouse.merged(feed).newest_batch_id() for feed in model.feeds))
     with warehouse.audit.step("quality.checks", STAGING_LAYER, batch_id) as step:
         result = run_suite(warehouse, lambda feed: warehouse.merged(feed).read(), batch_id)
         step.message = f"{result.failed_checks} checks failed"
-    return result

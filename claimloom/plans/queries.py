@@ -1,17 +1,43 @@
-"""End-to-end queries: building the marts, and running the whole platform."""
+"""End-to-end queries: building the marts, and operating the whole platform."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.dataset import Dataset
 from claimloom.defaults import CALENDAR, CUTOFF, INGEST_TIME
-from claimloom.functions.periods import Calendar
-from claimloom.ingestion.landing import Landing
-from claimloom.plans.build import build_marts, control_totals
-from claimloom.plans.platform import line_summary, run_platform
+from claimloom.feeds import CLAIMS, FEEDS, PATIENTS
+from claimloom.functions.payload import Field
+from claimloom.functions.periods import Calendar, time_literal
+from claimloom.ingestion.landing import Landing, landed_between
+from claimloom.marts.claims import FACT_COLUMNS
+from claimloom.marts.diagnoses import diagnosis_spend
+from claimloom.marts.model import Model
+from claimloom.operators.frames import labelled, stack
+from claimloom.plans.build import build_marts, build_star, control_totals
+from claimloom.plans.platform import run_platform
+from claimloom.plans.reports import feed_status, line_summary, mart_totals
+from claimloom.plans.withdrawal import withdraw_claims, withdrawal_outcomes
+from claimloom.quality.gate import ChecksFailed, Gate
+from claimloom.sources.audit import FAILED, SUCCESS
 from claimloom.sources.warehouse import Warehouse
 
+NIGHTS = tuple(INGEST_TIME - timedelta(days=days) for days in reversed(range(7)))
+FRESHNESS_DELAY = timedelta(hours=7)
+BAD_DELIVERY = "claims-20250914-backfill.json.gz"
+
+MODEL_WITH_PROCEDURES = Model(
+    claims=CLAIMS.plus(Field("procedure_code", path="procedure[0].code")),
+    fact_columns=(
+        *(name for name in FACT_COLUMNS if name not in ("place_of_service", "paid_amount")),
+        "CAST(paid_amount AS decimal(14,2)) AS paid_amount",
+        "procedure_code",
+    ),
+)
+
 
 def marts_build(
     spark: SparkSession,
@@ -19,13 +45,13 @@ def marts_build(
     warehouse_dir: str | None = None,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """Stage the raw feeds and store the five mart tables, dimensions first.
+    """Stage the raw feeds and store the marts, dimensions first.
 
-    Returns a row per table with figures to reconcile the build against: rows, distinct keys and a
-    control sum.
+    Returns a row for each of the five main tables with figures to reconcile the build against:
+    rows, distinct keys and a control sum.
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    build_marts(warehouse, data.raw, data.batch_id(), calendar)
+    warehouse = Warehouse(spark, warehouse_dir, raw_history=Dataset(spark, data_dir).raw_input)
+    build_marts(warehouse, Model(calendar=calendar))
     return control_totals(warehouse)
 
 
@@ -36,17 +62,30 @@ def fct_claims_refresh(
     cutoff: datetime = CUTOFF,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """Build the marts as of `cutoff`, then rewrite only the fact rows that later loads outdate.
+    """Build the star as of `cutoff`, then rewrite only the fact rows that later loads outdate.
 
     Unlike a date cursor this catches late claims, adjustments, plan changes and renamed providers,
     so the returned fact equals a full rebuild.
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    for batch in (data.before(cutoff), data.since(cutoff)):
-        build_marts(warehouse, batch.raw, batch.batch_id(), calendar)
+    for warehouse in Dataset(spark, data_dir).two_runs(warehouse_dir, cutoff):
+        build_star(warehouse, Model(calendar=calendar))
     return warehouse.fct_claims.read()
 
 
+def diagnosis_spend_mart(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Build the star as of `cutoff`, update it, and report spend by diagnosis from its tables.
+
+    One row per line of business and code. A claim counts under each of its codes, and once more
+    among the primary figures of its first.
+    """
+    for warehouse in Dataset(spark, data_dir).two_runs(warehouse_dir, cutoff):
+        build_star(warehouse)
+    tables = warehouse.fct_claims, warehouse.fct_claim_diagnoses, warehouse.dim_diagnosis
+    return diagnosis_spend(*(table.read() for table in tables))
+
+
 def platform_run(
     spark: SparkSession,
     data_dir: str,
@@ -58,9 +97,115 @@ def platform_run(
     Returns members, claims and requests per line of business, read from the finished marts.
     """
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, warehouse_dir, clock=lambda: now, raw_history=data.raw)
-    warehouse.grants.replace(data.grants())
+    warehouse = Warehouse(spark, warehouse_dir, clock=lambda: now, raw_history=data.raw_input)
+    warehouse.grants.replace(data.grants(), data.state("role_lob_mapping"))
     landing = Landing.inside(warehouse)
     landing.upload(data.table("landing_lines"))
     run_platform(warehouse, landing)
     return line_summary(warehouse, "engineer")
+
+
+def nightly_operations(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    nights: Sequence[datetime] = NIGHTS,
+) -> DataFrame:
+    """Deliver each day's files and run the platform that night, for a week.
+
+    One row per run and feed, with the rows loaded, the stored totals, and how fresh the feed will
+    be when the office opens. A feed that stopped shows here, although no step fails.
+    """
+    data, root = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir).root
+    state = data.state("landing_lines", *(feed.raw_name for feed in FEEDS))
+
+    def run(previous: datetime, now: datetime) -> DataFrame:
+        warehouse = Warehouse(spark, root, clock=lambda: now, raw_history=data.raw_input)
+        landing = Landing.inside(warehouse)
+        landing.upload(landed_between(data.table("landing_lines"), previous, now))
+        report = run_platform(warehouse, landing, fresh_at=now + FRESHNESS_DELAY)
+        return feed_status(warehouse, report).select(time_literal(now).alias("run_ts"), "*")
+
+    return stack(
+        Warehouse(spark, root).report("nightly_operations", partial(run, *night), state, *night)
+        for night in pairwise([datetime.min, *nights])
+    )
+
+
+def marts_quality_gate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Run the platform behind its gate: cleaned up to `cutoff`, then as delivered, then cleaned.
+
+    One row per run, with what the marts hold afterwards. A run that is blocked changes none.
+    """
+    data = Dataset(spark, data_dir)
+    earlier, later = data.two_runs(warehouse_dir, cutoff)
+    state = data.state(*(feed.raw_name for feed in FEEDS))
+
+    def run(run_no: int, warehouse: Warehouse, gate: Gate) -> DataFrame:
+        try:
+            status, violating = SUCCESS, run_platform(warehouse, gate=gate).rows_set_aside
+        except ChecksFailed as blocked:
+            status, violating = FAILED, blocked.violating_rows
+        totals = mart_totals(warehouse).selectExpr(f"{violating}L AS violating_rows", "*")
+        return labelled(totals, run_no=run_no, status=status)
+
+    runs = (1, earlier, Gate.SET_ASIDE), (2, later, Gate.BLOCK), (3, later, Gate.SET_ASIDE)
+    return stack(
+        later.report("marts_quality_gate", partial(run, *each), state, cutoff, each[0])
+        for each in runs
+    )
+
+
+def model_rollout(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Build the marts as of `cutoff`, go on under a model with a new field, then backfill it.
+
+    Returns the fact after the second run, in which only newly delivered claims have the field, and
+    after the third.
+    """
+    data, model = Dataset(spark, data_dir), MODEL_WITH_PROCEDURES
+    earlier, later = data.two_runs(warehouse_dir, cutoff)
+    state = data.state(*(feed.raw_name for feed in FEEDS))
+
+    def run(run_no: int) -> DataFrame:
+        if run_no == 2:
+            run_platform(earlier)
+        run_platform(later, model=model, backfill=[model.claims] if run_no == 3 else ())
+        return labelled(later.fct_claims.read(), run_no=run_no).select(
+            *("run_no", "claim_id", "member_id", "service_date", "member_plan_type"),
+            *("provider_name", "procedure_code", "paid_amount", "loaded_at"),
+        )
+
+    return stack(
+        later.report("model_rollout", partial(run, run_no), state, cutoff, run_no)
+        for run_no in (2, 3)
+    )
+
+
+def delivery_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    source_file: str = BAD_DELIVERY,
+) -> DataFrame:
+    """Build the star, then withdraw the claims that came in `source_file`.
+
+    One row per claim that was in the fact, with its outcome and what is stored for it now.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir, raw_history=data.raw_input)
+    build_star(warehouse)
+    before = warehouse.report(
+        "claims_before_withdrawal",
+        lambda: warehouse.fct_claims.read().select(*CLAIMS.columns),
+        data.state(CLAIMS.raw_name, PATIENTS.raw_name),
+        source_file,
+    )
+    withdraw_claims(warehouse, source_file)
+    return withdrawal_outcomes(before, warehouse.fct_claims.read()).select(
+        *("claim_id", "outcome", "member_id", "service_date", "status", "paid_amount"),
+        *("source_file", "loaded_at", "line_of_business", "provider_name"),
+    )

@@ -1,7 +1,7 @@
 """Declared data-quality checks, their verdicts, and the rows behind a failed verdict."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import starmap
 from typing import ClassVar, NamedTuple
@@ -118,6 +118,12 @@ STAGING_CHECKS: dict[Feed, tuple[Check, ...]] = {
     ),
 }
 
+# The checks that a row can fail by itself, which leaves out uniqueness.
+ROW_CHECKS = {
+    feed: tuple(check for check in checks if not isinstance(check, Unique))
+    for feed, checks in STAGING_CHECKS.items()
+}
+
 
 class SuiteResult(NamedTuple):
     """The stored verdicts of one run of the suite."""
@@ -164,13 +170,16 @@ def verdicts(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 
 def run_suite(
-    warehouse: Warehouse, tables: Callable[[Feed], DataFrame], batch_id: str | None = None
+    warehouse: Warehouse,
+    tables: Callable[[Feed], DataFrame],
+    batch_id: str | None = None,
+    suite: Mapping[Feed, Sequence[Check]] = STAGING_CHECKS,
 ) -> SuiteResult:
-    """Run every staging check, whatever the others find, and add the verdicts to the warehouse."""
+    """Run every check, whatever the others find, and add the verdicts to the warehouse."""
     batch_id = batch_id or uuid4().hex
     results = stack(
         labelled(verdicts(tables(feed), checks), table_name=feed.staging_name)
-        for feed, checks in STAGING_CHECKS.items()
+        for feed, checks in suite.items()
     )
     stamped = results.withColumn("checked_at", time_literal(warehouse.clock()))
     warehouse.check_results.append(stamped, batch_id)
@@ -178,11 +187,11 @@ def run_suite(
     return SuiteResult(stored, stored.where("NOT passed").count())
 
 
-def failed_row_checks(checks: Sequence[Check]) -> Column:
-    """An array naming the checks that a row fails by itself, which leaves out uniqueness."""
-    by_row = (check for check in checks if not isinstance(check, Unique))
-    names = (F.when(check.suspects(), f"{check.name}({check.column})") for check in by_row)
-    return F.array_compact(F.array(*names))
+def with_failed_checks(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add `failed_checks`, which names the row checks of the feed that each row fails."""
+    (checks,) = (own for known, own in ROW_CHECKS.items() if known.name == feed.name)
+    names = (F.when(check.suspects(), f"{check.name}({check.column})") for check in checks)
+    return rows.withColumn("failed_checks", F.array_compact(F.array(*names)))
 
 
 def null_values(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

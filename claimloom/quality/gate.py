@@ -1,6 +1,7 @@
-"""The release gate: staged data reaches its readers only when no row breaks a check."""
+"""The gates: staged data reaches its readers only when no row breaks a check."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,15 +9,33 @@ from pyspark.sql import functions as F
 
 from claimloom.feeds import Feed
 from claimloom.functions.periods import time_literal
-from claimloom.quality.checks import STAGING_CHECKS, failed_row_checks
+from claimloom.quality.checks import ROW_CHECKS, run_suite, with_failed_checks
+from claimloom.scratch import materialize
 from claimloom.session import for_each
-from claimloom.sources.audit import FAILED
+from claimloom.sources.audit import FAILED, STAGING_LAYER
 from claimloom.sources.warehouse import Warehouse
-from claimloom.staging.load import STAGING_LAYER
+from claimloom.staging.deliveries import Deliveries
+from claimloom.staging.typed import accepted
 
 _VIOLATES = "size(failed_checks) > 0"
 
 
+class Gate(StrEnum):
+    """What a run does about staged rows that fail a check."""
+
+    RECORD = "record"
+    BLOCK = "block"
+    SET_ASIDE = "set-aside"
+
+
+class ChecksFailed(Exception):
+    """Staging and the marts were left as they are, because delivered rows fail their checks."""
+
+    def __init__(self, violating_rows: int) -> None:
+        super().__init__(f"The run was blocked by {violating_rows} rows that fail checks")
+        self.violating_rows = violating_rows
+
+
 class Release(NamedTuple):
     """How one feed fared in an attempt to publish."""
 
@@ -27,6 +46,38 @@ class Release(NamedTuple):
     visible_rows: int
 
 
+def screen_deliveries(warehouse: Warehouse, feeds: Sequence[Feed], gate: Gate) -> int:
+    """Let a run go on only without violating rows, and return how many it set aside for that.
+
+    Every delivery that stands is checked, superseded or not, because member history and the
+    dimensions draw on all of them. The verdicts are stored, and a blocked run is logged as failed.
+    """
+
+    def violations_of(feed: Feed) -> tuple[DataFrame, int]:
+        marked = with_failed_checks(accepted(Deliveries(warehouse, feed).read()), feed)
+        violations = materialize(marked.where(_VIOLATES), "violations")
+        return violations, violations.count()
+
+    def set_aside(feed: Feed) -> None:
+        violations, count = found[feed.name]
+        if count:
+            Deliveries(warehouse, feed).set_aside(violations)
+
+    with warehouse.audit.step("quality.gate", STAGING_LAYER) as step:
+        names = (feed.name for feed in feeds)
+        found = dict(zip(names, for_each(warehouse.spark, feeds, violations_of)))
+        result = run_suite(warehouse, lambda feed: found[feed.name][0], suite=ROW_CHECKS)
+        step.rows_rejected = sum(count for _, count in found.values())
+        step.message = f"{result.failed_checks} checks failed"
+        if gate is Gate.SET_ASIDE:
+            for_each(warehouse.spark, feeds, set_aside)
+        elif step.rows_rejected:
+            step.status = FAILED
+    if step.status == FAILED:
+        raise ChecksFailed(step.rows_rejected)
+    return step.rows_rejected
+
+
 def publish(
     warehouse: Warehouse, candidates: Mapping[Feed, DataFrame], batch_id: str
 ) -> list[Release]:
@@ -37,7 +88,7 @@ def publish(
     """
 
     def inspect(feed: Feed) -> tuple[int, int]:
-        marked = _with_failed_checks(candidates[feed], feed)
+        marked = with_failed_checks(candidates[feed], feed)
         return tuple(marked.selectExpr("count(*)", f"count_if({_VIOLATES})").first())
 
     def conclude(feed: Feed) -> Release:
@@ -63,14 +114,10 @@ def set_violations_aside(
     """Store the violating rows with the checks that they failed, and return the other rows."""
 
     def split(feed: Feed) -> DataFrame:
-        marked = _with_failed_checks(candidates[feed], feed)
+        marked = with_failed_checks(candidates[feed], feed)
         now = time_literal(warehouse.clock())
         violations = marked.where(_VIOLATES).withColumn("set_aside_at", now)
-        warehouse.violations(feed).append(violations, batch_id)
+        warehouse.violations(feed).replace(violations, batch_id)
         return marked.where(~F.expr(_VIOLATES)).drop("failed_checks")
 
     return dict(zip(candidates, for_each(warehouse.spark, candidates, split)))
-
-
-def _with_failed_checks(rows: DataFrame, feed: Feed) -> DataFrame:
-    return rows.withColumn("failed_checks", failed_row_checks(STAGING_CHECKS[feed]))

@@ -46,23 +46,20 @@ def null_causes(raw: DataFrame, feed: Feed) -> DataFrame:
 def observed_paths(raw: DataFrame) -> DataFrame:
     """Every path, two objects deep, with each JSON type that it has had, how often and when.
 
-    A feed has few shapes of document. Rows are therefore counted by shape, and only one example of
-    each shape is taken apart.
+    A feed has few shapes of document. Rows are therefore counted by their list of typed paths, in
+    a hash aggregate that never holds a payload, and only the distinct lists are taken apart.
     """
-    shape = F.expr(f"schema_of_variant({PAYLOAD.sql('variant')}) AS shape")
     shapes = (
         with_payload(raw)
-        .groupBy(shape)
+        .groupBy(_typed_paths(PAYLOAD.members()).alias("paths"))
         .agg(
-            F.any_value("raw_data").alias("example"),
             F.count("*").alias("documents"),
             F.min("loaded_at").alias("first_seen"),
             F.max("loaded_at").alias("last_seen"),
         )
     )
     return (
-        with_payload(shapes, "example")
-        .select("*", F.inline(_typed_paths(PAYLOAD.members())))
+        shapes.select("*", F.inline("paths"))
         .groupBy("path", "json_type")
         .agg(
             F.sum("documents").alias("documents"),

@@ -1,10 +1,10 @@
-"""The audit log: one row for each step that ran, whether it worked or not."""
+"""The audit log, with a row for each step that ran, and the markers by which steps resume."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 from datetime import datetime
-from threading import Lock
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -13,15 +13,21 @@ from pyspark.sql.types import StructType
 
 from claimloom.operators.changes import conform
 from claimloom.operators.frames import literal_rows
+from claimloom.sources import filesystem
 from claimloom.sources.tables import AppendTable
 
 SUCCESS, FAILED, SKIPPED = "SUCCESS", "FAILED", "SKIPPED"
 
+# How the log names the layer that a step reads.
+RAW_LAYER, STAGING_LAYER = "raw_layer", "staging_layer"
+
 LOG_SCHEMA = (
     "log_id bigint, run_ts timestamp_ntz, step_name string, source string, rows_loaded bigint, "
     "rows_rejected bigint, status string, message string, run_by string, warehouse string"
 )
 
+_ADOPTED = "adopted-"
+
 
 @dataclass
 class Step:
@@ -36,27 +42,50 @@ class Step:
 
 
 class AuditLog:
-    """Appends to the log table. Ids are unique and rise, with gaps; threads may share one log."""
+    """Appends to the log table. Ids are unique and rise, with gaps; threads may share one log.
+
+    The next id comes from the newest write, and a finished step leaves an empty marker folder under
+    `progress_folder`. Logging and resuming therefore cost the same however old the log is.
+    """
 
-    def __init__(self, table: AppendTable, clock: Callable[[], datetime], role: str) -> None:
+    def __init__(
+        self, table: AppendTable, progress_folder: str, clock: Callable[[], datetime], role: str
+    ) -> None:
         self.table = table
+        self._progress_folder = progress_folder
         self._clock = clock
         self._role = role
         self._application = table.spark.sparkContext.appName
-        self._lock = Lock()
-        self._last_id = 0
-        self._counted_batches: set[str] = set()
+        self._lock = RLock()
+        self._open_runs = 0
+        self._held_rows: list[tuple] = []
+        self._held_markers: list[tuple[str, ...]] = []
+        self._last_write = "", 0
 
     @contextmanager
-    def step(self, name: str, source: str, batch_id: str | None = None) -> Iterator[Step]:
+    def together(self) -> Iterator[None]:
+        """Write the rows of all enclosed steps at once when the last ends, well or badly."""
+        with self._lock:
+            self._open_runs += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._open_runs -= 1
+                if not self._open_runs and self._held_rows:
+                    self._flush()
+
+    @contextmanager
+    def step(self, name: str, source: str, *batch_ids: str) -> Iterator[Step]:
         """Log the enclosed work, which fills in the yielded `Step`.
 
-        With a `batch_id` a finished step is logged once, however often it is repeated.
+        A step that names its batches is marked as finished for them, and is then not logged again.
         """
         outcome = Step(name, source)
         with self.on_failure(name, source):
             yield outcome
-        self.record(outcome, f"{name}.{batch_id}" if batch_id else None)
+        if not (batch_ids and self.has_finished(name, *batch_ids)):
+            self.record(outcome, *batch_ids)
 
     @contextmanager
     def on_failure(self, name: str, source: str) -> Iterator[None]:
@@ -68,23 +97,21 @@ class AuditLog:
             self.record(Step(name, source, status=FAILED, message=message))
             raise
 
-    def has_finished(self, name: str, batch_id: str) -> bool:
-        """Whether a step has run to its end for a batch."""
-        return self.table.has(f"{name}.{batch_id}")
+    def has_finished(self, name: str, *batch_ids: str) -> bool:
+        """Whether a step has run to its end, and been logged, for all these batches."""
+        markers = (self._marker(name, batch_id) for batch_id in batch_ids)
+        return all(filesystem.exists(self.table.spark, marker) for marker in markers)
 
-    def unfinished(self, name: str, batch_ids: Iterable[str]) -> list[str]:
-        """Those of many batches for which a step has not run to its end."""
-        finished = set(self.table.batch_ids())
-        return [batch_id for batch_id in batch_ids if f"{name}.{batch_id}" not in finished]
+    def mark_finished(self, name: str, *batch_ids: str) -> None:
+        """Note that a step has run to its end, and been logged, for these batches."""
+        for batch_id in batch_ids:
+            filesystem.make_folder(self.table.spark, self._marker(name, batch_id))
 
-    def record(self, step: Step, batch_id: str | None = None) -> None:
-        """Append one row."""
-        batch_id = batch_id or uuid4().hex
-        with self._lock:
-            self._last_id = self._greatest_id() + 1
-            self._counted_batches.add(batch_id)
-            row = (self._last_id, self._clock(), *astuple(step), self._role, self._application)
-        self.table.append(literal_rows(self.table.spark, [row], LOG_SCHEMA), batch_id)
+    def record(self, step: Step, *batch_ids: str) -> None:
+        """Append one row, and mark the step as finished for the batches."""
+        with self.together(), self._lock:
+            self._held_rows.append((self._clock(), *astuple(step), self._role, self._application))
+            self._held_markers.append((step.step_name, *batch_ids))
 
     def record_all(self, steps: DataFrame, batch_id: str | None = None) -> None:
         """Append many rows, given `run_ts` and the columns of a `Step`. Ids follow `run_ts`."""
@@ -97,10 +124,33 @@ class AuditLog:
             )
             self.table.append(conform(entries, StructType.fromDDL(LOG_SCHEMA)), batch_id)
 
+    def adopt(self, entries: DataFrame, batch_id: str) -> None:
+        """Append, unchanged and with their own ids, those rows of another log that this lacks."""
+        with self._lock:
+            new = entries.join(self.table.read(), ["log_id", "run_ts"], "left_anti")
+            self.table.append(new, _ADOPTED + batch_id)
+
+    def _marker(self, name: str, batch_id: str) -> str:
+        return f"{self._progress_folder}/{name}/{batch_id}.done"
+
+    def _flush(self) -> None:
+        rows, markers = self._held_rows, self._held_markers
+        self._held_rows, self._held_markers = [], []
+        numbered = [(log_id, *row) for log_id, row in enumerate(rows, self._greatest_id() + 1)]
+        entries, batch_id = literal_rows(self.table.spark, numbered, LOG_SCHEMA), uuid4().hex
+        self.table.append(entries.coalesce(1), batch_id)
+        self._last_write = batch_id, numbered[-1][0]
+        for marker in markers:
+            self.mark_finished(*marker)
+
     def _greatest_id(self) -> int:
-        """The greatest id in use. Each stored batch is read for it at most once."""
-        if uncounted := set(self.table.batch_ids()) - self._counted_batches:
-            (greatest,) = self.table.read_batches(*uncounted).agg(F.max("log_id")).first()
-            self._last_id = max(self._last_id, greatest or 0)
-            self._counted_batches |= uncounted
-        return self._last_id
+        """The greatest id in the newest write that the log numbered, or in rows adopted since."""
+        greatest = 0
+        for write in self.table.newest_first():
+            batch_id, found = self._last_write
+            if write.batch_id != batch_id:
+                (found,) = self.table.read_batches(write.batch_id).agg(F.max("log_id")).first()
+            greatest = max(greatest, found or 0)
+            if found and not write.batch_id.startswith(_ADOPTED):
+                break
+        return greatest

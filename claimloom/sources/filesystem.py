@@ -1,8 +1,14 @@
 """Folder metadata on any file system that Spark can write to. No file content passes here."""
 
+import re
+from collections.abc import Callable
+from uuid import uuid4
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_WILDCARDS = re.compile(r"[\\*?\[\]{}]")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -10,22 +16,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether an existing path is a single file rather than a folder."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).isFile()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create an empty folder and any missing parents."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def publish_folder(
+    spark: SparkSession, folder: str, archive: str, write: Callable[[str], None]
+) -> None:
+    """Let `folder` hold only what `write` puts into the new path that it is given.
+
+    The files take their place once they are complete. Earlier contents are kept under `archive`.
+    """
+    attempt = f"{archive}/{uuid4().hex}"
+    write(f"{attempt}.unfinished")
+    make_folder(spark, f"{folder}/..")
+    if exists(spark, folder):
+        _rename(spark, folder, attempt)
+    _rename(spark, f"{attempt}.unfinished", folder)
+
+
+def without_wildcards(path: str) -> str:
+    """The path escaped, so that Spark's readers take it literally."""
+    return _WILDCARDS.sub(r"\\\g<0>", path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -48,6 +62,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

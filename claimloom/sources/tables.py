@@ -11,17 +11,19 @@ Nothing is overwritten or deleted. Only appends may run side by side.
 """
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.changes import upsert
+from claimloom.operators.changes import column_changes, conform, upsert
 from claimloom.operators.frames import clustered_by_date, literal_rows
-from claimloom.operators.joins import having_key
+from claimloom.operators.joins import in_key_range, lookup
 from claimloom.sources import filesystem
 
 _FULL, _PART = "full", "part"
@@ -39,6 +41,23 @@ class Write:
     folder: str
 
 
+class Batch(NamedTuple):
+    """Rows to apply under an id. If `afresh`, they take the place of all that came before."""
+
+    rows: DataFrame
+    id: str
+    afresh: bool
+
+    def with_rows(self, rows: DataFrame) -> "Batch":
+        """The same batch with other rows."""
+        return self._replace(rows=rows)
+
+
+def fingerprint(*parts: object) -> str:
+    """A batch id for work that these values determine."""
+    return sha256(repr(list(map(str, parts))).encode()).hexdigest()[:16]
+
+
 class Table:
     """What all stored tables share. With a `schema`, a table without writes reads as empty."""
 
@@ -68,7 +87,19 @@ class Table:
 
     def version(self) -> int:
         """A number that rises with every write; 0 for a table that has none."""
-        return next((write.number for write in self._newest_first()), 0)
+        return next((write.number for write in self.newest_first()), 0)
+
+    def newest_first(self) -> Iterator[Write]:
+        """The finished writes, each checked only once it is asked for."""
+        return filter(self._is_finished, reversed(self._attempts()))
+
+    def newest_batch_id(self) -> str:
+        """The batch that was written last; empty for a table that has none."""
+        return next((write.batch_id for write in self.newest_first()), "")
+
+    def first_batch_id(self) -> str:
+        """The batch with which the table last started afresh; empty for a table that has none."""
+        return next((write.batch_id for write in self._live()), "")
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned DataFrame."""
@@ -76,24 +107,24 @@ class Table:
 
     def read_batches(self, *batch_ids: str) -> DataFrame:
         """The rows that the given batches wrote."""
-        return self._scan(self._writes_of(set(batch_ids)))
+        writes = self._writes_of(set(batch_ids))
+        return self._scan(writes) if writes or self.schema else self.read().limit(0)
 
     def _writes_of(self, batch_ids: set[str]) -> list[Write]:
         attempts = (write for write in self._attempts() if write.batch_id in batch_ids)
         return list(filter(self._is_finished, attempts))
 
-    def _live(self) -> list[Write]:
-        """The last full write and the parts after it, oldest first."""
+    def _live(self, after: Callable[[str], bool] = lambda batch_id: False) -> list[Write]:
+        """The last full write and the parts after it, or only those `after` some batch."""
         live = []
-        for write in self._newest_first():
+        for write in self.newest_first():
+            if after(write.batch_id):
+                break
             live.append(write)
             if write.is_full:
                 break
         return live[::-1]
 
-    def _newest_first(self) -> Iterator[Write]:
-        return filter(self._is_finished, reversed(self._attempts()))
-
     def _attempts(self) -> list[Write]:
         names = filesystem.list_names(self.spark, self.path)
         attempts = [
@@ -138,11 +169,6 @@ class Table:
         return reader.parquet(*(write.folder for write in writes))
 
 
-def state_of(*tables: Table) -> str:
-    """A batch id for work derived from some tables: their versions, joined by hyphens."""
-    return "-".join(str(table.version()) for table in tables)
-
-
 class SnapshotTable(Table):
     """A table that is replaced whole."""
 
@@ -153,52 +179,39 @@ class SnapshotTable(Table):
 
 
 class AppendTable(SnapshotTable):
-    """A table that grows by batches. `history` holds older rows that stay where they are stored."""
+    """A table that grows by batches.
 
-    HISTORY_BATCH = "history"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | None = None,
-        history: DataFrame | None = None,
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self._history = history
+    A reader that derives another table from it applies all new batches at once, under the id of the
+    newest. The derived table's own `has` then tells how far the reader has come.
+    """
 
-    def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
-        """Add rows."""
-        self._commit(rows, batch_id, is_full=False)
+    def append(self, rows: DataFrame, batch_id: str | None = None, afresh: bool = False) -> None:
+        """Add rows, or start `afresh` with them."""
+        self._commit(rows, batch_id, is_full=afresh)
 
-    def batch_ids(self) -> list[str]:
-        older = [] if self._history is None else [self.HISTORY_BATCH]
-        return older + super().batch_ids()
+    def batch_ids_after(self, is_applied: Callable[[str], bool]) -> list[str]:
+        """The batches that came after the newest applied one, oldest first."""
+        return [write.batch_id for write in self._live(is_applied)]
 
-    def read(self) -> DataFrame:
-        own = super().read()
-        return own if self._history is None else own.unionByName(self._history)
+    def batch_after(self, is_applied: Callable[[str], bool]) -> Batch | None:
+        """Those batches as one, if there are any."""
+        writes = self._live(is_applied)
+        return Batch(self._scan(writes), writes[-1].batch_id, writes[0].is_full) if writes else None
 
-    def read_batches(self, *batch_ids: str) -> DataFrame:
-        own = super().read_batches(*batch_ids)
-        if self._history is not None and self.HISTORY_BATCH in batch_ids:
-            return own.unionByName(self._history)
-        return own
+    def read_applied(self, is_applied: Callable[[str], bool]) -> DataFrame:
+        """The rows of the batches up to the newest applied one."""
+        pending = self._live(is_applied)
+        return self._scan([write for write in self._live() if write not in pending])
 
 
 class KeyedTable(SnapshotTable):
     """A table that is changed key by key.
 
-    An upsert writes only the changed rows, and a read lays them over the last full copy. That
-    costs one anti-join, which Spark broadcasts while the changes are small. The table is rewritten
-    only once the changes have grown to a good share of it, or have become very many. With
-    `clustered_by`, full copies are arranged so that filters on that date column skip most files.
+    An upsert writes only the changed rows, and a read lays them over the last full copy with one
+    anti-join, until `compact` is called. Files are sorted by key, so that a range of keys skips
+    most of their pages. With `clustered_by`, full copies are arranged by that date column instead.
     """
 
-    REWRITE_AT_SHARE = 0.25
-    REWRITE_AT_PARTS = 1024
-    MEASURE_EVERY = 16
-
     def __init__(
         self,
         spark: SparkSession,
@@ -211,12 +224,25 @@ class KeyedTable(SnapshotTable):
         self.key = key
         self.clustered_by = clustered_by
 
-    def upsert(self, rows: DataFrame, batch_id: str | None = None) -> None:
-        """Replace all stored rows of each key in `rows`, and add the keys that are new."""
-        live = self._live()
-        if self._is_due_for_rewrite(live):
+    def upsert(self, rows: DataFrame, batch_id: str | None = None, afresh: bool = False) -> None:
+        """Replace all stored rows of each key in `rows` and add new keys, or start `afresh`."""
+        self._commit(rows, batch_id, is_full=afresh or not self.version())
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: str | None = None) -> None:
+        """Rewrite the table with `rows` in the place of all `keys`, so that keys can also go."""
+        others = lookup(self.read(), keys.select(self.key).distinct(), [self.key], "left_anti")
+        self.replace(others.unionByName(rows), batch_id)
+
+    def follow_columns(self, wanted: StructType) -> None:
+        """Rewrite the table if its columns differ: new ones are null, others cast or dropped."""
+        stored = self.read()
+        if any(column_changes(stored.schema, wanted)):
+            self.replace(conform(stored, wanted))
+
+    def compact(self) -> None:
+        """Rewrite the table as one full copy, if it has had upserts since the last."""
+        if len(self._live()) > 1:
             self.replace(self.read())
-        self._commit(rows, batch_id, is_full=not live)
 
     def read(self) -> DataFrame:
         live = self._live()
@@ -225,39 +251,25 @@ class KeyedTable(SnapshotTable):
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `keys`. Only these are shuffled, if they are few."""
-        return self._newest(self._live(), keys)
-
-    def read_since(self, version: int) -> DataFrame:
-        """The current rows of every key that was written after `version`."""
-        writes = [write for write in self._live() if write.number > version]
-        if not writes:
-            return self.read().limit(0)
-        return self.read() if writes[0].is_full else self._newest(writes)
-
-    def _newest(self, writes: list[Write], keys: DataFrame | None = None) -> DataFrame:
-        """Each key's rows from the last of the writes that has it, optionally for some keys."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else having_key(rows, keys, self.key)
+        return self._newest(self._live(), lambda rows: in_key_range(rows, keys, self.key))
 
+    def _newest(
+        self, writes: list[Write], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Each key's rows from the last of the writes that has it, for the keys that are wanted."""
         if len(writes) < 2:
-            return wanted(self._scan(writes))
+            return narrow(self._scan(writes))
         folder_name = F.substring_index("_metadata.file_path", "/", -2)
         number = F.substring_index(folder_name, ".", 1).cast("bigint")
-        rows = wanted(self._scan(writes).withColumn("_write", number))
+        rows = narrow(self._scan(writes).withColumn("_write", number))
         age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_write")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_write", "_age")
 
-    def _is_due_for_rewrite(self, live: list[Write]) -> bool:
-        parts = len(live) - 1
-        if parts < 1 or parts % self.MEASURE_EVERY:
-            return False
-        full_size, *sizes = (filesystem.total_bytes(self.spark, write.folder) for write in live)
-        return parts >= self.REWRITE_AT_PARTS or sum(sizes) >= full_size * self.REWRITE_AT_SHARE
-
     def _commit(self, rows: DataFrame, batch_id: str | None, is_full: bool) -> None:
         if is_full and self.clustered_by:
             rows = clustered_by_date(rows, self.clustered_by)
+        else:
+            rows = rows.sortWithinPartitions(self.key)
         super()._commit(rows, batch_id, is_full)
 
 

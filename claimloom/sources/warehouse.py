@@ -1,8 +1,8 @@
 """The stored tables of one platform installation, by name."""
 
 from collections.abc import Callable
+from copy import copy
 from datetime import datetime
-from functools import cache
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from claimloom.feeds import PATIENTS, RAW_SCHEMA, Feed
 from claimloom.functions.periods import utc_now
 from claimloom.scratch import scratch_folder
 from claimloom.sources.audit import LOG_SCHEMA, AuditLog
-from claimloom.sources.tables import AppendTable, KeyedTable, SnapshotTable, Table
+from claimloom.sources.intake import INTAKE_SCHEMA, InputTable, Intake
+from claimloom.sources.tables import AppendTable, KeyedTable, SnapshotTable, Table, fingerprint
 
 ERROR_SCHEMA = (
     "raw_data string, source_file string, loaded_at timestamp_ntz, "
@@ -22,6 +23,7 @@ FILE_LOAD_SCHEMA = (
     "attempted_at timestamp_ntz"
 )
 GRANT_SCHEMA = "role_name string, line_of_business string"
+WITHDRAWN_SCHEMA = "source_file string, withdrawn_at timestamp_ntz"
 VERSION_SCHEMA = (
     f"{PATIENTS.field_schema}, scd_id string, updated_at timestamp_ntz, "
     "valid_from timestamp_ntz, valid_to timestamp_ntz"
@@ -34,8 +36,8 @@ class Warehouse:
     """The tables under `root`, or without one, in a new folder in shared scratch space.
 
     `clock` gives the time that jobs stamp on rows, and `role` is who the audit log says ran them.
-    `raw_history` returns a feed's raw rows from before this warehouse existed; they count as the
-    first batch of its raw table and are not copied.
+    `raw_history` names a feed's raw table outside the warehouse. Its rows count beside those that
+    the warehouse loads itself; they are not copied, and the table may go on growing.
     """
 
     def __init__(
@@ -45,21 +47,25 @@ class Warehouse:
         *,
         clock: Callable[[], datetime] = utc_now,
         role: str = "engineer",
-        raw_history: Callable[[Feed], DataFrame] | None = None,
+        raw_history: Callable[[Feed], InputTable] | None = None,
     ) -> None:
         self.spark = spark
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
         self.clock = clock
-        self._raw_history = cache(raw_history or (lambda feed: None))
+        self._raw_history = raw_history
         self._tables: dict[str, Table] = {}
 
-        self.audit = AuditLog(self.table(AppendTable, "audit/run_log", LOG_SCHEMA), clock, role)
+        log = self.table(AppendTable, "audit/run_log", LOG_SCHEMA)
+        self.audit = AuditLog(log, self.path("audit/progress"), clock, role)
+        self.feed_freshness = self.table(AppendTable, "audit/feed_freshness")
         self.check_results = self.table(AppendTable, "audit/check_results")
         self.grants = self.table(SnapshotTable, "governance/grants", GRANT_SCHEMA)
         self.member_loads = self.table(AppendTable, "staging/member_loads")
         self.dim_date = self.table(SnapshotTable, "marts/dim_date")
         self.dim_member = self.table(KeyedTable, "marts/dim_member", "member_id", VERSION_SCHEMA)
         self.dim_provider = self.table(KeyedTable, "marts/dim_provider", "provider_npi")
+        self.dim_diagnosis = self.table(KeyedTable, "marts/dim_diagnosis", "diagnosis_code")
+        self.fct_claim_diagnoses = self.table(KeyedTable, "marts/fct_claim_diagnoses", "claim_id")
         self.fct_claims = self.table(
             KeyedTable, "marts/fct_claims", "claim_id", clustered_by="service_date"
         )
@@ -73,9 +79,28 @@ class Warehouse:
         """The table called `name`. Further arguments are what `kind` takes after the path."""
         return self._tables.setdefault(name, kind(self.spark, self.path(name), *args, **kwargs))
 
+    def with_history(self, raw_history: Callable[[Feed], InputTable]) -> "Warehouse":
+        """The same warehouse, for a run that sees more of the raw tables outside it."""
+        later = copy(self)
+        later._raw_history = raw_history
+        return later
+
+    def intake(self, source: InputTable) -> Intake:
+        """A table outside the warehouse, with the record of what was taken from it."""
+        return Intake(source, self.table(AppendTable, f"inputs/{source.name}", INTAKE_SCHEMA))
+
+    def history(self, feed: Feed) -> Intake | None:
+        """A feed's raw table outside the warehouse, if it has one."""
+        return self.intake(self._raw_history(feed)) if self._raw_history else None
+
     def raw(self, feed: Feed) -> AppendTable:
-        """Every delivered line of a feed, unchanged."""
-        return self.table(AppendTable, f"raw/{feed.name}", RAW_SCHEMA, self._raw_history(feed))
+        """Every line of a feed that this warehouse loaded, unchanged."""
+        return self.table(AppendTable, f"raw/{feed.name}", RAW_SCHEMA)
+
+    def raw_rows(self, feed: Feed) -> DataFrame:
+        """All raw rows of a feed: those loaded here and those of its history."""
+        own, history = self.raw(feed).read(), self.history(feed)
+        return own.unionByName(history.source.read()) if history else own
 
     def file_loads(self, feed: Feed) -> AppendTable:
         """What each load found in each landed file of a feed."""
@@ -93,14 +118,29 @@ class Warehouse:
         """A feed's quarantine of rows that lack a key."""
         return self.table(AppendTable, f"staging/{feed.name}_errors", ERROR_SCHEMA)
 
+    def set_aside(self, feed: Feed) -> AppendTable:
+        """A feed's deliveries that a run took out for good, with the checks that they failed."""
+        return self.table(AppendTable, f"staging/{feed.name}_set_aside")
+
+    def withdrawn(self, feed: Feed) -> AppendTable:
+        """The files of a feed whose rows no longer count."""
+        return self.table(AppendTable, f"staging/{feed.name}_withdrawn", WITHDRAWN_SCHEMA)
+
     def released(self, feed: Feed) -> SnapshotTable:
         """A feed's rows that passed the release gate."""
         return self.table(SnapshotTable, f"released/{feed.name}", feed.schema)
 
-    def violations(self, feed: Feed) -> AppendTable:
-        """A feed's rows that were set aside at the release gate."""
-        return self.table(AppendTable, f"released/{feed.name}_violations")
+    def violations(self, feed: Feed) -> SnapshotTable:
+        """A feed's merged rows that were kept out of the last release."""
+        return self.table(SnapshotTable, f"released/{feed.name}_violations")
 
     def mart(self, name: str) -> SnapshotTable:
         """Any further mart that is rebuilt whole."""
         return self.table(SnapshotTable, f"marts/{name}")
+
+    def report(self, name: str, make: Callable[[], DataFrame], *occasion: object) -> DataFrame:
+        """The stored report on an occasion, such as one night's run. It is made only once."""
+        table, batch_id = self.table(AppendTable, f"reports/{name}"), fingerprint(*occasion)
+        if not table.has(batch_id):
+            table.append(make(), batch_id)
+        return table.read_batches(batch_id)

@@ -1,118 +1,86 @@
 """Moving raw rows into the stored staging and error tables."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.feeds import FEEDS, LINEAGE, Feed
+from claimloom.feeds import FEEDS, Feed
 from claimloom.functions.numbers import count_total
-from claimloom.operators.documents import shred
-from claimloom.operators.frames import cached, stack
-from claimloom.operators.joins import lookup
+from claimloom.operators.frames import literal_rows, stack
+from claimloom.operators.joins import having_key
 from claimloom.session import for_each, side_by_side
+from claimloom.sources.audit import RAW_LAYER
+from claimloom.sources.tables import fingerprint
 from claimloom.sources.warehouse import Warehouse
-from claimloom.staging.merge import merge_into
-from claimloom.staging.typed import accepted, classify, has_keys, rejected, stage
-
-# Takes rows and their batch id into some table.
-BatchWriter = Callable[[DataFrame, str], None]
-
-# How the audit log names the layer that a step reads.
-RAW_LAYER, STAGING_LAYER = "raw_layer", "staging_layer"
+from claimloom.staging.deliveries import Deliveries, row_id, typed_rows
+from claimloom.staging.merge import follow_fields, merge_into, read_merged
+from claimloom.staging.typed import IS_STAGED, accepted, rejected, stage
 
 # Where some senders put the keys by mistake.
 KEY_ALIASES = {"claim_id": "claimId", "member_id": "memberId", "pa_id": "paId"}
 
+LOAD_COUNTS = ("rows_read", "inserted", "updated", "rejected", "staged_total", "errors_total")
 
-class LoadCounts(NamedTuple):
-    """What one batch did to a feed's tables, and how large they are now."""
+_LOAD_STEP = "staging.load"
+_BACKFILL = "backfill-"
 
-    feed: str
-    rows_read: int
-    inserted: int
-    updated: int
-    rejected: int
-    staged_total: int
-    errors_total: int
 
+def load_staging(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Upsert each feed's new raw rows, quarantine its rejects and log the run.
 
-def load_staging(
-    warehouse: Warehouse,
-    raw: Callable[[Feed], DataFrame],
-    batch_id: str,
-    feeds: Sequence[Feed] = FEEDS,
-) -> list[LoadCounts]:
-    """Upsert a batch of each feed, quarantine its rejects and log the run.
-
-    Returns the counts of each feed and then their sum, as feed 'all'. Running a batch again, after
-    a failure or not, adds nothing twice.
+    Returns the `LOAD_COUNTS` of each `feed` and their sums, as feed 'all'. A run that follows a
+    failed one adds nothing twice, and counts the work of both.
     """
 
-    def load(feed: Feed) -> LoadCounts:
-        store_batch(warehouse, feed, classify(raw(feed), feed), batch_id)
-        return batch_counts(warehouse, feed, batch_id)
-
-    with warehouse.audit.step("staging.load", RAW_LAYER, batch_id) as step:
-        counts = for_each(warehouse.spark, feeds, load)
-        _, *columns = zip(*counts)
-        overall = LoadCounts("all", *map(sum, columns))
-        step.rows_loaded = overall.rows_read - overall.rejected
-        step.rows_rejected = overall.rejected
-        step.message = f"{overall.staged_total} rows staged, {overall.errors_total} in quarantine"
-    return [*counts, overall]
-
-
-def store_batch(
-    warehouse: Warehouse,
-    feed: Feed,
-    classified: DataFrame,
-    batch_id: str,
-    also_apply: BatchWriter | None = None,
-) -> tuple[int, int]:
-    """Merge a batch's staged rows and quarantine the others, parsing it once; count both kinds.
-
-    `also_apply` gets all classified rows, for another table that the same batch feeds.
-    """
-    with cached(classified) as rows:
-        delivered, rejects = rows.agg(F.count("*"), F.count("rejection_reason")).first()
-        writes = [
-            partial(quarantine, warehouse, feed, rows, batch_id),
-            partial(merge_into, warehouse.merged(feed), accepted(rows), feed, batch_id),
-        ]
-        if also_apply:
-            writes.append(partial(also_apply, rows, batch_id))
-        side_by_side(warehouse.spark, *writes)
-    return delivered - rejects, rejects
-
-
-def quarantine(warehouse: Warehouse, feed: Feed, classified: DataFrame, batch_id: str) -> None:
-    """Append the rejects of a batch of whole files to the feed's error table.
-
-    A batch may overlap earlier ones: a file's rejects from one load are stored only once.
-    """
-    errors = warehouse.errors(feed)
-    known_files = errors.read().select(*LINEAGE).distinct()
-    new = lookup(rejected(classified, warehouse.clock()), known_files, LINEAGE, "left_anti")
-    errors.append(new, batch_id)
+    def load(feed: Feed) -> tuple[str, list[int]]:
+        deliveries = Deliveries(warehouse, feed)
+        deliveries.take_in()
+        stage_deliveries(deliveries)
+        return f"{feed.name}.{deliveries.table.newest_batch_id()}", _unlogged_counts(deliveries)
+
+    with warehouse.audit.on_failure(_LOAD_STEP, RAW_LAYER):
+        batch_ids, counts = zip(*for_each(warehouse.spark, feeds, load))
+    overall = dict(zip(LOAD_COUNTS, map(sum, zip(*counts))))
+    with warehouse.audit.step(_LOAD_STEP, RAW_LAYER, *batch_ids) as step:
+        step.rows_loaded = overall["rows_read"] - overall["rejected"]
+        step.rows_rejected = overall["rejected"]
+        step.message = "{staged_total} rows staged, {errors_total} in quarantine".format(**overall)
+    report = [(feed.name, *own) for feed, own in zip(feeds, counts)] + [("all", *overall.values())]
+    counters = ", ".join(f"{name} bigint" for name in LOAD_COUNTS)
+    return literal_rows(warehouse.spark, report, f"feed string, {counters}")
+
+
+def stage_deliveries(deliveries: Deliveries) -> None:
+    """Bring a feed's merged table and its quarantine up to date with its typed rows."""
+    warehouse, feed = deliveries.warehouse, deliveries.feed
+    merged, errors = warehouse.merged(feed), warehouse.errors(feed)
 
+    def merge() -> None:
+        follow_fields(merged, feed)
+        if batch := deliveries.batch_after(merged.has):
+            merge_into(merged, accepted(batch.rows), feed, batch.id, batch.afresh)
+
+    def quarantine() -> None:
+        if batch := deliveries.batch_after(errors.has):
+            errors.append(rejected(batch.rows, warehouse.clock()), batch.id, batch.afresh)
+
+    side_by_side(warehouse.spark, merge, quarantine)
 
-def batch_counts(warehouse: Warehouse, feed: Feed, batch_id: str) -> LoadCounts:
-    """A batch's counts. They are read from the tables, so they are right after a restart too."""
-    merged, errors = warehouse.merged(feed), warehouse.errors(feed)
-    tallies = [
-        merged.read_batches(batch_id).selectExpr(
-            "batch_rows AS rows_read", "int(was_new) AS inserted", "int(NOT was_new) AS updated"
-        ),
-        errors.read_batches(batch_id).selectExpr("1 AS rows_read", "1 AS rejected"),
-        merged.read().selectExpr("1 AS staged_total"),
-        errors.read().selectExpr("1 AS errors_total"),
-    ]
-    sums = stack(tallies, ragged=True).agg(*map(count_total, LoadCounts._fields[1:]))
-    return LoadCounts(feed.name, *sums.first())
+
+def backfill(deliveries: Deliveries) -> None:
+    """Type all raw rows again and offer them as one more batch, to fill a newly declared field.
+
+    Null orders lowest, so each row outranks its own earlier copy and no other. Directly after
+    another backfill, this does nothing.
+    """
+    warehouse, feed = deliveries.warehouse, deliveries.feed
+    merged = warehouse.merged(feed)
+    follow_fields(merged, feed)
+    if not merged.newest_batch_id().startswith(_BACKFILL):
+        rows = typed_rows(warehouse.raw_rows(feed), feed).where(IS_STAGED)
+        deliveries.table.append(rows, f"{_BACKFILL}{merged.version()}")
 
 
 def rebuild_staging(
@@ -125,32 +93,54 @@ def rebuild_staging(
 
 
 def replay_errors(
-    warehouse: Warehouse,
-    feed: Feed,
-    aliases: Mapping[str, str] = KEY_ALIASES,
-    also_apply: BatchWriter | None = None,
+    warehouse: Warehouse, feed: Feed, aliases: Mapping[str, str] = KEY_ALIASES
 ) -> DataFrame:
-    """Reload the quarantined rows whose missing keys turn up under another path.
+    """Reload the quarantined rows whose missing keys turn up under another path, and log it.
 
     `aliases` maps a field to the path to fall back on. Repaired rows keep their original file and
-    load time, so staging ends as if they had never been rejected. The others stay in quarantine.
-    `also_apply` gets the repaired rows and the batch id before they leave the quarantine, for
-    other tables that are fed by staged rows. Returns the merged rows that the replay wrote.
+    load time, so staging ends as if they had never been rejected, and the next run passes them on
+    to the marts. The others stay in quarantine. If no row can be repaired, nothing is written.
+
+    Returns the merged row of each key that any replay has repaired, with its `repaired_rows` and
+    `was_new`, which says that it has no others.
     """
-    merged, errors = warehouse.merged(feed), warehouse.errors(feed)
-    batch_id = f"replay-{errors.version()}"
+    deliveries, errors = Deliveries(warehouse, feed), warehouse.errors(feed)
     quarantined = errors.read()
-    fallbacks = {
-        field.name: replace(field, name=f"_{field.name}", path=aliases[field.name])
-        for field in feed.fields
-        if field.name in aliases
-    }
-    typed = shred(quarantined, [*feed.fields, *fallbacks.values()], quarantined.columns)
-    repairs = {name: F.coalesce(name, fallback.name) for name, fallback in fallbacks.items()}
-    with cached(typed.withColumns(repairs)) as rows:
-        repaired = rows.where(has_keys(feed)).select(*feed.columns)
-        merge_into(merged, repaired, feed, batch_id)
-        if also_apply:
-            also_apply(repaired, batch_id)
-        errors.replace(rows.where(~has_keys(feed)).select(*quarantined.columns), batch_id)
-    return merged.read_batches(batch_id)
+    repaired = typed_rows(quarantined, feed, aliases).where(IS_STAGED)
+    count, checksum = repaired.selectExpr("count(*)", "sum(CAST(row_id AS decimal(20)))").first()
+    if count:
+        with warehouse.audit.step(f"staging.replay_{feed.name}", errors.name) as step:
+            batch_id = f"replay-{fingerprint(deliveries.table.first_batch_id(), count, checksum)}"
+            deliveries.table.append(repaired, batch_id)
+            stage_deliveries(deliveries)
+            keyed = errors.read().withColumn("row_id", row_id())
+            remaining = errors.replace(keyed.join(repaired, "row_id", "left_anti").drop("row_id"))
+            step.rows_loaded, step.rows_rejected = count, remaining.count()
+
+    staged = accepted(deliveries.read())
+    repairs = (
+        having_key(staged, staged.where("is_repaired"), feed.key)
+        .groupBy(feed.key)
+        .agg(
+            F.count_if("is_repaired").alias("repaired_rows"),
+            F.bool_and("is_repaired").alias("was_new"),
+        )
+    )
+    return read_merged(warehouse.merged(feed), feed).join(repairs, feed.key)
+
+
+def _unlogged_counts(deliveries: Deliveries) -> list[int]:
+    """What was done since the last logged run. Read from the tables, it holds after a restart."""
+    warehouse, feed = deliveries.warehouse, deliveries.feed
+    merged, errors = warehouse.merged(feed), warehouse.errors(feed)
+    is_logged = partial(warehouse.audit.has_finished, _LOAD_STEP)
+    batch_ids = deliveries.table.batch_ids_after(lambda batch: is_logged(f"{feed.name}.{batch}"))
+    tallies = [
+        merged.read_batches(*batch_ids).selectExpr(
+            "batch_rows AS rows_read", "int(was_new) AS inserted", "int(NOT was_new) AS updated"
+        ),
+        errors.read_batches(*batch_ids).selectExpr("1 AS rows_read", "1 AS rejected"),
+        merged.read().selectExpr("1 AS staged_total"),
+        errors.read().selectExpr("1 AS errors_total"),
+    ]
+    return list(stack(tallies, ragged=True).agg(*map(count_total, LOAD_COUNTS)).first())

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.feeds import Feed
+from claimloom.operators.frames import literal_rows
 from claimloom.sources.tables import KeyedTable
 
 # What makes one delivery later than another. The feed's fields, in order, break ties.
@@ -21,22 +22,37 @@ def merge(staged: DataFrame, feed: Feed) -> DataFrame:
     return _first_and_latest(staged, feed).select(*_merged_columns(feed))
 
 
-def merge_into(table: KeyedTable, staged: DataFrame, feed: Feed, batch_id: str) -> None:
-    """Upsert a batch into a stored merged table, writing only the keys that the batch names.
+def mergeable(staged: DataFrame, feed: Feed, stored: DataFrame | None = None) -> DataFrame:
+    """Merged rows to store, from staged rows and from what is `stored` for the same keys.
 
-    A batch may hold rows older than the stored ones; they never overwrite a later delivery. Each
-    written row notes `batch_rows`, its deliveries in this batch, and `was_new`. The batch is read
-    twice, so pass a cached or stored one.
+    Each notes `batch_rows`, its deliveries among the staged rows, and whether it `was_new`.
     """
     deliveries = staged.select(*feed.columns).withColumn("in_batch", F.lit(True))
-    if table.version():
-        known = _deliveries_behind(table.read_keys(staged), feed)
+    if stored is not None:
+        known = _deliveries_behind(stored, feed)
         deliveries = deliveries.unionByName(known.withColumn("in_batch", F.lit(False)))
     counts = [F.count_if("in_batch").alias("batch_rows"), F.bool_and("in_batch").alias("was_new")]
-    merged = _first_and_latest(deliveries, feed, *counts).select(
+    return _first_and_latest(deliveries, feed, *counts).select(
         *_merged_columns(feed), "batch_rows", "was_new", *_passed_over_values(feed)
     )
-    table.upsert(merged, batch_id)
+
+
+def merge_into(
+    table: KeyedTable, staged: DataFrame, feed: Feed, batch_id: str, afresh: bool = False
+) -> None:
+    """Upsert a batch into a stored merged table, writing only the keys that the batch names.
+
+    A batch may hold rows older than the stored ones; they never overwrite a later delivery. Unless
+    the table starts `afresh`, the batch is read more than once, so pass a stored one.
+    """
+    stored = table.read_keys(staged) if table.version() and not afresh else None
+    table.upsert(mergeable(staged, feed, stored), batch_id, afresh)
+
+
+def follow_fields(table: KeyedTable, feed: Feed) -> None:
+    """Give a stored merged table the feed's present fields. New ones are null on the old rows."""
+    if table.version():
+        table.follow_columns(mergeable(literal_rows(table.spark, [], feed.schema), feed).schema)
 
 
 def read_merged(table: KeyedTable, feed: Feed) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,13 @@ from claimloom.feeds import CLAIMS, COVERAGE, FEEDS, PATIENTS, PRIOR_AUTH, Feed
 from claimloom.functions.payload import DATE, INTEGER, MONEY, TIMESTAMP, Field
 from claimloom.operators.changes import apply_changes, latest_per_key, net_changes
 from claimloom.operators.documents import shred
-from claimloom.operators.frames import cached, labelled, literal_rows, stack
+from claimloom.operators.frames import labelled, stack
+from claimloom.scratch import materialize
 from claimloom.session import for_each
 from claimloom.sources.warehouse import Warehouse
-from claimloom.staging.load import (
-    LoadCounts,
-    load_staging,
-    quarantine,
-    rebuild_staging,
-    replay_errors,
-)
+from claimloom.staging.load import load_staging, rebuild_staging, replay_errors
 from claimloom.staging.merge import DELIVERY_ORDER, merge_into, read_merged
-from claimloom.staging.typed import classify, unpack_bundles
+from claimloom.staging.typed import classify, rejected, stage, unpack_bundles
 
 CLAIM_DETAILS = (
     Field("resource_id", path="id"),
@@ -103,8 +99,10 @@ def dead_letters(
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir, clock=lambda: now)
 
     def stored_rejects(feed: Feed) -> DataFrame:
-        quarantine(warehouse, feed, classify(data.raw(feed), feed), data.batch_id())
-        return labelled(warehouse.errors(feed).read().drop("loaded_at"), feed=feed.name)
+        errors = warehouse.errors(feed)
+        if batch := warehouse.intake(data.raw_input(feed)).batch_after(errors.has):
+            errors.append(rejected(classify(batch.rows, feed), now), batch.id, batch.afresh)
+        return labelled(errors.read().drop("loaded_at"), feed=feed.name)
 
     return stack(for_each(spark, FEEDS, stored_rejects))
 
@@ -116,10 +114,9 @@ def dead_letter_replay(
 
     One row per claim that gained a delivery, as it now stands in staging.
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    load_staging(warehouse, data.raw, data.batch_id(), [CLAIMS])
-    replayed = replay_errors(warehouse, CLAIMS)
-    return replayed.selectExpr(*CLAIMS.columns, "batch_rows AS repaired_rows", "was_new")
+    warehouse = Warehouse(spark, warehouse_dir, raw_history=Dataset(spark, data_dir).raw_input)
+    load_staging(warehouse, [CLAIMS])
+    return replay_errors(warehouse, CLAIMS)
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,14 +175,14 @@ def staging_load(
 
     Returns what each run read, inserted, updated and rejected, per feed and in all.
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    report = [
-        (run_no, *counts)
-        for run_no, batch in enumerate([data.before(cutoff), data.since(cutoff)], start=1)
-        for counts in load_staging(warehouse, batch.raw, batch.batch_id())
-    ]
-    counters = ", ".join(f"{name} bigint" for name in LoadCounts._fields[1:])
-    return literal_rows(spark, report, f"run_no int, feed string, {counters}")
+    data = Dataset(spark, data_dir)
+    occasion = data.state(*(feed.raw_name for feed in FEEDS)), cutoff
+    reports = []
+    for run_no, warehouse in enumerate(data.two_runs(warehouse_dir, cutoff), start=1):
+        run = partial(load_staging, warehouse)
+        counts = warehouse.report("staging_load", run, *occasion, run_no)
+        reports.append(labelled(counts, run_no=run_no))
+    return stack(reports)
 
 
 def staging_rebuild(
@@ -233,9 +230,10 @@ def _merge_in_two_runs(
     data: Dataset, warehouse_dir: str | None, feed: Feed, cutoff: datetime
 ) -> DataFrame:
     """Store the loads before `cutoff`, then upsert the later ones into the stored table."""
-    table = Warehouse(data.spark, warehouse_dir).merged(feed)
-    earlier, later = data.before(cutoff), data.since(cutoff)
-    merge_into(table, earlier.staged(feed), feed, earlier.batch_id())
-    with cached(later.staged(feed)) as rows:
-        merge_into(table, rows, feed, later.batch_id())
+    for warehouse in data.two_runs(warehouse_dir, cutoff):
+        table = warehouse.merged(feed)
+        if batch := warehouse.history(feed).batch_after(table.has):
+            staged = stage(batch.rows, feed)
+            rows = staged if batch.afresh else materialize(staged, feed.name)
+            merge_into(table, rows, feed, batch.id, batch.afresh)
     return read_merged(table, feed)

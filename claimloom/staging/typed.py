@@ -11,17 +11,14 @@ from claimloom.functions.payload import PAYLOAD, Field, distinct_texts, with_pay
 from claimloom.functions.periods import time_literal
 from claimloom.operators.documents import ELEMENT, read_fields, shred
 
+IS_STAGED = "rejection_reason IS NULL"
+
 
 def has_keys(feed: Feed) -> Column:
     """Whether a typed row has all the fields that the feed requires."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in feed.required))
 
 
-def loaded_before(cutoff: datetime) -> Column:
-    """Whether a raw or staged row was loaded before a time."""
-    return F.col("loaded_at") < time_literal(cutoff)
-
-
 def stage(raw: DataFrame, feed: Feed, extra: Sequence[Field] = ()) -> DataFrame:
     """One typed row for each raw row that has its keys. Repeats stay, for checks to find."""
     return read_fields(with_payload(raw), PAYLOAD, [*feed.fields, *extra], LINEAGE, feed.required)
@@ -35,15 +32,18 @@ def stage_with_codes(raw: DataFrame, feed: Feed, list_path: str) -> DataFrame:
 
 
 def classify(raw: DataFrame, feed: Feed, extra: Sequence[Field] = ()) -> DataFrame:
-    """Every raw row typed, so that one parse can feed both staging and the quarantine.
+    """Every raw row typed, so that one parse can feed both staging and the quarantine."""
+    return with_rejection(shred(raw, [*feed.fields, *extra], [*LINEAGE, "raw_data"]), feed)
+
+
+def with_rejection(typed: DataFrame, feed: Feed) -> DataFrame:
+    """Give a row that lacks a key a `rejection_reason` that names what is missing.
 
-    A row that lacks a key keeps its `raw_data` and gets a `rejection_reason` that names what is
-    missing. Both are null on the other rows, which keeps the result small enough to cache.
+    Only such a row keeps its `raw_data`, which makes the result small to store.
     """
     missing = ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in feed.required)
     is_rejected = ~has_keys(feed)
     reason = F.when(is_rejected, F.expr(f"'null ' || concat_ws(' and ', {missing})"))
-    typed = shred(raw, [*feed.fields, *extra], [*LINEAGE, "raw_data"])
     return typed.withColumns(
         {"raw_data": F.when(is_rejected, F.col("raw_data")), "rejection_reason": reason}
     )
@@ -51,7 +51,7 @@ def classify(raw: DataFrame, feed: Feed, extra: Sequence[Field] = ()) -> DataFra
 
 def accepted(classified: DataFrame) -> DataFrame:
     """The staged rows among classified ones."""
-    return classified.where("rejection_reason IS NULL").drop("raw_data", "rejection_reason")
+    return classified.where(IS_STAGED).drop("raw_data", "rejection_reason")
 
 
 def rejected(classified: DataFrame, now: datetime) -> DataFrame:

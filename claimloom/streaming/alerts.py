@@ -7,35 +7,42 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.periods import seconds_between
 from claimloom.operators.timelines import merge_intervals
+from claimloom.scratch import materialize
 from claimloom.sources.audit import FAILED
 from claimloom.sources.tables import KeyedTable
 from claimloom.sources.warehouse import Warehouse
+from claimloom.streaming.runner import StreamJob
 
 # A step's failure belongs to the incident before it if it comes at most this much later.
 INCIDENT_GAP = timedelta(minutes=60)
 
 INCIDENT_SCHEMA = (
     "step_name string, first_failure timestamp_ntz, last_failure timestamp_ntz, failures bigint, "
-    "first_log_id bigint"
+    "first_log_id bigint, incident_id string"
 )
 
 
-class FailureIncidents:
-    """Groups each step's failures into incidents. A late failure may join two stored ones."""
+class FailureIncidents(StreamJob):
+    """Groups each step's failures into incidents. A late failure may join two stored ones.
+
+    A batch writes only the incidents within the gap of its failures. One that was absorbed by an
+    earlier start stays behind as a hidden row without failures.
+    """
 
     name = "failure_incidents"
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = INCIDENT_GAP) -> None:
         self.warehouse = warehouse
         path = f"streams/{self.name}/alerts"
-        self.table = warehouse.table(KeyedTable, path, "step_name", INCIDENT_SCHEMA)
+        self.table = warehouse.table(KeyedTable, path, "incident_id", INCIDENT_SCHEMA)
         self._gap_seconds = int(gap.total_seconds())
 
     def apply(self, rows: DataFrame, batch_id: str) -> None:
         """Take in audit log rows."""
-        bursts = self._bursts(rows)
+        bursts = materialize(self._bursts(rows), "bursts")
+        touched = materialize(self._within_gap_of(bursts), "incidents")
         incidents = merge_intervals(
-            bursts.unionByName(self.table.read_keys(bursts)),
+            bursts.unionByName(touched),
             key="step_name",
             start="first_failure",
             end="last_failure",
@@ -43,11 +50,31 @@ class FailureIncidents:
             failures=F.sum("failures"),
             first_log_id=F.min("first_log_id"),
         )
-        self.table.upsert(incidents, batch_id)
+        absorbed = touched.join(incidents, ["step_name", "first_failure"], "left_anti")
+        changed = incidents.unionByName(absorbed.withColumn("failures", F.lit(0)))
+        incident_id = F.concat_ws(" ", "first_failure", "step_name")
+        self.table.upsert(changed.withColumn("incident_id", incident_id), batch_id)
 
     def read(self) -> DataFrame:
         """All incidents so far, including those that may still grow."""
-        return self.table.read()
+        return self.table.read().where("failures > 0").drop("incident_id")
+
+    def _within_gap_of(self, bursts: DataFrame) -> DataFrame:
+        """The stored incidents that a burst extends. Only those of the same days are compared."""
+        gap = F.expr(f"INTERVAL {self._gap_seconds} SECONDS")
+        reach = bursts.select(
+            "step_name",
+            (F.col("first_failure") - gap).alias("reach_from"),
+            (F.col("last_failure") + gap).alias("reach_to"),
+        )
+        stored = self.read()
+        return (
+            _by_day(stored, "first_failure", "last_failure")
+            .join(_by_day(reach, "reach_from", "reach_to"), ["step_name", "day"])
+            .where("first_failure <= reach_to AND last_failure >= reach_from")
+            .select(*stored.columns)
+            .distinct()
+        )
 
     def _bursts(self, log: DataFrame) -> DataFrame:
         """Failures added up in slots as long as the gap, each of which lies within one incident.
@@ -68,3 +95,7 @@ class FailureIncidents:
             )
             .drop("slot")
         )
+
+
+def _by_day(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    return intervals.withColumn("day", F.expr(f"explode(sequence(date({start}), date({end})))"))

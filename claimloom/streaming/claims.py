@@ -7,11 +7,12 @@ from claimloom.feeds import CLAIMS
 from claimloom.functions.periods import Calendar
 from claimloom.marts.claims import FACT_COLUMNS, claim_fact
 from claimloom.operators.changes import DELETE, INSERT, latest_per_key
-from claimloom.operators.frames import cached, labelled
 from claimloom.operators.joins import having_key
+from claimloom.scratch import materialize
 from claimloom.sources.tables import AppendTable, KeyedTable
 from claimloom.sources.warehouse import ERROR_SCHEMA, Warehouse
 from claimloom.staging.typed import accepted, classify, rejected
+from claimloom.streaming.runner import StreamJob
 
 
 def as_initial_changes(claims: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def as_initial_changes(claims: DataFrame) -> DataFrame:
     return claims.withColumns({"change_id": F.lit(None).cast("bigint"), "op": F.lit(INSERT)})
 
 
-class ClaimVersions:
+class ClaimVersions(StreamJob):
     """Appends each distinct version of a claim once, and quarantines raw rows without keys."""
 
     name = "claim_versions"
@@ -30,26 +31,24 @@ class ClaimVersions:
         self.versions = warehouse.table(AppendTable, f"{folder}/versions", CLAIMS.field_schema)
         self.errors = warehouse.table(AppendTable, f"{folder}/errors", ERROR_SCHEMA)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Type raw claim rows and drop resends by Spark's state. All rejects stay."""
+        reject_id = F.when(F.isnotnull("rejection_reason"), F.expr("uuid()"))
+        classified = classify(stream, CLAIMS).withColumn("reject_id", reject_id)
+        return classified.dropDuplicates([*CLAIMS.field_names, "reject_id"])
+
     def apply(self, rows: DataFrame, batch_id: str) -> None:
-        """Take in raw claim rows."""
-        with cached(classify(rows, CLAIMS)) as classified:
-            self.errors.append(rejected(classified, self.warehouse.clock()), batch_id)
-            arrived = accepted(classified).select(*CLAIMS.field_names)
-            self.versions.append(self._unseen(arrived), batch_id)
+        """Take in prepared rows. They are read once and in full, which commits the state."""
+        unseen = materialize(rows, self.name)
+        self.errors.append(rejected(unseen, self.warehouse.clock()), batch_id)
+        self.versions.append(accepted(unseen).select(*CLAIMS.field_names), batch_id)
 
     def read(self) -> DataFrame:
         """Every distinct version so far."""
         return self.versions.read()
 
-    def _unseen(self, arrived: DataFrame) -> DataFrame:
-        """The distinct new versions. Grouping folds resends before the shuffle."""
-        stored = having_key(self.versions.read(), arrived, CLAIMS.key)
-        both = labelled(arrived, is_new=True).unionByName(labelled(stored, is_new=False))
-        versions = both.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new"))
-        return versions.where("is_new").drop("is_new")
-
 
-class LiveClaimFact:
+class LiveClaimFact(StreamJob):
     """A claim fact that follows a change log, writing only the claims that change.
 
     Each row remembers the change that wrote it, and a deleted claim stays behind as a hidden row.
@@ -63,9 +62,7 @@ class LiveClaimFact:
         self, warehouse: Warehouse, members: DataFrame, providers: DataFrame, calendar: Calendar
     ) -> None:
         self.warehouse = warehouse
-        self.table = warehouse.table(
-            KeyedTable, f"streams/{self.name}/fact", CLAIMS.key, clustered_by="service_date"
-        )
+        self.table = warehouse.table(KeyedTable, f"streams/{self.name}/fact", CLAIMS.key)
         self._members, self._providers, self._calendar = members, providers, calendar
 
     def start_from(self, claims: DataFrame) -> None:
@@ -91,5 +88,6 @@ class LiveClaimFact:
     def _write(
         self, changes: DataFrame, members: DataFrame, providers: DataFrame, batch_id: str
     ) -> None:
-        rows = claim_fact(changes, members, providers, self._calendar, keep=["change_id", "op"])
+        columns = (*FACT_COLUMNS, "change_id", "op")
+        rows = claim_fact(changes, members, providers, self._calendar, columns)
         self.table.upsert(rows, batch_id)

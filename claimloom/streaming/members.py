@@ -6,9 +6,10 @@ from claimloom.feeds import PATIENTS
 from claimloom.marts.members import extend_history
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.typed import stage
+from claimloom.streaming.runner import StreamJob
 
 
-class LiveMemberHistory:
+class LiveMemberHistory(StreamJob):
     """Keeps the member dimension current, and corrects it when an older load arrives late."""
 
     name = "member_history"

@@ -1,16 +1,17 @@
 """Streaming queries: each feeds an input table to a job as a stream, in several batches.
 
-Called again with the same `warehouse_dir`, a query resumes from where it stopped.
+Called again with the same `warehouse_dir`, a query resumes from where it stopped and takes in the
+rows that were added since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.dataset import Dataset
 from claimloom.defaults import CALENDAR
-from claimloom.feeds import CLAIMS, PATIENTS
+from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH
 from claimloom.marts.members import TRACKED
-from claimloom.scratch import materialize
 from claimloom.session import side_by_side
+from claimloom.sources.tables import SnapshotTable
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import merge
 from claimloom.streaming.alerts import FailureIncidents
@@ -29,14 +30,18 @@ def cdc_stream_to_fact(
 
     Changes may come late, twice or out of order. Returns the fact after the last of them.
     """
-    data = Dataset(spark, data_dir)
-    members, (claims, providers) = side_by_side(
-        spark, lambda: _stored_members(data), data.claims_and_providers
-    )
-    stored_providers = materialize(providers, "providers")
-    job = LiveClaimFact(Warehouse(spark, warehouse_dir), members, stored_providers, CALENDAR)
-    job.start_from(merge(claims, CLAIMS))
-    return catch_up(job, data, "claim_changes", batches)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+
+    def make_job(own: Warehouse) -> LiveClaimFact:
+        members, (claims, providers) = side_by_side(
+            spark, lambda: _stored_members(own, data), data.claims_and_providers
+        )
+        job = LiveClaimFact(own, members, _stored(own, "providers", providers), CALENDAR)
+        job.start_from(merge(claims, CLAIMS))
+        return job
+
+    basis = data.state(CLAIMS.raw_name, PATIENTS.raw_name)
+    return catch_up(make_job, warehouse, data.input("claim_changes"), batches, basis).read()
 
 
 def stream_staging(
@@ -46,8 +51,8 @@ def stream_staging(
 
     Rows without keys go to an error table.
     """
-    job = ClaimVersions(Warehouse(spark, warehouse_dir))
-    return catch_up(job, Dataset(spark, data_dir), "raw_claims", batches)
+    source = Dataset(spark, data_dir).raw_input(CLAIMS)
+    return catch_up(ClaimVersions, Warehouse(spark, warehouse_dir), source, batches).read()
 
 
 def stream_member_history(
@@ -57,8 +62,8 @@ def stream_member_history(
 
     Returns the same versions that a batch build would give.
     """
-    job = LiveMemberHistory(Warehouse(spark, warehouse_dir))
-    history = catch_up(job, Dataset(spark, data_dir), "raw_patients", batches)
+    source = Dataset(spark, data_dir).raw_input(PATIENTS)
+    history = catch_up(LiveMemberHistory, Warehouse(spark, warehouse_dir), source, batches).read()
     return history.select("member_id", *TRACKED, "valid_from", "valid_to")
 
 
@@ -69,9 +74,13 @@ def stream_pa_metrics(
 
     A request counts once, under its latest status: a newer row takes back what the older added.
     """
-    data = Dataset(spark, data_dir)
-    job = LiveAuthorizationMetrics(Warehouse(spark, warehouse_dir), _stored_members(data))
-    return catch_up(job, data, "raw_prior_auth", batches)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+
+    def make_job(own: Warehouse) -> LiveAuthorizationMetrics:
+        return LiveAuthorizationMetrics(own, _stored_members(own, data))
+
+    basis = data.state(PATIENTS.raw_name)
+    return catch_up(make_job, warehouse, data.raw_input(PRIOR_AUTH), batches, basis).read()
 
 
 def stream_plan_totals(
@@ -81,10 +90,15 @@ def stream_plan_totals(
 
     An update moves a claim's amounts and a delete removes them; nothing is summed again.
     """
-    data = Dataset(spark, data_dir)
-    job = LivePlanTotals(Warehouse(spark, warehouse_dir), _stored_members(data))
-    job.start_from(data.merged(CLAIMS))
-    return catch_up(job, data, "claim_changes", batches)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+
+    def make_job(own: Warehouse) -> LivePlanTotals:
+        job = LivePlanTotals(own, _stored_members(own, data))
+        job.start_from(data.merged(CLAIMS))
+        return job
+
+    basis = data.state(CLAIMS.raw_name, PATIENTS.raw_name)
+    return catch_up(make_job, warehouse, data.input("claim_changes"), batches, basis).read()
 
 
 def stream_failure_alerts(
@@ -94,9 +108,15 @@ def stream_failure_alerts(
 
     A step's failures are one incident as long as they are at most an hour apart.
     """
-    job = FailureIncidents(Warehouse(spark, warehouse_dir))
-    return catch_up(job, Dataset(spark, data_dir), "run_log", batches)
+    source = Dataset(spark, data_dir).input("run_log")
+    return catch_up(FailureIncidents, Warehouse(spark, warehouse_dir), source, batches).read()
+
+
+def _stored_members(warehouse: Warehouse, data: Dataset) -> DataFrame:
+    """What the jobs need of each member, which leaves out birth date and zip code."""
+    needed = ("member_id", "plan_type", "line_of_business", "state")
+    return _stored(warehouse, "members", data.merged(PATIENTS).select(*needed))
 
 
-def _stored_members(data: Dataset) -> DataFrame:
-    return materialize(data.merged(PATIENTS), "members")
+def _stored(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    return warehouse.table(SnapshotTable, f"streams/{name}").replace(rows, name)

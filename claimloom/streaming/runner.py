@@ -1,34 +1,41 @@
 """Running a job over a stream, one micro-batch at a time.
 
-The jobs keep their state in stored tables and use no watermark, because a claim can be adjusted
-years later and no row may be dropped as late. After a failure Spark repeats the unfinished batch
-under the same number, and each table ignores a batch that it already holds.
+The jobs use no watermark, because a claim can be adjusted years later and no row may be dropped as
+late. After a failure Spark repeats the unfinished batch under the same number, and each table
+ignores a batch that it already holds.
 
-Before a batch is joined to a large table, that table is narrowed to the batch's keys. A small batch
-thus costs a scan of a few columns, and never a shuffle of the whole table.
+Stored state is sorted by key and narrowed to a batch's keys as it is scanned, so a small batch
+never shuffles a whole table.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from math import ceil
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.dataset import Dataset
 from claimloom.sources import filesystem
-from claimloom.sources.tables import SnapshotTable
+from claimloom.sources.intake import InputTable
+from claimloom.sources.tables import AppendTable, fingerprint
 from claimloom.sources.warehouse import Warehouse
 
 
-class StreamJob(Protocol):
+class StreamJob(ABC):
     """A job that folds batches of rows into stored tables."""
 
     name: str
     warehouse: Warehouse
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The stream as `apply` wants it. Steps that use Spark's own state store go here."""
+        return stream
+
+    @abstractmethod
     def apply(self, rows: DataFrame, batch_id: str) -> None:
         """Take in a batch. Taking in the same batch again changes nothing."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
 
@@ -39,25 +46,47 @@ def start_stream(job: StreamJob, stream: DataFrame, every: str | None = None) ->
     With `every`, such as '5 minutes', the query keeps running. Without, it ends once it has
     worked through the rows that are there now.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, no: job.apply(rows, f"batch-{no}"))
+    prepared = job.prepare(stream)
+    writer = prepared.writeStream.foreachBatch(lambda rows, no: job.apply(rows, f"batch-{no}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=job.warehouse.path(f"streams/{job.name}/checkpoint"))
 
 
-def catch_up(job: StreamJob, data: Dataset, table: str, batches: int) -> DataFrame:
-    """Stream an input table through a job in about so many batches, and return the job's result.
+def catch_up(
+    make_job: Callable[[Warehouse], StreamJob],
+    warehouse: Warehouse,
+    source: InputTable,
+    batches: int,
+    basis: str = "",
+) -> StreamJob:
+    """Replay a stored table's new rows to a job as a stream, in about so many batches.
 
-    A folder is streamed where it lies, and a later call picks up its new files. A batch consists
-    of whole files, so a table that is one single file is first copied into several, once.
+    Spark's file stream knows a file by its name alone, and would miss a rewritten one. So the rows
+    that the intake finds new are put into an inbox, and that is streamed. The job starts over, in
+    a folder of its own, if the table was rewritten or the `basis` that it started from has changed.
     """
-    spark, rows, path = data.spark, data.table(table), data.path(table)
-    if filesystem.is_file(spark, path):
-        inbox = job.warehouse.table(SnapshotTable, f"streams/{job.name}/inbox")
-        megabytes = ceil(filesystem.total_bytes(spark, path) / 1e6)
-        tasks_per_batch = min(megabytes, spark.sparkContext.defaultParallelism)
-        rows = inbox.replace(rows.repartition(batches * tasks_per_batch), table)
-        path = inbox.writes()[-1].folder
-    files_per_batch = max(ceil(len(rows.inputFiles()) / batches), 1)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    start_stream(job, reader.parquet(path)).awaitTermination()
-    return job.read()
+    intake = warehouse.intake(source)
+    intake.record_changes()
+    folder = f"replays/{fingerprint(intake.record.first_batch_id(), basis)}"
+    job = make_job(Warehouse(warehouse.spark, warehouse.path(folder), clock=warehouse.clock))
+    inbox = job.warehouse.table(_Inbox, f"streams/{job.name}/inbox", source.schema)
+    if batch := intake.recorded_after(inbox.has):
+        inbox.deliver(batch.rows, batch.id, batches)
+    start_stream(job, inbox.stream(batches)).awaitTermination()
+    return job
+
+
+class _Inbox(AppendTable):
+    """Rows that wait to be streamed. A micro-batch consists of whole files."""
+
+    def deliver(self, rows: DataFrame, batch_id: str, least_files: int) -> None:
+        if write := self._next_write(batch_id, is_full=False):
+            per_file = ceil(rows.count() / least_files)
+            self._writer(rows).option("maxRecordsPerFile", per_file).save(write.folder)
+
+    def stream(self, batches: int) -> DataFrame:
+        files = len(self.read_batches(self.newest_batch_id()).inputFiles())
+        finished = ",".join(write.folder.rpartition("/")[2] for write in self.writes())
+        reader = self.spark.readStream.schema(self.schema)
+        reader = reader.option("maxFilesPerTrigger", max(files // batches, 1))
+        return reader.parquet(f"{filesystem.without_wildcards(self.path)}/{{{finished}}}")

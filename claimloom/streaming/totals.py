@@ -17,6 +17,7 @@ from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import DELIVERY_ORDER
 from claimloom.staging.typed import stage
 from claimloom.streaming.claims import as_initial_changes
+from claimloom.streaming.runner import StreamJob
 
 
 class RetractableTotals:
@@ -48,7 +49,7 @@ class RetractableTotals:
     def _newer_than_stored(self, versions: DataFrame) -> DataFrame:
         key = self.records.key
         newest = latest_per_key(versions.select(key, "recency", "contribution"), [key], ["recency"])
-        stored = self.records.read_keys(newest) if self.records.version() else newest.limit(0)
+        stored = self.records.read_keys(versions) if self.records.version() else newest.limit(0)
         earlier = stored.selectExpr(key, "recency AS replaced_recency", "contribution AS replaced")
         return (
             newest.join(earlier, key, "left")
@@ -70,7 +71,7 @@ class RetractableTotals:
         return moves.groupBy(*self._groups).agg(*sums).where(F.col(self._measures[0].name) > 0)
 
 
-class LiveAuthorizationMetrics:
+class LiveAuthorizationMetrics(StreamJob):
     """Authorization counts per line of business, as requests move from status to status."""
 
     name = "authorization_metrics"
@@ -109,7 +110,7 @@ class LiveAuthorizationMetrics:
         )
 
 
-class LivePlanTotals:
+class LivePlanTotals(StreamJob):
     """Claim totals per member plan and service month, following the claims' change log."""
 
     name = "plan_totals"

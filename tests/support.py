@@ -1,8 +1,10 @@
 """Comparing results, running the SQL equivalents, and interrupting jobs."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -47,6 +49,21 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert surplus == tolerant, f"unexpected {surplus[:3]}, missing {lacking[:3]}"
 
 
+def stored_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def in_parallel(request: pytest.FixtureRequest, job: Callable[..., object]) -> Iterator[dict]:
+    """Start `job` for the parameters of each selected test that uses the requesting fixture.
+
+    Small Spark jobs mostly wait, so several run at a time. Yields the futures by test.
+    """
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {item: pool.submit(job, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     frame.collect()
@@ -69,16 +86,23 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def stopping_at(path_part: str, error: type[Exception] = Interrupted) -> Iterator[None]:
-    """Expect the enclosed job to stop when it comes to write a path that holds `path_part`."""
+def failing_writes(stops: Callable[[str], bool]) -> Iterator[None]:
+    """Interrupt every write to a path for which `stops` is true."""
     save = DataFrameWriter.save
 
     def save_or_stop(writer: DataFrameWriter, path: str) -> None:
-        if path_part in path:
+        if stops(path):
             raise Interrupted(path)
         save(writer, path)
 
-    with patch.object(DataFrameWriter, "save", save_or_stop), pytest.raises(error):
+    with patch.object(DataFrameWriter, "save", save_or_stop):
+        yield
+
+
+@contextmanager
+def stopping_at(path_part: str) -> Iterator[None]:
+    """Expect the enclosed job to stop when it comes to write a path that holds `path_part`."""
+    with failing_writes(lambda path: path_part in path), pytest.raises(Interrupted):
         yield
 
 

@@ -8,7 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from claimloom.governance.grants import export_grants, load_grants
-from claimloom.governance.policies import MEMBER_POLICY, view_as, view_per_role, write_extracts
+from claimloom.governance.policies import (
+    MEMBER_POLICY,
+    known_roles,
+    view_as,
+    view_per_role,
+    write_extracts,
+)
 from claimloom.operators.frames import literal_rows
 from claimloom.sources.warehouse import GRANT_SCHEMA
 from tests.support import assert_same_rows, values
@@ -70,12 +76,16 @@ def test_all_roles_at_once_see_what_each_sees_alone(members, grants):
     assert_same_rows(together.collect(), alone)
 
 
-def test_each_extract_folder_holds_one_role(spark, members, grants, tmp_path):
-    write_extracts(view_per_role(members, MEMBER_POLICY, grants), str(tmp_path / "out"))
-    folders = list(Path(tmp_path, "out").glob("extract=*"))
-    roles = [set(values(spark.read.parquet(str(folder)), "role_name")) for folder in folders]
-    assert sorted(map(sorted, roles)) == [["Analyst"], ["admin"], ["analyst"]]
-    assert len({folder.name.lower() for folder in folders}) == 3
+def test_each_role_has_one_extract_folder_however_often_they_are_cut(members, grants, tmp_path):
+    visible = view_per_role(members, MEMBER_POLICY, grants)
+    for _ in range(2):
+        written = write_extracts(visible, known_roles(grants), str(tmp_path / "out"))
+    assert values(written) == values(visible)
+    folders = list(Path(tmp_path, "out", "current").glob("extract=*"))
+    reader = members.sparkSession.read.schema(visible.schema)
+    roles = [set(values(reader.parquet(str(folder)), "role_name")) for folder in folders]
+    assert sorted(map(sorted, roles)) == [[], ["Analyst"], ["admin"], ["analyst"]]
+    assert len({folder.name.lower() for folder in folders}) == 4
 
 
 def test_grants_survive_csv_exactly(spark, warehouse, tmp_path):

@@ -17,11 +17,11 @@ from claimloom.ingestion.export import export_feed
 from claimloom.ingestion.landing import LINES_PER_BLOCK
 from claimloom.ingestion.lines import malformed_lines
 from claimloom.ingestion.loader import FeedLoad, ingest
-from claimloom.ingestion.queries import landing_upload, raw_validate
+from claimloom.ingestion.queries import feed_export, landing_upload, raw_validate
 from claimloom.operators.frames import literal_rows
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.typed import stage
-from tests.builders import JAN, NOW, claim, coverage, land, load, patient, raw
+from tests.builders import JAN, NOW, claim, coverage, land, load, patient, raw, write_tables
 from tests.support import assert_same_rows, settings, sql_rows, stopping_at, values
 
 LINES = "file_name string, line_no bigint, line_text string"
@@ -155,8 +155,32 @@ def test_an_export_is_nested_keeps_nulls_and_replaces_the_last_one(spark, wareho
     export("M1")
     exported = export(' "M2" é ')
     assert values(exported, "member_id") == [' "M2" é ']
-    newest = max(Path(warehouse.path("exports/coverage")).iterdir())
-    content = b"".join(gzip.decompress(file.read_bytes()) for file in newest.glob("*.gz"))
+    files = Path(warehouse.path("exports")).rglob("*.gz")
+    content = b"".join(gzip.decompress(file.read_bytes()) for file in files)
     assert list(map(json.loads, content.splitlines())) == [
         {"member_id": ' "M2" é ', "period": {"start": "2025-01-01", "end": None}}
     ]
+
+
+def test_derived_values_read_back_as_they_were_written(spark, tmp_path):
+    plans = {"M1": "null Plus", "M2": " \u2003Gold\tOpen", "M3": "\u00a0"}
+    last_day = patient("M4", enrollment={"enrollment_date": "9999-12-31"})
+    members = load(JAN, last_day, *(patient(name, plan=plan) for name, plan in plans.items()))
+    exported = feed_export(spark, write_tables(tmp_path, raw_patients=members))
+    read_back = exported.where("feed = 'coverage'").withColumn("end", F.expr("string(end_date)"))
+    assert values(read_back, "record_key", "line_of_business", "end") == [
+        ("M1", "null", "2024-05-31"),
+        ("M2", "Gold", "2024-05-31"),
+        ("M3", None, "2024-05-31"),
+        ("M4", None, "+10000-12-30"),
+    ]
+
+
+def test_the_dry_run_and_the_load_both_refuse_a_byte_order_mark(spark, warehouse, landing):
+    marked = ("claims-1.json", "claims-2.json.gz")
+    lines = literal_rows(spark, [(name, 1, "\ufeff{}") for name in marked], LINES)
+    landing.upload(lines)
+    land(landing, "claims-3.json.gz", "1")
+    for dry_run in (lines, landing.numbered_lines(landing.file_names())):
+        assert tuple(values(malformed_lines(dry_run), "file_name")) == marked
+    assert ingest(warehouse, landing, [CLAIMS]) == [FeedLoad("claims", "SUCCESS", 1, 1, 2, marked)]

@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -10,6 +12,7 @@ from claimloom.monitoring.deliveries import freshness
 from claimloom.monitoring.queries import audit_log
 from claimloom.operators.frames import literal_rows
 from claimloom.session import for_each
+from claimloom.sources import filesystem
 from claimloom.sources.audit import Step
 from claimloom.sources.warehouse import Warehouse
 from tests.builders import NOW
@@ -43,6 +46,33 @@ def test_log_ids_stay_unique_across_threads_and_restarts(spark, warehouse):
     assert values(warehouse.audit.table.read(), "log_id") == [1, 2, 3, 4, 5, 6]
 
 
+def test_a_step_costs_the_same_calls_after_thousands_of_earlier_ones(spark, tmp_path):
+    def calls_after(earlier_writes: int) -> int:
+        root = str(tmp_path / str(earlier_writes))
+        folders = [Path(root, f"audit/run_log/{n:06d}.part.{n}") for n in range(earlier_writes)]
+        for folder in folders:
+            folder.mkdir(parents=True)
+        Warehouse(spark, root).audit.record(Step("last", "test"))
+        for folder in folders:
+            (folder / "_SUCCESS").touch()
+        with patch.object(filesystem, "_locate", wraps=filesystem._locate) as calls:
+            with Warehouse(spark, root).audit.step("next", "test", "batch"):
+                pass
+        return calls.call_count
+
+    assert calls_after(4000) == calls_after(1)
+
+
+def test_the_steps_of_a_run_are_written_together(warehouse):
+    with warehouse.audit.together():
+        for name in "abc":
+            with warehouse.audit.step(name, "test", "batch"):
+                assert not warehouse.audit.has_finished("a", "batch")
+    assert len(warehouse.audit.table.writes()) == 1
+    assert values(warehouse.audit.table.read(), "log_id", "step_name") == [*enumerate("abc", 1)]
+    assert warehouse.audit.has_finished("a", "batch")
+
+
 @pytest.mark.parametrize(
     ("age", "hours", "status"),
     [

@@ -1,5 +1,7 @@
 """The whole platform, run by run, and its command line."""
 
+import json
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -7,24 +9,36 @@ from pyspark.errors import AnalysisException
 
 from claimloom.catalog import all_queries
 from claimloom.cli import main
-from claimloom.feeds import CLAIMS, FEEDS
+from claimloom.feeds import CLAIMS, FEEDS, PATIENTS
+from claimloom.functions.periods import Calendar
 from claimloom.governance.views import governed_marts
+from claimloom.marts.model import Model
 from claimloom.operators.frames import literal_rows
-from claimloom.plans.platform import ChecksFailed, line_summary, run_platform
-from claimloom.plans.queries import platform_run
+from claimloom.plans.build import build_star, compact_tables
+from claimloom.plans.platform import run_platform
+from claimloom.plans.queries import MODEL_WITH_PROCEDURES, nightly_operations, platform_run
+from claimloom.plans.reports import line_summary
+from claimloom.plans.withdrawal import withdraw_claims
+from claimloom.quality.gate import ChecksFailed, Gate
 from claimloom.sources.warehouse import GRANT_SCHEMA, Warehouse
 from claimloom.sql import equivalent_sql
-from tests.builders import FEB, JAN, claim, coverage, land, patient, request
-from tests.support import assert_same_rows, connect, stopping_at, values
+from tests.builders import (
+    FEB,
+    JAN,
+    MAR,
+    claim,
+    coverage,
+    land,
+    load,
+    patient,
+    raw,
+    request,
+    write_tables,
+)
+from tests.support import assert_same_rows, connect, stopping_at, stored_files, values
 
 # The writes of a run, in an order in which each is still to come when the one before has failed.
-STOPS = (
-    "raw/claims",
-    "merged_claims",
-    "staging.claims",
-    "marts/fct_claims",
-    "marts.fct_claims",
-)
+STOPS = ("raw/claims", "typed_claims", "merged_claims", "marts/fct_claims/")
 
 
 def land_first_delivery(landing):
@@ -65,9 +79,10 @@ def test_a_run_resumes_wherever_it_stops(spark, warehouse, landing):
     assert values(failed_checks, "column_name") == ["coverage_start"]
     log = warehouse.audit.table.read()
     failed_steps = values(log.where("status = 'FAILED'"), "step_name")
-    assert failed_steps == ["marts.fct_claims", "raw.claims", "staging.claims"]
-    finished_steps = values(log.where("status = 'SUCCESS'"), "step_name")
-    assert len(finished_steps) == len(set(finished_steps)) == 12
+    assert failed_steps == ["marts.fct_claims", "raw.claims", "staging.claims", "staging.claims"]
+    once = log.where("status = 'SUCCESS' AND step_name <> 'monitoring.freshness'")
+    finished_steps = values(once, "step_name")
+    assert len(finished_steps) == len(set(finished_steps)) == 16
 
 
 def test_a_later_run_rewrites_only_the_fact_rows_that_it_outdates(spark, warehouse, landing):
@@ -86,7 +101,8 @@ def test_a_later_run_rewrites_only_the_fact_rows_that_it_outdates(spark, warehou
         ("C4", "Gold", "North Clinic"),
         ("C5", "Gold", "Renamed"),
     ]
-    assert values(fact.read_since(1), "claim_id") == ["C2", "C3", "C4", "C5"]
+    rewritten = fact.read_batches(fact.newest_batch_id())
+    assert values(rewritten, "claim_id") == ["C2", "C3", "C4", "C5"]
 
     warehouse.grants.replace(literal_rows(spark, [("analyst", "Silver")], GRANT_SCHEMA))
     marts = governed_marts(warehouse, "analyst")
@@ -94,15 +110,116 @@ def test_a_later_run_rewrites_only_the_fact_rows_that_it_outdates(spark, warehou
     assert marts["pa_metrics_mart"].isEmpty()
 
 
-def test_a_gated_run_builds_no_fact_until_the_checks_pass(spark, warehouse, landing):
-    land(landing, "claims-1.json", claim(paid=101))
-    with pytest.raises(ChecksFailed):
-        run_platform(Warehouse(spark, warehouse.root, clock=lambda: JAN), landing, gated=True)
-    assert warehouse.fct_claims.version() == 0
+def test_one_new_claim_writes_one_fact_row_also_after_a_compaction(spark, warehouse):
+    def deliver(*claim_ids, model=Model()):
+        warehouse.raw(CLAIMS).append(raw(spark, load(JAN, *map(claim, claim_ids))))
+        build_star(warehouse, model)
+        return values(fact.read_batches(fact.newest_batch_id()), "claim_id")
+
+    fact = warehouse.fct_claims
+    assert deliver("C1", "C2") == ["C1", "C2"]
+    assert deliver("C3") == ["C3"]
+    compact_tables(warehouse)
+    assert deliver("C4") == ["C4"]
+    assert [write.is_full for write in fact.writes()] == [True, False, True, False]
+
+    other_days = Model(calendar=Calendar(date(2026, 1, 1), date(2026, 1, 31)))
+    assert deliver(model=other_days) == ["C1", "C2", "C3", "C4"]
+    assert values(fact.read(), "date_key") == [None] * 4
+
+
+def test_a_blocked_run_changes_no_mart_and_a_later_one_catches_up(spark, warehouse):
+    warehouse.raw(CLAIMS).append(raw(spark, load(JAN, claim(paid=101), claim("C2", paid=101))))
+    run_platform(warehouse)
+    marts = stored_files(warehouse.path("marts"))
+
+    warehouse.raw(CLAIMS).append(raw(spark, load(FEB, claim(paid=99, provider={"npi": "P2"}))))
+    warehouse.raw(PATIENTS).append(raw(spark, load(FEB, patient(), patient("M2", gender="?"))))
+    with pytest.raises(ChecksFailed, match="3 rows"):
+        run_platform(warehouse, gate=Gate.BLOCK)
+    assert stored_files(warehouse.path("marts")) == marts
+    failures = warehouse.audit.table.read().where("status = 'FAILED'")
+    assert values(failures, "step_name", "rows_rejected") == [("quality.gate", 3)]
+
+    assert run_platform(warehouse, gate=Gate.SET_ASIDE).rows_set_aside == 3
+    run_platform(warehouse, gate=Gate.BLOCK)
+    assert values(warehouse.fct_claims.read(), "paid_amount", "loaded_at") == [(99, FEB)]
+    assert values(warehouse.dim_provider.read(), "provider_npi") == ["P2"]
+    assert values(warehouse.dim_member.read(), "member_id") == ["M1"]
+    assert values(warehouse.set_aside(PATIENTS).read(), "member_id", "failed_checks") == [
+        ("M2", ["accepted_values(gender)"])
+    ]
+
+
+def test_a_new_field_reaches_a_running_warehouse_and_is_backfilled_once(spark, warehouse):
+    def codes_after_run(**options):
+        run_platform(Warehouse(spark, warehouse.root), model=model, **options)
+        return values(Warehouse(spark, warehouse.root).fct_claims.read(), "procedure_code")
+
+    model = MODEL_WITH_PROCEDURES
+    warehouse.raw(CLAIMS).append(raw(spark, load(JAN, claim(procedure=[{"code": "X"}]), None)))
+    run_platform(warehouse)
+    assert codes_after_run() == [None]
+    assert "place_of_service" not in warehouse.fct_claims.read().columns
+    assert codes_after_run(backfill=[model.claims]) == ["X"]
+    written = [stored_files(warehouse.path(layer)) for layer in ("staging", "marts")]
+    assert codes_after_run(backfill=[model.claims]) == ["X"]
+    assert [stored_files(warehouse.path(layer)) for layer in ("staging", "marts")] == written
+    assert warehouse.errors(CLAIMS).read().count() == 1
+
+
+def test_a_withdrawn_delivery_leaves_no_trace_and_stays_away(spark, warehouse, tmp_path):
+    def star(target):
+        tables = target.fct_claims, target.fct_claim_diagnoses, target.dim_provider
+        return [values(table.read()) for table in (*tables, target.dim_diagnosis)]
+
+    good = load(JAN, claim("C1", diagnosis=[{"code": "A", "display": "b"}]), claim("C2"), None)
+    renamed = {"provider": {"npi": "P1", "name": "Wrong"}, "diagnosis": [{"code": "B"}]}
+    stranger = {"provider": {"npi": "P9"}, "diagnosis": [{"code": "A", "display": "a"}]}
+    bad = load(FEB, claim("C2", paid=1, **renamed), claim("C3", **stranger), None, file="bad")
+    later = load(MAR, claim("C4", provider=None))
+    spared = Warehouse(spark, str(tmp_path / "spared"))
+    spared.raw(CLAIMS).append(raw(spark, good, later))
+    build_star(spared)
 
-    land(landing, "claims-2.json", claim(paid=99))
-    run_platform(Warehouse(spark, warehouse.root, clock=lambda: FEB), landing, gated=True)
-    assert values(warehouse.fct_claims.read(), "paid_amount") == [99]
+    warehouse.raw(CLAIMS).append(raw(spark, good, bad))
+    build_star(warehouse)
+    for name in ("bad", "bad", "unknown"):
+        withdraw_claims(warehouse, name)
+    warehouse.raw(CLAIMS).append(raw(spark, bad, later))
+    build_star(warehouse)
+    assert star(warehouse) == star(spared)
+    assert values(warehouse.errors(CLAIMS).read(), "loaded_at") == [JAN]
+    withdrawals = warehouse.audit.table.read().where("step_name = 'staging.withdraw_claims'")
+    assert values(withdrawals, "status") == ["SKIPPED", "SKIPPED", "SUCCESS"]
+
+
+def test_a_feed_that_stops_goes_stale_night_by_night(spark, tmp_path):
+    first, second = datetime(2026, 1, 17, 2), datetime(2026, 1, 18, 2)
+    files = [
+        ("claims-1.json", claim("C2"), datetime(2026, 1, 16)),
+        ("patients-1.json", patient(), datetime(2026, 1, 16)),
+        ("claims-2.json.gz", claim("C2"), first),
+        ("coverage-1.json", coverage(), second),
+    ]
+    tables = write_tables(
+        tmp_path,
+        landing_lines=[(name, 1, json.dumps(line), at) for name, line, at in files],
+        raw_claims=load(JAN, claim()),
+        raw_prior_auth=load(evening := datetime(2026, 1, 16, 20), request()),
+    )
+    for _ in range(2):
+        report = nightly_operations(spark, tables, str(tmp_path / "warehouse"), [first, second])
+        assert values(report) == [
+            (first, "claims", 1, 2, 2, first, "pass"),
+            (first, "coverage", 0, 0, None, None, "error"),
+            (first, "patients", 1, 1, 1, first, "pass"),
+            (first, "prior_auth", 0, 1, 1, evening, "warn"),
+            (second, "claims", 1, 2, 2, second, "pass"),
+            (second, "coverage", 0, 0, None, None, "error"),
+            (second, "patients", 0, 1, 1, first, "error"),
+            (second, "prior_auth", 0, 1, 1, evening, "error"),
+        ]
 
 
 def test_the_command_line_takes_a_delivery_to_the_dashboard(warehouse, landing, tmp_path, capsys):
@@ -117,9 +234,11 @@ def test_the_command_line_takes_a_delivery_to_the_dashboard(warehouse, landing,
     grants = Path(tmp_path, "grants.csv")
     grants.write_text("role_name,line_of_business\r\nanalyst,Gold\r\n")
     assert main(["run", warehouse.root, landing.folder, "--grants", str(grants)]) == 0
+    assert "The coverage feed is stale" in capsys.readouterr().out
     for role, is_shown in (("analyst", True), ("guest", False)):
         assert main(["dashboard", warehouse.root, role]) == 0
-        assert ("Gold Open" in capsys.readouterr().out) == is_shown
+        shown = capsys.readouterr().out
+        assert ("Gold Open" in shown) == is_shown and "Feed freshness" in shown
 
     main(["sql", warehouse.root, "engineer", "SELECT zip_code FROM stg_patients"])
     assert "01234" in capsys.readouterr().out

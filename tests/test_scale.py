@@ -1,6 +1,7 @@
 """Plan properties that small inputs would never reveal through their results."""
 
 import random
+from datetime import date, timedelta
 from itertools import accumulate
 
 import pytest
@@ -12,9 +13,11 @@ from claimloom.defaults import CUTOFF
 from claimloom.feeds import CLAIMS
 from claimloom.monitoring.queries import source_freshness
 from claimloom.operators.frames import literal_rows
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import covering_period_join, lookup
 from claimloom.operators.ranking import running_totals, with_rank
 from claimloom.sources.tables import KeyedTable
+from claimloom.staging.merge import merge
+from claimloom.staging.typed import stage
 from tests.support import assert_same_rows, final_plan, settings, values
 
 # Thresholds at which a small table behaves like one far too large to broadcast.
@@ -43,7 +46,7 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark):
         ("claims_by_period", 1),
         ("claims_by_plan", 2),
         ("claims_period_to_date", 2),
-        ("coverage_on_date", 2),
+        ("coverage_on_date", 1),
         ("fct_claims_as_of", 2),
         ("plan_attribution_shift", 2),
         ("pa_backlog", 2),
@@ -57,7 +60,10 @@ def test_each_raw_table_is_parsed_once_and_joined_on_keys(spark, sample_tables,
 
 
 def test_merging_shrinks_keys_before_its_shuffle_and_skips_other_loads(spark, sample_tables):
-    plan = final_plan(Dataset(spark, sample_tables).since(CUTOFF).merged(CLAIMS))
+    earlier, later = Dataset(spark, sample_tables).two_runs(None, CUTOFF)
+    applied = {earlier.history(CLAIMS).batch_after(lambda batch_id: False).id}
+    batch = later.history(CLAIMS).batch_after(applied.__contains__)
+    plan = final_plan(merge(stage(batch.rows, CLAIMS), CLAIMS))
     assert "partial_max" in plan and "Window" not in plan
     assert "GreaterThanOrEqual(loaded_at" in plan
 
@@ -69,6 +75,28 @@ def test_reading_a_few_keys_narrows_the_table_before_any_shuffle(spark, tmp_path
     plan = final_plan(table.read_keys(spark.range(3)))
     _, below_the_join = plan.split("LeftSemi")
     assert "Exchange" not in below_the_join.partition("FileScan")[0]
+    assert "LessThanOrEqual(id,2)" in plan
+
+
+def test_schema_drift_sorts_no_payload(spark, sample_tables):
+    assert "Sort" not in final_plan(all_queries()["payload_schema_drift"](spark, sample_tables))
+
+
+@pytest.mark.parametrize("lengths", [(-1, 3), (0, 60), (0, 40_000)], ids=str)
+def test_one_key_with_many_periods_and_days_is_matched_without_pairing_them(spark, lengths):
+    draw, first = random.Random(2), date(1950, 1, 1)
+    days = [first + timedelta(number) for number in range(20_000)]
+    periods = [("M", day, day + timedelta(draw.randint(*lengths))) for day in days[5::2]]
+    expected, still_open, ends = [], [], {start: end for _, start, end in periods}
+    for day in days:
+        still_open += [(day, ends[day])] if day in ends else []
+        while still_open and still_open[-1][1] < day:
+            still_open.pop()
+        expected.append(("M", day, *(still_open[-1] if still_open else (None, None))))
+
+    rows = literal_rows(spark, [("M", day) for day in days], "key string, day date")
+    stored = literal_rows(spark, periods, "key string, first date, last date")
+    assert values(covering_period_join(rows, stored, "key", "day", "first", "last")) == expected
 
 
 def test_freshness_reads_no_payload(spark, sample_tables):

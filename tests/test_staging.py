@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from claimloom.dataset import Dataset
 from claimloom.defaults import CUTOFF
 from claimloom.feeds import CLAIMS, COVERAGE, PATIENTS, PRIOR_AUTH
+from claimloom.functions.periods import loaded_before
 from claimloom.operators.changes import apply_changes, net_changes
 from claimloom.operators.frames import cached
-from claimloom.plans.build import replay_quarantine, stage_batch
-from claimloom.staging.load import LoadCounts, load_staging, rebuild_staging, replay_errors
+from claimloom.plans.build import build_star
+from claimloom.staging.load import load_staging, rebuild_staging, replay_errors
 from claimloom.staging.merge import merge, merge_into, read_merged
 from claimloom.staging.typed import stage
 from tests.builders import FEB, JAN, MAR, NOW, claim, coverage, load, patient, raw, request
-from tests.support import assert_same_rows, stopping_at, values
+from tests.support import assert_same_rows, stopping_at, stored_files, values
 
 
 def merged_load_by_load(rows: list[dict], feed) -> list[tuple]:
@@ -74,12 +75,14 @@ def test_the_last_delivered_coverage_wins_whatever_its_dates(spark):
 def test_a_restarted_load_adds_nothing_twice(spark, warehouse, stop, logged_failures):
     first = raw(spark, load(JAN, claim("C1"), claim(None)))
     second = raw(spark, load(FEB, claim("C1", paid=5), claim("C2"), claim("C2"), None))
-    load_staging(warehouse, lambda feed: first, "first", [CLAIMS])
+    warehouse.raw(CLAIMS).append(first)
+    load_staging(warehouse, [CLAIMS])
+    warehouse.raw(CLAIMS).append(second)
     with stopping_at(stop):
-        load_staging(warehouse, lambda feed: second, "second", [CLAIMS])
-    for _ in range(2):
-        counts = load_staging(warehouse, lambda feed: second, "second", [CLAIMS])
-        assert counts == [LoadCounts(name, 4, 1, 1, 1, 2, 2) for name in ("claims", "all")]
+        load_staging(warehouse, [CLAIMS])
+    for work in [(4, 1, 1, 1), (0, 0, 0, 0)]:
+        counts = values(load_staging(warehouse, [CLAIMS]))
+        assert counts == [(name, *work, 2, 2) for name in ("all", "claims")]
 
     assert values(warehouse.merged(CLAIMS).read(), "claim_id", "paid_amount") == [
         ("C1", 5),
@@ -112,10 +115,16 @@ def test_a_replay_ends_as_if_the_rows_had_never_been_rejected(spark, warehouse):
         load(FEB, claim("C2", "", memberId="M2", paid=2), claim(None, claimId="C3"), claim(None)),
         load(MAR, claim("C1", paid=3), claim("C2", paid=3)),
     )
-    load_staging(warehouse, lambda feed: rows, "first", [CLAIMS])
+    warehouse.raw(CLAIMS).append(rows)
+    load_staging(warehouse, [CLAIMS])
+    with stopping_at("claims_errors/000003"):
+        replay_errors(warehouse, CLAIMS)
     replayed = replay_errors(warehouse, CLAIMS)
     assert values(replayed, "claim_id", "was_new") == [("C1", False), ("C2", False), ("C3", True)]
-    assert replay_errors(warehouse, CLAIMS).isEmpty()
+    assert values(replayed, "repaired_rows") == [1, 1, 1]
+    written = stored_files(warehouse.root)
+    assert values(replay_errors(warehouse, CLAIMS)) == values(replayed)
+    assert stored_files(warehouse.root) == written
 
     assert values(warehouse.merged(CLAIMS).read(), "claim_id", "paid_amount", "loaded_at") == [
         ("C1", 3, JAN),
@@ -128,17 +137,19 @@ def test_a_replay_ends_as_if_the_rows_had_never_been_rejected(spark, warehouse):
 def test_replayed_members_reach_their_history(spark, warehouse):
     usual, misnamed = patient(plan="A"), patient(None, memberId="M1", plan="B")
     rows = raw(spark, load(JAN, usual), load(FEB, misnamed), load(MAR, usual))
-    stage_batch(warehouse, PATIENTS, rows, "first")
-    replay_quarantine(warehouse, PATIENTS)
+    warehouse.raw(PATIENTS).append(rows)
+    build_star(warehouse)
+    replay_errors(warehouse, PATIENTS)
+    build_star(warehouse)
     history = warehouse.dim_member.read()
     assert values(history, "valid_from", "plan_type") == [(JAN, "A"), (FEB, "B"), (MAR, "A")]
 
 
 def test_applying_the_net_changes_turns_one_state_into_the_other(spark, awkward_tables):
-    data = Dataset(spark, awkward_tables)
+    staged = Dataset(spark, awkward_tables).staged(CLAIMS)
     before, after = (
-        part.merged(CLAIMS).select(*CLAIMS.field_names)
-        for part in (data.before(CUTOFF), data.since(CUTOFF))
+        merge(staged.where(part), CLAIMS).select(*CLAIMS.field_names)
+        for part in (loaded_before(CUTOFF), ~loaded_before(CUTOFF))
     )
     changes = net_changes(before, after, CLAIMS.key, CLAIMS.field_names[1:])
     assert set(values(changes, "op")) == {"insert", "update", "delete"}

@@ -1,31 +1,34 @@
 """Streaming jobs, batch by batch."""
 
 from datetime import datetime
-from pathlib import Path
 
 from claimloom.dataset import CHANGE_SCHEMA, Dataset
 from claimloom.defaults import CALENDAR
-from claimloom.feeds import CLAIMS, PATIENTS
+from claimloom.feeds import CLAIMS, PATIENTS, RAW_SCHEMA
 from claimloom.marts.providers import current_providers, provider_sightings
 from claimloom.operators.frames import literal_rows
 from claimloom.sources.audit import LOG_SCHEMA
 from claimloom.staging.typed import stage
 from claimloom.streaming.alerts import FailureIncidents
 from claimloom.streaming.claims import ClaimVersions, LiveClaimFact
-from claimloom.streaming.runner import catch_up
+from claimloom.streaming.runner import catch_up, start_stream
 from tests.builders import JAN, claim, load, patient, raw
 from tests.support import values
 
 
 def test_a_growing_table_is_streamed_where_it_lies(spark, warehouse, tmp_path):
-    data, job = Dataset(spark, str(tmp_path / "input")), ClaimVersions(warehouse)
+    folder, job = str(tmp_path / "raw_claims"), ClaimVersions(warehouse)
     for paid in (1, 1, 2):
-        delivery = raw(spark, load(JAN, claim(paid=paid), claim(None)))
-        delivery.write.mode("append").parquet(data.path("raw_claims"))
-        catch_up(job, data, "raw_claims", batches=2)
+        delivery = raw(spark, load(JAN, claim(paid=paid), claim(None), claim(None)))
+        delivery.write.mode("append").parquet(folder)
+        start_stream(job, spark.readStream.schema(RAW_SCHEMA).parquet(folder)).awaitTermination()
     assert values(job.read(), "paid_amount") == [1, 2]
-    assert values(job.errors.read(), "rejection_reason") == ["null claim_id"] * 3
-    assert not Path(warehouse.path(f"streams/{job.name}/inbox")).exists()
+    assert values(job.errors.read(), "rejection_reason") == ["null claim_id"] * 6
+
+
+def test_a_single_file_is_replayed_in_several_batches(spark, warehouse, sample_tables):
+    job = catch_up(FailureIncidents, warehouse, Dataset(spark, sample_tables).input("run_log"), 3)
+    assert job.table.batch_ids() == ["batch-0", "batch-1", "batch-2"]
 
 
 def test_an_older_change_never_revives_a_deleted_claim(spark, warehouse):
@@ -44,7 +47,7 @@ def test_an_older_change_never_revives_a_deleted_claim(spark, warehouse):
     assert values(job.table.read_batches("change-6"), "claim_id") == ["C1"]
 
 
-def test_a_late_failure_joins_two_incidents(spark, warehouse):
+def test_a_late_failure_joins_two_incidents_and_writes_no_other(spark, warehouse):
     def fail_at(*hours):
         rows = [
             (hour, datetime(2025, 1, 1, hour), "load", None, 0, 0, "FAILED", None, None, None)
@@ -54,5 +57,6 @@ def test_a_late_failure_joins_two_incidents(spark, warehouse):
         return values(job.read(), "first_log_id", "failures")
 
     job = FailureIncidents(warehouse)
-    assert fail_at(1, 3) == [(1, 1), (3, 1)]
-    assert fail_at(2) == [(1, 3)]
+    assert fail_at(1, 3, 9, 20) == [(1, 1), (3, 1), (9, 1), (20, 1)]
+    assert fail_at(2) == [(1, 3), (9, 1), (20, 1)]
+    assert values(job.table.read_batches("from-2"), "first_log_id", "failures") == [(1, 3), (3, 0)]

@@ -36,13 +36,20 @@ def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_state(spa
     assert values(SnapshotTable(spark, str(tmp_path)).read()) == [10, 11]
 
 
-def test_a_batch_is_appended_once_beside_the_history(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), "id bigint", history=spark.range(7, 8))
-    for batch_id in ("a", "a", "b"):
-        table.append(spark.range(1), batch_id)
-    assert table.batch_ids() == ["history", "a", "b"]
-    assert values(table.read()) == [0, 0, 7]
-    assert values(table.read_batches("history", "b")) == [0, 7]
+def test_a_batch_is_appended_once_and_a_reader_gets_what_it_lacks(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for number, batch_id in enumerate("aabc"):
+        table.append(spark.range(number, number + 1), batch_id)
+    assert table.batch_ids() == ["a", "b", "c"]
+    assert values(table.read()) == [0, 2, 3]
+    rows, *described = table.batch_after({"a"}.__contains__)
+    assert (values(rows), described) == ([2, 3], ["c", False])
+    assert values(table.read_applied({"b"}.__contains__)) == [0, 2]
+    assert table.batch_after({"c"}.__contains__) is None
+
+    table.append(spark.range(1), "d", afresh=True)
+    rows, *described = table.batch_after({"a"}.__contains__)
+    assert (values(rows), described) == ([0], ["d", True])
 
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
@@ -56,17 +63,16 @@ def test_a_batch_id_cannot_leave_the_table_folder(spark, tmp_path):
         AppendTable(spark, str(tmp_path)).append(spark.range(1), "../elsewhere")
 
 
-def test_upserts_write_only_their_rows_and_are_folded_in_time(spark, tmp_path):
+def test_upserts_write_only_their_rows_and_are_folded_on_request(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key")
-    table.MEASURE_EVERY = 2
     batches = [[("a", 1), ("b", 1), ("b", 2)], [("b", 3), ("c", 3)], [("c", 4), ("c", 5)]]
     for number, rows in enumerate(batches):
         table.upsert(literal_rows(spark, rows, PAIRS), f"batch-{number}")
     assert values(table.read()) == [("a", 1), ("b", 3), ("c", 4), ("c", 5)]
     assert values(table.read_batches("batch-2")) == batches[2]
-    assert values(table.read_since(1)) == [("b", 3), ("c", 4), ("c", 5)]
-    assert values(table.read_since(table.version())) == []
 
+    for _ in range(2):
+        table.compact()
     table.upsert(literal_rows(spark, [("a", 6)], PAIRS))
     table.upsert(literal_rows(spark, batches[1], PAIRS), "batch-1")
     assert [write.is_full for write in table.writes()] == [True, False, False, True, False]
@@ -75,7 +81,6 @@ def test_upserts_write_only_their_rows_and_are_folded_in_time(spark, tmp_path):
 
 def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id")
-    table.MEASURE_EVERY = 1
     for size in (100_000, 3, 2, 1):
         table.upsert(spark.range(size, numPartitions=1).withColumn("size", F.lit(size)))
     assert [write.is_full for write in table.writes()] == [True, False, False, False]
