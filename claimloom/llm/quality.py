@@ -45,7 +45,7 @@ class Rule:
     """SQL conditions on the columns of `measure`. If neither holds, the rule abstains."""
 
     name: str
-    bad: str
+    bad: str = "false"
     good: str = "false"
 
     def vote(self) -> Column:
@@ -59,11 +59,7 @@ RULES = (
     Rule("clutter", bad="n_marks > 0.6 * n_words", good="n_marks < 0.35 * n_words"),
     Rule("legible", bad="n_legible < 0.75 * word_chars", good="n_legible > 0.92 * word_chars"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 12 * n_words"),
-    Rule(
-        "stop_words",
-        bad="n_words >= 50 AND n_stop_words < 0.01 * n_words",
-        good="n_stop_words > 0.05 * n_words",
-    ),
+    Rule("stop_words", good="n_stop_words > 0.1 * n_words"),
     Rule("variety", bad="n_distinct_words < least(0.5 * n_words, 3 * sqrt(n_words))"),
     Rule("stutter", bad="n_doubled_words > 0.25 * n_words"),
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),

@@ -94,3 +94,10 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_table
             if quality == label and not verdicts[doc_id].base_failed
         ]
         assert sum(kept) / len(kept) == pytest.approx(label, abs=0.03)
+
+
+def test_clean_text_in_an_unlisted_language_is_kept(spark, large_tables):
+    foreign = re.sub(r"\b(the|of|and|to|in)\b", "og", prose(1, 300))
+    corpus = spark.read.parquet(f"{large_tables}/documents.parquet").repartition(8)
+    scored = score_quality(corpus.unionByName(documents(spark, [(-1, foreign)])))
+    assert scored.where("doc_id = -1").first().p_good > 0.8
