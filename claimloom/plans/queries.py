@@ -169,10 +169,12 @@ def model_rollout(
     data, model = Dataset(spark, data_dir), MODEL_WITH_PROCEDURES
     earlier, later = data.two_runs(warehouse_dir, cutoff)
     state = data.state(*(feed.raw_name for feed in FEEDS))
+    # Running the old model again would take the new column away.
+    if not earlier.audit.has_finished("rollout.old_model", state):
+        run_platform(earlier)
+        earlier.audit.mark_finished("rollout.old_model", state)
 
     def run(run_no: int) -> DataFrame:
-        if run_no == 2:
-            run_platform(earlier)
         run_platform(later, model=model, backfill=[model.claims] if run_no == 3 else ())
         return labelled(later.fct_claims.read(), run_no=run_no).select(
             *("run_no", "claim_id", "member_id", "service_date", "member_plan_type"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimloom.dataset import Dataset
 from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH
 from claimloom.functions.periods import date_literal
-from claimloom.models.costs import forecast_costs
+from claimloom.models.costs import CostModel, forecast_costs
 from claimloom.models.credibility import Credibility
 from claimloom.models.denials import with_denial_label
 from claimloom.models.queries import (
@@ -95,6 +95,13 @@ def test_cost_forecast_is_the_same_without_later_and_undated_claims(spark, sampl
     assert_same_rows(with_all, with_earlier)
 
 
+def test_the_cost_regression_is_fitted_however_few_the_members(spark):
+    past = spark.range(5).selectExpr(
+        "100d * id AS long_run_cost", "50d * id * id AS recent_cost", "300d * id AS actual_paid"
+    )
+    assert CostModel.fit(past).weights == pytest.approx((3, 0), abs=0.2)
+
+
 def test_cost_windows_are_the_half_years_around_the_cutoff(spark, tmp_path):
     days = ["2024-12-31", "2025-01-01", "2025-06-30", "2025-07-01", "2025-12-31", "2026-01-01"]
     claims = [claim(f"C{n}", paid=10**n, service_date=day) for n, day in enumerate([*days, None])]

@@ -3,6 +3,7 @@
 import random
 from datetime import date, timedelta
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,11 @@ def test_reading_a_few_keys_narrows_the_table_before_any_shuffle(spark, tmp_path
     assert "LessThanOrEqual(id,2)" in plan
 
 
+def test_building_the_marts_keeps_no_feed_on_the_executors(spark, awkward_tables):
+    with patch.object(type(spark.range(1)), "persist", side_effect=AssertionError):
+        all_queries()["marts_build"](spark, awkward_tables)
+
+
 def test_schema_drift_sorts_no_payload(spark, sample_tables):
     assert "Sort" not in final_plan(all_queries()["payload_schema_drift"](spark, sample_tables))
 
