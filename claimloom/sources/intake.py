@@ -5,6 +5,7 @@ batch. If a file that was taken has changed or gone, nobody can tell which of it
 so the batch is the whole table and tells its readers to start afresh.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -79,8 +80,10 @@ class Intake:
         if entries is None:
             return None
         # Spark plans a scan from its paths, so those of the new files have to come back.
-        cuts = entries.rows.groupBy("loads_from", "loads_before").agg(F.collect_list("path"))
-        parts = [_cut(self.source.read_files(paths), *loads) for *loads, paths in cuts.collect()]
+        cuts = defaultdict(list)
+        for entry in entries.rows.collect():
+            cuts[entry.loads_from, entry.loads_before].append(entry.path)
+        parts = [_cut(self.source.read_files(paths), *loads) for loads, paths in cuts.items()]
         return entries.with_rows(stack(parts) if parts else self.source.read().limit(0))
 
     def record_changes(self) -> None:
