@@ -127,7 +127,7 @@ def nightly_operations(
         return feed_status(warehouse, report).select(time_literal(now).alias("run_ts"), "*")
 
     return stack(
-        Warehouse(spark, root).report("nightly_operations", partial(run, *night), state, *night)
+        Warehouse(spark, root).stored_once("feed_status", partial(run, *night), state, *night)
         for night in pairwise([datetime.min, *nights])
     )
 
@@ -153,7 +153,7 @@ def marts_quality_gate(
 
     runs = (1, earlier, Gate.SET_ASIDE), (2, later, Gate.BLOCK), (3, later, Gate.SET_ASIDE)
     return stack(
-        later.report("marts_quality_gate", partial(run, *each), state, cutoff, each[0])
+        later.stored_once("marts_quality_gate", partial(run, *each), state, cutoff, each[0])
         for each in runs
     )
 
@@ -182,7 +182,7 @@ def model_rollout(
         )
 
     return stack(
-        later.report("model_rollout", partial(run, run_no), state, cutoff, run_no)
+        later.stored_once("model_rollout", partial(run, run_no), state, cutoff, run_no)
         for run_no in (2, 3)
     )
 
@@ -200,7 +200,7 @@ def delivery_rollback(
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir, raw_history=data.raw_input)
     build_star(warehouse)
-    before = warehouse.report(
+    before = warehouse.stored_once(
         "claims_before_withdrawal",
         lambda: warehouse.fct_claims.read().select(*CLAIMS.columns),
         data.state(CLAIMS.raw_name, PATIENTS.raw_name),

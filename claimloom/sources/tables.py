@@ -164,8 +164,9 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.path}")
             return literal_rows(self.spark, [], self.schema)
-        schema = self.schema or self._written_schemas.get(writes[-1])
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        if not self.schema and writes[-1] not in self._written_schemas:
+            self._written_schemas[writes[-1]] = self.spark.read.parquet(writes[-1].folder).schema
+        reader = self.spark.read.schema(self.schema or self._written_schemas[writes[-1]])
         return reader.parquet(*(write.folder for write in writes))
 
 

@@ -138,9 +138,9 @@ class Warehouse:
         """Any further mart that is rebuilt whole."""
         return self.table(SnapshotTable, f"marts/{name}")
 
-    def report(self, name: str, make: Callable[[], DataFrame], *occasion: object) -> DataFrame:
-        """The stored report on an occasion, such as one night's run. It is made only once."""
-        table, batch_id = self.table(AppendTable, f"reports/{name}"), fingerprint(*occasion)
+    def stored_once(self, name: str, make: Callable[[], DataFrame], *occasion: object) -> DataFrame:
+        """A stored result, such as one night's report, that is made only once per occasion."""
+        table, batch_id = self.table(AppendTable, f"results/{name}"), fingerprint(*occasion)
         if not table.has(batch_id):
             table.append(make(), batch_id)
         return table.read_batches(batch_id)

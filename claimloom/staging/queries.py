@@ -180,7 +180,7 @@ def staging_load(
     reports = []
     for run_no, warehouse in enumerate(data.two_runs(warehouse_dir, cutoff), start=1):
         run = partial(load_staging, warehouse)
-        counts = warehouse.report("staging_load", run, *occasion, run_no)
+        counts = warehouse.stored_once("staging_load", run, *occasion, run_no)
         reports.append(labelled(counts, run_no=run_no))
     return stack(reports)
 

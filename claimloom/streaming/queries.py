@@ -4,6 +4,8 @@ Called again with the same `warehouse_dir`, a query resumes from where it stoppe
 rows that were added since.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.dataset import Dataset
@@ -11,7 +13,6 @@ from claimloom.defaults import CALENDAR
 from claimloom.feeds import CLAIMS, PATIENTS, PRIOR_AUTH
 from claimloom.marts.members import TRACKED
 from claimloom.session import side_by_side
-from claimloom.sources.tables import SnapshotTable
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.merge import merge
 from claimloom.streaming.alerts import FailureIncidents
@@ -33,11 +34,15 @@ def cdc_stream_to_fact(
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
 
     def make_job(own: Warehouse) -> LiveClaimFact:
-        members, (claims, providers) = side_by_side(
-            spark, lambda: _stored_members(own, data), data.claims_and_providers
+        parsed = cache(data.claims_and_providers)
+        members, providers = side_by_side(
+            spark,
+            lambda: _stored_members(own, data),
+            lambda: own.stored_once("providers", lambda: parsed()[1]),
         )
-        job = LiveClaimFact(own, members, _stored(own, "providers", providers), CALENDAR)
-        job.start_from(merge(claims, CLAIMS))
+        job = LiveClaimFact(own, members, providers, CALENDAR)
+        if not job.table.version():
+            job.start_from(merge(parsed()[0], CLAIMS))
         return job
 
     basis = data.state(CLAIMS.raw_name, PATIENTS.raw_name)
@@ -115,8 +120,4 @@ def stream_failure_alerts(
 def _stored_members(warehouse: Warehouse, data: Dataset) -> DataFrame:
     """What the jobs need of each member, which leaves out birth date and zip code."""
     needed = ("member_id", "plan_type", "line_of_business", "state")
-    return _stored(warehouse, "members", data.merged(PATIENTS).select(*needed))
-
-
-def _stored(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    return warehouse.table(SnapshotTable, f"streams/{name}").replace(rows, name)
+    return warehouse.stored_once("members", lambda: data.merged(PATIENTS).select(*needed))

@@ -108,6 +108,7 @@ def test_a_later_run_rewrites_only_the_fact_rows_that_it_outdates(spark, warehou
     marts = governed_marts(warehouse, "analyst")
     assert values(marts["dim_member"], "member_id", "dob", "valid_from") == [("M2", None, FEB)]
     assert marts["pa_metrics_mart"].isEmpty()
+    assert values(marts["fct_claim_diagnoses"]) == [("C2", None)]
 
 
 def test_one_new_claim_writes_one_fact_row_also_after_a_compaction(spark, warehouse):
@@ -184,6 +185,8 @@ def test_a_withdrawn_delivery_leaves_no_trace_and_stays_away(spark, warehouse, t
 
     warehouse.raw(CLAIMS).append(raw(spark, good, bad))
     build_star(warehouse)
+    with stopping_at("marts/fct_claims/"):
+        withdraw_claims(warehouse, "bad")
     for name in ("bad", "bad", "unknown"):
         withdraw_claims(warehouse, name)
     warehouse.raw(CLAIMS).append(raw(spark, bad, later))
@@ -191,7 +194,7 @@ def test_a_withdrawn_delivery_leaves_no_trace_and_stays_away(spark, warehouse, t
     assert star(warehouse) == star(spared)
     assert values(warehouse.errors(CLAIMS).read(), "loaded_at") == [JAN]
     withdrawals = warehouse.audit.table.read().where("step_name = 'staging.withdraw_claims'")
-    assert values(withdrawals, "status") == ["SKIPPED", "SKIPPED", "SUCCESS"]
+    assert values(withdrawals, "status") == ["FAILED", "SKIPPED", "SKIPPED", "SUCCESS"]
 
 
 def test_a_feed_that_stops_goes_stale_night_by_night(spark, tmp_path):
@@ -247,6 +250,12 @@ def test_the_command_line_takes_a_delivery_to_the_dashboard(warehouse, landing,
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
         main(["sql", warehouse.root, "analyst", "SELECT zip_code FROM stg_patients"])
 
+    assert main(["compact", warehouse.root]) == 0
+    assert main(["withdraw", warehouse.root, "claims-1.json.gz"]) == 0
+    assert warehouse.fct_claims.read().isEmpty()
+    land(landing, "claims-2.json", claim(paid=101))
+    assert main(["run", warehouse.root, landing.folder, "--gate", "block"]) == 1
+
 
 def test_the_command_line_lists_and_runs_queries(spark, awkward_tables, tmp_path, capsys):
     main(["list"])
