@@ -53,10 +53,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, then read each one's record back by its URL through the index."""
     pages = _table(spark, data_dir, "pages")
-    archive = Archive(spark, archive_dir or scratch_folder(spark, "archive"))
+    archive = Archive(spark, scratch_folder(spark, "archive"))
     archive.write(pages)
     return archive.fetch(pages).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
