@@ -24,7 +24,7 @@ KEY_ALIASES = {"claim_id": "claimId", "member_id": "memberId", "pa_id": "paId"}
 LOAD_COUNTS = ("rows_read", "inserted", "updated", "rejected", "staged_total", "errors_total")
 
 _LOAD_STEP = "staging.load"
-_BACKFILL = "backfill-"
+_BACKFILL, _REPLAY = "backfill-", "replay-"
 
 
 def load_staging(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -107,11 +107,11 @@ def replay_errors(
     deliveries, errors = Deliveries(warehouse, feed), warehouse.errors(feed)
     quarantined = errors.read()
     repaired = typed_rows(quarantined, feed, aliases).where(IS_STAGED)
-    count, checksum = repaired.selectExpr("count(*)", "sum(CAST(row_id AS decimal(20)))").first()
-    if count:
+    if count := repaired.count():
         with warehouse.audit.step(f"staging.replay_{feed.name}", errors.name) as step:
-            batch_id = f"replay-{fingerprint(deliveries.table.first_batch_id(), count, checksum)}"
-            deliveries.table.append(repaired, batch_id)
+            batch_ids = (write.batch_id for write in deliveries.table.newest_first())
+            delivered = next((each for each in batch_ids if not each.startswith(_REPLAY)), "")
+            deliveries.table.append(repaired, _REPLAY + fingerprint(delivered, *aliases.items()))
             stage_deliveries(deliveries)
             keyed = errors.read().withColumn("row_id", row_id())
             remaining = errors.replace(keyed.join(repaired, "row_id", "left_anti").drop("row_id"))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from claimloom.dataset import Dataset
 from claimloom.defaults import CUTOFF
 from claimloom.feeds import CLAIMS, COVERAGE, PATIENTS, PRIOR_AUTH
+from claimloom.functions.payload import Field
 from claimloom.functions.periods import loaded_before
 from claimloom.operators.changes import apply_changes, net_changes
 from claimloom.operators.frames import cached
 from claimloom.plans.build import build_star
 from claimloom.staging.load import load_staging, rebuild_staging, replay_errors
-from claimloom.staging.merge import merge, merge_into, read_merged
+from claimloom.staging.merge import follow_fields, merge, merge_into, read_merged
 from claimloom.staging.typed import stage
 from tests.builders import FEB, JAN, MAR, NOW, claim, coverage, load, patient, raw, request
 from tests.support import assert_same_rows, stopping_at, stored_files, values
@@ -64,6 +65,18 @@ def test_a_decision_does_not_rewrite_the_request(spark):
     ]
 
 
+def test_stored_requests_take_a_new_field_and_keep_their_first_details(spark, warehouse):
+    table, wider = warehouse.merged(PRIOR_AUTH), PRIOR_AUTH.plus(Field("channel"))
+    first = raw(spark, load(JAN, request(urgency="routine"), request("A2", channel="fax")))
+    merge_into(table, stage(first, PRIOR_AUTH), PRIOR_AUTH, "first")
+    follow_fields(table, wider)
+    merge_into(table, stage(raw(spark, load(FEB, request(channel="web"))), wider), wider, "second")
+    assert values(table.read(), "pa_id", "urgency", "channel") == [
+        ("A1", "routine", "web"),
+        ("A2", None, None),
+    ]
+
+
 def test_the_last_delivered_coverage_wins_whatever_its_dates(spark):
     rows = raw(spark, load(JAN, coverage()), load(FEB, coverage(start="2020-01-01")))
     assert values(merge(stage(rows, COVERAGE), COVERAGE), "coverage_start") == [date(2020, 1, 1)]
