@@ -6,7 +6,6 @@ window, a bitset subset sum finds the lengths that fill it best, and that mix is
 as the histogram allows. A piece then finds its window from its rank among pieces of its length.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -175,10 +174,10 @@ def closest_fill(available: Mapping[int, int], room: int) -> Counter[int]:
 def _ranked(stored: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Add each piece's `rank` from 0 among those of its length.
 
-    The n pieces of a length are dealt to the square root of n lanes. A task sorts only a lane or
-    the lanes' counts, so one length may hold any share of the rows.
+    The n pieces of a length are dealt to lanes of about the cube root of n. A task sorts only a
+    lane or the lanes' counts, so one length may hold any share of the rows.
     """
-    widths = [(length, math.isqrt(count)) for length, count in histogram.items()]
+    widths = [(length, round(count ** (2 / 3))) for length, count in histogram.items()]
     dealt = stored.join(
         F.broadcast(literal_rows(stored.sparkSession, widths, "length long, lanes long")), "length"
     ).withColumn("lane", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), "lanes"))
