@@ -31,6 +31,7 @@ STOP_WORDS = (
     *("el", "que", "y", "en", "los", "se", "del", "las"),
 )
 
+_WORD_OF_MARKS = r"\p{Punct}(?<!\S\S)\p{Punct}*+(?!\S)"
 _PRIOR_DOCUMENTS = 50
 _PRIOR_SHARE_GOOD = 0.9
 _PRIOR_ON_GOOD = {BAD: 0.01, ABSTAIN: 0.39, GOOD: 0.60}
@@ -58,6 +59,7 @@ RULES = (
     Rule("exclamations", bad="n_exclamations > 0.25 * n_words"),
     Rule("clutter", bad="n_marks > 0.6 * n_words", good="n_marks < 0.35 * n_words"),
     Rule("legible", bad="n_legible < 0.75 * word_chars", good="n_legible > 0.92 * word_chars"),
+    Rule("stray_marks", bad="n_bare_marks > 0.2 * n_words"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 12 * n_words"),
     Rule("stop_words", good="n_stop_words > 0.1 * n_words"),
     Rule("variety", bad="n_distinct_words < least(0.5 * n_words, 3 * sqrt(n_words))"),
@@ -155,6 +157,7 @@ def measure(docs: DataFrame, key: Column) -> DataFrame:
             "n_legible": word_chars - F.length(F.regexp_replace(rare, r"[\p{L}\p{M}\p{N}]+", "")),
             "n_capitals": among(r"\p{Lu}"),
             "n_marks": among(r"\p{P}\p{S}"),
+            "n_bare_marks": F.regexp_count(text, F.lit(_WORD_OF_MARKS)),
             "n_exclamations": among("!"),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
