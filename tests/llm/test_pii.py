@@ -39,6 +39,7 @@ TEXTS = [
     "We ordered in the part-88213 and a copy",
     "Once only: lone@example.org",
     "Once only: serial_4471",
+    *(f"Reach me via 192.0.2.{n}" for n in range(12)),
 ]
 ROWS = ODD_ROWS + list(enumerate(TEXTS, 100))
 
