@@ -8,7 +8,8 @@
 4. Only nodes with a surviving pair fetch their texts, and those pairs are verified exactly.
 
 Pairs never leave their task. A tile reports each node's number of links and a spanning forest, from
-which the classes follow as connected components.
+which the classes follow as connected components. Where only the classes are wanted, most tiles of a
+large group of near copies are never made, because their texts are already known to be connected.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import (
@@ -51,10 +52,16 @@ _VERIFIED_PAIRS_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Blocks:
-    """The expected size of a block. It bounds a task's memory and never changes the result."""
+    """The expected size of a block, and how many make a bucket large. None changes the result."""
 
     texts: int = 1024
     bytes: int = 4 << 20
+    large_bucket: int = 8
+
+    def needed(self) -> Column:
+        """An aggregate for the number of `blocks` that a group of nodes is dealt to."""
+        count = f"ceil(greatest(count(*) / {self.texts}, sum(bytes) / {self.bytes}))"
+        return F.expr(f"least(count(*), {count}) AS blocks")
 
 
 def jaccard_join(
@@ -67,8 +74,9 @@ def jaccard_join(
     null, empty and blank texts are linked to each other. Every row gives one row, whether its id is
     null or repeated; a class with only null ids has a null id. Other columns are ignored.
     """
-    signed, classes = _classify(docs, similarity, blocks)
-    return signed.join(classes, "digest", "left").selectExpr(
+    search = _Search(docs, similarity, blocks)
+    classes = _classes(search.nodes, search.all_links())
+    return search.signed.join(classes, "digest", "left").selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
     )
 
@@ -80,36 +88,87 @@ def drop_near_duplicates(
 
     Null ids come last. Of rows that tie on id, one stays.
     """
-    _, classes = _classify(docs, similarity, blocks)
+    search = _Search(docs, similarity, blocks)
+    classes = _classes(search.nodes, search.spanning_links())
     key = unused_name(docs, "digest")
     leaders = _first_rows(docs, classes.where("leads"), key)
     return without_texts(docs, classes).union(leaders.drop(key))
 
 
-def _classify(
-    docs: DataFrame, similarity: Similarity, blocks: Blocks
-) -> tuple[DataFrame, DataFrame]:
-    """Every row's id and digest, and the class of each distinct text that has a copy or a link."""
-    texts = ids_and_texts(docs)
-    described = texts.select(
-        "doc_id", text_digest().alias("digest"), F.octet_length("text").alias("bytes"), "text"
-    )
-    signed = materialize(described.mapInArrow(partial(_sign, similarity), _SIGNED_SCHEMA), "signed")
-    distinct = signed.groupBy("digest", "bytes", "signature").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-    )
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-    tiles = _by_tile(_tile_members(nodes, similarity, blocks))
-    survivors = materialize(tiles.mapInArrow(partial(_prune, similarity), _MEMBER_SCHEMA), "pruned")
-    wanted = materialize(nodes.join(survivors, "node", "left_semi"), "wanted")
-    fetched = _first_rows(texts, wanted, "digest").join(wanted, "digest")
-    members = survivors.join(wanted.select("node", "digest"), "node").drop("node")
-    to_verify = members.join(fetched, "digest").select(*_MEMBER, "signature", "copies", "text")
-    verified = _by_tile(to_verify).mapInArrow(
-        partial(_verify, similarity), "node long, root long, links long"
-    )
-    return signed.select("doc_id", "digest"), _classes(nodes, materialize(verified, "links"))
+class _Search:
+    """A corpus's `signed` rows, its distinct texts as `nodes`, and the `buckets` that they share."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, blocks: Blocks) -> None:
+        self.texts, self.similarity, self.blocks = ids_and_texts(docs), similarity, blocks
+        described = self.texts.select(
+            "doc_id", text_digest().alias("digest"), F.octet_length("text").alias("bytes"), "text"
+        )
+        signed = described.mapInArrow(partial(_sign, similarity), _SIGNED_SCHEMA)
+        self.signed = materialize(signed, "signed")
+        distinct = self.signed.groupBy("digest", "bytes", "signature").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+        )
+        numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+        self.nodes = materialize(numbered, "nodes")
+        sizes = self._banded().groupBy("bucket").agg(F.count("*").alias("size"), blocks.needed())
+        self.buckets = materialize(sizes.where("size > 1").drop("size"), "buckets")
+
+    def all_links(self) -> DataFrame:
+        """What every tile of every bucket reports, so that each link is counted once."""
+        return self._verified(self._members(self.buckets), "sequence(0, blocks - 1)")
+
+    def spanning_links(self) -> DataFrame:
+        """Reports that connect the same nodes as `all_links` does, but do not count the links.
+
+        At first a block of a large bucket meets only itself and its neighbours, which is linear
+        work and connects a group of near copies. Only the nodes that this leaves outside the
+        bucket's largest component must then meet all others.
+        """
+        is_large = f"blocks >= {self.blocks.large_bucket}"
+        reach = f"IF({is_large}, 1, blocks)"
+        nearby = f"sequence(greatest(block - {reach}, 0), least(block + {reach}, blocks - 1))"
+        links = self._verified(self._members(self.buckets), nearby)
+        large = self.buckets.where(is_large)
+        if large.isEmpty():
+            return links
+        unsettled = _strays_first(self._members(large), _components(links), self.blocks)
+        rest = self._verified(unsettled, "sequence(0, IF(is_stray, blocks, stray_blocks) - 1)")
+        return links.union(rest)
+
+    def _banded(self) -> DataFrame:
+        size = self.similarity.band_size
+        return self.nodes.selectExpr(
+            "*", f"explode(sequence(0, {self.similarity.bands - 1})) AS band"
+        ).selectExpr(
+            f"xxhash64(band, substring(signature, band * {size} + 1, {size})) AS bucket",
+            "band",
+            "node",
+            "bytes",
+        )
+
+    def _members(self, buckets: DataFrame) -> DataFrame:
+        """Each node of each of the buckets, with its `block` there."""
+        members = self._banded().join(broadcast_if_few(buckets), "bucket")
+        return members.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+
+    def _verified(self, members: DataFrame, partners: str) -> DataFrame:
+        """Prune and verify the tiles that each member's block makes with its `partners` (SQL)."""
+        tiled = (
+            members.join(self.nodes.select("node", "signature"), "node")
+            .withColumn("other", F.expr(f"explode({partners})"))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .select(*_MEMBER, "signature")
+        )
+        pruned = _by_tile(tiled).mapInArrow(partial(_prune, self.similarity), _MEMBER_SCHEMA)
+        survivors = materialize(pruned, "pruned")
+        wanted = materialize(self.nodes.join(survivors, "node", "left_semi"), "wanted")
+        fetched = _first_rows(self.texts, wanted, "digest").join(wanted, "digest")
+        keyed = survivors.join(wanted.select("node", "digest"), "node").drop("node")
+        to_verify = keyed.join(fetched, "digest").select(*_MEMBER, "signature", "copies", "text")
+        verified = _by_tile(to_verify).mapInArrow(
+            partial(_verify, self.similarity), "node long, root long, links long"
+        )
+        return materialize(verified, "links")
 
 
 def _first_rows(docs: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
@@ -121,31 +180,31 @@ def _first_rows(docs: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
     return keyed.join(firsts, own == F.col(row), "left_semi").dropDuplicates([key])
 
 
-def _tile_members(nodes: DataFrame, similarity: Similarity, blocks: Blocks) -> DataFrame:
-    """Each node of each shared bucket, once for every tile that its block is part of."""
-    size = similarity.band_size
-    banded = nodes.selectExpr(
-        "*", f"explode(sequence(0, {similarity.bands - 1})) AS band"
-    ).selectExpr(
-        f"xxhash64(band, substring(signature, band * {size} + 1, {size})) AS bucket",
-        "band",
-        "node",
-        "bytes",
+def _strays_first(members: DataFrame, components: DataFrame, blocks: Blocks) -> DataFrame:
+    """The buckets that hold several components, dealt anew so that strays fill the first blocks.
+
+    A stray is a member outside its bucket's largest component.
+    """
+    labelled = members.join(components, "node", "left").selectExpr(
+        "bucket", "band", "node", "bytes", "coalesce(component, node) AS component"
+    )
+    labelled = materialize(labelled, "labelled")
+    sizes = labelled.groupBy("bucket", "component").count()
+    largest = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("largest"))
+    sided = labelled.join(materialize(largest, "largest"), "bucket").withColumn(
+        "is_stray", F.expr("component <> largest")
     )
-    block_count = f"ceil(greatest(count(*) / {blocks.texts}, sum(bytes) / {blocks.bytes}))"
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.expr(f"least(count(*), {block_count}) AS blocks"))
-        .where("size > 1")
+    mixed = (
+        sided.groupBy("bucket", "is_stray")
+        .agg(blocks.needed())
+        .groupBy("bucket")
+        .agg(F.expr("sum(blocks) AS blocks"), F.expr("sum(blocks * int(is_stray)) AS stray_blocks"))
+        .where("stray_blocks > 0")
     )
-    return (
-        banded.drop("bytes")
-        .join(broadcast_if_few(materialize(shared.drop("size"), "buckets")), "bucket")
-        .join(nodes.select("node", "signature"), "node")
-        .withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_MEMBER, "signature")
+    among_strays = "pmod(xxhash64(node), stray_blocks)"
+    after_strays = "stray_blocks + pmod(xxhash64(node), blocks - stray_blocks)"
+    return sided.join(materialize(mixed, "mixed"), "bucket").withColumn(
+        "block", F.expr(f"IF(is_stray, {among_strays}, {after_strays})")
     )
 
 
@@ -153,11 +212,15 @@ def _by_tile(members: DataFrame) -> DataFrame:
     return members.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
 
 
-def _classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
+def _components(verified: DataFrame) -> DataFrame:
     forest = verified.where("node <> root").selectExpr("node AS source", "root AS target")
+    return connected_components(forest)
+
+
+def _classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
     linked = verified.groupBy("node").agg(F.sum("links").alias("links"))
     members = (
-        nodes.join(linked.join(connected_components(forest), "node"), "node", "left")
+        nodes.join(linked.join(_components(verified), "node"), "node", "left")
         .where("copies > 1 OR links > 0")
         .selectExpr(
             "digest",

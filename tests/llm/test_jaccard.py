@@ -81,6 +81,19 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert_same_rows(kept.collect(), expected.collect())
 
 
+def test_large_buckets_lose_no_link_between_texts_outside_their_main_group(spark):
+    passage = prose(70, 200)
+    group = [reworded(f"{passage} {prose(71, 30)}", place) for place in range(60)]
+    strangers = [f"{passage} {prose(seed, 30)}" for seed in range(72, 102)]
+    twins = [reworded(text, 229) for text in strangers]
+    rows = list(enumerate([*group, *strangers, *twins]))
+    firsts = {(min(members),) for members in all_pairs_classes(rows)[1]}
+    assert len(firsts) == 1 + len(strangers)
+
+    kept = drop_near_duplicates(documents(spark, rows), blocks=Blocks(texts=4, large_bucket=3))
+    assert_same_rows(kept.select("doc_id").collect(), firsts)
+
+
 def test_the_sample_corpus_is_joined_like_all_pairs(spark, sample_tables):
     expected = all_pairs_join(stored_rows(sample_tables, "documents", "doc_id", "text"))
     assert_same_rows(similar_documents(spark, sample_tables).collect(), expected)
