@@ -22,6 +22,10 @@ _LOW_HALF = 0xFFFFFFFF
 _WORST_ERROR_RATE = 1 / 64
 
 
+class CascadeTooLarge(ValueError):
+    """A list needs more room than its cascade may take."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """A set of 64-bit hashes that never misses a member and seldom admits another."""
@@ -95,7 +99,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_B
     while count:
         depth, room = len(levels), room - _bits_for(count, error_rate) // 8
         if room < 0:
-            raise ValueError(f"The list needs a cascade of more than {max_bytes} bytes")
+            raise CascadeTooLarge(f"The list needs a cascade of more than {max_bytes} bytes")
         hashes = inside.select(F.xxhash64(F.concat(F.lit(f"{depth}:"), "key")).alias("hash"))
         levels.append(build_filter(hashes, count, error_rate, max_bytes))
         mistaken = _passing(outside, levels[-1], depth).distinct().join(inside, "key", "left_anti")

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import python_values
-from claimloom.llm.bloom import MAX_BYTES, Cascade, build_cascade
-from claimloom.llm.corpus import text_or_empty
+from claimloom.llm.bloom import MAX_BYTES, Cascade, CascadeTooLarge, build_cascade
+from claimloom.llm.corpus import text_or_empty, unused_name
+from claimloom.operators.joins import lookup
 from claimloom.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -53,14 +54,19 @@ def judge_urls(
     A null URL, or one without `://`, has an empty host and path. Every row gives one row and keeps
     its columns, except those named like the four new ones. `pages` is read several times and must
     give the same rows each time, because a cascade is exact only for keys that it has seen.
+
+    A list whose cascade would pass `max_bytes` is joined instead, with the same result.
     """
     listed = _listed_rules(rules)
     url = text_or_empty("url")
     parted = pages.withColumns({"host": url_host(url), "path": url_path(url)})
     keys = _keys(listed)
 
-    is_rule = build_cascade(listed, parted.select(F.explode(keys).alias("key")), max_bytes)
-    blocks = build_cascade(listed.where("blocks"), listed, max_bytes)
+    try:
+        is_rule = build_cascade(listed, parted.select(F.explode(keys).alias("key")), max_bytes)
+        blocks = build_cascade(listed.where("blocks"), listed, max_bytes)
+    except CascadeTooLarge:
+        return _judge_by_join(parted, keys, listed, default)
 
     @F.arrow_udf("rule string, verdict string")
     def judge(keys: pa.Array) -> pa.Array:
@@ -114,5 +120,23 @@ def _judge(keys: pa.Array, is_rule: Cascade, blocks: Cascade, default: str) -> p
     return pa.StructArray.from_arrays(fields, ["rule", "verdict"])
 
 
+def _judge_by_join(pages: DataFrame, keys: Column, listed: DataFrame, default: str) -> DataFrame:
+    """Judge each distinct list of keys once, so that a hot host shrinks before it meets the rules."""
+    distinct = pages.select(keys.alias("keys")).distinct()
+    asked = distinct.select("keys", F.posexplode("keys").alias("place", "key"))
+    rules = listed.groupBy("key").agg(F.max("blocks").alias("blocks"))
+    precedence = F.struct(F.length("key"), -F.col("place"), "key", "blocks")
+    winners = lookup(asked, rules, ["key"], "inner").groupBy("keys").agg(F.max(precedence))
+
+    own, best = unused_name(pages, "keys"), unused_name(pages, "best")
+    verdict = F.when(F.isnull(best), default).when(F.col(best)["blocks"], BLOCK).otherwise(ALLOW)
+    return (
+        pages.withColumn(own, keys)
+        .join(materialize(winners.toDF(own, best), "winners"), own, "left")
+        .withColumns({"rule": F.col(best)["key"], "verdict": verdict})
+        .drop(own, best)
+    )
+
+
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -58,6 +58,16 @@ def test_odd_urls_are_judged_without_a_join_or_a_shuffle(spark):
     assert not any(step in final_plan(judged) for step in ("Join", "Exchange"))
 
 
+def test_a_list_too_large_for_a_cascade_is_joined_with_the_same_verdicts(spark):
+    rows = [(None, url) for url in CASES] * 2
+    pages = with_clashing_columns(literal_rows(spark, rows, PAGE_SCHEMA))
+    rules = literal_rows(spark, [*URL_RULES, *MORE_RULES], RULE_SCHEMA)
+    judged = judge_urls(pages, rules, "review", max_bytes=1)
+    assert judged.columns == [*pages.columns, "path", "verdict"]
+    verdicts = judged.select("url", "host", "path", "rule", "verdict", "keys").collect()
+    assert_same_rows(verdicts, [(url, *result, "mine") for url, result in CASES.items()] * 2)
+
+
 def test_no_pages_and_no_rules_are_both_fine(spark):
     pages = literal_rows(spark, [(1, "http://a.com/")], PAGE_SCHEMA)
     rules = literal_rows(spark, URL_RULES[:1], RULE_SCHEMA)
