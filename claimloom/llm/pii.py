@@ -9,13 +9,16 @@ while "of the" reveals nothing, although it also stands before many an email.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +37,6 @@ _MARKED_TAIL = re.compile(f"{_MARK}[^{WHITE_SPACE}]*")
 _EDGE_PUNCTUATION = "\"'()[]{}<>.,;:!?"
 _SHORTEST_IDENTIFIER = 6
 _NO_PATTERN = 0
-_BROADCAST_SPANS = 500_000
 _MENTION_SCHEMA = "digest binary, start long, end long, is_seed boolean, value long, pattern long"
 
 
@@ -45,6 +47,9 @@ class Bootstrap:
     It needs `min_support` distinct trusted values and `min_confidence`. A value that looks like an
     identifier but is not trusted counts against it only by `doubt`, an ordinary word in full. Trust
     shrinks by `decay` with each step away from the seeds, which keeps the meaning from drifting.
+
+    Up to `broadcast_patterns` believed patterns, of eight bytes each, are sent to every task. That
+    bound chooses the plan and never changes the result.
     """
 
     iterations: int = 4
@@ -52,6 +57,7 @@ class Bootstrap:
     min_confidence: float = 0.6
     doubt: float = 0.25
     decay: float = 0.95
+    broadcast_patterns: int = 4_000_000
 
 
 def find_pii(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -63,11 +69,11 @@ def find_pii(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
 
     def task(batches: Batches) -> Batches:
         for batch in sliced(batches, "text"):
-            found = dict(_all_spans(batch["text"], batch["discovered"]))
+            found = dict(_all_spans(batch["text"], batch["discovered"], patterns.value))
             spans = span_array([found.get(row, ()) for row in range(len(batch))])
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
 
-    joined, discovered = _with_discoveries(docs, settings)
+    joined, discovered, patterns = _with_discoveries(docs, settings)
     rows = joined.select(
         F.col("doc_id").cast("long"), text_or_empty().alias("text"), discovered.alias("discovered")
     )
@@ -83,37 +89,51 @@ def redact_pii(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     @F.arrow_udf("string")
     def changed_text(texts: pa.Array, discovered: pa.Array) -> pa.Array:
         changed: list[str | None] = [None] * len(texts)
-        for row, spans in _all_spans(texts, discovered):
+        for row, spans in _all_spans(texts, discovered, patterns.value):
             changed[row] = redacted(texts[row].as_py(), spans)
         return pa.array(changed, pa.string())
 
-    joined, discovered = _with_discoveries(docs, settings)
+    joined, discovered, patterns = _with_discoveries(docs, settings)
     text = F.coalesce(changed_text(text_or_empty(), discovered), "text")
     return joined.withColumn("text", text).drop(discovered)
 
 
 def discover_identifiers(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """The `spans` that believed patterns reveal beyond the seeds, by the `digest` of their text."""
+    return _spans_by_digest(*_bootstrap(docs, settings))
+
+
+def _bootstrap(docs: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
+    """Every mention in the corpus, and the patterns that come to be believed."""
     texts = docs.select(text_or_empty().alias("text"))
     marked = texts.where(F.col("text").rlike(_MARK)).withColumn("digest", text_digest())
-    mentions = materialize(marked.mapInArrow(_mentions, _MENTION_SCHEMA), "mentions")
-    believed = _believed_patterns(*_pattern_graph(mentions, texts, settings), settings)
+    found = marked.mapInArrow(partial(_mentions, "digest"), _MENTION_SCHEMA)
+    mentions = materialize(found, "mentions")
+    return mentions, _believed_patterns(*_pattern_graph(mentions, texts, settings), settings)
+
+
+def _spans_by_digest(mentions: DataFrame, believed: DataFrame) -> DataFrame:
     span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
     revealed = mentions.where("NOT is_seed").join(believed, "pattern", "left_semi")
     return materialize(revealed.groupBy("digest").agg(F.collect_set(span).alias("spans")), "spans")
 
 
-def _with_discoveries(docs: DataFrame, settings: Bootstrap) -> tuple[DataFrame, Column]:
-    """The rows with one more column, of their discovered spans, and that column.
+def _with_discoveries(docs: DataFrame, settings: Bootstrap) -> tuple[DataFrame, Column, Broadcast]:
+    """The rows with a column of discovered spans, that column, and the patterns left to apply.
 
-    Few spans are broadcast to the texts; beyond that count, the join shuffles both sides.
+    Spans grow with the corpus, but believed patterns only with its vocabulary. So if a count
+    allows, the patterns go to the texts, which are never shuffled. Beyond it the spans are joined.
     """
     key, spans = unused_name(docs, "digest"), unused_name(docs, "discovered")
-    discoveries = discover_identifiers(docs, settings).toDF(key, spans)
-    if discoveries.select(F.explode(spans)).count() <= _BROADCAST_SPANS:
-        discoveries = F.broadcast(discoveries)
-    joined = docs.withColumn(key, text_digest()).join(discoveries, key, "left")
-    return joined.drop(key), F.col(spans)
+    mentions, believed = _bootstrap(docs, settings)
+    if believed.count() <= settings.broadcast_patterns:
+        patterns = np.sort(believed.select("pattern").toArrow()["pattern"].to_numpy())
+        joined = docs.withColumn(spans, F.lit(None).cast(SPANS_TYPE))
+    else:
+        patterns = np.empty(0, np.int64)
+        discoveries = _spans_by_digest(mentions, believed).toDF(key, spans)
+        joined = docs.withColumn(key, text_digest()).join(discoveries, key, "left").drop(key)
+    return joined, F.col(spans), docs.sparkSession.sparkContext.broadcast(patterns)
 
 
 def _pattern_graph(
@@ -180,7 +200,7 @@ def _uses(batches: Batches, wanted: BloomFilter) -> Batches:
         yield counted.filter(patterns != _NO_PATTERN)
 
 
-def _mentions(batches: Batches) -> Batches:
+def _mentions(key: str, batches: Batches) -> Batches:
     """A row for each pattern of each word that starts a seed or looks like an identifier."""
     for batch in sliced(batches, "text"):
         found = [
@@ -193,10 +213,10 @@ def _mentions(batches: Batches) -> Batches:
         rows, numbers, starts, ends, is_seed, values = map(np.array, zip(*found))
         patterns, bounds = _patterns(batch["text"])
         for pattern in patterns[:, bounds[rows] + numbers]:
-            columns = batch["digest"].take(rows), starts, ends, is_seed, values
+            columns = batch[key].take(rows), starts, ends, is_seed, values
             yield pa.record_batch(
                 [*columns, pattern.astype(np.int64)],
-                ["digest", "start", "end", "is_seed", "value", "pattern"],
+                [key, "start", "end", "is_seed", "value", "pattern"],
             )
 
 
@@ -231,9 +251,27 @@ def _value_hash(value: str) -> int:
     return xxhash.xxh3_64_intdigest(value.encode()) >> 1
 
 
-def _all_spans(texts: pa.Array, discovered: pa.Array) -> Iterator[tuple[int, list[Span]]]:
+def _revealed(texts: pa.Array, rows: pa.Array, patterns: np.ndarray) -> dict[int, set[Span]]:
+    """The identifiers that follow one of the sorted `patterns` in some `rows` of the texts."""
+    if not len(patterns):
+        return {}
+    found = defaultdict(set)
+    for mentions in _mentions("row", [pa.record_batch({"row": rows, "text": texts.take(rows)})]):
+        unknown = mentions.filter(pc.invert(mentions["is_seed"]))
+        own = unknown["pattern"].to_numpy()
+        is_believed = patterns.take(patterns.searchsorted(own), mode="clip") == own
+        for mention in unknown.filter(is_believed).to_pylist():
+            found[mention["row"]].add(Span(DISCOVERED, mention["start"], mention["end"]))
+    return found
+
+
+def _all_spans(
+    texts: pa.Array, discovered: pa.Array, patterns: np.ndarray
+) -> Iterator[tuple[int, list[Span]]]:
     """The seeds and discovered spans of those rows that have any."""
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _MARK)).to_pylist():
-        extra = (Span(**span) for span in discovered[row].as_py() or ())
-        if spans := by_start([*seed_spans(texts[row].as_py()), *extra]):
+    marked = pc.indices_nonzero(pc.match_substring_regex(texts, _MARK))
+    revealed = _revealed(texts, marked, patterns)
+    for row in marked.to_pylist():
+        joined = (Span(**span) for span in discovered[row].as_py() or ())
+        if spans := by_start([*seed_spans(texts[row].as_py()), *joined, *revealed.get(row, ())]):
             yield row, spans

@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, final_plan, values
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -94,6 +94,11 @@ def test_trust_spreads_from_seeds_through_patterns_but_not_through_common_words(
     assert discovered(spark, Bootstrap()) == sorted([*handles, *handles, "night_owl77"])
 
 
+def test_too_many_patterns_to_broadcast_reveal_the_same(spark):
+    joined = Bootstrap(iterations=1, broadcast_patterns=0)
+    assert discovered(spark, joined) == [f"handle_{n}" for n in range(5)]
+
+
 def test_redaction_changes_only_the_spans(spark):
     docs = with_clashing_columns(documents(spark, ROWS))
     result = redact_pii(docs, Bootstrap(iterations=1))
@@ -102,6 +107,7 @@ def test_redaction_changes_only_the_spans(spark):
     assert_same_rows(texts[: len(ODD_ROWS)], ODD_ROWS)
     assert dict(texts)[100] == f"{prose(0, 12)} 😀 Reach me via [EMAIL] today"
     assert dict(texts)[108] == f"{prose(10, 12)} reach me via ([IDENTIFIER]), today"
+    assert not any(step in final_plan(result) for step in ("Join", "Exchange"))
 
 
 def test_overlapping_spans_leave_nothing_of_either():
