@@ -4,16 +4,20 @@ Documents are cut into whole windows and a remainder. Only the histogram of piec
 at most `capacity` entries whatever the corpus, is used to plan. The longest piece left opens a
 window, a bitset subset sum finds the lengths that fill it best, and that mix is repeated as often
 as the histogram allows. A piece then finds its window from its rank among pieces of its length.
+
+Remainders stay whole unless that would leave too much padding, as when most are a little over half
+a window. Then only the lengths that fit badly are cut further.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -24,6 +28,7 @@ from claimloom.operators.frames import literal_rows
 from claimloom.scratch import materialize
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
+MAX_PADDING = 0.01
 
 _SLOT_SCHEMA = (
     "length long, first_rank long, per_window long, windows long, first_window long, at long"
@@ -36,6 +41,10 @@ class Mix(NamedTuple):
     pieces: dict[int, int]
     windows: int
 
+    def tokens(self) -> int:
+        """How many tokens one such window holds."""
+        return sum(length * count for length, count in self.pieces.items())
+
 
 def pack_documents(
     docs: DataFrame, capacity: int, end_id: int, vocabulary: str | None = None
@@ -76,14 +85,23 @@ def cut_pieces(
     return ids_and_texts(docs).mapInArrow(task, PIECE_SCHEMA)
 
 
-def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces that have a `doc_id`, `start` and `length`.
+def place_pieces(
+    pieces: DataFrame,
+    capacity: int,
+    max_padding: float = MAX_PADDING,
+    carry: Callable[[Column], Column] = lambda ids: ids,
+) -> DataFrame:
+    """Give the output of `cut_pieces` a `sequence_id` and `offset`, cutting further where needed.
 
-    Other columns are carried through the one shuffle, so drop `ids` first if only the layout is
-    wanted. The layout depends on the pieces alone, not on how they are partitioned.
+    Apart from one window, at most the share `max_padding` of all windows is left empty. What
+    `carry` makes of a piece's `ids` goes through the one shuffle, so pass a checksum if only the
+    layout is wanted. The layout depends on the pieces alone, not on how they are partitioned.
     """
-    stored = materialize(pieces.select("length", F.struct("*").alias("piece")), "pieces")
-    histogram = dict(stored.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
+    stored = materialize(pieces, "pieces")
+    uncut = dict(stored.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
+    cuts = plan_cuts(uncut, capacity, max_padding)
+    parts = _cut_further(stored, cuts).withColumn("ids", carry(F.col("ids")))
+    histogram = _after_cuts(uncut, cuts)
     # There are fewer mixes than `capacity` times its logarithm, however many pieces there are.
     slots = _slots(plan_windows(histogram, capacity))
     placed = (
@@ -92,7 +110,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         .withField("offset", F.expr("at + nth % per_window * length"))
     )
     return (
-        _ranked(stored, histogram)
+        _ranked(parts.select("length", F.struct("*").alias("piece")), histogram)
         .join(F.broadcast(literal_rows(pieces.sparkSession, slots, _SLOT_SCHEMA)), "length")
         .withColumn("nth", F.expr("rank - first_rank"))
         .where("nth >= 0 AND nth < per_window * windows")
@@ -120,6 +138,29 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
+def plan_cuts(
+    histogram: Mapping[int, int], capacity: int, max_padding: float = MAX_PADDING
+) -> dict[int, list[int]]:
+    """The parts that the pieces of each length are cut into; one part for those that stay whole.
+
+    While the plan pads too much, the longest piece of each badly filled window gives up a half, a
+    quarter or a smaller such share of a window, because those fit together without slack.
+    """
+    cuts = {length: [length] for length in histogram}
+    tokens = sum(length * count for length, count in histogram.items())
+    well_filled = (1 - max_padding) * capacity
+    while True:
+        mixes = plan_windows(_after_cuts(histogram, cuts), capacity)
+        misfits = {max(mix.pieces) for mix in mixes if mix.tokens() < well_filled} - {1}
+        if not misfits or (sum(mix.windows for mix in mixes) - 1) * well_filled <= tokens:
+            return cuts
+        in_two = {length: _in_two(length, capacity) for length in misfits}
+        cuts = {
+            length: [smaller for part in parts for smaller in in_two.get(part, [part])]
+            for length, parts in cuts.items()
+        }
+
+
 def plan_windows(histogram: Mapping[int, int], capacity: int) -> list[Mix]:
     """Mixes that use up a histogram of piece lengths, each with the least slack then possible."""
     if not all(0 < length <= capacity for length in histogram):
@@ -171,15 +212,47 @@ def closest_fill(available: Mapping[int, int], room: int) -> Counter[int]:
     return chosen
 
 
-def _ranked(stored: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+def _in_two(length: int, capacity: int) -> list[int]:
+    head = capacity
+    while head >= length:
+        head //= 2
+    return [head, length - head]
+
+
+def _after_cuts(histogram: Mapping[int, int], cuts: Mapping[int, Sequence[int]]) -> Counter[int]:
+    after = Counter()
+    for length, count in histogram.items():
+        for part in cuts[length]:
+            after[part] += count
+    return after
+
+
+def _cut_further(pieces: DataFrame, cuts: Mapping[int, Sequence[int]]) -> DataFrame:
+    """Each part of each piece. The table of cuts is bounded by the capacity, not by the corpus."""
+    rows = [
+        (length, skipped, part)
+        for length, parts in cuts.items()
+        for skipped, part in zip(accumulate(parts, initial=0), parts)
+    ]
+    table = literal_rows(pieces.sparkSession, rows, "length long, skipped int, part int")
+    return pieces.join(F.broadcast(table), "length").selectExpr(
+        "doc_id",
+        "start + skipped AS start",
+        "CAST(part AS long) AS length",
+        "doc_tokens",
+        f"substring(ids, skipped * {ID_TYPE.itemsize} + 1, part * {ID_TYPE.itemsize}) AS ids",
+    )
+
+
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Add each piece's `rank` from 0 among those of its length.
 
     The n pieces of a length are dealt to lanes of about the cube root of n. A task sorts only a
     lane or the lanes' counts, so one length may hold any share of the rows.
     """
     widths = [(length, round(count ** (2 / 3))) for length, count in histogram.items()]
-    dealt = stored.join(
-        F.broadcast(literal_rows(stored.sparkSession, widths, "length long, lanes long")), "length"
+    dealt = pieces.join(
+        F.broadcast(literal_rows(pieces.sparkSession, widths, "length long, lanes long")), "length"
     ).withColumn("lane", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), "lanes"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = dealt.groupBy("length", "lane").count().withColumn("before", before)

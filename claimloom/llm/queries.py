@@ -33,10 +33,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     docs = _table(spark, data_dir, "documents")
-    pieces = packing.cut_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    pieces = packing.cut_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return packing.place_pieces(pieces, SEQUENCE_TOKENS, carry=F.crc32).selectExpr(
+        "doc_id", "start", "length", "ids AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
-    return packing.place_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

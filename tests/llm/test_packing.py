@@ -91,6 +91,32 @@ def test_odd_rows_and_a_hot_length_are_packed_whole_and_assemble(spark):
         assert sequences[row.sequence_id][row.n_tokens :].tolist() == [7] * (256 - row.n_tokens)
 
 
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 100), st.integers(1, 10**9), max_size=8))
+def test_further_cuts_bound_the_padding_of_any_histogram(histogram):
+    cuts, parts = packing.plan_cuts(histogram, 100, max_padding=0.02), Counter()
+    for length, count in histogram.items():
+        assert sum(cuts[length]) == length
+        parts.update({part: count * times for part, times in Counter(cuts[length]).items()})
+    windows = sum(mix.windows for mix in packing.plan_windows(parts, 100))
+    assert 98 * (windows - 1) <= sum(length * count for length, count in histogram.items())
+
+
+def test_copies_a_little_over_half_a_window_are_cut_to_fill_it(spark):
+    ids = [*LIBRARY.encode(prose(0, 60), add_special_tokens=False).ids, 1]
+    capacity = 2 * len(ids) - 20
+    docs = documents(spark, [(number, prose(0, 60)) for number in range(300)])
+    pieces = packing.pack_documents(docs, capacity, end_id=1).collect()
+
+    lengths = gapless_sequence_lengths(pieces)
+    assert max(lengths) <= capacity and np.mean(lengths) > 0.98 * capacity
+    rebuilt = defaultdict(list)
+    for piece in sorted(pieces):
+        assert piece.start == len(rebuilt[piece.doc_id])
+        rebuilt[piece.doc_id] += struct.unpack(f"<{piece.length}I", piece.ids)
+    assert rebuilt == dict.fromkeys(range(300), ids)
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert packing.pack_documents(documents(spark, []), capacity=8, end_id=1).collect() == []
 
