@@ -98,7 +98,8 @@ def platform_run(
     """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir, clock=lambda: now, raw_history=data.raw_input)
-    warehouse.grants.replace(data.grants(), data.state("role_lob_mapping"))
+    grants_id = warehouse.grants.stay_id(data.state("role_lob_mapping"))
+    warehouse.grants.replace(data.grants(), grants_id)
     landing = Landing.inside(warehouse)
     landing.upload(data.table("landing_lines"))
     run_platform(warehouse, landing)

@@ -7,7 +7,7 @@ so the batch is the whole table and tells its readers to start afresh.
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,10 @@ class InputTable:
         """The last part of the path, without its suffix."""
         return self.path.rpartition("/")[2].removesuffix(".parquet")
 
+    def whole(self) -> "InputTable":
+        """The table without its cut."""
+        return replace(self, loads_before=datetime.max)
+
     def read(self) -> DataFrame:
         """All visible rows."""
         return _cut(self.spark.read.schema(self.schema).parquet(self.path), None, self.loads_before)
@@ -88,12 +92,14 @@ class Intake:
 
     def record_changes(self) -> None:
         """Record the files, or the load times in them, that no batch covers yet."""
-        batch_id = input_state(self.source)
+        listing_id = self.record.stay_id(input_state(self.source.whole()))
+        batch_id = f"{listing_id}.{fingerprint(self.source.loads_before)}"
         if self.record.has(batch_id):
             return
         listed, until = self.source.files(), time_literal(self.source.loads_before)
         taken = self.record.read().groupBy(*_FILE).agg(F.max("loads_before").alias("loads_from"))
-        afresh = not self.record.version() or not taken.join(listed, _FILE, "left_anti").isEmpty()
+        newest, gone = self.record.newest_batch_id(), taken.join(listed, _FILE, "left_anti")
+        afresh = not newest or not (newest.startswith(f"{listing_id}.") or gone.isEmpty())
         due = (
             listed.join(taken.limit(0) if afresh else taken, _FILE, "left")
             .withColumn("loads_before", until)

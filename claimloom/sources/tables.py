@@ -97,6 +97,15 @@ class Table:
         """The batch that was written last; empty for a table that has none."""
         return next((write.batch_id for write in self.newest_first()), "")
 
+    def stay_id(self, state: str) -> str:
+        """An id for the table's present stay in a `state`, which has no dot in its name.
+
+        Batch ids of that stay are this id, alone or followed by a dot and more. A state that
+        returns after another begins a new stay, so that its batches are not taken for repeats.
+        """
+        newest = self.newest_batch_id().partition(".")[0]
+        return newest if newest.rpartition("-")[0] == state else f"{state}-{self.version()}"
+
     def first_batch_id(self) -> str:
         """The batch with which the table last started afresh; empty for a table that has none."""
         return next((write.batch_id for write in self._live()), "")

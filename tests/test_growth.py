@@ -131,6 +131,20 @@ def test_a_file_that_changes_but_keeps_its_size_is_taken_again(spark, warehouse,
     assert len(sizes) == 1
 
 
+def test_a_return_to_an_earlier_set_of_files_is_not_taken_for_a_repeat(spark, warehouse, tmp_path):
+    deliveries = [{"raw_claims": load(JAN, claim(claim_id))} for claim_id in ("C1", "C2")]
+    for count in (1, 2):
+        tables = deliver(tmp_path / "input", "folder", *deliveries[:count])
+        merged = QUERIES["merge_claims"](spark, tables, warehouse.root)
+    assert values(merged, "claim_id") == ["C1", "C2"]
+
+    Path(Dataset(spark, tables).path("raw_claims"), "2.parquet").unlink()
+    assert values(QUERIES["merge_claims"](spark, tables, warehouse.root), "claim_id") == ["C1"]
+    written = stored_files(warehouse.root)
+    QUERIES["merge_claims"](spark, tables, warehouse.root)
+    assert stored_files(warehouse.root) == written
+
+
 def test_the_cursor_load_parses_each_raw_claim_once(spark, awkward_tables, warehouse):
     QUERIES["fct_claims_incremental"](spark, awkward_tables, warehouse.root)
     typed = Deliveries(warehouse, CLAIMS).table
