@@ -1,6 +1,7 @@
 """Mart queries: dimensions, the claim fact, the authorization mart and the dashboard."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from claimloom.marts.model import Model
 from claimloom.marts.refresh import fact_rows
 from claimloom.operators.joins import having_key
 from claimloom.scratch import materialize
-from claimloom.session import for_each
+from claimloom.session import for_each, side_by_side
 from claimloom.sources.tables import KeyedTable, MonthlyTable
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.deliveries import Deliveries
@@ -141,9 +142,9 @@ def fct_claims_incremental(
     """
     for warehouse in Dataset(spark, data_dir).two_runs(warehouse_dir, cutoff):
         sources = [Deliveries(warehouse, feed) for feed in (CLAIMS, PATIENTS)]
-        for_each(spark, sources, _merge_new_rows)
-        if batch := sources[0].batch_after(warehouse.dim_provider.has):
-            providers.CURRENT_PROVIDERS.fold_into(warehouse.dim_provider, *batch)
+        for_each(spark, sources, Deliveries.take_in)
+        merges = (partial(_merge_new_rows, source) for source in sources)
+        side_by_side(spark, *merges, partial(_update_providers, sources[0]))
         fact = warehouse.fct_claims
         if batch := sources[0].batch_after(fact.has):
             rows = fact_rows(warehouse, Model(calendar=calendar))
@@ -268,8 +269,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = RUN_TI
     return dashboard.headlines(data.table("run_log"), mart, _claim_sums(data))
 
 
+def _update_providers(claims: Deliveries) -> None:
+    table = claims.warehouse.dim_provider
+    if batch := claims.batch_after(table.has):
+        providers.CURRENT_PROVIDERS.fold_into(table, *batch)
+
+
 def _merge_new_rows(deliveries: Deliveries) -> None:
-    deliveries.take_in()
     merged = deliveries.warehouse.merged(deliveries.feed)
     if batch := deliveries.batch_after(merged.has):
         merge_into(merged, accepted(batch.rows), deliveries.feed, batch.id, batch.afresh)

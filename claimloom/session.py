@@ -25,6 +25,10 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A run generates more classes than Spark keeps by default, and the next needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # With a class loader for each session, every stream would compile those classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
