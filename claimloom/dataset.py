@@ -47,7 +47,7 @@ class Dataset:
         return first, first.with_history(self.raw_input)
 
     def state(self, *names: str) -> str:
-        """A batch id that stays the same until the files of one of these tables change."""
+        """A name for the files that these tables now consist of."""
         return input_state(*map(self.input, names))
 
     def path(self, name: str) -> str:
@@ -62,6 +62,10 @@ class Dataset:
         """A feed's raw table, as far as it is visible."""
         return replace(self.input(feed.raw_name), loads_before=self.loads_before)
 
+    def raw_inputs(self) -> list[InputTable]:
+        """The raw tables of all feeds."""
+        return [self.raw_input(feed) for feed in FEEDS]
+
     def table(self, name: str) -> DataFrame:
         """The rows of an input table, whole and as they are stored."""
         return self.input(name).read()

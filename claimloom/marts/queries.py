@@ -172,12 +172,12 @@ def fct_month_restate(
 
     Returns each month's claims and payments, and how many of its rows the backfill wrote.
     """
-    data = Dataset(spark, data_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    state = warehouse.input_id(data.raw_input(CLAIMS))
     earlier, current = data.merged_then_and_now(CLAIMS, cutoff)
-    table = Warehouse(spark, warehouse_dir).table(
+    table = warehouse.table(
         MonthlyTable, "marts/claims_by_month", f"{CLAIMS.schema}, written_by string", "service_date"
     )
-    state = data.state(CLAIMS.raw_name)
     table.replace_months(earlier.withColumn("written_by", F.lit(state)), table.months(), state)
     backfill = f"backfill-{period.first_day}_{period.last_day}-{state}"
     incremental.restate(table, current, CLAIMS.key, period, backfill)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.dataset import Dataset
 from claimloom.defaults import CALENDAR, CUTOFF, INGEST_TIME
-from claimloom.feeds import CLAIMS, FEEDS, PATIENTS
+from claimloom.feeds import CLAIMS, PATIENTS
 from claimloom.functions.payload import Field
 from claimloom.functions.periods import Calendar, time_literal
 from claimloom.ingestion.landing import Landing, landed_between
@@ -98,8 +98,7 @@ def platform_run(
     """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir, clock=lambda: now, raw_history=data.raw_input)
-    grants_id = warehouse.grants.stay_id(data.state("role_lob_mapping"))
-    warehouse.grants.replace(data.grants(), grants_id)
+    warehouse.grants.replace(data.grants(), warehouse.input_id(data.input("role_lob_mapping")))
     landing = Landing.inside(warehouse)
     landing.upload(data.table("landing_lines"))
     run_platform(warehouse, landing)
@@ -117,18 +116,18 @@ def nightly_operations(
     One row per run and feed, with the rows loaded, the stored totals, and how fresh the feed will
     be when the office opens. A feed that stopped shows here, although no step fails.
     """
-    data, root = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir).root
-    state = data.state("landing_lines", *(feed.raw_name for feed in FEEDS))
+    data, reports = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    state = reports.input_id(data.input("landing_lines"), *data.raw_inputs())
 
     def run(previous: datetime, now: datetime) -> DataFrame:
-        warehouse = Warehouse(spark, root, clock=lambda: now, raw_history=data.raw_input)
+        warehouse = Warehouse(spark, reports.root, clock=lambda: now, raw_history=data.raw_input)
         landing = Landing.inside(warehouse)
         landing.upload(landed_between(data.table("landing_lines"), previous, now))
         report = run_platform(warehouse, landing, fresh_at=now + FRESHNESS_DELAY)
         return feed_status(warehouse, report).select(time_literal(now).alias("run_ts"), "*")
 
     return stack(
-        Warehouse(spark, root).stored_once("feed_status", partial(run, *night), state, *night)
+        reports.stored_once("feed_status", partial(run, *night), state, *night)
         for night in pairwise([datetime.min, *nights])
     )
 
@@ -142,7 +141,7 @@ def marts_quality_gate(
     """
     data = Dataset(spark, data_dir)
     earlier, later = data.two_runs(warehouse_dir, cutoff)
-    state = data.state(*(feed.raw_name for feed in FEEDS))
+    state = later.input_id(*data.raw_inputs())
 
     def run(run_no: int, warehouse: Warehouse, gate: Gate) -> DataFrame:
         try:
@@ -169,7 +168,7 @@ def model_rollout(
     """
     data, model = Dataset(spark, data_dir), MODEL_WITH_PROCEDURES
     earlier, later = data.two_runs(warehouse_dir, cutoff)
-    state = data.state(*(feed.raw_name for feed in FEEDS))
+    state = later.input_id(*data.raw_inputs())
     # Running the old model again would take the new column away.
     if not earlier.audit.has_finished("rollout.old_model", state):
         run_platform(earlier)
@@ -204,7 +203,7 @@ def delivery_rollback(
     before = warehouse.stored_once(
         "claims_before_withdrawal",
         lambda: warehouse.fct_claims.read().select(*CLAIMS.columns),
-        data.state(CLAIMS.raw_name, PATIENTS.raw_name),
+        warehouse.input_id(data.raw_input(CLAIMS), data.raw_input(PATIENTS)),
         source_file,
     )
     withdraw_claims(warehouse, source_file)

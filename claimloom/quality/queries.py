@@ -92,7 +92,7 @@ def gated_publish(
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     stored = for_each(spark, FEEDS, lambda feed: materialize(data.merged(feed), feed.name))
     candidates = dict(zip(FEEDS, stored))
-    batch_id = data.state(*(feed.raw_name for feed in FEEDS))
+    batch_id = warehouse.input_id(*data.raw_inputs())
     first = gate.publish(warehouse, candidates, batch_id)
     remaining = gate.set_violations_aside(warehouse, candidates, batch_id)
     second = gate.publish(warehouse, remaining, f"{batch_id}-cleaned")

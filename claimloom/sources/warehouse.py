@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.feeds import PATIENTS, RAW_SCHEMA, Feed
 from claimloom.functions.periods import utc_now
 from claimloom.scratch import scratch_folder
+from claimloom.sources import filesystem
 from claimloom.sources.audit import LOG_SCHEMA, AuditLog
-from claimloom.sources.intake import INTAKE_SCHEMA, InputTable, Intake
+from claimloom.sources.intake import INTAKE_SCHEMA, InputTable, Intake, input_state
 from claimloom.sources.tables import AppendTable, KeyedTable, SnapshotTable, Table, fingerprint
 
 ERROR_SCHEMA = (
@@ -89,6 +90,19 @@ class Warehouse:
         """A table outside the warehouse, with the record of what was taken from it."""
         return Intake(source, self.table(AppendTable, f"inputs/{source.name}", INTAKE_SCHEMA))
 
+    def input_id(self, *sources: InputTable) -> str:
+        """A batch id for work on these tables, which stays the same until their files change.
+
+        An empty marker folder counts each change, so a return to earlier files gets a new id too.
+        """
+        state = input_state(*sources)
+        folder = self.path(f"inputs/states/{'+'.join(source.name for source in sources)}")
+        seen = filesystem.list_names(self.spark, folder)
+        if not (seen and seen[-1].endswith(state)):
+            seen.append(f"{len(seen):06d}-{state}")
+            filesystem.make_folder(self.spark, f"{folder}/{seen[-1]}")
+        return seen[-1]
+
     def history(self, feed: Feed) -> Intake | None:
         """A feed's raw table outside the warehouse, if it has one."""
         return self.intake(self._raw_history(feed)) if self._raw_history else None

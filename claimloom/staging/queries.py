@@ -176,9 +176,10 @@ def staging_load(
     Returns what each run read, inserted, updated and rejected, per feed and in all.
     """
     data = Dataset(spark, data_dir)
-    occasion = data.state(*(feed.raw_name for feed in FEEDS)), cutoff
+    runs = data.two_runs(warehouse_dir, cutoff)
+    occasion = runs[-1].input_id(*data.raw_inputs()), cutoff
     reports = []
-    for run_no, warehouse in enumerate(data.two_runs(warehouse_dir, cutoff), start=1):
+    for run_no, warehouse in enumerate(runs, start=1):
         run = partial(load_staging, warehouse)
         counts = warehouse.stored_once("staging_load", run, *occasion, run_no)
         reports.append(labelled(counts, run_no=run_no))

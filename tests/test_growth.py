@@ -145,6 +145,23 @@ def test_a_return_to_an_earlier_set_of_files_is_not_taken_for_a_repeat(spark, wa
     assert stored_files(warehouse.root) == written
 
 
+@pytest.mark.parametrize(
+    ("name", "final_rows"), [("gated_publish", "attempt = 2"), ("fct_month_restate", "true")]
+)
+def test_replaced_tables_follow_an_input_back_to_earlier_files(spark, tmp_path, name, final_rows):
+    def run() -> list:
+        return values(QUERIES[name](spark, tables, str(tmp_path / "warehouse")).where(final_rows))
+
+    deliveries = [{"raw_claims": load(JAN, claim(claim_id))} for claim_id in ("C1", "C2")]
+    tables = deliver(tmp_path / "input", "folder", deliveries[0])
+    at_first = run()
+    deliver(tmp_path / "input", "folder", *deliveries)
+    assert run() != at_first
+    for second_file in Path(tables).glob("*.parquet/2.parquet"):
+        second_file.unlink()
+    assert run() == at_first
+
+
 def test_the_cursor_load_parses_each_raw_claim_once(spark, awkward_tables, warehouse):
     QUERIES["fct_claims_incremental"](spark, awkward_tables, warehouse.root)
     typed = Deliveries(warehouse, CLAIMS).table
