@@ -27,6 +27,8 @@ LOG_SCHEMA = (
 )
 
 _ADOPTED = "adopted-"
+# An adopted log goes on numbering its own rows, so this many ids after its last are left to it.
+_ADOPTED_IDS = 10**12
 
 
 @dataclass
@@ -144,13 +146,14 @@ class AuditLog:
             self.mark_finished(*marker)
 
     def _greatest_id(self) -> int:
-        """The greatest id in the newest write that the log numbered, or in rows adopted since."""
+        """The greatest id in the newest write that the log numbered, or left to a log since."""
         greatest = 0
         for write in self.table.newest_first():
             batch_id, found = self._last_write
             if write.batch_id != batch_id:
                 (found,) = self.table.read_batches(write.batch_id).agg(F.max("log_id")).first()
-            greatest = max(greatest, found or 0)
-            if found and not write.batch_id.startswith(_ADOPTED):
-                break
+            if write.batch_id.startswith(_ADOPTED):
+                greatest = max(greatest, (found or 0) + _ADOPTED_IDS)
+            elif found:
+                return max(greatest, found)
         return greatest

@@ -13,7 +13,7 @@ from claimloom.monitoring.queries import audit_log
 from claimloom.operators.frames import literal_rows
 from claimloom.session import for_each
 from claimloom.sources import filesystem
-from claimloom.sources.audit import Step
+from claimloom.sources.audit import LOG_SCHEMA, Step
 from claimloom.sources.warehouse import Warehouse
 from tests.builders import NOW
 from tests.support import assert_same_rows, sql_rows, values
@@ -46,6 +46,16 @@ def test_log_ids_stay_unique_across_threads_and_restarts(spark, warehouse):
     assert values(warehouse.audit.table.read(), "log_id") == [1, 2, 3, 4, 5, 6]
 
 
+def test_log_ids_stay_unique_while_an_adopted_log_grows(spark, warehouse):
+    for size in (1, 2, 3):
+        outside = [(log_id, NOW, "outside", *[None] * 7) for log_id in range(1, size + 1)]
+        warehouse.audit.adopt(literal_rows(spark, outside, LOG_SCHEMA), str(size))
+        warehouse.audit.record(Step(f"own-{size}", "test"))
+    ids, names = zip(*values(warehouse.audit.table.read(), "log_id", "step_name"))
+    assert len(set(ids)) == 6
+    assert names == ("outside", "outside", "outside", "own-1", "own-2", "own-3")
+
+
 def test_a_step_costs_the_same_calls_after_thousands_of_earlier_ones(spark, tmp_path):
     def calls_after(earlier_writes: int) -> int:
         root = str(tmp_path / str(earlier_writes))
