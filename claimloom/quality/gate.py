@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from claimloom.feeds import Feed
 from claimloom.functions.periods import time_literal
 from claimloom.quality.checks import ROW_CHECKS, run_suite, with_failed_checks
-from claimloom.scratch import materialize
 from claimloom.session import for_each
 from claimloom.sources.audit import FAILED, STAGING_LAYER
 from claimloom.sources.warehouse import Warehouse
@@ -55,7 +54,7 @@ def screen_deliveries(warehouse: Warehouse, feeds: Sequence[Feed], gate: Gate) -
 
     def violations_of(feed: Feed) -> tuple[DataFrame, int]:
         marked = with_failed_checks(accepted(Deliveries(warehouse, feed).read()), feed)
-        violations = materialize(marked.where(_VIOLATES), "violations")
+        violations = warehouse.findings(feed).replace(marked.where(_VIOLATES))
         return violations, violations.count()
 
     def set_aside(feed: Feed) -> None:

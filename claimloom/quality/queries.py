@@ -6,7 +6,6 @@ from claimloom.dataset import Dataset
 from claimloom.feeds import CLAIM_PAYMENTS, COVERAGE, FEEDS, PATIENTS, PRIOR_AUTH, Feed
 from claimloom.operators.frames import labelled, literal_rows, stack
 from claimloom.quality import checks, gate, profiles
-from claimloom.scratch import materialize
 from claimloom.session import for_each
 from claimloom.sources.warehouse import Warehouse
 
@@ -90,9 +89,12 @@ def gated_publish(
     One row per attempt and feed, with what readers can see afterwards.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    stored = for_each(spark, FEEDS, lambda feed: materialize(data.merged(feed), feed.name))
-    candidates = dict(zip(FEEDS, stored))
     batch_id = warehouse.input_id(*data.raw_inputs())
+
+    def offer(feed: Feed) -> DataFrame:
+        return warehouse.candidates(feed).replace(data.merged(feed), batch_id)
+
+    candidates = dict(zip(FEEDS, for_each(spark, FEEDS, offer)))
     first = gate.publish(warehouse, candidates, batch_id)
     remaining = gate.set_violations_aside(warehouse, candidates, batch_id)
     second = gate.publish(warehouse, remaining, f"{batch_id}-cleaned")

@@ -140,6 +140,18 @@ class Warehouse:
         """The files of a feed whose rows no longer count."""
         return self.table(AppendTable, f"staging/{feed.name}_withdrawn", WITHDRAWN_SCHEMA)
 
+    def findings(self, feed: Feed) -> SnapshotTable:
+        """A feed's deliveries that failed a check when a gate last looked."""
+        return self.table(SnapshotTable, f"staging/{feed.name}_findings")
+
+    def candidates(self, feed: Feed) -> SnapshotTable:
+        """A feed's merged rows as they were last offered for release."""
+        return self.table(SnapshotTable, f"staging/{feed.name}_candidates", feed.schema)
+
+    def newest_batch(self, feed: Feed) -> SnapshotTable:
+        """The staged rows that a feed's last merge took straight from its raw history."""
+        return self.table(SnapshotTable, f"staging/{feed.name}_newest_batch", feed.schema)
+
     def released(self, feed: Feed) -> SnapshotTable:
         """A feed's rows that passed the release gate."""
         return self.table(SnapshotTable, f"released/{feed.name}", feed.schema)

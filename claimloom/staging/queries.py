@@ -14,7 +14,6 @@ from claimloom.functions.payload import DATE, INTEGER, MONEY, TIMESTAMP, Field
 from claimloom.operators.changes import apply_changes, latest_per_key, net_changes
 from claimloom.operators.documents import shred
 from claimloom.operators.frames import labelled, stack
-from claimloom.scratch import materialize
 from claimloom.session import for_each
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.load import load_staging, rebuild_staging, replay_errors
@@ -235,6 +234,7 @@ def _merge_in_two_runs(
         table = warehouse.merged(feed)
         if batch := warehouse.history(feed).batch_after(table.has):
             staged = stage(batch.rows, feed)
-            rows = staged if batch.afresh else materialize(staged, feed.name)
-            merge_into(table, rows, feed, batch.id, batch.afresh)
+            if not batch.afresh:
+                staged = warehouse.newest_batch(feed).replace(staged)
+            merge_into(table, staged, feed, batch.id, batch.afresh)
     return read_merged(table, feed)
