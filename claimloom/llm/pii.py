@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from claimloom.llm.batches import Batches, python_values, sliced
 from claimloom.llm.bloom import BloomFilter, build_filter
 from claimloom.llm.corpus import text_digest, text_or_empty, unused_name
-from claimloom.llm.pii_seeds import seed_spans
+from claimloom.llm.pii_seeds import known_spans
 from claimloom.llm.spans import SPANS_TYPE, Span, by_start, redacted, span_array
 from claimloom.llm.words import WHITE_SPACE, followed_by, split_words
 from claimloom.scratch import materialize
@@ -63,6 +63,7 @@ class Bootstrap:
 def find_pii(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """`doc_id` and the `spans` of each row's whole text: its seeds and discovered identifiers.
 
+    A card or phone number that runs on into another number is no seed, but has the kind `number`.
     A null or empty text has no spans. Every row gives one row, whether its id is null or repeated,
     and equal texts get equal spans; other columns are ignored.
     """
@@ -234,7 +235,7 @@ def _numbered_mentions(text: str) -> Iterator[tuple[int, Span]]:
         return int(word_starts.searchsorted(place, "right")) - 1
 
     taken: set[int] = set()
-    for span in seed_spans(text):
+    for span in known_spans(text):
         first = number_at(span.start)
         if first not in taken:
             yield first, span
@@ -273,5 +274,5 @@ def _all_spans(
     revealed = _revealed(texts, marked, patterns)
     for row in marked.to_pylist():
         joined = (Span(**span) for span in discovered[row].as_py() or ())
-        if spans := by_start([*seed_spans(texts[row].as_py()), *joined, *revealed.get(row, ())]):
+        if spans := by_start([*known_spans(texts[row].as_py()), *joined, *revealed.get(row, ())]):
             yield row, spans

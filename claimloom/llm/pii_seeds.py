@@ -2,11 +2,12 @@
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from claimloom.llm.spans import Span, by_start
 
 SEED_KINDS = ("email", "ip", "card", "phone")
+RUN_ON = "number"
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -15,6 +16,8 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
+_SEAM = re.compile(r" (?<=[0-9] )[0-9]")
+_WHOLE_CARD = re.compile(r"(?<![0-9.-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9-])")
 
 
 def seed_spans(text: str) -> list[Span]:
@@ -35,6 +38,31 @@ def seed_spans(text: str) -> list[Span]:
     return by_start([*_emails(text), *checked])
 
 
+def known_spans(text: str) -> list[Span]:
+    """The seeds, and as `RUN_ON` the cards and phone numbers that a neighbouring number hides.
+
+    A phone number, a space and an IP address read as one number that is too long for a seed. So
+    what is recognised is blanked out, cards in their usual grouping next, and the rest is searched.
+    """
+    seeds = seed_spans(text)
+    if not _SEAM.search(text):
+        return seeds
+    rest = _blanked(text, seeds)
+    matches = _WHOLE_CARD.finditer(rest)
+    cards = [Span(RUN_ON, *match.span()) for match in matches if _is_card_number(match.group())]
+    freed = (span._replace(kind=RUN_ON) for span in seed_spans(_blanked(rest, cards)))
+    return by_start([*seeds, *cards, *freed])
+
+
+def _blanked(text: str, spans: Iterable[Span]) -> str:
+    """The text with line breaks over the spans, which come by start and may overlap."""
+    parts, done = [], 0
+    for _, start, end in spans:
+        parts += text[done:start], "\n" * (end - max(start, done))
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Find each domain and read its mailbox backwards, rather than try every word as a mailbox."""
     earliest = 0

@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from claimloom.llm.pii import Bootstrap, find_pii, redact_pii
-from claimloom.llm.pii_seeds import SEED_KINDS, seed_spans
+from claimloom.llm.pii_seeds import SEED_KINDS, known_spans, seed_spans
 from claimloom.llm.queries import personal_data
 from claimloom.llm.spans import Span, redacted
 from tests.llm.corpora import (
@@ -64,6 +64,24 @@ def plain_spans(text: str) -> list[tuple]:
     return sorted(found, key=lambda span: (span[1], SEED_KINDS.index(span[0])))
 
 
+def plain_known_spans(text: str) -> list[tuple]:
+    """The seeds, then the cards among the words that are left, then the seeds in what remains."""
+
+    def left_by(spans: list[tuple]) -> str:
+        taken = {place for _, start, end in spans for place in range(start, end)}
+        return "".join("\n" if place in taken else letter for place, letter in enumerate(text))
+
+    found = plain_spans(text)
+    numbers = re.finditer("[0-9]{13,}", left_by(found))
+    found += [("number", *each.span()) for each in numbers if is_valid("card", each.group())]
+    found += [("number", *span[1:]) for span in plain_spans(left_by(found))]
+    return sorted(found, key=lambda span: span[1])
+
+
+def listed(spans: list[tuple]) -> str:
+    return ",".join(":".join(map(str, span)) for span in spans)
+
+
 def discovered(spark, bootstrap: Bootstrap) -> list[str]:
     found = span_rows(find_pii(with_clashing_columns(documents(spark, ROWS)), bootstrap))
     assert_same_rows((row[:1] for row in found), (row[:1] for row in ROWS))
@@ -81,11 +99,27 @@ def discovered(spark, bootstrap: Bootstrap) -> list[str]:
 @example("a@b.c_d@e.f @b.c@d.e a@b@c.d 1.2.3.4.5.6.7.8 0001.2.3.4 999.1.1.1.1 +1 (555) 010-9999.")
 def test_seeds_are_the_valid_matches_of_the_plain_patterns(text):
     assert seed_spans(text) == plain_spans(text)
+    assert [span for span in known_spans(text) if span.kind in SEED_KINDS] == plain_spans(text)
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("call +1 (555) 010-9999 192.0.2.100 now", "call [NUMBER] [IP] now"),
+        ("from 192.0.2.1 4111111111111111.", "from [IP] [NUMBER]."),
+        ("+1 555 010 9999 4111111111111111", "[NUMBER] [NUMBER]"),
+        ("4111 1111 1111 1111 4111-1111-1111-1111", "[NUMBER] [NUMBER]"),
+        ("order 4111111111111112 2024 of 12 34", "order 4111111111111112 2024 of 12 34"),
+    ],
+)
+def test_numbers_that_run_together_are_told_apart(text, expected):
+    assert redacted(text, known_spans(text)) == expected
 
 
 @pytest.mark.parametrize("unit", ["a", "1", "@a.b ", "1.", "+1 "])
 def test_very_long_runs_are_searched_in_linear_time(unit):
-    assert seed_spans(unit * 200_000 + "\nme@example.org")[-1].kind == "email"
+    text = unit * 200_000 + "\n1 2 me@example.org"
+    assert seed_spans(text)[-1].kind == known_spans(text)[-1].kind == "email"
 
 
 def test_trust_spreads_from_seeds_through_patterns_but_not_through_common_words(spark):
@@ -122,7 +156,7 @@ def test_the_report_counts_and_digests_the_seeds(spark, sample_tables):
     expected = []
     for doc_id, text in stored_rows(sample_tables, "documents", "doc_id", "text"):
         spans = plain_spans(text)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        digest = sha256(listed(spans).encode()).hexdigest()
         counts = (sum(span[0] == kind for span in spans) for kind in SEED_KINDS)
-        expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
+        expected.append((doc_id, *counts, digest, listed(plain_known_spans(text))))
     assert_same_rows(personal_data(spark, sample_tables).collect(), expected)
