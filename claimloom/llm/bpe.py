@@ -227,9 +227,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The binary list of ids of each non-null text."""
         content, text_bounds = flat_bytes(texts)
-        cuts = _sure_word_breaks(content)
-        cuts[text_bounds] = True
-        chunk_bounds = np.flatnonzero(cuts)
+        chunk_bounds = _sure_word_breaks(content, text_bounds, "".join(self._special).encode())
         chunks = binary_array(content, chunk_bounds).dictionary_encode()
         distinct = list(map(self._chunk_ids.__getitem__, python_values(chunks.dictionary)))
         ids, id_bounds = flat_bytes(pa.array(distinct, pa.binary()).take(chunks.indices))
@@ -264,20 +262,30 @@ class _Memo(dict):
         return value
 
 
-def _sure_word_breaks(content: np.ndarray) -> np.ndarray:
-    """Mark places in UTF-8 where the tokenizer's word pattern always breaks.
+def _sure_word_breaks(content: np.ndarray, bounds: np.ndarray, special: bytes) -> np.ndarray:
+    """The `bounds` of UTF-8 texts, and places where the tokenizer's word pattern always breaks.
 
-    They lie before a space or newline that follows visible text, and before a comma or full stop
-    that follows a letter. Of two-byte characters, only some led by 0xC2 are white space.
+    They lie before a space or newline that follows visible text, around a newline that precedes it,
+    and between a Latin letter and a digit or mark. The last two need the next byte to be no part of
+    a `special` token. Of two-byte characters, only some led by 0xC2 are white space.
     """
-    visible = (content > 0x20) & (content < 0x7F)
-    visible[1:] |= (content[:-1] > 0xC2) & (content[:-1] < 0xE0)
-    letter = (content >= ord("a")) & (content <= ord("z"))
-    blank = (content == ord(" ")) | (content == ord("\n"))
-    stop = (content == ord(",")) | (content == ord("."))
     cuts = np.zeros(len(content) + 1, bool)
-    cuts[1:-1] = (visible[:-1] & blank[1:]) | (letter[:-1] & stop[1:])
-    return cuts
+    cuts[bounds] = True
+
+    def seams(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(before[:-1] & after[1:] & ~cuts[1:-1]) + 1
+        return places[~np.isin(content[places], list(special))]
+
+    plain, lead = (content > 0x20) & (content < 0x7F), (content > 0xC2) & (content < 0xE0)
+    lower_case, newline = content | 0x20, content == ord("\n")
+    letter = (lower_case >= ord("a")) & (lower_case <= ord("z"))
+    letter[1:] |= (content[:-1] == 0xC3) & (lower_case[1:] != 0xB7)
+    line_starts, word_ends = seams(newline, plain | lead), seams(letter, plain & ~letter)
+    cuts[line_starts] = cuts[line_starts - 1] = cuts[word_ends] = True
+
+    visible, blank = plain | np.roll(lead, 1), newline | (content == ord(" "))
+    cuts[1:-1] |= visible[:-1] & blank[1:]
+    return np.flatnonzero(cuts)
 
 
 def _longest_proper_prefix(letters: str, tokens: dict[str, int]) -> int | None:

@@ -3,6 +3,7 @@
 import os
 import struct
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,6 +40,7 @@ def codec():
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 @example(["=" * 1001, " " * 300 + "a", "ab" * 500, "ÃÂ" * 99, "0" * 77, "-" * 129 + "="])
+@example(["\n\n", "0", "a", "|", ""])
 def test_any_texts_encode_like_the_library_and_decode_to_themselves(codec, texts):
     encoder, table = codec
     encoded = encoder.encode(pa.array(texts, pa.string()))
@@ -51,6 +53,12 @@ def test_every_two_neighbouring_tokens_of_the_vocabulary_encode_like_the_library
     assert codec[0].encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
+def test_no_seam_between_letters_marks_and_blanks_is_cut_wrongly(codec):
+    parts = [*" \n\xa0!'|7sZé×÷", "<|endoftext|>"]
+    texts = list(map("".join, product(parts, repeat=4)))
+    assert codec[0].encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
 def test_odd_rows_survive_encoding_and_decoding(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     expected = [(doc_id, library_ids(text), text or "") for doc_id, text in ODD_ROWS]
