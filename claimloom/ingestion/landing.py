@@ -14,7 +14,7 @@ from claimloom.feeds import FEEDS, Feed
 from claimloom.functions.periods import time_literal
 from claimloom.ingestion import file_tasks
 from claimloom.operators.frames import literal_rows
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import in_key_range, lookup
 from claimloom.scratch import materialize
 from claimloom.sources import filesystem
 from claimloom.sources.warehouse import Warehouse
@@ -38,7 +38,7 @@ def landed_between(lines: DataFrame, start: datetime, end: datetime) -> DataFram
     """The lines of the files that landed from `start` on and before `end`."""
     landed_at = F.col("landed_at")
     is_due = (landed_at >= time_literal(start)) & (landed_at < time_literal(end))
-    return lookup(lines, arrival_times(lines).where(is_due), ["file_name"], "left_semi")
+    return in_key_range(lines, arrival_times(lines).where(is_due), "file_name")
 
 
 @dataclass(frozen=True)

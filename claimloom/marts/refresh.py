@@ -15,7 +15,7 @@ from claimloom.marts.model import Model
 from claimloom.marts.providers import CURRENT_PROVIDERS, PROVIDER_COLUMNS
 from claimloom.marts.summaries import Summary
 from claimloom.operators.frames import stack
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import broadcast_if_small, lookup
 from claimloom.scratch import materialize
 from claimloom.session import side_by_side
 from claimloom.sources.audit import STAGING_LAYER
@@ -73,23 +73,32 @@ def outdated_claims(
     warehouse: Warehouse, model: Model, claims: DataFrame | None, patients: DataFrame | None = None
 ) -> DataFrame:
     """The ids of some delivered claims, and of those whose provider or member the rows changed."""
-    fact = warehouse.fct_claims.read()
-    found = [fact.select("claim_id").limit(0)]
+    fact = warehouse.fct_claims
+
+    def context(table: KeyedTable, delivered: DataFrame, *columns: str) -> DataFrame:
+        return broadcast_if_small(table.read_keys(delivered).selectExpr(*columns))
+
+    found, readers = [], []
     if claims is not None:
-        providers = warehouse.dim_provider.read_keys(claims).select(*PROVIDER_COLUMNS)
-        found += accepted(claims).select("claim_id"), _contradicted(fact, providers)
+        found.append(accepted(claims))
+        readers.append(partial(context, warehouse.dim_provider, claims, *PROVIDER_COLUMNS))
     if patients is not None:
-        members = warehouse.merged(model.patients).read_keys(patients)
-        found.append(_contradicted(fact, members.selectExpr("member_id", *MEMBER_CONTEXT)))
-    return materialize(stack(found), "outdated")
+        members = warehouse.merged(model.patients)
+        readers.append(partial(context, members, patients, "member_id", *MEMBER_CONTEXT))
+    contexts = side_by_side(warehouse.spark, *readers)
+
+    def contradicted(rows: DataFrame) -> DataFrame:
+        return stack([rows.limit(0), *(_contradicted(rows, each) for each in contexts)])
+
+    found.append(fact.read_where(contradicted))
+    return materialize(stack(rows.select("claim_id") for rows in found), "outdated")
 
 
 def _contradicted(fact: DataFrame, context: DataFrame) -> DataFrame:
-    """The ids of claims that carry other values than `context`, whose first column is its key."""
+    """The claims that carry other values than `context`, whose first column is its key."""
     carried = [name for name in context.columns if name in fact.columns]
     current = context.select(carried[0], F.struct(*carried).alias("current"))
-    joined = lookup(fact, current, carried[:1], "inner")
-    return joined.where(F.struct(*carried) != F.col("current")).select("claim_id")
+    return lookup(fact, current, carried[:1], "left_semi", F.struct(*carried) != F.col("current"))
 
 
 def _refresh_fact(claims: Deliveries, patients: Deliveries, model: Model, rebuild: bool) -> None:

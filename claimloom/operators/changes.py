@@ -26,9 +26,15 @@ def latest_per_key(
     return rows.groupBy(*keys).agg(latest, *extras).select(*columns, *aggregates)
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """`target` with all rows of each key in `source` replaced by those of `source`."""
-    untouched = target.join(source.select(key), key, "left_anti").select(*target.columns)
+def upsert(
+    target: DataFrame, source: DataFrame, key: str, source_keys: DataFrame | None = None
+) -> DataFrame:
+    """`target` with all rows of each key in `source` replaced by those of `source`.
+
+    Pass `source_keys` if there is a cheaper way to them than through `source`.
+    """
+    keys = source.select(key) if source_keys is None else source_keys
+    untouched = target.join(keys, key, "left_anti").select(*target.columns)
     return untouched.unionByName(source)
 
 

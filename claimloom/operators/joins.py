@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 # All days of the years 1 to 9999 fit into this many bits.
 _DATE_BITS = 22
 
+# How much memory rows may take to be sent to every executor, and what each takes beside its text.
+BROADCAST_BYTES = 64 << 20
+_ROW_BYTES = 96
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+# A sieve has at most this many words of 64 bits, however many and however long its keys are.
+_SIEVE_WORDS = 1 << 19
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *conditions: Column
+) -> DataFrame:
     """Add the columns of `table`, which has few rows per key, to `rows`, which may be skewed.
 
     Spark broadcasts `table` if its size allows. Beyond that, adaptive execution splits a hot key
     over many tasks, but only if both sides come straight from a shuffle and nothing downstream
     leans on the join's partitioning. A table that was just grouped by the key would skip its
     shuffle and so pin the hot key to one task. Comparing text keys as bytes gives the same matches
-    under a partitioning that belongs to this join alone.
+    under a partitioning that belongs to this join alone. A match must also meet any `conditions`.
     """
     types = dict(rows.dtypes)
     renamed = {key: f"_lookup_{key}" for key in keys}
@@ -26,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
             return F.expr(f"CAST({key} AS binary) = CAST({renamed[key]} AS binary)")
         return F.expr(f"{key} = {renamed[key]}")
 
-    joined = rows.join(table.withColumnsRenamed(renamed), [matches(key) for key in keys], how)
+    joined = rows.join(table.withColumnsRenamed(renamed), [*map(matches, keys), *conditions], how)
     return joined.drop(*renamed.values())
 
 
@@ -36,9 +45,38 @@ def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """`having_key` with the batch's key range pushed into the scan. The batch is read twice."""
-    least, greatest = batch.agg(F.min(key), F.max(key)).first()
-    return having_key(stored.where(F.col(key).between(least, greatest)), batch, key)
+    """`having_key` without shuffling the whole of `stored`. The batch is read more than once.
+
+    The batch's key range is pushed into the scan. Its keys are broadcast if they measure small
+    enough, and otherwise only the stored rows that pass their sieve are joined.
+    """
+    keys = batch.select(key)
+    least, greatest, is_small = keys.agg(F.min(key), F.max(key), _is_small(keys)).first()
+    in_range = stored.where(F.col(key).between(least, greatest))
+    if is_small:
+        return lookup(in_range, F.broadcast(keys), [key], "left_semi")
+    return having_key(sifted(in_range, keys, key), keys, key)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for a broadcast if they measure small enough, which computes them once more."""
+    (is_small,) = rows.agg(_is_small(rows)).first()
+    return F.broadcast(rows) if is_small else rows
+
+
+def sifted(rows: DataFrame, others: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose key occurs in `others`, and a few more; with 'left_anti', all the rest.
+
+    Each key of `others` sets two bits in one word of a sieve, as in a Bloom filter. The sieve is
+    bounded and broadcast, so `rows` are not shuffled. The more keys, the more rows slip through.
+    """
+    code = f"xxhash64(try_cast({key} AS {dict(rows.dtypes)[key]}))"
+    word = F.expr(f"{code} & {_SIEVE_WORDS - 1}")
+    places = (f"int(shiftright({code}, {shift}) & 63)" for shift in (32, 38))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    sieve = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes, how)
 
 
 def as_of_join(
@@ -85,6 +123,12 @@ def covering_period_join(
     return matched.withColumn("_period", covering).select(*rows.columns, "_period.*")
 
 
+def _is_small(rows: DataFrame) -> Column:
+    """An aggregate for whether the rows fit into `BROADCAST_BYTES`."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return F.coalesce(F.sum(F.octet_length(text) + _ROW_BYTES), F.lit(0)) <= BROADCAST_BYTES
+
+
 def _resumptions(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """The period in force `_since` the day after one has ended inside an earlier one.
 

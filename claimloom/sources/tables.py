@@ -23,13 +23,16 @@ from pyspark.sql.types import StructType
 
 from claimloom.operators.changes import column_changes, conform, upsert
 from claimloom.operators.frames import clustered_by_date, literal_rows
-from claimloom.operators.joins import in_key_range, lookup
+from claimloom.operators.joins import in_key_range, lookup, sifted
 from claimloom.sources import filesystem
 
 _FULL, _PART = "full", "part"
 _BATCH_ID = re.compile(r"[\w.-]+")
 _FOLDER_NAME = re.compile(rf"(\d+)\.({_FULL}|{_PART})\.({_BATCH_ID.pattern})")
 
+# Upserts whose files, with all their columns, are no larger than this have their keys broadcast.
+_SMALL_UPSERT_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Write:
@@ -217,9 +220,10 @@ class AppendTable(SnapshotTable):
 class KeyedTable(SnapshotTable):
     """A table that is changed key by key.
 
-    An upsert writes only the changed rows, and a read lays them over the last full copy with one
-    anti-join, until `compact` is called. Files are sorted by key, so that a range of keys skips
-    most of their pages. With `clustered_by`, full copies are arranged by that date column instead.
+    An upsert writes only the changed rows, and a read lays them over the last full copy, whose
+    other rows are not shuffled, until `compact` is called. Files are sorted by key, so that a range
+    of keys skips most of their pages. With `clustered_by`, full copies are arranged by that date
+    column instead.
     """
 
     def __init__(
@@ -233,6 +237,7 @@ class KeyedTable(SnapshotTable):
         super().__init__(spark, path, schema)
         self.key = key
         self.clustered_by = clustered_by
+        self._sizes: dict[Write, int] = {}
 
     def upsert(self, rows: DataFrame, batch_id: str | None = None, afresh: bool = False) -> None:
         """Replace all stored rows of each key in `rows` and add new keys, or start `afresh`."""
@@ -245,9 +250,8 @@ class KeyedTable(SnapshotTable):
 
     def follow_columns(self, wanted: StructType) -> None:
         """Rewrite the table if its columns differ: new ones are null, others cast or dropped."""
-        stored = self.read()
-        if any(column_changes(stored.schema, wanted)):
-            self.replace(conform(stored, wanted))
+        if any(column_changes(self._scan(self._live()[:1]).schema, wanted)):
+            self.replace(conform(self.read(), wanted))
 
     def compact(self) -> None:
         """Rewrite the table as one full copy, if it has had upserts since the last."""
@@ -257,24 +261,52 @@ class KeyedTable(SnapshotTable):
     def read(self) -> DataFrame:
         live = self._live()
         full_copy, parts = self._scan(live[:1]), live[1:]
-        return upsert(full_copy, self._newest(parts), self.key) if parts else full_copy
+        if not parts:
+            return full_copy
+        changed, keys = self._newest(parts), self._scan(parts).select(self.key).distinct()
+        if sum(map(self._size, parts)) <= _SMALL_UPSERT_BYTES:
+            return upsert(full_copy, changed, self.key, F.broadcast(keys))
+        overlaid = upsert(sifted(full_copy, keys, self.key), changed, self.key, keys)
+        return sifted(full_copy, keys, self.key, "left_anti").unionByName(overlaid)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `keys`. Only these are shuffled, if they are few."""
         return self._newest(self._live(), lambda rows: in_key_range(rows, keys, self.key))
 
+    def read_where(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The stored rows that `narrow` keeps, for a filter that judges each row by itself.
+
+        It runs on every copy of a row, so only those that it keeps are checked for a later one.
+        """
+        live = self._live()
+        if len(live) < 2:
+            return narrow(self._scan(live))
+        later = self._numbered(live[1:]).groupBy(self.key).agg(F.max("_write").alias("_last"))
+        is_replaced = F.col("_write") < F.col("_last")
+        kept = narrow(self._numbered(live))
+        return lookup(kept, later, [self.key], "left_anti", is_replaced).drop("_write")
+
     def _newest(
         self, writes: list[Write], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """Each key's rows from the last of the writes that has it, for the keys that are wanted."""
         if len(writes) < 2:
             return narrow(self._scan(writes))
-        folder_name = F.substring_index("_metadata.file_path", "/", -2)
-        number = F.substring_index(folder_name, ".", 1).cast("bigint")
-        rows = narrow(self._scan(writes).withColumn("_write", number))
+        rows = narrow(self._numbered(writes))
         age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_write")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_write", "_age")
 
+    def _numbered(self, writes: list[Write]) -> DataFrame:
+        """The rows of some writes, each with the number of its `_write`."""
+        folder_name = F.substring_index("_metadata.file_path", "/", -2)
+        number = F.substring_index(folder_name, ".", 1).cast("bigint")
+        return self._scan(writes).withColumn("_write", number)
+
+    def _size(self, write: Write) -> int:
+        if write not in self._sizes:
+            self._sizes[write] = filesystem.stored_bytes(self.spark, write.folder)
+        return self._sizes[write]
+
     def _commit(self, rows: DataFrame, batch_id: str | None, is_full: bool) -> None:
         if is_full and self.clustered_by:
             rows = clustered_by_date(rows, self.clustered_by)

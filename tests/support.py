@@ -1,9 +1,11 @@
 """Comparing results, running the SQL equivalents, and interrupting jobs."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -70,6 +72,15 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_shuffle(frame: DataFrame) -> float:
+    """The most rows that one shuffle takes when the frame is computed, to three digits."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as plan:
+        frame.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan.getvalue())
+    return max(map(float, counts), default=0)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changed}

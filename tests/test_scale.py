@@ -1,7 +1,7 @@
 """Plan properties that small inputs would never reveal through their results."""
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import accumulate
 from unittest.mock import patch
 
@@ -12,6 +12,9 @@ from claimloom.catalog import all_queries
 from claimloom.dataset import Dataset
 from claimloom.defaults import CUTOFF
 from claimloom.feeds import CLAIMS
+from claimloom.ingestion.landing import landed_between
+from claimloom.marts.model import Model
+from claimloom.marts.refresh import outdated_claims
 from claimloom.monitoring.queries import source_freshness
 from claimloom.operators.frames import literal_rows
 from claimloom.operators.joins import covering_period_join, lookup
@@ -19,7 +22,7 @@ from claimloom.operators.ranking import running_totals, with_rank
 from claimloom.sources.tables import KeyedTable
 from claimloom.staging.merge import merge
 from claimloom.staging.typed import stage
-from tests.support import assert_same_rows, final_plan, settings, values
+from tests.support import assert_same_rows, final_plan, largest_shuffle, settings, values
 
 # Thresholds at which a small table behaves like one far too large to broadcast.
 LIKE_A_LARGE_TABLE = {
@@ -79,6 +82,61 @@ def test_reading_a_few_keys_narrows_the_table_before_any_shuffle(spark, tmp_path
     assert "LessThanOrEqual(id,2)" in plan
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "sieve"])
+def test_upserted_tables_are_read_without_shuffling_their_other_rows(
+    spark, tmp_path, broadcast_bytes
+):
+    def rows(count, value):
+        return spark.range(0, 20_000, 20_000 // count).selectExpr("string(id)", f"{value} AS value")
+
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.upsert(rows(20_000, 1).union(spark.sql("SELECT NULL, 1")))
+    table.upsert(rows(100, 2))
+    table.upsert(rows(10, 3).union(rows(10, 4)))
+    expected = [(str(id_), 1 if id_ % 200 else 2) for id_ in range(20_000) if id_ % 2000]
+    expected += [(str(id_), value) for id_ in range(0, 20_000, 2000) for value in (3, 4)]
+    with (
+        settings(spark, LIKE_A_LARGE_TABLE),
+        patch("claimloom.operators.joins.BROADCAST_BYTES", broadcast_bytes),
+        patch("claimloom.sources.tables._SMALL_UPSERT_BYTES", broadcast_bytes),
+    ):
+        whole, some = table.read(), table.read_keys(rows(200, 0))
+        assert 0 < largest_shuffle(whole) < 1000 and 0 < largest_shuffle(some) < 1000
+        assert_same_rows(whole.collect(), [*expected, (None, 1)])
+        assert_same_rows(some.collect(), [row for row in expected if int(row[0]) % 100 == 0])
+
+
+def test_outdated_claims_are_found_without_shuffling_the_fact(spark, warehouse):
+    def claims(first, end, name):
+        return spark.range(first, end).selectExpr(
+            *("string(id) AS claim_id", "string(id % 5000) AS provider_npi"),
+            *(f"'{name}' AS provider_name", "string(NULL) AS provider_specialty"),
+        )
+
+    warehouse.fct_claims.upsert(claims(0, 20_000, "Old").withColumn("service_date", F.lit(CUTOFF)))
+    warehouse.fct_claims.upsert(claims(5007, 5008, "New"))
+    warehouse.dim_provider.upsert(claims(7, 8, "New").union(claims(8, 99, "Old")).drop("claim_id"))
+    delivered = claims(20_007, 20_009, "New").withColumn("rejection_reason", F.lit(None))
+    with (
+        settings(spark, LIKE_A_LARGE_TABLE),
+        patch("claimloom.marts.refresh.materialize", lambda rows, label: rows),
+    ):
+        due = outdated_claims(warehouse, Model(), delivered)
+        assert largest_shuffle(due) < 100
+        assert values(due) == ["10007", "15007", "20007", "20008", "7"]
+
+
+def test_picking_the_files_of_one_night_shuffles_no_lines(spark):
+    lines = spark.range(20_000).selectExpr(
+        "string(id % 10) AS file_name",
+        "make_timestamp_ntz(2026, 1, id % 10 + 1, 0, 0, 0) AS landed_at",
+    )
+    with settings(spark, LIKE_A_LARGE_TABLE):
+        picked = landed_between(lines, datetime(2026, 1, 2), datetime(2026, 1, 4))
+        assert largest_shuffle(picked) < 1000
+        assert values(picked, "file_name") == ["1"] * 2000 + ["2"] * 2000
+
+
 def test_building_the_marts_keeps_no_feed_on_the_executors(spark, awkward_tables):
     with patch.object(type(spark.range(1)), "persist", side_effect=AssertionError):
         all_queries()["marts_build"](spark, awkward_tables)
