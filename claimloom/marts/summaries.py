@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from claimloom.sources.tables import KeyedTable
+from claimloom.sources.tables import Batch, KeyedTable
 
 
 class Summary(NamedTuple):
@@ -19,8 +19,10 @@ class Summary(NamedTuple):
     combine: Callable[[DataFrame], DataFrame]
 
     def fold_into(self, table: KeyedTable, rows: DataFrame, batch_id: str, afresh: bool) -> None:
-        """Take a stored batch into the table, writing only the keys that it names."""
+        """Take a stored batch into the table. Only a backfill writes more keys than it names."""
         entries = self.entries(rows)
-        if table.version() and not afresh:
-            entries = entries.unionByName(table.read_keys(entries))
-        table.upsert(self.combine(entries), batch_id, afresh)
+
+        def combined(stored: DataFrame | None) -> DataFrame:
+            return self.combine(entries if stored is None else entries.unionByName(stored))
+
+        table.fold(Batch(entries, batch_id, afresh), combined)

@@ -35,7 +35,7 @@ def build_star(warehouse: Warehouse, model: Model = Model()) -> None:
 
 
 def parse_feed(warehouse: Warehouse, feed: Feed, backfilled: Collection[Feed] = ()) -> None:
-    """Type a feed's new raw rows, and all of them again if it is to be backfilled."""
+    """Type a feed's new raw rows, and for a backfill also those typed under earlier fields."""
     deliveries = Deliveries(warehouse, feed)
     with warehouse.audit.on_failure(_staging_step(feed), RAW_LAYER):
         deliveries.take_in()

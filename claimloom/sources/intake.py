@@ -81,14 +81,19 @@ class Intake:
     def recorded_after(self, is_applied: Callable[[str], bool]) -> Batch | None:
         """The rows of the recorded batches after the newest applied one, if there are any."""
         entries = self.record.batch_after(is_applied)
-        if entries is None:
-            return None
-        # Spark plans a scan from its paths, so those of the new files have to come back.
+        return entries and entries.with_rows(self._rows_of(entries.rows))
+
+    def read_applied(self, is_applied: Callable[[str], bool]) -> DataFrame:
+        """The rows of the recorded batches up to the newest applied one."""
+        return self._rows_of(self.record.read_applied(is_applied))
+
+    def _rows_of(self, entries: DataFrame) -> DataFrame:
+        # Spark plans a scan from its paths, so those of the files have to come back.
         cuts = defaultdict(list)
-        for entry in entries.rows.collect():
+        for entry in entries.collect():
             cuts[entry.loads_from, entry.loads_before].append(entry.path)
         parts = [_cut(self.source.read_files(paths), *loads) for loads, paths in cuts.items()]
-        return entries.with_rows(stack(parts) if parts else self.source.read().limit(0))
+        return stack(parts) if parts else self.source.read().limit(0)
 
     def record_changes(self) -> None:
         """Record the files, or the load times in them, that no batch covers yet."""

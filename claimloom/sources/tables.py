@@ -26,6 +26,9 @@ from claimloom.operators.frames import clustered_by_date, literal_rows
 from claimloom.operators.joins import in_key_range, lookup, sifted
 from claimloom.sources import filesystem
 
+# How the id of a batch begins that offers the rows of earlier batches again.
+BACKFILL = "backfill-"
+
 _FULL, _PART = "full", "part"
 _BATCH_ID = re.compile(r"[\w.-]+")
 _FOLDER_NAME = re.compile(rf"(\d+)\.({_FULL}|{_PART})\.({_BATCH_ID.pattern})")
@@ -243,6 +246,19 @@ class KeyedTable(SnapshotTable):
         """Replace all stored rows of each key in `rows` and add new keys, or start `afresh`."""
         self._commit(rows, batch_id, is_full=afresh or not self.version())
 
+    def fold(self, batch: Batch, combine: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Upsert what `combine` makes of a batch, given the stored rows of its keys, if any.
+
+        Those include copies that were since replaced, which must not change its result. A backfill
+        names too many keys to look them up, so it is combined with all rows into a new full copy.
+        """
+        live = [] if batch.afresh else self._live()
+        is_whole = not live or batch.id.startswith(BACKFILL)
+        stored = self._scan(live) if live else None
+        if not is_whole:
+            stored = in_key_range(stored, batch.rows, self.key)
+        self.upsert(combine(stored), batch.id, afresh=is_whole)
+
     def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: str | None = None) -> None:
         """Rewrite the table with `rows` in the place of all `keys`, so that keys can also go."""
         others = lookup(self.read(), keys.select(self.key).distinct(), [self.key], "left_anti")
@@ -251,7 +267,8 @@ class KeyedTable(SnapshotTable):
     def follow_columns(self, wanted: StructType) -> None:
         """Rewrite the table if its columns differ: new ones are null, others cast or dropped."""
         if any(column_changes(self._scan(self._live()[:1]).schema, wanted)):
-            self.replace(conform(self.read(), wanted))
+            # The rows keep the arrangement that they were written in.
+            super()._commit(conform(self.read(), wanted), None, is_full=True)
 
     def compact(self) -> None:
         """Rewrite the table as one full copy, if it has had upserts since the last."""

@@ -12,8 +12,10 @@ from claimloom.functions.periods import time_literal
 from claimloom.marts.diagnoses import DIAGNOSES_TYPE, listed_diagnoses
 from claimloom.marts.providers import PROVIDER_DETAILS
 from claimloom.operators.documents import read_fields
+from claimloom.operators.frames import stack
 from claimloom.operators.joins import lookup
-from claimloom.sources.tables import AppendTable, Batch
+from claimloom.sources import filesystem
+from claimloom.sources.tables import AppendTable, Batch, fingerprint
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.typed import with_rejection
 
@@ -65,6 +67,7 @@ class Deliveries:
 
     def take_in(self) -> None:
         """Parse the raw rows that are new, in the warehouse's history or from its own loads."""
+        self.note_declaration()
         landed, history = self.warehouse.raw(self.feed), self.warehouse.history(self.feed)
         if history and (batch := history.batch_after(self.table.has)):
             if batch.afresh and self.table.version():
@@ -77,6 +80,26 @@ class Deliveries:
         if not self.table.version():
             self._store(Batch(landed.read(), "empty", afresh=True))
 
+    def note_declaration(self) -> int:
+        """Record a change to the feed's declaration, and return the table's version at the last.
+
+        An empty marker folder counts each change, so a return to earlier fields is one too.
+        """
+        spark, declared = self.warehouse.spark, fingerprint(self.feed)
+        folder = self.warehouse.path(f"staging/declarations/{self.feed.name}")
+        seen = filesystem.list_names(spark, folder)
+        if not (seen and seen[-1].endswith(declared)):
+            seen.append(f"{len(seen):06d}.{self.table.version()}.{declared}")
+            filesystem.make_folder(spark, f"{folder}/{seen[-1]}")
+        return int(seen[-1].split(".")[1])
+
+    def outdated_raw_rows(self) -> DataFrame:
+        """The raw rows that were typed before the feed was declared as it is now."""
+        changed_at = self.note_declaration()
+        earlier = {write.batch_id for write in self.table.writes() if write.number <= changed_at}
+        sources = self.warehouse.raw(self.feed), self.warehouse.history(self.feed)
+        return stack(source.read_applied(earlier.__contains__) for source in sources if source)
+
     def set_aside(self, rows: DataFrame) -> None:
         """Take some stored staged rows out for good, as if they had never been delivered.
 

@@ -12,7 +12,7 @@ from claimloom.operators.frames import literal_rows, stack
 from claimloom.operators.joins import having_key
 from claimloom.session import for_each, side_by_side
 from claimloom.sources.audit import RAW_LAYER
-from claimloom.sources.tables import fingerprint
+from claimloom.sources.tables import BACKFILL, fingerprint
 from claimloom.sources.warehouse import Warehouse
 from claimloom.staging.deliveries import Deliveries, row_id, typed_rows
 from claimloom.staging.merge import follow_fields, merge_into, read_merged
@@ -24,7 +24,7 @@ KEY_ALIASES = {"claim_id": "claimId", "member_id": "memberId", "pa_id": "paId"}
 LOAD_COUNTS = ("rows_read", "inserted", "updated", "rejected", "staged_total", "errors_total")
 
 _LOAD_STEP = "staging.load"
-_BACKFILL, _REPLAY = "backfill-", "replay-"
+_REPLAY = "replay-"
 
 
 def load_staging(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -70,17 +70,17 @@ def stage_deliveries(deliveries: Deliveries) -> None:
 
 
 def backfill(deliveries: Deliveries) -> None:
-    """Type all raw rows again and offer them as one more batch, to fill a newly declared field.
+    """Fill a newly declared field: type the raw rows from before it again, as one more batch.
 
-    Null orders lowest, so each row outranks its own earlier copy and no other. Directly after
-    another backfill, this does nothing.
+    Null orders lowest, so each row outranks its own earlier copy and no other. Rows that came after
+    the field have it already. Directly after another backfill, this does nothing.
     """
     warehouse, feed = deliveries.warehouse, deliveries.feed
     merged = warehouse.merged(feed)
     follow_fields(merged, feed)
-    if not merged.newest_batch_id().startswith(_BACKFILL):
-        rows = typed_rows(warehouse.raw_rows(feed), feed).where(IS_STAGED)
-        deliveries.table.append(rows, f"{_BACKFILL}{merged.version()}")
+    if not merged.newest_batch_id().startswith(BACKFILL):
+        rows = typed_rows(deliveries.outdated_raw_rows(), feed).where(IS_STAGED)
+        deliveries.table.append(rows, f"{BACKFILL}{merged.version()}")
 
 
 def rebuild_staging(
@@ -109,6 +109,7 @@ def replay_errors(
     repaired = typed_rows(quarantined, feed, aliases).where(IS_STAGED)
     if count := repaired.count():
         with warehouse.audit.step(f"staging.replay_{feed.name}", errors.name) as step:
+            deliveries.note_declaration()
             batch_ids = (write.batch_id for write in deliveries.table.newest_first())
             delivered = next((each for each in batch_ids if not each.startswith(_REPLAY)), "")
             deliveries.table.append(repaired, _REPLAY + fingerprint(delivered, *aliases.items()))
@@ -135,8 +136,9 @@ def _unlogged_counts(deliveries: Deliveries) -> list[int]:
     merged, errors = warehouse.merged(feed), warehouse.errors(feed)
     is_logged = partial(warehouse.audit.has_finished, _LOAD_STEP)
     batch_ids = deliveries.table.batch_ids_after(lambda batch: is_logged(f"{feed.name}.{batch}"))
+    named = merged.read_batches(*batch_ids).where("batch_rows > 0")
     tallies = [
-        merged.read_batches(*batch_ids).selectExpr(
+        named.selectExpr(
             "batch_rows AS rows_read", "int(was_new) AS inserted", "int(NOT was_new) AS updated"
         ),
         errors.read_batches(*batch_ids).selectExpr("1 AS rows_read", "1 AS rejected"),

@@ -6,12 +6,14 @@ rows, but this form is a single aggregate. It shuffles once, shrinks a hot key o
 does not care in which order or in how many batches the deliveries come.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.feeds import Feed
 from claimloom.operators.frames import literal_rows
-from claimloom.sources.tables import KeyedTable
+from claimloom.sources.tables import Batch, KeyedTable
 
 # What makes one delivery later than another. The feed's fields, in order, break ties.
 DELIVERY_ORDER = ("loaded_at", "source_file")
@@ -40,13 +42,12 @@ def mergeable(staged: DataFrame, feed: Feed, stored: DataFrame | None = None) ->
 def merge_into(
     table: KeyedTable, staged: DataFrame, feed: Feed, batch_id: str, afresh: bool = False
 ) -> None:
-    """Upsert a batch into a stored merged table, writing only the keys that the batch names.
+    """Upsert a batch into a stored merged table. Only a backfill writes more keys than it names.
 
     A batch may hold rows older than the stored ones; they never overwrite a later delivery. Unless
     the table starts `afresh`, the batch is read more than once, so pass a stored one.
     """
-    stored = table.read_keys(staged) if table.version() and not afresh else None
-    table.upsert(mergeable(staged, feed, stored), batch_id, afresh)
+    table.fold(Batch(staged, batch_id, afresh), partial(mergeable, staged, feed))
 
 
 def follow_fields(table: KeyedTable, feed: Feed) -> None:
@@ -93,10 +94,16 @@ def _passed_over_values(feed: Feed) -> list[Column]:
 
 
 def _deliveries_behind(stored: DataFrame, feed: Feed) -> DataFrame:
-    """Two staged rows per stored row, which merge to that row again."""
+    """One or two staged rows per stored row, which merge to that row again."""
+    columns = feed.columns
 
-    def delivery(rest: str) -> Column:
+    def delivery(rest: str) -> dict[str, str]:
         in_rest = stored.schema[rest].dataType.names if rest in stored.columns else []
-        return F.struct(*(f"{rest}.{name}" if name in in_rest else name for name in feed.columns))
-
-    return stored.select(F.inline(F.array(delivery("rest_of_latest"), delivery("rest_of_first"))))
+        return {name: f"{rest}.`{name}`" if name in in_rest else f"`{name}`" for name in columns}
+
+    # A key that came in a single load has the same delivery as its first and its latest.
+    is_resent = ~F.col("rest_of_latest.loaded_at").eqNullSafe(F.col("loaded_at"))
+    which = F.explode(F.when(is_resent, F.lit([False, True])).otherwise(F.lit([False])))
+    first, latest = delivery("rest_of_first"), delivery("rest_of_latest")
+    chosen = (f"if(_first, {first[name]}, {latest[name]}) AS `{name}`" for name in columns)
+    return stored.withColumn("_first", which).selectExpr(*chosen)

@@ -14,7 +14,7 @@ from claimloom.functions.periods import Calendar
 from claimloom.governance.views import governed_marts
 from claimloom.marts.model import Model
 from claimloom.operators.frames import literal_rows
-from claimloom.plans.build import build_star, compact_tables
+from claimloom.plans.build import build_star, compact_tables, parse_feed, stage_feed
 from claimloom.plans.platform import run_platform
 from claimloom.plans.queries import MODEL_WITH_PROCEDURES, nightly_operations, platform_run
 from claimloom.plans.reports import line_summary
@@ -22,6 +22,7 @@ from claimloom.plans.withdrawal import withdraw_claims
 from claimloom.quality.gate import ChecksFailed, Gate
 from claimloom.sources.warehouse import GRANT_SCHEMA, Warehouse
 from claimloom.sql import equivalent_sql
+from claimloom.staging.deliveries import Deliveries
 from tests.builders import (
     FEB,
     JAN,
@@ -169,6 +170,32 @@ def test_a_new_field_reaches_a_running_warehouse_and_is_backfilled_once(spark, w
     assert warehouse.errors(CLAIMS).read().count() == 1
 
 
+def test_a_backfill_parses_only_rows_that_lack_the_field_and_leaves_one_copy(spark, warehouse):
+    def codes_after(feed, *loads, backfilled=()):
+        if loads:
+            warehouse.raw(CLAIMS).append(raw(spark, *loads))
+        parse_feed(warehouse, feed, backfilled)
+        stage_feed(warehouse, feed)
+        return feed is wider and values(merged.read(), "claim_id", "procedure_code", "loaded_at")
+
+    def coded(claim_id, code):
+        return claim(claim_id, procedure=[{"code": code}])
+
+    wider, merged = MODEL_WITH_PROCEDURES.claims, warehouse.merged(CLAIMS)
+    codes_after(CLAIMS, load(JAN, coded("C1", "A"), coded("C2", "Z")))
+    filled = [("C1", "A", JAN), ("C2", "B", JAN), ("C3", "C", FEB)]
+    later = load(FEB, coded("C2", "B"), coded("C3", "C"))
+    assert codes_after(wider, later) == [("C1", None, JAN), *filled[1:]]
+    assert codes_after(wider, backfilled=[wider]) == filled
+    typed = Deliveries(warehouse, wider).table
+    assert values(typed.read_batches(typed.newest_batch_id()), "procedure_code") == ["A", "Z"]
+    assert merged.writes()[-1].is_full
+
+    # Going back to the old fields takes the column away from every claim.
+    codes_after(CLAIMS)
+    assert codes_after(wider, backfilled=[wider]) == filled
+
+
 def test_a_withdrawn_delivery_leaves_no_trace_and_stays_away(spark, warehouse, tmp_path):
     def star(target):
         tables = target.fct_claims, target.fct_claim_diagnoses, target.dim_provider
