@@ -6,13 +6,34 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from claimloom.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 Source = TypeVar("Source")
 Built = TypeVar("Built")
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def materialize_in_small_batches(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` for a job that sends whole texts to Python, about `BATCH_BYTES` at a time.
+
+    Spark's own batches hold up to 64 MB, with several copies per task outside the heap and in the
+    worker, which slicing on arrival cannot prevent. A bound that the session has set is respected,
+    and the session is left as it was.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is not None:
+        return materialize(rows, label)
+    conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        return materialize(rows, label)
+    finally:
+        conf.unset(BATCH_SETTING)
 
 
 def once_per_worker(

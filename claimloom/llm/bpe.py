@@ -19,6 +19,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -42,6 +43,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _ENCODED = "doc_id long, ids binary"
 _DECODED = f"{_ENCODED}, text string"
 _MEMO_ENTRIES = 500_000
+_CHUNK_MEMO_BYTES = 12 << 20
 _LONGEST_MEMOIZED_CHUNK = 64
 _DECODE_BYTES = 1 << 20
 # One word of ASCII and Latin-1 letters in UTF-8, which needs no further splitting.
@@ -222,15 +224,16 @@ class TextEncoder:
         spellings = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._around_special = re.compile(f"({'|'.join(spellings) or '(?!)'})").split
         self._words = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._chunk_ids = _Memo(self._encode_chunk, lambda key: len(key) <= _LONGEST_MEMOIZED_CHUNK)
+        self._chunk_ids = _ChunkMemo(self._encode_chunk)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The binary list of ids of each non-null text."""
         content, text_bounds = flat_bytes(texts)
         chunk_bounds = _sure_word_breaks(content, text_bounds, "".join(self._special).encode())
         chunks = binary_array(content, chunk_bounds).dictionary_encode()
-        distinct = list(map(self._chunk_ids.__getitem__, python_values(chunks.dictionary)))
-        ids, id_bounds = flat_bytes(pa.array(distinct, pa.binary()).take(chunks.indices))
+        ids, id_bounds = flat_bytes(self._chunk_ids(chunks.dictionary).take(chunks.indices))
+        # Arrow's allocator would otherwise hold on to the memo's earlier copies, even when idle.
+        pa.default_memory_pool().release_unused()
         return binary_array(ids, id_bounds[np.searchsorted(chunk_bounds, text_bounds)])
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
@@ -247,18 +250,46 @@ class TextEncoder:
         return [token for word, _ in self._words(part) for token in self._encode_word(word)]
 
 
+class _ChunkMemo:
+    """The ids of short chunks met so far, in Arrow arrays, which take a quarter of a dict's room.
+
+    It lives as long as its worker. Rather than outgrow its bound, it keeps only the latest chunks.
+    """
+
+    def __init__(self, encode_chunk: Callable[[bytes], bytes]) -> None:
+        self._encode_chunk = encode_chunk
+        self._entries = self._encoded(pa.array([], pa.binary()))
+
+    def __call__(self, chunks: pa.Array) -> pa.Array:
+        """The binary list of ids of each of the distinct chunks."""
+        # Only the side that is searched in gets a hash table, so that is the smaller one.
+        places = pc.index_in(self._entries["chunk"], chunks)
+        known, known_at = self._entries.filter(places.is_valid()), places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(chunks)), known_at)
+        new = self._encoded(chunks.take(new_at))
+
+        short = new.filter(pc.less_equal(pc.binary_length(new["chunk"]), _LONGEST_MEMOIZED_CHUNK))
+        has_room = self._entries.nbytes + short.nbytes <= _CHUNK_MEMO_BYTES
+        self._entries = pa.concat_batches([self._entries if has_room else known, short])
+        order = np.argsort(np.concatenate([known_at, new_at]))
+        return pa.concat_arrays([known["ids"], new["ids"]]).take(order)
+
+    def _encoded(self, chunks: pa.Array) -> pa.RecordBatch:
+        ids = pa.array(list(map(self._encode_chunk, python_values(chunks))), pa.binary())
+        return pa.record_batch({"chunk": chunks, "ids": ids})
+
+
 class _Memo(dict):
     """A table that is filled on demand, and starts afresh rather than outgrow its bound."""
 
-    def __init__(self, compute: Callable, worth_keeping: Callable = lambda key: True) -> None:
-        self._compute, self._worth_keeping = compute, worth_keeping
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
 
     def __missing__(self, key: Hashable) -> object:
         value = self._compute(key)
-        if self._worth_keeping(key):
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
+        if len(self) >= _MEMO_ENTRIES:
+            self.clear()
+        self[key] = value
         return value
 
 

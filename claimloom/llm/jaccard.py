@@ -27,6 +27,7 @@ from claimloom.llm.batches import (
     binary_array,
     flat_bytes,
     group_bounds,
+    materialize_in_small_batches,
     runs_within,
     sliced,
     whole_groups,
@@ -104,7 +105,7 @@ class _Search:
             "doc_id", text_digest().alias("digest"), F.octet_length("text").alias("bytes"), "text"
         )
         signed = described.mapInArrow(partial(_sign, similarity), _SIGNED_SCHEMA)
-        self.signed = materialize(signed, "signed")
+        self.signed = materialize_in_small_batches(signed, "signed")
         distinct = self.signed.groupBy("digest", "bytes", "signature").agg(
             F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
         )
@@ -168,7 +169,7 @@ class _Search:
         verified = _by_tile(to_verify).mapInArrow(
             partial(_verify, self.similarity), "node long, root long, links long"
         )
-        return materialize(verified, "links")
+        return materialize_in_small_batches(verified, "links")
 
 
 def _first_rows(docs: DataFrame, nodes: DataFrame, key: str) -> DataFrame:

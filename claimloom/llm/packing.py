@@ -21,11 +21,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimloom.llm.batches import Batches, binary_array, bounds_of, flat_bytes, ranges, sliced
+from claimloom.llm.batches import (
+    Batches,
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    materialize_in_small_batches,
+    ranges,
+    sliced,
+)
 from claimloom.llm.bpe import ID_TYPE, WordEncoder, shared_encoder
 from claimloom.llm.corpus import ids_and_texts
 from claimloom.operators.frames import literal_rows
-from claimloom.scratch import materialize
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 MAX_PADDING = 0.01
@@ -97,7 +104,7 @@ def place_pieces(
     `carry` makes of a piece's `ids` goes through the one shuffle, so pass a checksum if only the
     layout is wanted. The layout depends on the pieces alone, not on how they are partitioned.
     """
-    stored = materialize(pieces, "pieces")
+    stored = materialize_in_small_batches(pieces, "pieces")
     uncut = dict(stored.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     cuts = plan_cuts(uncut, capacity, max_padding)
     parts = _cut_further(stored, cuts).withColumn("ids", carry(F.col("ids")))

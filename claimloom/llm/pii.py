@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import Batches, python_values, sliced
+from claimloom.llm.batches import Batches, materialize_in_small_batches, python_values, sliced
 from claimloom.llm.bloom import BloomFilter, build_filter
 from claimloom.llm.corpus import text_digest, text_or_empty, unused_name
 from claimloom.llm.pii_seeds import known_spans
@@ -109,7 +109,7 @@ def _bootstrap(docs: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFra
     texts = docs.select(text_or_empty().alias("text"))
     marked = texts.where(F.col("text").rlike(_MARK)).withColumn("digest", text_digest())
     found = marked.mapInArrow(partial(_mentions, "digest"), _MENTION_SCHEMA)
-    mentions = materialize(found, "mentions")
+    mentions = materialize_in_small_batches(found, "mentions")
     return mentions, _believed_patterns(*_pattern_graph(mentions, texts, settings), settings)
 
 
@@ -153,7 +153,8 @@ def _pattern_graph(
     induced = materialize(sizes.where(F.col("count") >= settings.min_support), "patterns")
     wanted = build_filter(induced.selectExpr("pattern AS hash"), induced.count(), error_rate=0.001)
     counted = texts.mapInArrow(lambda batches: _uses(batches, wanted), "pattern long, uses long")
-    uses = materialize(counted.groupBy("pattern").agg(F.sum("uses").alias("uses")), "uses")
+    totals = counted.groupBy("pattern").agg(F.sum("uses").alias("uses"))
+    uses = materialize_in_small_batches(totals, "uses")
     return materialize(edges.join(uses, "pattern"), "graph"), edges.where("is_seed").select("value")
 
 
