@@ -7,12 +7,12 @@ but the last return the columns that they were given. An empty table passes thro
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.llm.batches import materialize_in_small_batches
 from claimloom.llm.jaccard import drop_near_duplicates
 from claimloom.llm.packing import pack_documents
 from claimloom.llm.pii import redact_pii
 from claimloom.llm.quality import keep_good
 from claimloom.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS
-from claimloom.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +53,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each to a stored copy of what the one before it returned."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_in_small_batches(stage(spark, docs, sf_dir), name)
     return docs

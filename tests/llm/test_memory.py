@@ -12,7 +12,8 @@ from pyspark import AccumulatorParam
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
-from claimloom.llm import batches, bpe
+import corpus_pipeline
+from claimloom.llm import batches, bpe, pii
 from claimloom.llm.jaccard import drop_near_duplicates
 from claimloom.llm.packing import pack_documents
 from claimloom.llm.pii import discover_identifiers
@@ -66,6 +67,21 @@ def test_texts_reach_python_in_small_batches(spark, largest_batch, operator):
     assert spark.conf.get(BATCH_SETTING, None) is None
 
 
+def test_the_pipeline_redacts_in_small_batches(spark, largest_batch, monkeypatch, tmp_path):
+    all_spans = pii._all_spans
+
+    def weighed(texts, *others):
+        largest_batch.add(texts.nbytes)
+        return all_spans(texts, *others)
+
+    monkeypatch.setattr(pii, "_all_spans", weighed)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pii", corpus_pipeline.redact)])
+    docs = documents(spark, [(seed, prose(seed, 3000)) for seed in range(200)])
+    docs.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 200
+    assert 0 < largest_batch.value < 1.5 * MB
+
+
 def test_a_session_keeps_its_own_bound_on_batches(spark, largest_batch):
     with settings(spark, {BATCH_SETTING: "16k"}):
         pack_documents(documents(spark, [(seed, prose(seed)) for seed in range(300)]), 2048, 1)
