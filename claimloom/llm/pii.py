@@ -37,6 +37,7 @@ _MARKED_TAIL = re.compile(f"{_MARK}[^{WHITE_SPACE}]*")
 _EDGE_PUNCTUATION = "\"'()[]{}<>.,;:!?"
 _SHORTEST_IDENTIFIER = 6
 _NO_PATTERN = 0
+_SHARE_GROWTH = 32
 _MENTION_SCHEMA = "digest binary, start long, end long, is_seed boolean, value long, pattern long"
 
 
@@ -48,8 +49,9 @@ class Bootstrap:
     identifier but is not trusted counts against it only by `doubt`, an ordinary word in full. Trust
     shrinks by `decay` with each step away from the seeds, which keeps the meaning from drifting.
 
-    Up to `broadcast_patterns` believed patterns, of eight bytes each, are sent to every task. That
-    bound chooses the plan and never changes the result.
+    Up to `broadcast_patterns` believed patterns, of eight bytes each, are sent to every task. Uses
+    are counted in growing shares of the corpus, beginning with about `first_share` texts. These two
+    choose the plan and never change the result.
     """
 
     iterations: int = 4
@@ -58,6 +60,7 @@ class Bootstrap:
     doubt: float = 0.25
     decay: float = 0.95
     broadcast_patterns: int = 4_000_000
+    first_share: int = 16_384
 
 
 def find_pii(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -140,24 +143,62 @@ def _with_discoveries(docs: DataFrame, settings: Bootstrap) -> tuple[DataFrame,
 def _pattern_graph(
     mentions: DataFrame, texts: DataFrame, settings: Bootstrap
 ) -> tuple[DataFrame, DataFrame]:
-    """The edges of all patterns that could reach the support, and the values that are seeds.
+    """The edges of all patterns that could be believed, and the values that are seeds.
 
-    An edge has its `mentions`, and its pattern's `uses` before any word at all. Tasks count only
-    the uses that pass a Bloom filter of bounded size; the join then drops its mistakes.
+    An edge has its `mentions`, and its pattern's `uses` before any word in the whole corpus.
+
+    In a large corpus every common word stands before some mention, and to count them all throughout
+    would take a row per word and batch. But more uses only lower a confidence, so after each share
+    the patterns go that would fall short even if all their mentions were trusted. Those that stay
+    have few uses per mention, so the next share's counts grow only with the mentions.
     """
     by_edge = mentions.groupBy("pattern", "value")
     edges = materialize(
         by_edge.agg(F.count("*").alias("mentions"), F.max("is_seed").alias("is_seed")), "edges"
     )
-    sizes = edges.where(F.col("pattern") != _NO_PATTERN).groupBy("pattern").count()
-    induced = materialize(sizes.where(F.col("count") >= settings.min_support), "patterns")
-    wanted = build_filter(induced.selectExpr("pattern AS hash"), induced.count(), error_rate=0.001)
-    counted = texts.mapInArrow(lambda batches: _uses(batches, wanted), "pattern long, uses long")
-    totals = counted.groupBy("pattern").agg(F.sum("uses").alias("uses"))
-    uses = materialize_in_small_batches(totals, "uses")
+    induced = (
+        edges.where(F.col("pattern") != _NO_PATTERN)
+        .groupBy("pattern")
+        .agg(F.count("*").alias("support"), F.sum("mentions").alias("mentions"))
+        .where(F.col("support") >= settings.min_support)
+    )
+    candidates = materialize(induced.selectExpr("pattern", "mentions", "0L AS uses"), "patterns")
+    most_trust = max(1.0, settings.decay) ** settings.iterations
+    within_reach = most_trust * F.col("mentions") >= settings.min_confidence * F.col("uses")
+    for share in _growing_shares(texts, settings.first_share):
+        remaining = _add_uses(candidates, share).where(within_reach)
+        candidates = materialize_in_small_batches(remaining, "uses")
+    uses = candidates.select("pattern", "uses")
     return materialize(edges.join(uses, "pattern"), "graph"), edges.where("is_seed").select("value")
 
 
+def _growing_shares(texts: DataFrame, first: int) -> Iterator[DataFrame]:
+    """Every text in exactly one share. The first has about `first`, each later one many more."""
+    total = texts.count()
+    place = F.pmod(F.xxhash64("text"), F.lit(total))
+    start, end = 0, max(1, first)
+    while start < total:
+        yield texts.where(place.between(start, end - 1))
+        start, end = end, end * _SHARE_GROWTH
+
+
+def _add_uses(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """The stored patterns with their `mentions`, and their `uses` raised by those in the texts.
+
+    Tasks count only the uses that pass a Bloom filter of bounded size. Its mistakes have no
+    mentions, and are dropped.
+    """
+    hashes = candidates.selectExpr("pattern AS hash")
+    wanted = build_filter(hashes, candidates.count(), error_rate=0.001)
+    counted = texts.mapInArrow(lambda batches: _uses(batches, wanted), "pattern long, uses long")
+    return (
+        candidates.unionByName(counted, allowMissingColumns=True)
+        .groupBy("pattern")
+        .agg(F.sum("mentions").alias("mentions"), F.sum("uses").alias("uses"))
+        .where(F.col("mentions").isNotNull())
+    )
+
+
 def _believed_patterns(graph: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:
     """Score values from patterns and patterns from values, until no new pattern is believed."""
     doubted = F.sum(F.when(F.isnull("trust"), F.col("mentions")).otherwise(0))

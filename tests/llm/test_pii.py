@@ -1,5 +1,6 @@
 """Seeds match their plain patterns, and contexts reveal more. All personal data is made up."""
 
+import random
 import re
 from hashlib import sha256
 
@@ -7,6 +8,8 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from claimloom.llm import pii
+from claimloom.llm.batches import BATCH_SETTING
 from claimloom.llm.pii import Bootstrap, find_pii, redact_pii
 from claimloom.llm.pii_seeds import SEED_KINDS, known_spans, seed_spans
 from claimloom.llm.queries import personal_data
@@ -20,6 +23,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tests.support import assert_same_rows, final_plan, values
+from tests.support import settings as session_settings
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -133,6 +137,47 @@ def test_too_many_patterns_to_broadcast_reveal_the_same(spark):
     assert discovered(spark, joined) == [f"handle_{n}" for n in range(5)]
 
 
+def test_counts_of_patterns_grow_no_faster_than_the_corpus(spark, monkeypatch):
+    counts, uses = spark.sparkContext.accumulator(0), pii._uses
+
+    def watched(batches, wanted):
+        for batch in uses(batches, wanted):
+            counts.add(len(batch))
+            yield batch
+
+    def counts_for(size: int) -> int:
+        # Word frequencies follow Zipf's law, so ever more words come to stand before an email.
+        draw, before = random.Random(size), counts.value
+        texts = [
+            " ".join(f"w{int(9999 ** draw.random())}" for _ in range(20)) for _ in range(size)
+        ]
+        texts[::10] = [f"{text} user{n}@example.org" for n, text in enumerate(texts[::10])]
+        with session_settings(spark, {BATCH_SETTING: "128k"}):
+            pii.discover_identifiers(documents(spark, enumerate(texts)))
+        return counts.value - before
+
+    monkeypatch.setattr(pii, "_uses", watched)
+    assert 0 < counts_for(100_000) <= 5 * counts_for(20_000)
+
+
+def test_counting_in_many_shares_reveals_the_same(spark):
+    handles = [f"handle_{n}" for n in range(5)]
+    expected = sorted([*handles, *handles, "night_owl77"])
+    assert discovered(spark, Bootstrap(first_share=1)) == expected
+
+
+@pytest.mark.parametrize(("ordinary", "expected"), [(18, "[IDENTIFIER]"), (19, "night_owl77")])
+def test_one_ordinary_use_in_any_share_tips_a_pattern(spark, ordinary, expected):
+    # The confidence is 30 / (30 + 0.25 + ordinary + 1): 0.609 with 18 of them, 0.597 with 19.
+    texts = [
+        "ping night_owl77",
+        *(f"ping user{n}@example.org" for n in range(30)),
+        *(f"ping {prose(n // 2, 3)}" for n in range(ordinary)),
+    ]
+    result = redact_pii(documents(spark, enumerate(texts)), Bootstrap(first_share=1))
+    assert dict(values(result, "doc_id", "text"))[0] == f"ping {expected}"
+
+
 def test_redaction_changes_only_the_spans(spark):
     docs = with_clashing_columns(documents(spark, ROWS))
     result = redact_pii(docs, Bootstrap(iterations=1))
